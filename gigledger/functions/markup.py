@@ -1,182 +1,179 @@
 """Elements, attributes and text picked out of HTML with Spark's regular expressions.
 
-Every pattern advances by whole tokens (text, comment, script or tag), so look-alike markup in
-a script, a comment or an attribute value never matches. All repetition is possessive: there is
-no backtracking, and long pages don't exhaust the stack.
+A page is first made ``visible`` and then ``shallow``. After that every tag in it is a real one
+and any element can be matched whole by one pattern, which is all the other functions need.
+Groups repeat possessively: there is no backtracking, and long pages don't exhaust the stack.
+
+The functions take and return SQL expressions, because Spark parses a long expression far
+faster than Python can assemble it column by column.
 """
 
 from __future__ import annotations
 
-import json
 import re
-from collections.abc import Callable
 from html.entities import html5
-from typing import NamedTuple
+from typing import NewType
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+# The pattern for the ``<`` that begins a wanted element.
+Selector = NewType("Selector", str)
 
+NAME = r"[^\s/>]++"
 NAME_END = r"(?=[\s/>])"
-ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
-ATTRIBUTE_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
-UNSEEN = r"!--(?s:.*?)(?:-->|\z)" + "".join(
-    rf"|(?i:{tag}){NAME_END}(?s:.*?)(?:</(?i:{tag})\s*+>|\z)" for tag in ("script", "style")
-)
-NOT_TEXT = rf"<(?>{UNSEEN}|[/!?a-zA-Z]{ATTRIBUTES}>?)"
-TOKEN = rf"(?>[^<]++|{NOT_TEXT}|<)"
-
-# Any element but those that HTML writes without a closing tag.
-CONTAINER = (
-    rf"(?!(?:area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr|script|style){NAME_END})"
-    r"[a-z][^\s/>]*+"
+TAG_START = "<[/!?a-zA-Z]"
+ATTRIBUTES = r"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+"""
+SCRIPT_TAGS = ("script", "style")
+UNSEEN = r"<!--(?s:.*?)(?:-->|\z)" + "".join(
+    rf"|<(?i:{tag}){NAME_END}(?s:.*?)(?:</(?i:{tag})\s*>|\z)" for tag in SCRIPT_TAGS
 )
+# A tag that opens no script and has no angle bracket in its attributes.
+PLAIN_TAG = rf"""<(?!(?i:{"|".join(SCRIPT_TAGS)}))[/a-zA-Z](?:[^<>"']+|"[^<>"]*"|'[^<>']*')*+>"""
+# The name of any element but those that HTML writes without a closing tag.
+VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
+CONTAINER = rf"(?!(?i:{VOID_TAGS}){NAME_END})[a-zA-Z][^\s/>]*+"
 
-# Nesting up to this depth is matched by one pattern; deeper markup is counted token by token.
-PATTERN_DEPTH = 5
-
-# Named character references; the common ones come first because the lookup is linear.
-NAMED_CHARACTERS = {
-    f"&{name}": html5[name]
-    for name in ("amp;", "nbsp;", "lt;", "gt;", "quot;", *html5)
-    if name.endswith(";")
-}
+# How deep the patterns follow nested elements. Deeper pages are rewritten to fit.
+PATTERN_DEPTH = 24
 
-
-class Selector(NamedTuple):
-    """A tag name and the pattern of a wanted opening tag, up to but without its ``>``."""
-
-    tag: str
-    opening: str
+# The names of characters; the common ones come first because Spark searches a map in order.
+CHARACTER_NAMES = [
+    name for name in dict.fromkeys(["amp;", "nbsp;", "lt;", "gt;", "quot;", *html5]) if ";" in name
+]
 
 
 def select(tag: str, *, with_class: str | None = None, **attributes: str) -> Selector:
     """Elements that have a class among others, and attributes of exactly the given values."""
-    tests = [
-        _up_to_value(name) + rf"""(?:"{value}"|'{value}'|(?=[^\s>]{{{len(text)}}}[\s>]){value})"""
-        for name, text in attributes.items()
-        for value in [re.escape(text)]
-    ]
+    tests = []
+    for name, wanted in attributes.items():
+        value = re.escape(wanted)
+        unquoted = "" if " " in wanted else rf"|{value}[\s>]"
+        tests.append(rf"""{_up_to_value(name.rstrip("_"))}(?:"{value}"|'{value}'{unquoted})""")
     if with_class:
         word = re.escape(with_class)
-        tests.append(
-            _up_to_value("class")
-            + rf"""(?:"(?:[^"]*\s)?{word}[\s"]|'(?:[^']*\s)?{word}[\s']|{word}[\s>])"""
-        )
+        among_others = rf"""(?:"(?:[^"]*\s)?{word}[\s"]|'(?:[^']*\s)?{word}[\s']|{word}[\s>])"""
+        tests.append(_up_to_value("class") + among_others)
     conditions = "".join(f"(?={test})" for test in tests)
-    return Selector(tag, f"<(?i:{tag}){NAME_END}{conditions}{ATTRIBUTES}")
+    return Selector(rf"<(?=(?i:{tag})(?::-?\d+)?{NAME_END}{conditions})")
+
+
+def contains(html: str, selector: Selector) -> str:
+    """Whether a page as it was fetched has such an element, outside scripts and comments."""
+    token = f"{UNSEEN}|{TAG_START}{ATTRIBUTES}|<"
+    pattern = rf"\A(?:[^<]+|(?!{selector})(?:{token}))*+{selector}[^>]*>"
+    return f"(({html} RLIKE {_literal(pattern)}) IS TRUE)"
+
+
+def visible(html: str) -> str:
+    """A page without scripts, styles and comments, and with no angle bracket inside a tag."""
+    stretch = f"(?:{UNSEEN})*+((?:{TAG_START}{ATTRIBUTES}|<)?(?:[^<]+|{PLAIN_TAG})*+)"
+    inside = _group("stretch", rf"\A(?={TAG_START})<({ATTRIBUTES})")
+    escaped = f"replace(replace({inside}, '<', '&lt;'), '>', '&gt;')"
+    mended = f"IF({inside} RLIKE '[<>]', overlay(stretch, {escaped}, 2, length({inside})), stretch)"
+    return f"array_join(transform({_groups(html, stretch)}, stretch -> {mended}), '')"
+
+
+def shallow(markup: str) -> str:
+    """Visible markup, with the depth added to each tag's name if the patterns can't follow it.
+
+    Written as ``<div:31>`` and ``</div:31>``, no element holds another of the same name. A
+    tag's depth follows from its place among all tags and its place among those of its kind.
+    """
+    nodes = _nested(f"[^<]+|<(?!/|{CONTAINER})")
+    pieces = _groups(markup, rf"(</?{CONTAINER}(?:[^<]+|<(?!/?{CONTAINER}))*+)")
+    name = _group("p.piece", f"(</?{NAME})")
 
+    def numbered(is_closing: bool, depth: str) -> str:
+        return f"""transform(
+            filter(transform({pieces}, (piece, i) -> struct(i AS place, piece AS piece)),
+                p -> startswith(p.piece, '</') = {is_closing}),
+            (p, among_kind) -> struct(p.place AS place,
+                {name} || ':' || ({depth}) || substr(p.piece, length({name}) + 1) AS piece))"""
 
-def contains(markup: Column, selector: Selector) -> Column:
-    """Whether the markup has such an element; false for null."""
-    return F.coalesce(markup.rlike(rf"\A{_skip_to(selector)}{selector.opening}>"), F.lit(False))
+    opening = numbered(False, "2 * among_kind - p.place + 1")
+    closing = numbered(True, "p.place - 2 * among_kind")
+    fits = _literal(rf"\A(?:{nodes}</)*+{nodes}\z")
+    rewritten = f"array_join(sort_array({opening} || {closing}).piece, '')"
+    return f"IF({markup} RLIKE {fits}, {markup}, {rewritten})"
 
 
-def opening_tags(markup: Column, selector: Selector) -> Column:
+def opening_tags(markup: str, selector: Selector) -> str:
     """The opening tags of all such elements, in document order."""
-    return F.regexp_extract_all(markup, F.lit(rf"\G{_skip_to(selector)}({selector.opening}>)"), 1)
+    return _groups(markup, f"({selector}[^>]*>)")
 
 
-def attribute(markup: Column, selector: Selector, name: str) -> Column:
+def attribute(markup: str, selector: Selector, name: str) -> str:
     """An attribute of the first such element, not yet decoded; empty if there is none."""
-    value = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    pattern = rf"\A{_skip_to(selector)}<\w++{_up_to_value(name)}{value}"
-    return F.regexp_extract(markup, pattern, 1)
+    value = r"""["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
+    return _group(markup, f"{selector}{NAME}(?:{_up_to_value(name)}{value})?")
 
 
-def after(markup: Column, selector: Selector) -> Column:
+def after(markup: str, selector: Selector) -> str:
     """All that follows the opening tag of the first such element; empty if there is none."""
-    return F.regexp_extract(markup, rf"\A{_skip_to(selector)}{TOKEN}((?s:.*+))", 1)
+    return _group(markup, f"{selector}[^>]*>((?s:.*))")
 
 
-def content(markup: Column, selector: Selector) -> Column:
+def content(markup: str, selector: Selector) -> str:
     """The markup inside the first such element; empty if there is none."""
-    return _once(after(markup, selector), lambda rest: _whole_nodes(rest, selector.tag))
+    return _group(markup, selector + _element("found"), 2)
 
 
-def sibling_content(markup: Column, anchor: Selector, sibling: Selector) -> Column:
+def sibling_content(markup: str, anchor: Selector, sibling: Selector) -> str:
     """The markup inside the first ``sibling`` that follows ``anchor`` under the same parent."""
+    between = f"(?:[^<]+|(?!{sibling})<(?:(?={CONTAINER}){_element('other')}<|(?!/)))*+"
+    pattern = f"{anchor}{_element('anchor')}(?:<{between}{sibling}{_element('found')})?"
+    return _group(markup, pattern, 6)
 
-    def skip(rest: Column, tag: str, stop: Selector | None = None) -> Column:
-        return F.substr(rest, F.length(_whole_nodes(rest, tag, stop)) + 1)
-
-    anchor_end = _once(after(markup, anchor), lambda rest: skip(rest, anchor.tag))
-    siblings = F.regexp_replace(anchor_end, rf"\A{TOKEN}", "")
-    found = _once(siblings, lambda rest: skip(rest, CONTAINER, sibling))
-    return content(F.regexp_extract(found, rf"\A{sibling.opening}(?s:.*+)", 0), sibling)
 
-
-def text(markup: Column) -> Column:
+def text(markup: str) -> str:
     """The text of the markup, joined without separators and not yet decoded."""
-    return F.regexp_replace(markup, NOT_TEXT, "")
-
-
-def decode(encoded: Column) -> Column:
-    """Replace named and numeric character references; unknown ones stay as they are."""
-    named = F.from_json(F.lit(json.dumps(NAMED_CHARACTERS)), "map<string,string>")
-
-    def character(piece: Column) -> Column:
-        return (
-            F.when(piece.startswith("&#"), F.coalesce(_numbered_character(piece), piece))
-            .when(piece.startswith("&"), F.coalesce(F.try_element_at(named, piece), piece))
-            .otherwise(piece)
-        )
+    return f"regexp_replace({markup}, {_literal(TAG_START + '[^>]*>?')}, '')"
+
+
+def decode(encoded: str) -> str:
+    """A column or variable with the likes of ``&amp;`` and ``&#39;`` replaced."""
+    table = " ".join(f"&{name}={html5[name].encode().hex()}" for name in CHARACTER_NAMES)
+    named = f"string(unhex(try_element_at(str_to_map('{table}', ' ', '='), piece)))"
+    decimal = _group("piece", r"&#0*(\d{1,9});")
+    hexadecimal = _group("piece", r"&#[xX]0*(\p{XDigit}{1,8});")
+    code = f"try_cast(coalesce(conv({hexadecimal}, 16, 10), {decimal}) AS bigint)"
+    numbered = (
+        f"IF({code} = 0 OR {code} > {0x10FFFF} OR {code} DIV {0x800} = {0xD800 // 0x800},"
+        " '\N{REPLACEMENT CHARACTER}',"
+        f" decode(unhex('0000FEFF' || lpad(hex({code}), 8, '0')), 'UTF-32'))"
+    )
+    character = f"CASE WHEN piece LIKE '&#%' THEN {numbered} WHEN piece LIKE '&%' THEN {named} END"
+    pieces = _groups(encoded, r"([^&]+|&#?\w+;|&)")
+    decoded = f"array_join(transform({pieces}, piece -> coalesce({character}, piece)), '')"
+    return f"IF(contains({encoded}, '&'), {decoded}, {encoded})"
 
-    pieces = F.regexp_extract_all(encoded, F.lit(r"[^&]++|&#?\w++;|&"), 0)
-    decoded = F.array_join(F.transform(pieces, character), "")
-    return F.when(encoded.contains("&"), decoded).otherwise(encoded)
 
+def _literal(pattern: str) -> str:
+    return "r'" + pattern.replace("'", r"\x27") + "'"
 
-def _numbered_character(piece: Column) -> Column:
-    def from_code(code: Column) -> Column:
-        is_valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-        # The byte-order mark in front keeps the decoder from taking U+FEFF itself for one.
-        digits = F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0"))
-        return F.when(is_valid, F.decode(F.unhex(digits), "UTF-32")).when(~is_valid, "\ufffd")
 
-    decimal = F.regexp_extract(piece, r"^&#0*(\d{1,9});", 1).try_cast("bigint")
-    hexadecimal = F.conv(F.regexp_extract(piece, r"^&#[xX]0*(\p{XDigit}{1,8});", 1), 16, 10)
-    return _once(F.coalesce(hexadecimal.cast("bigint"), decimal), from_code)
+def _group(subject: str, pattern: str, number: int = 1) -> str:
+    return f"regexp_extract({subject}, {_literal(pattern)}, {number})"
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` one time, however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
+def _groups(subject: str, pattern: str) -> str:
+    return f"regexp_extract_all({subject}, {_literal(pattern)}, 1)"
 
 
 def _up_to_value(name: str) -> str:
-    wanted = rf"(?i:{re.escape(name.rstrip('_'))})"
-    other = rf"(?!{wanted}[\s/>=])[^\s/>=]++(?:\s*+=\s*+{ATTRIBUTE_VALUE})?+"
-    return rf"[\s/]*+(?:{other}[\s/]*+)*+{wanted}\s*+=\s*+"
+    """From behind a tag's name, past any other attributes, to the value of this one."""
+    wanted = f"(?i:{re.escape(name)})"
+    other = rf"""(?!{wanted}[\s/>=])[^\s/>=]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?"""
+    return rf"[\s/]*+(?:{other}[\s/]*)*+{wanted}\s*+=\s*+"
 
 
-def _skip_to(selector: Selector) -> str:
-    return f"(?:[^<]++|(?!{selector.opening}){TOKEN})*+"
+def _element(label: str) -> str:
+    """An element from its name up to its closing tag, as two groups: name and content."""
+    nodes = _nested(rf"[^<]+|<(?!/?(?i:\k<{label}>)[\s/>])")
+    return f"(?<{label}>{NAME})[^>]*>({nodes})"
 
 
-def _whole_nodes(markup: Column, tag: str, stop: Selector | None = None) -> Column:
-    """The start of the markup, up to where its parent closes or ``stop`` opens on its level.
-
-    Only elements whose name matches ``tag`` count as levels.
-    """
-    opening, closing = f"<(?i:{tag}){NAME_END}", f"</(?i:{tag}){NAME_END}"
-    halt = f"{closing}|{stop.opening}" if stop else closing
-    leaf = node = f"[^<]++|(?!</?(?i:{tag}){NAME_END}){TOKEN}"
+def _nested(leaf: str) -> str:
+    """Any number of leaves and of elements around them. A tag that is no leaf opens or closes."""
+    node = leaf
     for _ in range(PATTERN_DEPTH):
-        node = f"{leaf}|{opening}{ATTRIBUTES}>(?:{node})*+{closing}[^>]*+>"
-    shallow = F.regexp_extract_all(
-        markup, F.lit(rf"\A(?:(?!{halt})(?:{node}))*+(?={halt}|\z)"), 0
-    )
-
-    def advance(state: Column, token: Column) -> Column:
-        is_over = (state.depth < 0) | ((state.depth == 0) & token.rlike(rf"\A(?:{halt})"))
-        step = token.rlike(rf"\A{opening}").cast("int") - token.rlike(rf"\A{closing}").cast("int")
-        return F.when(is_over, position(F.lit(-1), state.taken)).otherwise(
-            position(state.depth + step, state.taken + F.length(token))
-        )
-
-    def position(depth: Column, taken: Column) -> Column:
-        return F.struct(depth.alias("depth"), taken.alias("taken"))
-
-    tokens = F.regexp_extract_all(markup, F.lit(TOKEN), 0)
-    counted = F.aggregate(tokens, position(F.lit(0), F.lit(0)), advance).taken
-    return F.coalesce(F.get(shallow, 0), F.left(markup, counted))
+        node = rf"{leaf}|<(?!/)(?:{node})*+(?:</|\z)"
+    return f"(?:{node})*+"

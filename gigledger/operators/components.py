@@ -1,9 +1,11 @@
-"""Connected components by randomised contraction.
+"""Connected components by repeated contraction.
 
-In each step every node merges into the first of its neighbours in a fresh pseudo-random order.
-The graph shrinks by a constant factor whatever its shape, so even a long chain needs only
-logarithmically many steps (Boegeholz, Brand and Todor, "In-database connected component
-analysis", ICDE 2020).
+In each step every node points to the first of its neighbours, itself included, and merges into
+the node that this one points to. Anchors are early rows, so the order of the numbers usually
+collapses a graph in two or three steps. Whenever a step fails to halve the edges, the next one
+uses a pseudo-random order instead. That shrinks any graph by a constant factor, so even a long
+chain takes logarithmically many steps (Boegeholz, Brand and Todor, "In-database connected
+component analysis", ICDE 2020).
 """
 
 from __future__ import annotations
@@ -11,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gigledger.operators.joins import lookup, sized
-from gigledger.sources.scratch import materialize
+from gigledger.operators.joins import lookup
+from gigledger.sources.scratch import materialize, materialize_measured
 
 
 def linked_tokens(mentions: DataFrame) -> DataFrame:
@@ -31,37 +33,42 @@ def linked_tokens(mentions: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` with an edge (``a``, ``b``) to another, a node of its ``component``."""
-    edges = _simple(edges)
-    merges = []
-    while True:
-        merge = materialize(
-            edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-            .groupBy("node")
-            .agg(F.expr(f"min_by(other, xxhash64({len(merges)}, other)) AS component"))
-        )
-        merges.append(merge)
-        for moved, kept in ("ab", "ba"):
-            ends = edges.withColumnRenamed(moved, "node")
-            edges = lookup(ends, merge, ["node"], "inner", spread_by=[kept]).selectExpr(
-                kept, f"component AS {moved}"
-            )
-        edges = _simple(edges)
-        if edges.isEmpty():
-            break
+    edges, remaining = _simple(edges)
+    merges, order = [], "other"
+    while remaining or not merges:
+        merges.append(_merge_targets(edges, order))
+        for end in "ab":
+            targets = merges[-1].toDF(end, f"new_{end}")
+            edges = lookup(edges, targets, [end], "inner", spread_by=["a", "b"])
+        before = remaining
+        edges, remaining = _simple(edges.selectExpr("new_a AS a", "new_b AS b"))
+        order = "other" if 2 * remaining <= before else f"xxhash64({len(merges)}, other)"
 
     # Going back from the smallest graph, each step is joined once.
     components = merges.pop()
     for merge in reversed(merges):
-        members = merge.selectExpr("node AS member", "component AS node")
-        components = sized(
-            lookup(members, components, ["node"], spread_by=["member"]).selectExpr(
-                "member AS node", "coalesce(component, node) AS component"
-            )
-        )
+        components = _follow(merge, components)
     return components
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    """The edges without loops and repeats, stored to cut the lineage."""
+def _merge_targets(edges: DataFrame, order: str) -> DataFrame:
+    pointers = materialize(
+        edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(other, {order}) AS component"))
+    )
+    return _follow(pointers, pointers)
+
+
+def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
+    """Send each node to its component in ``first``, and from there to that in ``then``."""
+    members = first.selectExpr("node AS member", "component AS node")
+    followed = lookup(members, then, ["node"], spread_by=["member"])
+    return materialize(followed.selectExpr("member AS node", "coalesce(component, node) AS component"))
+
+
+def _simple(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges without loops and repeats, stored to cut the lineage, and their number."""
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct())
+    stored, totals = materialize_measured(ordered.distinct(), "count(*) AS edges")
+    return stored, totals["edges"]

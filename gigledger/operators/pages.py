@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,32 +27,17 @@ GENRE_LABEL = select("div", with_class="label-partydetail", title="Genre indicat
 LINEUP = select("div", with_class="lineup-partydetail")
 STATE = select("span", class_="red smallfont")
 
-Extractor = Callable[[Column], Column]
 
+def _text_at(*path: Selector, within: str = "block") -> str:
+    return markup.text(reduce(markup.content, path, within))
 
-def _text_at(*path: Selector) -> Extractor:
-    def extract(block: Column) -> Column:
-        for selector in path:
-            block = markup.content(block, selector)
-        return markup.text(block)
 
-    return extract
+def _meta(item: str) -> str:
+    return markup.attribute("block", select("meta", itemprop=item), "content")
 
 
-def _meta(item: str) -> Extractor:
-    return lambda block: markup.attribute(block, select("meta", itemprop=item), "content")
-
-
-def _capacity(block: Column) -> Column:
-    in_second_table = _text_at(DETAIL_TABLE, DETAIL_VALUE)(markup.after(block, DETAIL_TABLE))
-    return F.regexp_replace(in_second_table, r"\D+", "")
-
-
-def _genre(block: Column) -> Column:
-    return markup.text(markup.sibling_content(block, GENRE_LABEL, DETAIL_VALUE))
-
-
-EXTRACTORS: dict[str, Extractor] = {
+# SQL for each raw field, not yet decoded, in terms of the event's ``block`` of markup.
+FIELD_SOURCES = {
     "name": _text_at(TITLE),
     "start_date": _meta("startDate"),
     "end_date": _meta("endDate"),
@@ -61,9 +47,9 @@ EXTRACTORS: dict[str, Extractor] = {
     "country": _text_at(select("span", itemprop="addressRegion")),
     "latitude": _meta("latitude"),
     "longitude": _meta("longitude"),
-    "capacity": _capacity,
+    "capacity": _text_at(DETAIL_TABLE, DETAIL_VALUE, within=markup.after("block", DETAIL_TABLE)),
     "price": _text_at(select("div", itemprop="offers")),
-    "genre": _genre,
+    "genre": markup.text(markup.sibling_content("block", GENRE_LABEL, DETAIL_VALUE)),
     "lineup": _text_at(LINEUP, select("div")),
     "state": _text_at(STATE),
 }
@@ -71,17 +57,15 @@ EXTRACTORS: dict[str, Extractor] = {
 
 def has_info() -> Column:
     """Whether a fetch holds an event, as opposed to an error, a consent wall or nothing."""
-    return markup.contains(F.col("html"), EVENT_BLOCK)
+    return F.expr(markup.contains("html", EVENT_BLOCK))
 
 
 def event_links(agendas: DataFrame, site: str = SITE) -> DataFrame:
     """One row per event link of each agenda page, numbered in document order."""
-    targets = F.transform(
-        markup.opening_tags(F.col("html"), EVENT_LINK),
-        lambda tag: markup.attribute(tag, select("a"), "href"),
-    )
-    paths = F.filter(F.transform(targets, markup.decode), lambda path: path.startswith(EVENT_PATH))
-    return agendas.select("*", F.posexplode(paths).alias("position", "path")).select(
+    anchors = markup.opening_tags(markup.visible("html"), EVENT_LINK)
+    target = markup.decode(markup.attribute("anchor", select("a"), "href"))
+    paths = f"filter(transform({anchors}, anchor -> {target}), p -> startswith(p, '{EVENT_PATH}'))"
+    return agendas.selectExpr("*", f"posexplode({paths}) AS (position, path)").select(
         "agenda_id",
         (F.col("position") + 1).alias("link_no"),
         "agenda_year",
@@ -93,15 +77,22 @@ def event_links(agendas: DataFrame, site: str = SITE) -> DataFrame:
 def page_fields(pages: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
     """Replace ``html`` by ``has_info`` and the raw ``fields``, null where a page lacks them."""
     others = [name for name in pages.columns if name != "html"]
-    blocks = pages.select(
-        *others,
-        has_info().alias("has_info"),
-        markup.content(F.col("html"), EVENT_BLOCK).alias("block"),
-    )
-    encoded = F.array(*[EXTRACTORS[field](F.col("block")) for field in fields])
-    found = F.transform(encoded, lambda value: F.when(value != "", markup.decode(value)))
-    return blocks.select(*others, "has_info", found.alias("found")).selectExpr(
-        *others, "has_info", *[f"found[{i}] AS {field}" for i, field in enumerate(fields)]
+    encoded = ", ".join(FIELD_SOURCES[field] for field in fields)
+    values = {field: f"texts[{i}]" for i, field in enumerate(fields)}
+    if "capacity" in values:
+        values["capacity"] = f"regexp_replace({values['capacity']}, '[^0-9]+', '')"
+    # Coming out of a generator, the texts are computed once, whatever is done with them later.
+    return (
+        pages.selectExpr("*", f"{markup.visible('html')} AS page")
+        .selectExpr("*", f"{markup.content(markup.shallow('page'), EVENT_BLOCK)} AS block")
+        .selectExpr(
+            "*", f"explode(array(transform(array({encoded}), x -> {markup.decode('x')}))) AS texts"
+        )
+        .select(
+            *others,
+            has_info().alias("has_info"),
+            *[F.expr(f"nullif({value}, '') AS {field}") for field, value in values.items()],
+        )
     )
 
 

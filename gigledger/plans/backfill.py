@@ -12,7 +12,7 @@ from gigledger.operators.joins import lookup
 from gigledger.schemas import CLEAN_COLUMNS, ddl
 from gigledger.settings import NAMING, Naming
 from gigledger.sources import files
-from gigledger.sources.scratch import scratch_folder
+from gigledger.sources.scratch import observed, scratch_folder
 from gigledger.sources.tables import (
     no_rows,
     read_input,
@@ -91,19 +91,20 @@ def _load(arriving: DataFrame, table_path: str, ledger_path: str, number: int) -
         stored = read_parquet(spark, f"{_load_folder(ledger_path, number - 1)}/venues", VENUE_COLUMNS)
     else:
         stored = no_rows(spark, VENUE_COLUMNS)
-    venues = replace_table(
-        _merge_venues(stored, arriving), f"{_load_folder(ledger_path, number)}/venues"
-    )
-    figures = venues.selectExpr(
+    merged, observation = observed(
+        _merge_venues(stored, arriving),
         "coalesce(sum(listings - older), 0) AS rows_loaded",
-        "count_if(is_new) AS new_addresses",
-        "coalesce(sum(older) FILTER (WHERE is_renamed), 0) AS rows_renamed",
+        "count(IF(is_new, 1, NULL)) AS new_addresses",
+        "coalesce(sum(IF(is_renamed, older, 0)), 0) AS rows_renamed",
         "coalesce(sum(listings), 0) AS table_rows",
-        "collect_set(struct(edition)) FILTER (WHERE is_renamed OR listings > older) AS touched",
-    ).first().asDict()
+        "to_json(collect_set(IF(is_renamed OR listings > older, array(edition), NULL))) AS touched",
+    )
+    venues = replace_table(merged, f"{_load_folder(ledger_path, number)}/venues")
+    figures = dict(observation.get)
+    touched = [edition for (edition,) in json.loads(figures.pop("touched"))]
 
     older = read_parquet(spark, table_path, EVENT_COLUMNS)
-    rewritten = older.where(_in_editions([row.edition for row in figures.pop("touched")]))
+    rewritten = older.where(_in_editions(touched))
     names = venues.where("is_first").select("address", "venue_name")
     renamed = lookup(
         rewritten.union(arriving).drop("venue_name"), names, ["address"], spread_by=["row_id"]

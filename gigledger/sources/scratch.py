@@ -8,7 +8,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from gigledger.sources.files import OwnFolder
 
@@ -62,3 +63,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     folder = scratch_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_measured(rows: DataFrame, *totals: str) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, also taking named SQL aggregates over the rows as they pass."""
+    measured, observation = observed(rows, *totals)
+    return materialize(measured), observation.get
+
+
+def observed(rows: DataFrame, *totals: str) -> tuple[DataFrame, Observation]:
+    """Attach named SQL aggregates, which the next action on the rows fills in at no extra job."""
+    observation = Observation()
+    return rows.observe(observation, *map(F.expr, totals)), observation
