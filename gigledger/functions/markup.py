@@ -1,179 +1,183 @@
-"""Elements, attributes and text picked out of HTML with Spark's regular expressions.
+"""Event links and listing fields picked out of the site's HTML.
 
-A page is first made ``visible`` and then ``shallow``. After that every tag in it is a real one
-and any element can be matched whole by one pattern, which is all the other functions need.
-Groups repeat possessively: there is no backtracking, and long pages don't exhaust the stack.
-
-The functions take and return SQL expressions, because Spark parses a long expression far
-faster than Python can assemble it column by column.
+Elements nest, which Spark's own functions can't follow, so this is the one step that runs in
+Python: once per page, in Arrow batches, and before anything is shuffled.
 """
 
 from __future__ import annotations
 
 import re
+import sys
+from collections import defaultdict
+from collections.abc import Callable
+from functools import lru_cache
+from html import unescape
 from html.entities import html5
-from typing import NewType
-
-# The pattern for the ``<`` that begins a wanted element.
-Selector = NewType("Selector", str)
-
-NAME = r"[^\s/>]++"
-NAME_END = r"(?=[\s/>])"
-TAG_START = "<[/!?a-zA-Z]"
-ATTRIBUTES = r"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+"""
-SCRIPT_TAGS = ("script", "style")
-UNSEEN = r"<!--(?s:.*?)(?:-->|\z)" + "".join(
-    rf"|<(?i:{tag}){NAME_END}(?s:.*?)(?:</(?i:{tag})\s*>|\z)" for tag in SCRIPT_TAGS
-)
-# A tag that opens no script and has no angle bracket in its attributes.
-PLAIN_TAG = rf"""<(?!(?i:{"|".join(SCRIPT_TAGS)}))[/a-zA-Z](?:[^<>"']+|"[^<>"]*"|'[^<>']*')*+>"""
-# The name of any element but those that HTML writes without a closing tag.
-VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
-CONTAINER = rf"(?!(?i:{VOID_TAGS}){NAME_END})[a-zA-Z][^\s/>]*+"
-
-# How deep the patterns follow nested elements. Deeper pages are rewritten to fit.
-PATTERN_DEPTH = 24
-
-# The names of characters; the common ones come first because Spark searches a map in order.
-CHARACTER_NAMES = [
-    name for name in dict.fromkeys(["amp;", "nbsp;", "lt;", "gt;", "quot;", *html5]) if ";" in name
-]
-
-
-def select(tag: str, *, with_class: str | None = None, **attributes: str) -> Selector:
-    """Elements that have a class among others, and attributes of exactly the given values."""
-    tests = []
-    for name, wanted in attributes.items():
-        value = re.escape(wanted)
-        unquoted = "" if " " in wanted else rf"|{value}[\s>]"
-        tests.append(rf"""{_up_to_value(name.rstrip("_"))}(?:"{value}"|'{value}'{unquoted})""")
-    if with_class:
-        word = re.escape(with_class)
-        among_others = rf"""(?:"(?:[^"]*\s)?{word}[\s"]|'(?:[^']*\s)?{word}[\s']|{word}[\s>])"""
-        tests.append(_up_to_value("class") + among_others)
-    conditions = "".join(f"(?={test})" for test in tests)
-    return Selector(rf"<(?=(?i:{tag})(?::-?\d+)?{NAME_END}{conditions})")
-
-
-def contains(html: str, selector: Selector) -> str:
-    """Whether a page as it was fetched has such an element, outside scripts and comments."""
-    token = f"{UNSEEN}|{TAG_START}{ATTRIBUTES}|<"
-    pattern = rf"\A(?:[^<]+|(?!{selector})(?:{token}))*+{selector}[^>]*>"
-    return f"(({html} RLIKE {_literal(pattern)}) IS TRUE)"
-
-
-def visible(html: str) -> str:
-    """A page without scripts, styles and comments, and with no angle bracket inside a tag."""
-    stretch = f"(?:{UNSEEN})*+((?:{TAG_START}{ATTRIBUTES}|<)?(?:[^<]+|{PLAIN_TAG})*+)"
-    inside = _group("stretch", rf"\A(?={TAG_START})<({ATTRIBUTES})")
-    escaped = f"replace(replace({inside}, '<', '&lt;'), '>', '&gt;')"
-    mended = f"IF({inside} RLIKE '[<>]', overlay(stretch, {escaped}, 2, length({inside})), stretch)"
-    return f"array_join(transform({_groups(html, stretch)}, stretch -> {mended}), '')"
-
-
-def shallow(markup: str) -> str:
-    """Visible markup, with the depth added to each tag's name if the patterns can't follow it.
-
-    Written as ``<div:31>`` and ``</div:31>``, no element holds another of the same name. A
-    tag's depth follows from its place among all tags and its place among those of its kind.
-    """
-    nodes = _nested(f"[^<]+|<(?!/|{CONTAINER})")
-    pieces = _groups(markup, rf"(</?{CONTAINER}(?:[^<]+|<(?!/?{CONTAINER}))*+)")
-    name = _group("p.piece", f"(</?{NAME})")
-
-    def numbered(is_closing: bool, depth: str) -> str:
-        return f"""transform(
-            filter(transform({pieces}, (piece, i) -> struct(i AS place, piece AS piece)),
-                p -> startswith(p.piece, '</') = {is_closing}),
-            (p, among_kind) -> struct(p.place AS place,
-                {name} || ':' || ({depth}) || substr(p.piece, length({name}) + 1) AS piece))"""
-
-    opening = numbered(False, "2 * among_kind - p.place + 1")
-    closing = numbered(True, "p.place - 2 * among_kind")
-    fits = _literal(rf"\A(?:{nodes}</)*+{nodes}\z")
-    rewritten = f"array_join(sort_array({opening} || {closing}).piece, '')"
-    return f"IF({markup} RLIKE {fits}, {markup}, {rewritten})"
-
-
-def opening_tags(markup: str, selector: Selector) -> str:
-    """The opening tags of all such elements, in document order."""
-    return _groups(markup, f"({selector}[^>]*>)")
-
-
-def attribute(markup: str, selector: Selector, name: str) -> str:
-    """An attribute of the first such element, not yet decoded; empty if there is none."""
-    value = r"""["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
-    return _group(markup, f"{selector}{NAME}(?:{_up_to_value(name)}{value})?")
-
-
-def after(markup: str, selector: Selector) -> str:
-    """All that follows the opening tag of the first such element; empty if there is none."""
-    return _group(markup, f"{selector}[^>]*>((?s:.*))")
-
 
-def content(markup: str, selector: Selector) -> str:
-    """The markup inside the first such element; empty if there is none."""
-    return _group(markup, selector + _element("found"), 2)
-
-
-def sibling_content(markup: str, anchor: Selector, sibling: Selector) -> str:
-    """The markup inside the first ``sibling`` that follows ``anchor`` under the same parent."""
-    between = f"(?:[^<]+|(?!{sibling})<(?:(?={CONTAINER}){_element('other')}<|(?!/)))*+"
-    pattern = f"{anchor}{_element('anchor')}(?:<{between}{sibling}{_element('found')})?"
-    return _group(markup, pattern, 6)
-
-
-def text(markup: str) -> str:
-    """The text of the markup, joined without separators and not yet decoded."""
-    return f"regexp_replace({markup}, {_literal(TAG_START + '[^>]*>?')}, '')"
-
-
-def decode(encoded: str) -> str:
-    """A column or variable with the likes of ``&amp;`` and ``&#39;`` replaced."""
-    table = " ".join(f"&{name}={html5[name].encode().hex()}" for name in CHARACTER_NAMES)
-    named = f"string(unhex(try_element_at(str_to_map('{table}', ' ', '='), piece)))"
-    decimal = _group("piece", r"&#0*(\d{1,9});")
-    hexadecimal = _group("piece", r"&#[xX]0*(\p{XDigit}{1,8});")
-    code = f"try_cast(coalesce(conv({hexadecimal}, 16, 10), {decimal}) AS bigint)"
-    numbered = (
-        f"IF({code} = 0 OR {code} > {0x10FFFF} OR {code} DIV {0x800} = {0xD800 // 0x800},"
-        " '\N{REPLACEMENT CHARACTER}',"
-        f" decode(unhex('0000FEFF' || lpad(hex({code}), 8, '0')), 'UTF-32'))"
-    )
-    character = f"CASE WHEN piece LIKE '&#%' THEN {numbered} WHEN piece LIKE '&%' THEN {named} END"
-    pieces = _groups(encoded, r"([^&]+|&#?\w+;|&)")
-    decoded = f"array_join(transform({pieces}, piece -> coalesce({character}, piece)), '')"
-    return f"IF(contains({encoded}, '&'), {decoded}, {encoded})"
-
-
-def _literal(pattern: str) -> str:
-    return "r'" + pattern.replace("'", r"\x27") + "'"
-
-
-def _group(subject: str, pattern: str, number: int = 1) -> str:
-    return f"regexp_extract({subject}, {_literal(pattern)}, {number})"
-
-
-def _groups(subject: str, pattern: str) -> str:
-    return f"regexp_extract_all({subject}, {_literal(pattern)}, 1)"
-
-
-def _up_to_value(name: str) -> str:
-    """From behind a tag's name, past any other attributes, to the value of this one."""
-    wanted = f"(?i:{re.escape(name)})"
-    other = rf"""(?!{wanted}[\s/>=])[^\s/>=]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?"""
-    return rf"[\s/]*+(?:{other}[\s/]*)*+{wanted}\s*+=\s*+"
-
-
-def _element(label: str) -> str:
-    """An element from its name up to its closing tag, as two groups: name and content."""
-    nodes = _nested(rf"[^<]+|<(?!/?(?i:\k<{label}>)[\s/>])")
-    return f"(?<{label}>{NAME})[^>]*>({nodes})"
-
-
-def _nested(leaf: str) -> str:
-    """Any number of leaves and of elements around them. A tag that is no leaf opens or closes."""
-    node = leaf
-    for _ in range(PATTERN_DEPTH):
-        node = rf"{leaf}|<(?!/)(?:{node})*+(?:</|\z)"
-    return f"(?:{node})*+"
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from gigledger.schemas import RAW_COLUMNS, ddl
+
+# The module travels with the tasks, so the executors needn't have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The site's layout: where event links and the parts of an event page are found.
+EVENT_LINK = "a[class=list-group-item agendaitem]"
+EVENT_PATH = "/party.p"
+EVENT_BLOCK = "div[id=eventinfo]"
+DETAIL_TABLE = "div.table-partydetail"
+DETAIL_LABEL = "div.label-partydetail"
+DETAIL_VALUE = "div.value-partydetail"
+GENRE_TITLE = "div[title=Genre indication]"
+TEXT_FIELDS = {
+    "name": ["div.titlewithnav"],
+    "location": ["div[itemprop=location]", "span[itemprop=name]"],
+    "address": ["span[itemprop=streetAddress]"],
+    "locality": ["span[itemprop=addressLocality]"],
+    "country": ["span[itemprop=addressRegion]"],
+    "price": ["div[itemprop=offers]"],
+    "lineup": ["div.lineup-partydetail", "div"],
+    "state": ["span[class=red smallfont]"],
+}
+META_FIELDS = {
+    "start_date": "meta[itemprop=startDate]",
+    "end_date": "meta[itemprop=endDate]",
+    "latitude": "meta[itemprop=latitude]",
+    "longitude": "meta[itemprop=longitude]",
+}
+
+# A comment, a script, a style or a tag. Any of them may be cut off by the end of the page.
+MARKUP = re.compile(
+    r"""(<(?:!--.*?(?:-->|\Z)
+        |(?i:script[\s>].*?(?:</script\s*>|\Z))
+        |(?i:style[\s>].*?(?:</style\s*>|\Z))
+        |[/!?a-zA-Z](?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*>?))""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
+)
+TAG_NAME = re.compile(r"<(/?[a-zA-Z][^\s/>]*)", re.ASCII)
+ATTRIBUTE = re.compile(r"""([^\s/>=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))|[^\s/>=]+""")
+REFERENCE = re.compile(r"&(#\w{1,32};?|\w+[;=]?)", re.ASCII)
+
+
+class Tag:
+    """A tag's ``name``, with a slash if it closes, and all the ``selectors`` that it matches."""
+
+    def __init__(self, source: str) -> None:
+        opening = TAG_NAME.match(source) if source.endswith(">") else None
+        self.name = name = opening[1].lower() if opening else ""
+        self.attributes: dict[str, str] = {}
+        if name not in ("", "script", "style"):
+            for key, *value in ATTRIBUTE.findall(source, opening.end()):
+                self.attributes.setdefault(key.lower(), _decode_attribute("".join(value)))
+        self.selectors = {name}
+        self.selectors.update(f"{name}[{key}={value}]" for key, value in self.attributes.items())
+        self.selectors.update(f"{name}.{word}" for word in self.attributes.get("class", "").split())
+
+
+class Page:
+    """A page's elements, each known by the position of its opening tag; ``None`` is no element."""
+
+    def __init__(self, html: str, read_tag: Callable[[str], Tag]) -> None:
+        pieces = MARKUP.split(html)
+        self.tags = list(map(read_tag, pieces[1::2]))
+        self.text_after = pieces[2::2]
+        self.matches: dict[str, list[int]] = defaultdict(list)
+        self.ends: dict[int, int] = {}
+        unclosed = defaultdict(list)
+        for position, tag in enumerate(self.tags):
+            if not tag.name.startswith("/"):
+                unclosed["/" + tag.name].append(position)
+                for selector in tag.selectors:
+                    self.matches[selector].append(position)
+            elif unclosed[tag.name]:
+                self.ends[unclosed[tag.name].pop()] = position
+
+    def inside(self, outer: int | None, selector: str) -> list[int]:
+        """The matching elements in ``outer``. One that is never closed ends with the page."""
+        if outer is None:
+            return []
+        end = self.ends.get(outer, len(self.tags))
+        return [element for element in self.matches[selector] if outer < element < end]
+
+    def first(self, outer: int | None, *path: str) -> int | None:
+        """The first match of each selector inside that of the selector before."""
+        for selector in path:
+            outer = min(self.inside(outer, selector), default=None)
+        return outer
+
+    def next_sibling(self, element: int, selector: str) -> int | None:
+        """The first match that follows the element under the same parent."""
+        while (element := self.ends.get(element, element) + 1) < len(self.tags):
+            if selector in self.tags[element].selectors:
+                return element
+            if self.tags[element].name.startswith("/"):
+                break
+        return None
+
+    def text(self, element: int | None) -> str:
+        """All text in the element, joined without separators."""
+        if element is None:
+            return ""
+        return "".join(map(_decode_text, self.text_after[element : self.ends.get(element)]))
+
+    def attribute(self, element: int | None, name: str) -> str:
+        return "" if element is None else self.tags[element].attributes.get(name, "")
+
+
+def event_paths(html: str) -> Column:
+    """The targets of an agenda page's event links, in document order."""
+    return _per_page(_event_paths, "string", pa.string())(F.make_valid_utf8(html))
+
+
+def listings_on(html: str) -> Column:
+    """A list with the raw fields of the page's event; empty for an error page or a consent wall."""
+    listing = pa.struct(dict.fromkeys(RAW_COLUMNS, pa.string()))
+    return _per_page(_listings, f"struct<{ddl(RAW_COLUMNS)}>", listing)(F.make_valid_utf8(html))
+
+
+def _per_page(extract: Callable[[Page], list], sql_type: str, arrow_type: pa.DataType) -> Callable:
+    @F.arrow_udf(f"array<{sql_type}>")
+    def read_pages(pages: pa.Array) -> pa.Array:
+        # Pages share a template, so most of their tags have been read before.
+        read_tag = lru_cache(maxsize=1024)(Tag)
+        found = [extract(Page(html or "", read_tag)) for html in pages.to_pylist()]
+        return pa.array(found, pa.list_(arrow_type))
+
+    return read_pages
+
+
+def _event_paths(page: Page) -> list[str]:
+    targets = [page.attribute(link, "href") for link in page.matches[EVENT_LINK]]
+    return [target for target in targets if target.startswith(EVENT_PATH)]
+
+
+def _listings(page: Page) -> list[dict[str, str]]:
+    block = min(page.matches[EVENT_BLOCK], default=None)
+    if block is None:
+        return []
+    fields = {field: page.text(page.first(block, *path)) for field, path in TEXT_FIELDS.items()}
+    for field, selector in META_FIELDS.items():
+        fields[field] = page.attribute(page.first(block, selector), "content")
+    for table in page.inside(block, DETAIL_TABLE)[1:2]:
+        room_for = page.text(page.first(table, DETAIL_VALUE))
+        fields["capacity"] = "".join(filter(str.isdecimal, room_for))
+    genre_labels = set(page.inside(block, DETAIL_LABEL)).intersection(page.matches[GENRE_TITLE])
+    if genre_labels:
+        fields["genre"] = page.text(page.next_sibling(min(genre_labels), DETAIL_VALUE))
+    return [{field: value for field, value in fields.items() if value}]
+
+
+def _decode_text(text: str) -> str:
+    return REFERENCE.sub(lambda found: unescape(found[0]), text) if "&" in text else text
+
+
+def _decode_attribute(value: str) -> str:
+    """Here only a whole name is a reference, so that ``?id=1&region=2`` stays as it is."""
+
+    def character(found: re.Match) -> str:
+        return unescape(found[0]) if found[1][0] == "#" else html5.get(found[1], found[0])
+
+    return REFERENCE.sub(character, value) if "&" in value else value

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ HOLD_OUT_EVERY = 5
 
 TYPICAL_CAPACITY = 400
 PLAUSIBLE_SIZE = f"IF(capacity BETWEEN 10 AND 100000, ln(capacity / {TYPICAL_CAPACITY}), NULL)"
+PLAUSIBLE_YEAR = f"IF(edition BETWEEN {FIRST_EDITION} AND 2100, edition - {FIRST_EDITION}, NULL)"
 
 # The effect of fame may bend at these logarithms of an artist's number of events.
 FAME_KNOTS = (0, 2, 3, 4, 5, 6, 8)
@@ -40,7 +42,7 @@ def with_traits(events: DataFrame) -> DataFrame:
     venues = events.where("address != ''").groupBy("address")
     usual_sizes = sized(venues.agg(F.expr(f"avg({PLAUSIBLE_SIZE}) AS usual_size")))
     traits = [
-        *_or_missing(f"IF(edition BETWEEN {FIRST_EDITION} AND 2100, edition - {FIRST_EDITION}, NULL)"),
+        *_or_missing(PLAUSIBLE_YEAR),
         *_or_missing(f"coalesce({PLAUSIBLE_SIZE}, usual_size)"),
         *_or_missing("int(start_minute >= 5 * 60 AND start_minute < 19 * 60)"),
         "int((weekday(start_date) IN (4, 5)) IS TRUE)",
@@ -56,9 +58,14 @@ def with_traits(events: DataFrame) -> DataFrame:
     )
 
 
-def with_features(rows: DataFrame) -> DataFrame:
-    """Add the ``traits`` as the vector that MLlib expects."""
-    return rows.withColumn("features", array_to_vector("traits"))
+def fit_linear(estimator: Estimator, training: DataFrame) -> Column:
+    """Fit a linear model of ``label`` on ``traits``, and return its score as an expression.
+
+    Unlike the model's ``transform``, the expression builds no vectors and runs as generated code.
+    """
+    model = estimator.fit(training.select("label", array_to_vector("traits").alias("features")))
+    terms = [f"traits[{i}] * {weight}D" for i, weight in enumerate(model.coefficients.toArray())]
+    return F.expr(" + ".join([f"{model.intercept}D", *terms]))
 
 
 def _or_missing(value: str) -> list[str]:

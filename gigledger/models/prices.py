@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gigledger.models.features import is_held_out, with_features, with_traits
+from gigledger.models.features import fit_linear, is_held_out, with_traits
 from gigledger.operators.distributions import histogram, medians
 from gigledger.operators.joins import lookup, sized
 from gigledger.sources.scratch import materialize
@@ -22,30 +22,30 @@ def predict_prices(events: DataFrame) -> DataFrame:
     """Each event's ``subset`` and the ``predicted_door`` price of a paid event like it."""
     is_paid = F.col("price_door") > 0
     subset = F.when(is_paid & is_held_out(), "held_out").when(is_paid, "train")
-    examples = with_features(
-        materialize(
-            with_traits(events).select(
-                "event_id",
-                "address",
-                "traits",
-                subset.otherwise("unlabelled").alias("subset"),
-                F.when(subset == "train", F.log("price_door")).alias("label"),
-            )
+    examples = materialize(
+        with_traits(events).select(
+            "event_id",
+            "address",
+            "traits",
+            subset.otherwise("unlabelled").alias("subset"),
+            F.when(subset == "train", F.log("price_door")).alias("label"),
         )
     )
     training = examples.where("label IS NOT NULL")
     if training.isEmpty():
         return examples.selectExpr("event_id", "subset", "double(NULL) AS predicted_door")
 
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
-    pull = f"greatest(least(label - prediction, {MAX_PULL}D), -{MAX_PULL}D)"
+    level = fit_linear(LinearRegression(solver="normal", regParam=1e-3), training).alias("level")
+    pull = f"greatest(least(label - level, {MAX_PULL}D), -{MAX_PULL}D)"
     premiums = sized(
-        model.transform(training.where("address != ''"))
+        training.where("address != ''")
+        .select("*", level)
         .groupBy("address")
         .agg(F.expr(f"sum({pull}) / (count(*) + {PRIOR_EVENTS}) AS premium"))
     )
-    price = "exp(prediction + coalesce(premium, 0))"
-    return lookup(model.transform(examples), premiums, ["address"], spread_by=["event_id"]).selectExpr(
+    placed = lookup(examples.select("*", level), premiums, ["address"], spread_by=["event_id"])
+    price = "exp(level + coalesce(premium, 0))"
+    return placed.selectExpr(
         "event_id",
         "subset",
         f"greatest(least({price}, {HIGHEST_PRICE}D), {LOWEST_PRICE}D) AS predicted_door",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigledger.operators.artists import bookings
-from gigledger.operators.joins import lookup, sized
+from gigledger.operators.joins import lookup, shuffle_partitions, sized
 from gigledger.operators.ordered import with_even_spans, with_running_totals
 from gigledger.operators.scenes import scene_members
 from gigledger.sources.scratch import materialize
@@ -69,10 +69,9 @@ def recommend_artists(events: DataFrame, places: int = 10) -> DataFrame:
 
 def _ranks_up_to(tastes: DataFrame, depth: str, step: int = 10_000) -> DataFrame:
     """One row per ``rank`` down to a depth; a long range is made in steps by many tasks."""
-    partitions = int(tastes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         tastes.selectExpr("*", f"explode(sequence(1, {depth}, {step})) AS first")
-        .repartition(partitions, "address", "first")
+        .repartition(shuffle_partitions(tastes.sparkSession), "address", "first")
         .selectExpr(
             "address", "chart", f"explode(sequence(first, least(first + {step - 1}, {depth}))) AS rank"
         )

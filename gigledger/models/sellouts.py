@@ -3,51 +3,57 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gigledger.models.features import is_held_out, with_features, with_traits
+from gigledger.models.features import fit_linear, is_held_out, with_traits
+from gigledger.operators.ordered import SPAN, with_running_totals
 from gigledger.sources.scratch import materialize
 
 PRICE_TRAITS = "array(IF(price_door > 0, ln(price_door), 0), IF(price_door > 0, 0D, 1D))"
 
+# The report takes probabilities that agree in this many decimals for ties.
+REPORT_DECIMALS = 6
+
 
 def predict_sellouts(events: DataFrame) -> DataFrame:
     """Each event's ``subset`` and the ``probability`` that it sells out."""
-    examples = with_features(
-        materialize(
-            with_traits(events).select(
-                "event_id",
-                F.expr(f"traits || {PRICE_TRAITS} AS traits"),
-                F.when(is_held_out(), "held_out").otherwise("train").alias("subset"),
-                F.when(~is_held_out(), F.col("is_sold_out").cast("double")).alias("label"),
-            )
+    examples = materialize(
+        with_traits(events).select(
+            "event_id",
+            F.expr(f"traits || {PRICE_TRAITS} AS traits"),
+            F.when(is_held_out(), "held_out").otherwise("train").alias("subset"),
+            F.when(~is_held_out(), F.col("is_sold_out").cast("double")).alias("label"),
         )
     )
     training = examples.where("label IS NOT NULL")
     seen, sold_out = training.selectExpr("count(*)", "count_if(label = 1)").first()
     if sold_out in (0, seen):
-        even_guess = F.lit((sold_out + 1) / (seen + 2))
-        return examples.select("event_id", "subset", even_guess.alias("probability"))
-
-    model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(training)
-    probability = vector_to_array("probability")[1]
-    return model.transform(examples).select("event_id", "subset", probability.alias("probability"))
+        probability = F.lit((sold_out + 1) / (seen + 2))
+    else:
+        log_odds = fit_linear(LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50), training)
+        probability = 1 / (1 + F.exp(-log_odds))
+    return examples.select("event_id", "subset", probability.alias("probability"))
 
 
 def sellout_report(events: DataFrame, predictions: DataFrame) -> DataFrame:
-    """The held-out area under the ROC curve, and the predicted beside the true sold-out share."""
-    held_out = materialize(
-        events.join(predictions.where("subset = 'held_out'"), "event_id").selectExpr(
-            "probability", "double(is_sold_out) AS label"
+    """The held-out area under the ROC curve, and the predicted beside the true sold-out share.
+
+    The area is the chance that a sold-out event outranks another one, ties counting half.
+    """
+    levels = (
+        events.join(predictions.where("subset = 'held_out'"), "event_id")
+        .groupBy(F.round("probability", REPORT_DECIMALS).alias("level"))
+        .agg(
+            F.expr("count_if(is_sold_out) AS sold_out"),
+            F.expr("count_if(NOT is_sold_out) AS others"),
         )
+        .withColumn(SPAN, F.round("level", REPORT_DECIMALS // 2))
     )
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(held_out)
-    return held_out.agg(
-        F.count("*").alias("held_out_events"),
-        F.when(F.min("label") < F.max("label"), area).alias("area_under_curve"),
-        F.avg("probability").alias("mean_probability"),
-        F.avg("label").alias("sold_out_share"),
+    return with_running_totals(levels, [], ["level"], {"outranked": "others"}).selectExpr(
+        "coalesce(sum(sold_out + others), 0) AS held_out_events",
+        "try_divide(sum(sold_out * (outranked - others / 2)), double(sum(sold_out)) * sum(others))"
+        " AS area_under_curve",
+        "sum(level * (sold_out + others)) / sum(sold_out + others) AS mean_probability",
+        "sum(sold_out) / sum(sold_out + others) AS sold_out_share",
     )

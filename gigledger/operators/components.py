@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigledger.operators.joins import lookup
-from gigledger.sources.scratch import materialize, materialize_measured
+from gigledger.sources.scratch import materialize
 
 
 def linked_tokens(mentions: DataFrame) -> DataFrame:
@@ -64,11 +64,13 @@ def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
     """Send each node to its component in ``first``, and from there to that in ``then``."""
     members = first.selectExpr("node AS member", "component AS node")
     followed = lookup(members, then, ["node"], spread_by=["member"])
-    return materialize(followed.selectExpr("member AS node", "coalesce(component, node) AS component"))
+    return materialize(
+        followed.selectExpr("member AS node", "coalesce(component, node) AS component")
+    )
 
 
 def _simple(edges: DataFrame) -> tuple[DataFrame, int]:
     """The edges without loops and repeats, stored to cut the lineage, and their number."""
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    stored, totals = materialize_measured(ordered.distinct(), "count(*) AS edges")
-    return stored, totals["edges"]
+    stored = materialize(ordered.distinct())
+    return stored, stored.count()

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigledger.functions import schedule
-from gigledger.functions.tags import distinct_entries
+from gigledger.operators.artists import bookings
 from gigledger.operators.joins import lookup, sized
 from gigledger.operators.ordered import SPAN, with_running_totals
 from gigledger.settings import TIME_ZONE
+from gigledger.sources.scratch import materialize
 
 PERIOD = ["begins", "ends"]
 
@@ -85,21 +86,19 @@ def venue_overlaps(events: DataFrame) -> DataFrame:
 def artist_clashes(events: DataFrame) -> DataFrame:
     """Bookings that overlap others of the same artist at a different address.
 
-    These are the artist's overlaps anywhere less those at the same address. One sweep counts
-    both, with the empty address standing for anywhere.
+    These are the artist's overlaps anywhere less those at the same address. The second sweep
+    only needs the few bookings that overlap anything.
     """
-    bookings = held_events(events.where("address != ''")).select(
-        F.explode(distinct_entries("lineup")).alias("artist"), "event_id", "address", *PERIOD
-    )
-    scoped = bookings.withColumn("address", F.explode(F.array("address", F.lit(""))))
-    overlapping = sized(overlapping_periods(scoped, ["artist", "address"]))
-    booked = ["artist", *PERIOD]
-    anywhere = overlapping.where("address = ''").selectExpr(*booked, "overlap_count AS anywhere")
-    here = overlapping.where("address != ''").selectExpr(*booked, "address", "overlap_count AS here")
-    busy = lookup(bookings, anywhere, booked, "inner", spread_by=["event_id"])
+    booked = bookings(held_events(events.where("address != ''")), "event_id", "address", *PERIOD)
+    slot = ["artist", *PERIOD]
+    anywhere = overlapping_periods(booked, ["artist"]).selectExpr(*slot, "overlap_count AS anywhere")
+    busy = materialize(lookup(booked, sized(anywhere), slot, "inner", spread_by=["event_id"]))
+    here = overlapping_periods(busy, ["artist", "address"])
     return (
-        lookup(busy, here, [*booked, "address"], spread_by=["event_id"])
-        .selectExpr("artist", "event_id", "address", "anywhere - coalesce(here, 0) AS clash_count")
+        lookup(busy, here, [*slot, "address"], spread_by=["event_id"])
+        .selectExpr(
+            "artist", "event_id", "address", "anywhere - coalesce(overlap_count, 0) AS clash_count"
+        )
         .where("clash_count > 0")
     )
 

@@ -25,13 +25,24 @@ def lookup_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+
+
 def sized(rows: DataFrame) -> DataFrame:
     """Make the size of a computed table known: store it, unless it is small for certain.
 
     The optimizer takes an aggregate to be about as large as its input. Measured, a dimension
     that turns out small is broadcast, and the facts joined to it need no shuffle.
     """
-    return rows if _fits_broadcast(rows) else materialize(rows)
+    return rows if fits_broadcast(rows) else materialize(rows)
 
 
 def lookup(
@@ -50,7 +61,7 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join can't be salted.")
-    if _fits_broadcast(dimension):
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
     facts, dimension = _salt(facts, dimension, on, spread_by, lookup_slice_rows(facts.sparkSession))
     return facts.join(dimension, [*on, "_salt"], how).drop("_salt")
@@ -62,8 +73,8 @@ def pair_join(
     """An inner join whose output may far exceed its input, with large keys cut into slices."""
     left, right = _salt(left, right, on, spread_by, PAIR_SLICE_ROWS)
     # A stated number of partitions keeps Spark from merging the slices for their small input.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return left.repartition(partitions, *on, "_salt").join(right, [*on, "_salt"]).drop("_salt")
+    sliced = left.repartition(shuffle_partitions(left.sparkSession), *on, "_salt")
+    return sliced.join(right, [*on, "_salt"]).drop("_salt")
 
 
 def _salt(
@@ -92,9 +103,3 @@ def _salt(
         with_salt(left, F.pmod(F.xxhash64(*spread_by), slices)),
         with_salt(right, F.explode(F.sequence(F.lit(0), slices - 1))),
     )
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()

@@ -7,13 +7,19 @@ are merged into one *bill* first, and no artist's longest bill is expanded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigledger.functions.tags import distinct_entries
 from gigledger.operators.artists import bookings
 from gigledger.operators.components import linked_tokens
-from gigledger.operators.joins import lookup, lookup_slice_rows, pair_join
+from gigledger.operators.joins import (
+    fits_broadcast,
+    lookup,
+    lookup_slice_rows,
+    pair_join,
+    shuffle_partitions,
+)
 from gigledger.sources.scratch import materialize
 
 # Scores are stored this often, which bounds both the plan and the work a lost executor costs.
@@ -119,35 +125,42 @@ def artist_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85)
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    # A star's seats are dealt into slices once, and every iteration joins slice by slice.
     seated = materialize(
-        lookup(seated, artists, ["artist"], "inner", spread_by=["bill"])
-        .withColumn("slice", F.expr("pmod(xxhash64(bill), slices)"))
-        .drop("artist")
+        lookup(seated, artists, ["artist"], "inner", spread_by=["bill"]).drop("artist")
     )
-    start = 1 / max(artists.count(), 1)
-    offer = F.col("offer")
-    received = F.col("events") * (F.sum(offer).over(Window.partitionBy("bill")) - offer)
-    score = (1 - damping) * start + damping * F.sum("received")
-    links = seated.select("node", "slice", "bill", "events")
+    return (
+        artists.join(_partners_off_longest_bill(seated), "node", "left")
+        .join(_page_rank(seated, artists, iterations, damping), "node")
+        .selectExpr("artist", "longest.size - 1 + coalesce(others, 0) AS partners", "score")
+    )
+
+
+def _page_rank(seated: DataFrame, artists: DataFrame, iterations: int, damping: float) -> DataFrame:
+    # While the artists are few, their scores go to the seats, which stay grouped by bill.
+    # Otherwise a star's seats are dealt into slices, and the scores are joined slice by slice.
+    are_few = fits_broadcast(artists)
+    links = seated.selectExpr("node", "bill", "events", "pmod(xxhash64(bill), slices) AS slice")
+    by_bill = links.repartition(shuffle_partitions(seated.sparkSession), "bill")
 
+    def seat(offers: DataFrame) -> DataFrame:
+        if are_few:
+            return by_bill.join(F.broadcast(offers), "node")
+        copies = offers.selectExpr("*", "explode(sequence(0, slices - 1)) AS slice")
+        return links.join(copies, ["node", "slice"])
+
+    start = 1 / max(artists.count(), 1)
+    score = ((1 - damping) * start + damping * F.sum("received")).alias("score")
     scores = artists.select("node", "strength", "slices", F.lit(start).alias("score"))
     for done in range(1, iterations + 1):
         scores = (
-            scores.selectExpr("*", "score / strength AS offer")
-            .selectExpr("*", "explode(sequence(0, slices - 1)) AS slice")
-            .join(links, ["node", "slice"])
-            .withColumn("received", received)
+            seat(scores.selectExpr("*", "score / strength AS offer"))
+            .selectExpr("*", "events * (sum(offer) OVER (PARTITION BY bill) - offer) AS received")
             .groupBy("node", "strength", "slices")
-            .agg(score.alias("score"))
+            .agg(score)
         )
         if done % ITERATIONS_PER_CUT == 0:
             scores = materialize(scores)
-    return (
-        artists.join(_partners_off_longest_bill(seated), "node", "left")
-        .join(scores.select("node", "score"), "node")
-        .selectExpr("artist", "longest.size - 1 + coalesce(others, 0) AS partners", "score")
-    )
+    return scores.select("node", "score")
 
 
 def _partners_off_longest_bill(seated: DataFrame) -> DataFrame:

@@ -2,103 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gigledger.functions import markup
-from gigledger.functions.markup import Selector, select
+from gigledger.functions.markup import event_paths, listings_on
 from gigledger.operators.joins import lookup
 from gigledger.operators.ordered import with_even_spans, with_previous
 from gigledger.schemas import RAW_FIELDS
 from gigledger.settings import SITE
 from gigledger.sources.scratch import materialize
 
-# The site's layout: where event links and the parts of an event page are found.
-EVENT_LINK = select("a", class_="list-group-item agendaitem")
-EVENT_PATH = "/party.p"
-EVENT_BLOCK = select("div", id="eventinfo")
-TITLE = select("div", with_class="titlewithnav")
-DETAIL_TABLE = select("div", with_class="table-partydetail")
-DETAIL_VALUE = select("div", with_class="value-partydetail")
-GENRE_LABEL = select("div", with_class="label-partydetail", title="Genre indication")
-LINEUP = select("div", with_class="lineup-partydetail")
-STATE = select("span", class_="red smallfont")
-
-
-def _text_at(*path: Selector, within: str = "block") -> str:
-    return markup.text(reduce(markup.content, path, within))
-
-
-def _meta(item: str) -> str:
-    return markup.attribute("block", select("meta", itemprop=item), "content")
-
-
-# SQL for each raw field, not yet decoded, in terms of the event's ``block`` of markup.
-FIELD_SOURCES = {
-    "name": _text_at(TITLE),
-    "start_date": _meta("startDate"),
-    "end_date": _meta("endDate"),
-    "location": _text_at(select("div", itemprop="location"), select("span", itemprop="name")),
-    "address": _text_at(select("span", itemprop="streetAddress")),
-    "locality": _text_at(select("span", itemprop="addressLocality")),
-    "country": _text_at(select("span", itemprop="addressRegion")),
-    "latitude": _meta("latitude"),
-    "longitude": _meta("longitude"),
-    "capacity": _text_at(DETAIL_TABLE, DETAIL_VALUE, within=markup.after("block", DETAIL_TABLE)),
-    "price": _text_at(select("div", itemprop="offers")),
-    "genre": markup.text(markup.sibling_content("block", GENRE_LABEL, DETAIL_VALUE)),
-    "lineup": _text_at(LINEUP, select("div")),
-    "state": _text_at(STATE),
-}
-
-
-def has_info() -> Column:
-    """Whether a fetch holds an event, as opposed to an error, a consent wall or nothing."""
-    return F.expr(markup.contains("html", EVENT_BLOCK))
-
 
 def event_links(agendas: DataFrame, site: str = SITE) -> DataFrame:
     """One row per event link of each agenda page, numbered in document order."""
-    anchors = markup.opening_tags(markup.visible("html"), EVENT_LINK)
-    target = markup.decode(markup.attribute("anchor", select("a"), "href"))
-    paths = f"filter(transform({anchors}, anchor -> {target}), p -> startswith(p, '{EVENT_PATH}'))"
-    return agendas.selectExpr("*", f"posexplode({paths}) AS (position, path)").select(
+    return agendas.select("*", F.posexplode(event_paths("html")).alias("position", "path")).select(
         "agenda_id",
-        (F.col("position") + 1).alias("link_no"),
+        F.expr("position + 1 AS link_no"),
         "agenda_year",
         F.concat(F.lit(site), "path").alias("url"),
         "fetched_at",
     )
 
 
-def page_fields(pages: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
-    """Replace ``html`` by ``has_info`` and the raw ``fields``, null where a page lacks them."""
+def page_fields(pages: DataFrame) -> DataFrame:
+    """Replace ``html`` by ``has_info`` and the raw fields, null where a page lacks them."""
     others = [name for name in pages.columns if name != "html"]
-    encoded = ", ".join(FIELD_SOURCES[field] for field in fields)
-    values = {field: f"texts[{i}]" for i, field in enumerate(fields)}
-    if "capacity" in values:
-        values["capacity"] = f"regexp_replace({values['capacity']}, '[^0-9]+', '')"
-    # Coming out of a generator, the texts are computed once, whatever is done with them later.
-    return (
-        pages.selectExpr("*", f"{markup.visible('html')} AS page")
-        .selectExpr("*", f"{markup.content(markup.shallow('page'), EVENT_BLOCK)} AS block")
-        .selectExpr(
-            "*", f"explode(array(transform(array({encoded}), x -> {markup.decode('x')}))) AS texts"
-        )
-        .select(
-            *others,
-            has_info().alias("has_info"),
-            *[F.expr(f"nullif({value}, '') AS {field}") for field, value in values.items()],
-        )
-    )
+    listed = pages.withColumn("listing", F.explode_outer(listings_on("html")))
+    return listed.selectExpr(*others, "listing IS NOT NULL AS has_info", "listing.*")
 
 
-def usable_fetches(pages: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
-    """The ``page_fields`` of the fetches that hold an event."""
-    return page_fields(pages.where(has_info()), fields).drop("has_info")
+def usable_fetches(pages: DataFrame) -> DataFrame:
+    """The fetches that hold an event, with its raw fields in place of ``html``."""
+    return pages.select("*", F.inline(listings_on("html"))).drop("html")
 
 
 def follow_links(links: DataFrame, pages: DataFrame) -> DataFrame:
@@ -121,10 +56,10 @@ def crawl_frontier(links: DataFrame, pages: DataFrame) -> DataFrame:
     linked = links.groupBy("url").agg(
         F.min("agenda_year").alias("first_year"), F.count("*").alias("links")
     )
-    tried = pages.groupBy("url").agg(
+    tried = page_fields(pages).groupBy("url").agg(
         F.count("*").alias("attempts"),
         F.max("fetched_at").alias("last_attempt_at"),
-        F.bool_or(has_info()).alias("is_usable"),
+        F.bool_or("has_info").alias("is_usable"),
     )
     return (
         linked.join(tried, "url", "left")

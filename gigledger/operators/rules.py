@@ -106,6 +106,7 @@ COMPLETENESS_RULES = (
     _complete(21, "genre", 0, LENGTH),
 )
 STANDARD_RULES = ACCURACY_RULES + COMPLETENESS_RULES
+RULE_SETS = {"accuracy": ACCURACY_RULES, "completeness": COMPLETENESS_RULES, "all": STANDARD_RULES}
 
 # The rules that a single row can break; the others are about shares of the whole table.
 ROW_RULES = tuple(rule for rule in STANDARD_RULES if rule.kind != COMPLETENESS)

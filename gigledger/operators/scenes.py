@@ -18,6 +18,8 @@ from gigledger.sources.scratch import materialize
 
 # Merging ends once it would move less than this share of all bookings.
 SETTLED_SHARE = 0.05
+# Scenes at least double in a merger, so this only ends a search that goes round in circles.
+MAX_PASSES = 30
 
 
 def artist_scenes(events: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def scene_members(events: DataFrame) -> DataFrame:
 
     labels = artists.where("degree > 0").selectExpr("node", "degree", "node AS scene")
     labels = _move_artists(seated, labels, total)
-    while True:
+    for _ in range(MAX_PASSES):
         labels = _move_artists(seated, labels, total)
         mergers = _mergers(seated, labels, total)
         moved = mergers.agg(F.sum("volume")).first()[0] or 0

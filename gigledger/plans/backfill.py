@@ -1,28 +1,44 @@
-"""Building the clean table one scraped year at a time."""
+"""Building the clean table one scraped year at a time.
+
+After each load the table is as if all its years had been cleaned together: when a year brings a
+shorter name for an address, the older rows get it too.
+"""
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from gigledger.operators.cleaning import clean_listings, shortest_name, type_listings
+from gigledger.operators.cleaning import shortest_name, type_listings
 from gigledger.operators.joins import lookup
 from gigledger.schemas import CLEAN_COLUMNS, ddl
 from gigledger.settings import NAMING, Naming
 from gigledger.sources import files
-from gigledger.sources.scratch import observed, scratch_folder
+from gigledger.sources.scratch import materialize, scratch_folder
 from gigledger.sources.tables import (
     no_rows,
     read_input,
     read_parquet,
     replace_event_table,
     replace_partitions,
-    replace_table,
+    write_partitioned,
 )
 
 EVENT_COLUMNS = {"row_id": "bigint", **CLEAN_COLUMNS}
+# Names are kept per edition, which tells the partitions that a new name makes out of date.
+VENUE_COLUMNS = {
+    "file_year": "int",
+    "address": "string",
+    "edition": "int",
+    "venue_name": "string",
+    "listings": "bigint",
+}
 LOAD_COLUMNS = {
     "file_year": "int",
     "rows_read": "bigint",
@@ -31,9 +47,52 @@ LOAD_COLUMNS = {
     "rows_renamed": "bigint",
     "table_rows": "bigint",
 }
-# The venue names are kept per edition, which tells what a new name makes out of date.
-VENUE_COLUMNS = {"address": "string", "edition": "int", "venue_name": "string", "listings": "bigint"}
-FINISHED = "_FINISHED"
+STARTED, FINISHED = "_STARTED", "_FINISHED"
+
+
+class Effect(NamedTuple):
+    """What loading a year does to the table."""
+
+    rows_loaded: int = 0
+    new_addresses: int = 0
+    rows_renamed: int = 0
+    partitions: Sequence[Row] = ()
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """The folder that records the loads, and the venue names that each year brought."""
+
+    spark: SparkSession
+    path: str
+
+    def years(self, marker: str) -> list[int]:
+        """The years that have been ``STARTED``, or those that have been ``FINISHED``."""
+        markers = files.matching(self.spark, f"{self.path}/loads/*/{marker}")
+        return sorted(int(path.split("/")[-2]) for path in markers)
+
+    def start(self, year: int) -> None:
+        files.mark(self.spark, f"{self.path}/loads/{year}/{STARTED}")
+
+    def finish(self, year: int, rows_read: int, effect: Effect, table_rows: int) -> None:
+        figures = dict(effect._asdict(), file_year=year, rows_read=rows_read, table_rows=table_rows)
+        files.write_text(self.spark, f"{self.path}/loads/{year}/summary.json", json.dumps(figures))
+        files.mark(self.spark, f"{self.path}/loads/{year}/{FINISHED}")
+
+    def loads(self) -> DataFrame:
+        """One row of figures per finished load."""
+        summaries = [f"{self.path}/loads/{year}/summary.json" for year in self.years(FINISHED)]
+        if not summaries:
+            return no_rows(self.spark, LOAD_COLUMNS)
+        return self.spark.read.schema(ddl(LOAD_COLUMNS)).json(summaries)
+
+    def add_venues(self, typed: DataFrame) -> DataFrame:
+        """Store the venue names of the years in ``typed``, and return those of all years."""
+        names = typed.groupBy("file_year", "address", "edition").agg(
+            shortest_name("location").alias("venue_name"), F.count("*").alias("listings")
+        )
+        replace_partitions(names, f"{self.path}/venues", "file_year")
+        return read_parquet(self.spark, f"{self.path}/venues", VENUE_COLUMNS)
 
 
 def backfill(
@@ -41,108 +100,106 @@ def backfill(
 ) -> DataFrame:
     """Load the years that aren't in the clean table yet, and return the record of all loads.
 
-    After each load the table is as if all its years had been cleaned together: when a year
-    brings a shorter name for an address, older rows get it too. Only the editions that gain or
-    change rows are rewritten. ``ledger_path`` holds a numbered folder per load, with the venue
-    names, a summary and, last of all, a marker.
+    The pending years are cleaned in one pass, and each load then rewrites only the editions
+    that gain or change rows. A load that was stopped may have left any of them half replaced,
+    so the next one writes the whole table again from the raw listings.
     """
-    listings = read_input(spark, raw_path, "raw_listings", spread=True)
-    finished = [load.file_year for load in read_loads(spark, ledger_path).collect()]
-    is_finished = F.col("file_year").isin(finished)
-    if not finished:
-        replace_event_table(no_rows(spark, EVENT_COLUMNS), table_path)
-    elif files.exists(spark, _load_folder(ledger_path, len(finished))):
-        # A load that stopped may have left any edition half replaced, so none can be trusted.
-        restored = clean_listings(listings.where(is_finished), naming, keep=["row_id"])
-        replace_event_table(restored, table_path)
-
-    pending = listings.where(~is_finished)
-    years = sorted(pending.groupBy("file_year").count().collect())
-    # One pass types all pending years. Until it is loaded, a row goes by its own venue name.
-    typed_path = scratch_folder(spark)
-    typed = type_listings(pending, naming).withColumnRenamed("location", "venue_name")
-    replace_partitions(typed.selectExpr("file_year", *EVENT_COLUMNS), typed_path, "file_year")
-
-    for number, (year, rows_read) in enumerate(years, start=len(finished)):
-        arriving = read_parquet(spark, f"{typed_path}/file_year={year}", EVENT_COLUMNS, or_empty=True)
-        figures = _load(arriving, table_path, ledger_path, number)
-        summary = json.dumps({"file_year": year, "rows_read": rows_read, **figures})
-        files.write_text(spark, f"{_load_folder(ledger_path, number)}/summary.json", summary)
-        files.mark(spark, f"{_load_folder(ledger_path, number)}/{FINISHED}")
-    return read_loads(spark, ledger_path)
-
-
-def read_loads(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """One row of figures per finished load."""
-    markers = files.matching(spark, f"{ledger_path}/*/{FINISHED}")
-    if not markers:
-        return no_rows(spark, LOAD_COLUMNS)
-    summaries = [marker.removesuffix(FINISHED) + "summary.json" for marker in markers]
-    return spark.read.schema(ddl(LOAD_COLUMNS)).json(summaries)
-
-
-def _load_folder(ledger_path: str, number: int) -> str:
-    return f"{ledger_path}/{number:04d}"
-
-
-def _load(arriving: DataFrame, table_path: str, ledger_path: str, number: int) -> dict[str, int]:
-    spark = arriving.sparkSession
-    if number:
-        stored = read_parquet(spark, f"{_load_folder(ledger_path, number - 1)}/venues", VENUE_COLUMNS)
-    else:
-        stored = no_rows(spark, VENUE_COLUMNS)
-    merged, observation = observed(
-        _merge_venues(stored, arriving),
-        "coalesce(sum(listings - older), 0) AS rows_loaded",
-        "count(IF(is_new, 1, NULL)) AS new_addresses",
-        "coalesce(sum(IF(is_renamed, older, 0)), 0) AS rows_renamed",
-        "coalesce(sum(listings), 0) AS table_rows",
-        "to_json(collect_set(IF(is_renamed OR listings > older, array(edition), NULL))) AS touched",
-    )
-    venues = replace_table(merged, f"{_load_folder(ledger_path, number)}/venues")
-    figures = dict(observation.get)
-    touched = [edition for (edition,) in json.loads(figures.pop("touched"))]
-
-    older = read_parquet(spark, table_path, EVENT_COLUMNS)
-    rewritten = older.where(_in_editions(touched))
-    names = venues.where("is_first").select("address", "venue_name")
-    renamed = lookup(
-        rewritten.union(arriving).drop("venue_name"), names, ["address"], spread_by=["row_id"]
-    )
-    replace_partitions(renamed.selectExpr(*EVENT_COLUMNS), table_path, "edition")
-    return figures
-
-
-def _merge_venues(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """The ``VENUE_COLUMNS`` after a load, and what the load changed in each row."""
-    address = Window.partitionBy("address")
+    ledger = Ledger(spark, ledger_path)
+    finished = ledger.years(FINISHED)
+    is_intact = bool(finished) and finished == ledger.years(STARTED)
+    per_year = read_input(spark, raw_path, "raw_listings").groupBy("file_year").count()
+    rows_read = dict(per_year.collect())
+    pending = sorted(set(rows_read) - set(finished))
+    if not is_intact and not set(finished) <= set(rows_read):
+        raise ValueError(f"Redoing a stopped load needs the raw listings of all of {finished}.")
+    if not pending:
+        return ledger.loads()
+
+    is_pending = F.col("file_year").isin(pending)
+    # The year with which a row enters the table; null if it is there already.
+    load = F.when(is_pending, F.col("file_year"))
+    rows = type_listings(read_input(spark, raw_path, "raw_listings", spread=True), naming)
+    rows = rows.withColumn("load", load)
+    venues = ledger.add_venues(rows.where(is_pending)).withColumn("load", load)
+    merged = materialize(_merge_names(venues.where(F.col("file_year").isin(finished + pending))))
+    effects = _effects(merged)
+    if is_intact:
+        older = read_parquet(spark, table_path, EVENT_COLUMNS).where(_touched(*effects.values()))
+        rows = rows.where(is_pending).unionByName(older, allowMissingColumns=True)
+    staged = _stage(rows, merged)
+
+    table_rows = ledger.loads().selectExpr("coalesce(max(table_rows), 0)").first()[0]
+    for year in pending:
+        ledger.start(year)
+        stale = staged.where(_touched(effects[year])) if is_intact else staged
+        write_partitioned(_after_load(stale, year), table_path, ["edition"], keep_others=is_intact)
+        is_intact = True
+        table_rows += effects[year].rows_loaded
+        ledger.finish(year, rows_read[year], effects[year], table_rows)
+    return ledger.loads()
+
+
+def _merge_names(venues: DataFrame) -> DataFrame:
+    """Per address and load: its name afterwards, and the older rows that this may concern.
+
+    An address has one row per year in the windows, however many listings it has.
+    """
+    in_order = "PARTITION BY address ORDER BY load NULLS FIRST"
+    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
-        stored.selectExpr("*", "listings AS older")
-        .union(arriving.selectExpr("address", "edition", "venue_name", "1L", "0L"))
-        .groupBy("address", "edition")
+        venues.groupBy("address", "load")
         .agg(
-            shortest_name("venue_name").alias("candidate"),
-            F.expr("max(venue_name) FILTER (WHERE older > 0) AS old_name"),
+            F.expr("min(struct(length(venue_name), venue_name)) AS shortest"),
             F.expr("sum(listings) AS listings"),
-            F.expr("sum(older) AS older"),
+            F.expr("collect_set(struct(edition)) AS partitions"),
         )
-        .select(
-            "*",
-            F.min(F.struct(F.length("candidate"), "candidate")).over(address).alias("best"),
-            (F.sum("older").over(address) == 0).alias("is_unseen"),
-            (F.row_number().over(address.orderBy("edition")) == 1).alias("is_first"),
-        )
-        .withColumn("venue_name", F.expr("IF(address IS NULL, NULL, best.candidate)"))
         .selectExpr(
-            *VENUE_COLUMNS,
-            "older",
-            "is_first",
-            "is_first AND is_unseen AND address IS NOT NULL AS is_new",
-            "older > 0 AND venue_name IS DISTINCT FROM old_name AS is_renamed",
+            "* EXCEPT (shortest)",
+            f"(min(shortest) OVER ({in_order})).venue_name AS venue_name",
+            f"(address IS NOT NULL AND shortest < min(shortest) OVER ({earlier})) AS renames",
+            f"sum(listings) OVER ({earlier}) AS older",
+            f"flatten(collect_set(partitions) OVER ({earlier})) AS older_partitions",
         )
     )
 
 
-def _in_editions(editions: list[int | None]) -> Column:
-    is_listed = F.col("edition").isin([edition for edition in editions if edition is not None])
-    return is_listed | F.isnull("edition") if None in editions else is_listed
+def _effects(merged: DataFrame) -> dict[int, Effect]:
+    touched = "IF(renames, partitions || older_partitions, partitions)"
+    per_load = (
+        merged.where("load IS NOT NULL")
+        .selectExpr("*", f"posexplode({touched}) AS (position, touched)")
+        .groupBy("load")
+        .agg(
+            F.expr("sum(IF(position = 0, listings, 0))"),
+            F.expr("count_if(position = 0 AND older IS NULL AND address IS NOT NULL)"),
+            F.expr("sum(IF(position = 0 AND renames, older, 0))"),
+            F.expr("sort_array(collect_set(touched))"),
+        )
+    )
+    return defaultdict(Effect, {year: Effect(*effect) for year, *effect in per_load.collect()})
+
+
+def _touched(*effects: Effect) -> str:
+    editions = {partition.edition for effect in effects for partition in effect.partitions}
+    listed = ", ".join(map(str, editions - {None})) or "NULL"
+    return f"edition IN ({listed}) OR (edition IS NULL AND {None in editions})"
+
+
+def _stage(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """Store the rows by edition, each with the ``names`` that its address takes load by load."""
+    histories = (
+        merged.where("address IS NOT NULL AND (older IS NULL OR renames)")
+        .groupBy("address")
+        .agg(F.expr("collect_list(struct(load, venue_name)) AS names"))
+    )
+    unnamed = rows.selectExpr("load", *[name for name in EVENT_COLUMNS if name != "venue_name"])
+    staged = lookup(unnamed, histories, ["address"], spread_by=["row_id"])
+    folder = scratch_folder(rows.sparkSession)
+    replace_event_table(staged, folder)
+    return read_parquet(rows.sparkSession, folder, dict(staged.dtypes))
+
+
+def _after_load(staged: DataFrame, year: int) -> DataFrame:
+    name = f"array_max(filter(names, n -> n.load IS NULL OR n.load <= {year})).venue_name"
+    loaded = staged.where(f"load IS NULL OR load <= {year}")
+    return loaded.withColumn("venue_name", F.expr(name)).selectExpr(*EVENT_COLUMNS)

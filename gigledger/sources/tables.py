@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gigledger.schemas import CLEAN_COLUMNS, TABLES, Columns, ddl
@@ -15,12 +17,8 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_parquet(
-    spark: SparkSession, path: str, columns: Columns, *, or_empty: bool = False
-) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Read with a declared schema, so that empty and partitioned tables keep their columns."""
-    if or_empty and not files.exists(spark, path):
-        return no_rows(spark, columns)
     return spark.read.schema(ddl(columns)).parquet(path).selectExpr(*columns)
 
 
@@ -30,7 +28,9 @@ def read_input(spark: SparkSession, path: str, table: str, *, spread: bool = Fal
     return spread_small_input(rows, path) if spread else rows
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str, *, spread: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, table: str, *, spread: bool = False
+) -> DataFrame:
     """Like ``read_input``, from a folder that holds the tables under their names."""
     return read_input(spark, table_path(data_dir, table), table, spread=spread)
 
@@ -60,26 +60,30 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def replace_event_table(events: DataFrame, path: str) -> None:
-    """Write events partitioned by edition in place of the whole table at ``path``."""
-    _write_partitioned(events, path, ["edition"], "static")
+    """Write events partitioned by edition in place of the whole table at ``path``.
+
+    Rebalancing splits a large edition over many tasks and gives a small one a single file.
+    """
+    write_partitioned(events.hint("rebalance", "edition"), path, ["edition"], keep_others=False)
 
 
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions that ``rows`` fall into; the files of all others stay untouched."""
-    _write_partitioned(rows, path, list(partition_by), "dynamic")
+    write_partitioned(rows.hint("rebalance", *partition_by), path, partition_by, keep_others=True)
 
 
-def read_event_table(spark: SparkSession, path: str, **leading_columns: str) -> DataFrame:
-    """Read a clean table; ``leading_columns`` gives the types of ids stored beside the events."""
-    return read_parquet(spark, path, {**leading_columns, **CLEAN_COLUMNS})
-
-
-def _write_partitioned(rows: DataFrame, path: str, partition_by: list[str], scope: str) -> None:
-    # Rebalancing splits a large partition over many tasks and gives a small one a single file.
+def write_partitioned(
+    rows: DataFrame, path: str, partition_by: Sequence[str], *, keep_others: bool
+) -> None:
+    """Write rows that are already laid out by partition, without moving them."""
     (
-        rows.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", scope)
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def read_event_table(spark: SparkSession, path: str, **leading_columns: str) -> DataFrame:
+    """Read a clean table; ``leading_columns`` gives the types of ids stored beside the events."""
+    return read_parquet(spark, path, {**leading_columns, **CLEAN_COLUMNS})

@@ -103,7 +103,7 @@ def track_links(
         links.upsert(serve_links(open_links, fetches.read().where(is_near), within_seconds), number)
 
     linked = event_links(read_arrivals(spark, agendas_path, "agenda_pages", pace), site)
-    fetched = usable_fetches(read_arrivals(spark, pages_path, "event_pages", pace), ["name"])
+    fetched = usable_fetches(read_arrivals(spark, pages_path, "event_pages", pace))
     arrivals = linked.unionByName(fetched, allowMissingColumns=True).selectExpr("*", FETCHED_MICROS)
     run_batches(arrivals, match, table_path, pace)
     return links.read().drop("at")
