@@ -35,6 +35,7 @@ JOBS: dict[str, Job] = {
     "export-raw": acquisition.export_raw,
     "clean-folder": transformation.clean_folder,
     "clean-table": transformation.clean_table,
+    "mend": transformation.mend_table,
     "reload-edition": transformation.reload_edition,
     "backfill": backfill.backfill,
     "check": validation.check_table,
@@ -61,7 +62,7 @@ JOBS: dict[str, Job] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command in ``arguments``, or that of the process, and show the start of its result."""
+    """Run the command in ``arguments``, or that of the process, and show its first rows."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("gigledger").setLevel(logging.INFO)

@@ -1 +1 @@
-"""Column expressions: one row in, one value out, all evaluated inside the JVM."""
+"""Column expressions: one row in, one value out. All but ``markup`` stay inside the JVM."""

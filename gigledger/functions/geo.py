@@ -10,11 +10,12 @@ from gigledger.settings import GeoBox
 EARTH_RADIUS_M = 6_371_000.0
 
 
-def inside(box: GeoBox) -> Column:
-    """Whether ``latitude`` and ``longitude`` lie in the box; never true for null or NaN."""
-    return F.col("latitude").between(box.south, box.north) & F.col("longitude").between(
-        box.west, box.east
-    )
+def inside(
+    box: GeoBox, latitude: Column | str = "latitude", longitude: Column | str = "longitude"
+) -> Column:
+    """Whether the point lies in the box; never true for null or NaN."""
+    north, east = (F.col(axis) if isinstance(axis, str) else axis for axis in (latitude, longitude))
+    return north.between(box.south, box.north) & east.between(box.west, box.east)
 
 
 def great_circle_m(latitude_a: str, longitude_a: str, latitude_b: str, longitude_b: str) -> Column:

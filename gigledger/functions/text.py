@@ -25,6 +25,11 @@ def first_group(text: Column | str, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
+def digits_of(text: Column | str) -> Column:
+    """The text's ASCII digits, in order."""
+    return F.regexp_replace(text, r"\D+", "")
+
+
 def is_event(name: Column | str, naming: Naming) -> Column:
     """False for listings without a title and for those that only announce the festival."""
     excluded = [title.lower() for title in naming.excluded_names]
@@ -36,7 +41,7 @@ def event_name(name: Column | str, naming: Naming) -> Column:
     tag = re.escape(naming.series_tag.upper())
     title = F.upper(F.trim(name))
     for opening in (f"{tag} ", f"{tag}: "):
-        title = F.trim(F.regexp_replace(title, f"^{opening}| {tag}$", ""))
+        title = F.trim(F.regexp_replace(title, rf"^{opening}| {tag}\z", ""))
     return F.regexp_extract(F.substring_index(title, "@", 1), WORDED_PART, 0)
 
 

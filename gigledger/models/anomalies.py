@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,24 +11,26 @@ from pyspark.sql import functions as F
 from gigledger.functions.geo import great_circle_m
 from gigledger.functions.schedule import minute_of_day
 from gigledger.operators.joins import lookup, sized
-from gigledger.operators.quality import failed_rules
+from gigledger.operators.quality import meets_all
 from gigledger.operators.repair import usual_points
 from gigledger.operators.rules import ACCURACY_RULES
 from gigledger.settings import CITY
 from gigledger.sources.scratch import materialize
 
-# Amounts are compared as logarithms; a price is taken relative to its edition.
+# Amounts are compared as logarithms, a price relative to its edition, and a start by how many
+# minutes on the clock it lies from ten at night.
 FACTORS = {
     "price": "price",
     "size": "size",
-    "duration": "ln(1 + event_duration_min)",
-    "start time": "abs(pmod(start_minute - 10 * 60, 24 * 60) - 12 * 60)",
-    "price for venue": "price - usual_price",
-    "size for venue": "size - usual_size",
-    "place for venue": "ln(1 + off_m / 100)",
+    "duration": "ln(1 + nullif(event_duration_min, double('inf')))",
+    "start_time": "abs(pmod(start_minute - 10 * 60, 24 * 60) - 12 * 60)",
+    "price_for_venue": "price - usual_price",
+    "size_for_venue": "size - usual_size",
+    "place_for_venue": "ln(1 + metres_off / 100)",
 }
 
-# Keeps the correlations invertible when factors are constant or move in step.
+# These keep the correlations invertible when factors are constant or move in step.
+LEAST_DEVIATION = 1e-6
 RIDGE = 0.01
 
 
@@ -37,30 +41,28 @@ def anomaly_scores(events: DataFrame) -> DataFrame:
     the factors usually go together: a dear ticket is less odd in a large hall. A missing value
     counts as typical.
     """
-    factors = materialize(_factors(events))
-    standardised, inverse = _fit(factors)
-    shares = [
-        f"z[{i}] * ({' + '.join(f'z[{j}] * {weight}D' for j, weight in enumerate(weights))})"
-        for i, weights in enumerate(inverse.tolist())
-    ]
-    return (
-        factors.selectExpr("event_id", f"array({', '.join(standardised)}) AS z")
-        .selectExpr("event_id", f"array({', '.join(shares)}) AS share")
-        .withColumn("factor", F.lit(list(FACTORS)))
-        .selectExpr(
-            "event_id",
-            "sqrt(greatest(aggregate(share, 0D, (a, b) -> a + b), 0)) AS anomaly_score",
-            "array_max(arrays_zip(share, factor)).factor AS main_factor",
-        )
+    factors = _standardise(materialize(_factors(events)))
+    inverse = np.linalg.inv(_correlations(factors) + RIDGE * np.eye(len(FACTORS)))
+
+    # The squared distance is a sum with one term per factor; the largest names the main one.
+    def term(factor: str, weights: list[float]) -> str:
+        weighted = [f"{other} * {weight}D" for other, weight in zip(FACTORS, weights, strict=True)]
+        return f"{factor} * ({' + '.join(weighted)}) AS {factor}"
+
+    named_terms = [f"struct({factor} AS term, '{factor}' AS factor)" for factor in FACTORS]
+    return factors.selectExpr("event_id", *map(term, FACTORS, inverse.tolist())).selectExpr(
+        "event_id",
+        f"sqrt(greatest({' + '.join(FACTORS)}, 0)) AS anomaly_score",
+        f"greatest({', '.join(named_terms)}).factor AS main_factor",
     )
 
 
 def _factors(events: DataFrame) -> DataFrame:
-    valid = events.where(F.size(failed_rules(events.schema, ACCURACY_RULES)) == 0).selectExpr(
-        "*", "ln(nullif(price_door, 0)) AS price", "ln(capacity) AS size", "edition AS year"
+    valid = events.where(meets_all(events.schema, ACCURACY_RULES)).withColumns(
+        {"price": F.log("price_door"), "size": F.log("capacity")}
     )
-    levels = sized(valid.groupBy("year").agg(F.avg("price").alias("level")))
-    valid = lookup(valid, levels, ["year"], spread_by=["event_id"])
+    levels = sized(valid.groupBy("edition").agg(F.avg("price").alias("level")))
+    valid = lookup(valid, levels, ["edition"], spread_by=["event_id"])
     valid = valid.withColumn("price", F.expr("price - level"))
     venues = sized(
         valid.where("address != ''")
@@ -68,29 +70,28 @@ def _factors(events: DataFrame) -> DataFrame:
         .agg(F.avg("price").alias("usual_price"), F.avg("size").alias("usual_size"))
         .join(usual_points(events, CITY), "address", "left")
     )
-    off_m = great_circle_m("usual_latitude", "usual_longitude", "latitude", "longitude")
-    finite = [f"nullif(double({factor}), double('inf'))" for factor in FACTORS.values()]
+    metres_off = great_circle_m("usual_latitude", "usual_longitude", "latitude", "longitude")
     return (
         lookup(valid, venues, ["address"], spread_by=["event_id"])
-        .withColumns({"start_minute": minute_of_day("start_time"), "off_m": off_m})
-        .selectExpr("event_id", *[f"{value} AS x{i}" for i, value in enumerate(finite)])
+        .withColumns({"start_minute": minute_of_day("start_time"), "metres_off": metres_off})
+        .selectExpr("event_id", *[f"double({value}) AS {name}" for name, value in FACTORS.items()])
     )
 
 
-def _fit(factors: DataFrame) -> tuple[list[str], np.ndarray]:
-    """SQL for the standardised factors, and the inverse of their correlations."""
-    names = factors.columns[1:]
+def _standardise(factors: DataFrame) -> DataFrame:
+    """Each factor in standard deviations from its mean, and 0 where it is missing."""
     moments = factors.selectExpr(
-        *[f"struct(coalesce(avg({x}), 0), greatest(stddev_pop({x}), 1e-6))" for x in names]
+        *[f"struct(avg({name}), stddev_pop({name}))" for name in FACTORS]
     ).first()
     standardised = [
-        f"coalesce(({x} - {mean}D) / {spread}D, 0)"
-        for x, (mean, spread) in zip(names, moments, strict=True)
-    ]
-    upper = np.triu_indices(len(names), 1)
-    products = [
-        f"coalesce(avg({standardised[i]} * {standardised[j]}), 0)" for i, j in zip(*upper, strict=True)
+        f"coalesce(({name} - {mean or 0}D) / {max(deviation or 0, LEAST_DEVIATION)}D, 0) AS {name}"
+        for name, (mean, deviation) in zip(FACTORS, moments, strict=True)
     ]
-    correlations = np.zeros((len(names), len(names)))
-    correlations[upper] = list(factors.selectExpr(*products).first())
-    return standardised, np.linalg.inv(correlations + correlations.T + (1 + RIDGE) * np.eye(len(names)))
+    return factors.selectExpr("event_id", *standardised)
+
+
+def _correlations(standardised: DataFrame) -> np.ndarray:
+    products = [f"coalesce(avg({a} * {b}), 0)" for a, b in combinations(FACTORS, 2)]
+    upper = np.zeros((len(FACTORS), len(FACTORS)))
+    upper[np.triu_indices_from(upper, 1)] = list(standardised.selectExpr(*products).first())
+    return upper + upper.T + np.eye(len(FACTORS))

@@ -47,6 +47,7 @@ def nightlife_districts(events: DataFrame, districts: int = 12, box: GeoBox = CI
 
 
 def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add each point's nearest centre, its ``district`` and the squared ``distance`` to it."""
     north, east = KM_PER_DEGREE
     options = ", ".join(
         f"struct(pow((latitude - {latitude}D) * {north}D, 2)"
@@ -59,8 +60,17 @@ def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
 
 def _improve(points: DataFrame, centres: np.ndarray, districts: int) -> np.ndarray | None:
     """The centres after one of Lloyd's iterations, or ``None`` if the given ones are settled."""
-    summaries = [*MEAN_POINT, "count(*) AS points", "max(struct(distance, latitude, longitude)) AS far"]
-    found = sorted(_assign(points, centres).groupBy("district").agg(*map(F.expr, summaries)).collect())
+    found = sorted(
+        _assign(points, centres)
+        .groupBy("district")
+        .agg(
+            *map(F.expr, MEAN_POINT),
+            F.count("*").alias("points"),
+            F.max(F.struct("distance", "latitude", "longitude")).alias("far"),
+        )
+        .collect()
+    )
+    # A lone point is its own centre exactly, which a computed mean wouldn't be.
     means = [row.far[1:] if row.points == 1 else (row.latitude, row.longitude) for row in found]
     # A missing district is founded on the point that lies furthest from its centre.
     outposts = sorted((row.far for row in found if row.points > 1), reverse=True)
@@ -90,6 +100,8 @@ def _first_centres(points: DataFrame, districts: int, box: GeoBox) -> np.ndarray
 def _cluster(
     places: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
 ) -> tuple[float, np.ndarray]:
+    """One k-means++ run: its weighted sum of squared distances, and its centres."""
+
     def squared_distances(centres: np.ndarray) -> np.ndarray:
         return sum((places[:, [axis]] - centres[:, axis]) ** 2 for axis in (0, 1))
 

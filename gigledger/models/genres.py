@@ -28,15 +28,7 @@ def predict_genres(events: DataFrame) -> DataFrame:
     """
     examples = materialize(_examples(events))
     fallback, fallback_share = _commonest_genre(examples)
-    trained = examples.where("subset = 'train'").selectExpr("genres", "explode(artists) AS artist")
-    played = sized(trained.groupBy("artist").agg(F.count("*").alias("played")))
-    tallies = trained.selectExpr("artist", "explode(genres) AS genre").groupBy("artist", "genre").count()
-    profiles = materialize(
-        lookup(tallies, played, ["artist"], "inner", spread_by=["genre"])
-        .where(f"count >= {MIN_SHARE} * played")
-        .groupBy("artist", "played")
-        .agg(F.expr("collect_list(struct(genre, count)) AS votes"))
-    )
+    profiles = materialize(_profiles(examples.where("subset = 'train'")))
     # The extra vote without a genre carries the artist's whole weight, for the denominator.
     booked = examples.selectExpr("event_id", "explode(artists) AS artist")
     winners = (
@@ -91,7 +83,22 @@ def _examples(events: DataFrame) -> DataFrame:
     )
 
 
+def _profiles(training: DataFrame) -> DataFrame:
+    """Per artist, the events ``played`` and as ``votes`` the count of each usual genre."""
+    booked = training.selectExpr("genres", "explode(artists) AS artist")
+    played = sized(booked.groupBy("artist").agg(F.count("*").alias("played")))
+    tagged = booked.selectExpr("artist", "explode(genres) AS genre")
+    tallies = tagged.groupBy("artist", "genre").count()
+    return (
+        lookup(tallies, played, ["artist"], "inner", spread_by=["genre"])
+        .where(f"count >= {MIN_SHARE} * played")
+        .groupBy("artist", "played")
+        .agg(F.expr("collect_list(struct(genre, count)) AS votes"))
+    )
+
+
 def _commonest_genre(examples: DataFrame) -> tuple[str | None, float | None]:
+    """The genre with most training events, and its share of them."""
     return tuple(
         examples.where("subset = 'train'")
         .selectExpr("posexplode(genres) AS (position, genre)")

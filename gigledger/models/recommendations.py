@@ -2,6 +2,8 @@
 
 A venue is taken to choose a scene by its own taste, and within the scene an artist by how many
 venues book them. Its taste is what it has booked so far, blended with that of the whole city.
+
+A *chart* ranks artists by their number of venues. Each scene has one, and so has the city.
 """
 
 from __future__ import annotations
@@ -18,6 +20,11 @@ from gigledger.sources.scratch import materialize
 # The city's taste counts as much as this many artists of the venue's own.
 CITY_WEIGHT = 200
 
+# One task lists this many ranks of a chart for a venue; a deeper search is shared out.
+RANKS_PER_STEP = 10_000
+
+BOTH_CHARTS = "explode(array(string(scene_id), 'city')) AS chart"
+
 
 def recommend_artists(events: DataFrame, places: int = 10) -> DataFrame:
     """For each address the likeliest artists it hasn't booked, with the chance as ``score``.
@@ -32,32 +39,16 @@ def recommend_artists(events: DataFrame, places: int = 10) -> DataFrame:
         .agg(F.count("*").alias("venues"))
         .join(scene_members(events).select("artist", "scene_id"), "artist")
     )
-    total = artists.agg(F.sum("venues")).first()[0] or 1
-    charts = F.explode(F.array(F.col("scene_id").cast("string"), F.lit("city"))).alias("chart")
-
-    order = ["obscurity", "artist"]
-    entries = with_even_spans(artists.select("*", charts, F.expr("-venues AS obscurity")), ["chart"], order)
-    ranked = sized(with_running_totals(entries, ["chart"], order, {"rank": F.lit(1)}))
-    chart_sizes = sized(entries.groupBy("chart").agg(F.sum("venues").alias("chart_size")))
-    tastes = (
-        lookup(booked, artists, ["artist"], "inner", spread_by=["address"])
-        .select("address", charts)
-        .groupBy("address", "chart")
-        .agg(F.count("*").alias("known"))
+    city_size = artists.agg(F.sum("venues")).first()[0] or 1
+    tastes = materialize(_tastes(booked, artists))
+    unbooked = _chart_toppers(tastes, artists, places).join(
+        booked, ["address", "artist"], "left_anti"
     )
-    tastes = materialize(lookup(tastes, chart_sizes, ["chart"], "inner", spread_by=["address"]))
 
-    wanted = _ranks_up_to(tastes, f"known + {places}")
-    candidates = (
-        lookup(wanted, ranked, ["chart", "rank"], "inner", spread_by=["address"])
-        .selectExpr("address", "artist", "venues", "string(scene_id) AS chart")
-        .dropDuplicates(["address", "artist"])
-        .join(booked, ["address", "artist"], "left_anti")
-    )
-    appeal = f"venues * (coalesce(known / chart_size, 0) + {CITY_WEIGHT} / {total})"
+    appeal = f"venues * (coalesce(known / chart_size, 0) + {CITY_WEIGHT} / {city_size})"
     ranking = Window.partitionBy("address").orderBy(F.desc("appeal"), "artist")
     best = (
-        lookup(candidates, tastes, ["address", "chart"], spread_by=["artist"])
+        lookup(unbooked, tastes, ["address", "chart"], spread_by=["artist"])
         .select("address", "artist", F.expr(appeal).alias("appeal"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
@@ -67,12 +58,34 @@ def recommend_artists(events: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def _ranks_up_to(tastes: DataFrame, depth: str, step: int = 10_000) -> DataFrame:
-    """One row per ``rank`` down to a depth; a long range is made in steps by many tasks."""
+def _tastes(booked: DataFrame, artists: DataFrame) -> DataFrame:
+    """Per address and chart, the artists ``known`` there and the bookings of the whole chart."""
+    charted = artists.selectExpr("venues", BOTH_CHARTS)
+    sizes = sized(charted.groupBy("chart").agg(F.sum("venues").alias("chart_size")))
+    known = (
+        lookup(booked, artists, ["artist"], "inner", spread_by=["address"])
+        .selectExpr("address", BOTH_CHARTS)
+        .groupBy("address", "chart")
+        .agg(F.count("*").alias("known"))
+    )
+    return lookup(known, sizes, ["chart"], "inner", spread_by=["address"])
+
+
+def _chart_toppers(tastes: DataFrame, artists: DataFrame, places: int) -> DataFrame:
+    """Per address, enough leaders of each of its charts that ``places`` are new to it."""
+    order = ["obscurity", "artist"]
+    entries = artists.selectExpr("*", BOTH_CHARTS, "-venues AS obscurity")
+    spanned = with_even_spans(entries, ["chart"], order)
+    ranked = sized(with_running_totals(spanned, ["chart"], order, {"rank": F.lit(1)}))
+    wanted = (
+        tastes.selectExpr("address", "chart", f"known + {places} AS depth")
+        .selectExpr("*", f"explode(sequence(1, depth, {RANKS_PER_STEP})) AS first")
+        .repartition(shuffle_partitions(tastes.sparkSession), "address", "chart", "first")
+        .selectExpr("*", f"least(first + {RANKS_PER_STEP - 1}, depth) AS last")
+        .selectExpr("address", "chart", "explode(sequence(first, last)) AS rank")
+    )
     return (
-        tastes.selectExpr("*", f"explode(sequence(1, {depth}, {step})) AS first")
-        .repartition(shuffle_partitions(tastes.sparkSession), "address", "first")
-        .selectExpr(
-            "address", "chart", f"explode(sequence(first, least(first + {step - 1}, {depth}))) AS rank"
-        )
+        lookup(wanted, ranked, ["chart", "rank"], "inner", spread_by=["address"])
+        .selectExpr("address", "artist", "venues", "string(scene_id) AS chart")
+        .dropDuplicates(["address", "artist"])
     )

@@ -82,25 +82,34 @@ def type_listings(listings: DataFrame, naming: Naming = NAMING) -> DataFrame:
     )
 
 
+def name_rank(name: str) -> Column:
+    """Orders venue names by their number of characters, then by ``text``. Null is shortest."""
+    return F.struct(F.length(name).alias("size"), F.col(name).alias("text"))
+
+
 def shortest_name(name: str) -> Column:
-    """Aggregate: the name with the fewest characters, then the first. Null is shortest."""
-    return F.min(F.struct(F.length(name).alias("size"), F.col(name).alias("text"))).text
+    """Aggregate: the name that comes first by ``name_rank``."""
+    return F.min(name_rank(name)).text
 
 
-def name_venues(places: DataFrame) -> DataFrame:
-    """One ``venue_name`` and the number of ``listings`` per address of tidied places."""
+def venue_dimension(listings: DataFrame, naming: Naming = NAMING) -> DataFrame:
+    """One ``venue_name`` and the number of ``listings`` per tidied address of a table or stream.
+
+    Spellings repeat a lot, so those of a table are counted before they are tidied. A stream
+    allows only one aggregation.
+    """
+    events = events_only(listings, naming).where("address IS NOT NULL")
+    if events.isStreaming:
+        spellings = events.withColumn("count", F.lit(1))
+    else:
+        spellings = events.groupBy("address", "location").count()
     return (
-        places.where("address IS NOT NULL")
+        with_tidy_places(spellings)
         .groupBy("address")
-        .agg(shortest_name("location").alias("venue_name"), F.count("*").alias("listings"))
+        .agg(shortest_name("location").alias("venue_name"), F.sum("count").alias("listings"))
     )
 
 
-def venue_dimension(listings: DataFrame, naming: Naming = NAMING) -> DataFrame:
-    """The venue name for each address of raw listings, be they a table or a stream."""
-    return name_venues(with_tidy_places(events_only(listings, naming)))
-
-
 def clean_listings(
     listings: DataFrame, naming: Naming = NAMING, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -119,9 +128,10 @@ def venue_aliases(listings: DataFrame, naming: Naming = NAMING) -> DataFrame:
 
     An alias that doesn't contain the chosen name isn't ``related`` and may be another venue.
     """
-    aliases = (
-        with_tidy_places(events_only(listings, naming))
+    aliases = sized(
+        events_only(listings, naming)
         .where("address IS NOT NULL")
+        .transform(with_tidy_places)
         .groupBy("address", F.col("location").alias("alias_name"))
         .agg(
             F.count("*").alias("listings"),

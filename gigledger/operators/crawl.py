@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gigledger.operators.ordered import with_even_spans, with_previous
 
@@ -16,20 +17,17 @@ def serve_links(links: DataFrame, fetches: DataFrame, within_seconds: int) -> Da
     fetches go into one sequence per url, latest first, where a link's fetch is the one just
     before it. No link is ever paired with more than one fetch.
     """
-    sequence = links.selectExpr("*", "true AS is_link").unionByName(
-        fetches.selectExpr(
-            "url", "at", "false AS is_link", "~page_id AS seniority", "struct(page_id, at, name) AS fetch"
-        ),
-        allowMissingColumns=True,
+    fetched = fetches.selectExpr("url", "at", "struct(page_id, at, name) AS fetch")
+    # At one moment the fetches come first, from the greatest id down, and then the links.
+    sequence = links.unionByName(fetched, allowMissingColumns=True).selectExpr(
+        "*", "-at AS age", "fetch IS NULL AS is_link", "~fetch.page_id AS seniority"
     )
     order = ["age", "is_link", "seniority", "agenda_id", "link_no"]
-    spanned = with_even_spans(sequence.selectExpr("*", "-at AS age"), ["url"], order)
+    wait = F.col("next.at") - F.col("at")
     return (
-        with_previous(spanned, ["url"], order, "fetch", "next")
+        with_previous(with_even_spans(sequence, ["url"], order), ["url"], order, "fetch", "next")
         .where("is_link")
-        .selectExpr(
-            *links.columns, f"IF(next.at - at <= {within_seconds * MICROS_PER_SECOND}, next, NULL) AS served"
-        )
+        .withColumn("served", F.when(wait <= within_seconds * MICROS_PER_SECOND, F.col("next")))
         .selectExpr(
             *links.columns,
             "served.page_id",

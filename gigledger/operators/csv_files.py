@@ -23,58 +23,58 @@ class Intake(NamedTuple):
     rejected_files: DataFrame
 
 
-def take_in(lines: DataFrame, may_be_first: Column) -> Intake:
-    """Split lines (``file_name``, ``position``, ``line``) into listings and what is set aside.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Replace each ``line`` by the raw fields, bound by position to the declared text columns.
 
-    A file's header is its earliest line among those for which ``may_be_first`` holds. Files
-    whose header isn't the expected one are rejected whole: binding their fields by position
-    would silently shift columns.
+    Also adds ``is_header``, ``is_blank``, and ``broken_line``: the text of a line whose quoting
+    is broken, and whose fields therefore mean nothing.
     """
-    lines = lines.withColumn("line", csv_line.without_carriage_return(F.col("line")))
     line = F.col("line")
-    first = F.min(F.when(may_be_first, F.struct("position", "line")))
+    parsed = lines.withColumn("line", csv_line.without_carriage_return(line)).withColumns(
+        {
+            "is_header": csv_line.is_header(line),
+            "is_blank": ~is_given(line),
+            "broken_line": F.when(~csv_line.is_well_quoted(line), line),
+            "fields": F.transform(csv_line.written_fields(line), csv_line.field_value),
+        }
+    )
+    fields = [f"get(fields, {i}) AS {name}" for i, name in enumerate(RAW_FIELDS)]
+    return parsed.selectExpr("* EXCEPT (line, fields)", *fields)
+
+
+def take_in(parsed: DataFrame) -> Intake:
+    """Split the result of ``parse_lines`` into listings and what is set aside.
+
+    Lines are known by ``file_name`` and ``position``. A file's first line is the earliest of
+    those marked ``may_be_first``. Unless it is the expected header, the file is rejected whole:
+    binding its fields by position would silently shift columns.
+    """
     files = sized(
-        lines.groupBy("file_name").agg(
-            first.position.alias("header_position"),
-            first.line.alias("header"),
-            csv_line.is_header(first.line).alias("accepted"),
+        parsed.groupBy("file_name")
+        .agg(
+            F.expr("count(*) AS lines"),
+            F.expr("min(position) FILTER (WHERE may_be_first) AS first"),
+            F.expr("min(position) FILTER (WHERE may_be_first AND is_header) AS header"),
         )
+        .withColumn("accepted", F.expr("(header = first) IS TRUE"))
     )
-    accepted = files.where("accepted").select("file_name", "header_position")
+    headers = files.where("accepted").select("file_name", "header")
     data = lookup(
-        lines.where(is_given(line)), accepted, ["file_name"], "inner", spread_by=["position"]
-    ).where("position > header_position")
-
-    values = F.transform(csv_line.written_fields(line), csv_line.field_value)
-    fields = [f"get(values, {i}) AS {name}" for i, name in enumerate(RAW_FIELDS)]
-    is_well_quoted = csv_line.is_well_quoted(line)
+        parsed.where("NOT is_blank"), headers, ["file_name"], "inner", spread_by=["position"]
+    ).where("position != header")
     return Intake(
-        listings=data.where(is_well_quoted)
-        .withColumn("values", values)
-        .selectExpr("file_name", "position", *fields),
-        broken_lines=data.where(~is_well_quoted).select("file_name", "line"),
-        rejected_files=files.where("NOT accepted").select("file_name", "header"),
+        listings=data.where("broken_line IS NULL").select("file_name", "position", *RAW_FIELDS),
+        broken_lines=data.where("broken_line IS NOT NULL").select("file_name", "broken_line"),
+        rejected_files=files.where("NOT accepted").select("file_name", "lines"),
     )
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file of lines (``file_name``, ``line_no``, ``line``): header, line ends and faults."""
-    text, width = F.col("text"), len(RAW_FIELDS)
-    by_width = F.element_at(
-        F.lit(["short", "good", "long"]),
-        F.signum(F.size(csv_line.written_fields(text)) - width).cast("int") + 2,
-    )
-    line_class = (
-        F.when((F.col("line_no") == 1) & csv_line.is_header(text), "header")
-        .when(F.col("line_no") <= 1, "wrong header")
-        .when(~is_given(text), "blank")
-        .when(~csv_line.is_well_quoted(text), "broken")
-        .otherwise(by_width)
-    )
     # Equal lines meet by their digest, which spreads a large file and shuffles little.
     distinct_lines = (
-        lines.withColumn("text", csv_line.without_carriage_return(F.col("line")))
-        .groupBy("file_name", line_class.alias("class"), F.unhex(F.sha2(text, 256)))
+        _classify(lines)
+        .groupBy("file_name", "class", F.unhex(F.sha2("text", 256)))
         .agg(
             F.count("*").alias("copies"),
             F.count("line").alias("present"),
@@ -86,13 +86,33 @@ def audit_files(lines: DataFrame) -> DataFrame:
         return F.sum(F.when(F.col("class").isin(*classes), amount).otherwise(0))
 
     copies = F.col("copies")
-    return distinct_lines.groupBy("file_name").agg(
-        F.bool_or(F.col("class") == "header").alias("accepted"),
+    line_ends = (
         F.when(F.sum("with_return") == 0, "LF")
         .when(F.sum("with_return") == F.sum("present"), "CRLF")
         .otherwise("mixed")
-        .alias("line_ends"),
+    )
+    return distinct_lines.groupBy("file_name").agg(
+        F.bool_or(F.col("class") == "header").alias("accepted"),
+        line_ends.alias("line_ends"),
         total(copies, *LINE_CLASSES).alias("data_lines"),
         *[total(copies, name).alias(f"{name}_lines") for name in LINE_CLASSES],
         total(copies - 1, *[c for c in LINE_CLASSES if c != "blank"]).alias("repeated_lines"),
     )
+
+
+def _classify(lines: DataFrame) -> DataFrame:
+    text, surplus = F.col("text"), F.col("surplus")
+    line_class = (
+        F.when((F.col("line_no") == 1) & csv_line.is_header(text), "header")
+        .when(F.col("line_no") <= 1, "wrong header")
+        .when(~is_given(text), "blank")
+        .when(~csv_line.is_well_quoted(text), "broken")
+        .when(surplus < 0, "short")
+        .when(surplus > 0, "long")
+        .otherwise("good")
+    )
+    return (
+        lines.withColumn("text", csv_line.without_carriage_return(F.col("line")))
+        .withColumn("surplus", F.size(csv_line.written_fields(text)) - len(RAW_FIELDS))
+        .withColumn("class", line_class)
+    )

@@ -110,12 +110,14 @@ def edition_drift(events: DataFrame, measures: Sequence[str] = DRIFT_MEASURES) -
         )
         .withColumn(SPAN, _magnitude(F.col("value")))
     )
+    gap = F.expr("abs(up_to_now / value_count - up_to_before / previous_count)")
     return (
         with_running_totals(merged, keys, ["value"], {"up_to_now": "now", "up_to_before": "before"})
         .groupBy(*steps.columns)
-        .agg(F.expr("max(abs(up_to_now / value_count - up_to_before / previous_count)) AS distance"))
+        .agg(F.max(gap).alias("distance"))
     )
 
 
 def _magnitude(value: Column) -> Column:
+    """A span number that rises with the logarithm of the value."""
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * SPAN_RESOLUTION)

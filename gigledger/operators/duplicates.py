@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gigledger.functions.text import digits_of
 from gigledger.operators.edit_distance import nearest_by_distance
 from gigledger.operators.joins import lookup, sized
 
@@ -17,11 +18,12 @@ def merge_duplicates(events: DataFrame) -> DataFrame:
     A row that lacks one of the three stays alone. The lists are merged entry by entry, so a
     group holds its different entries in memory and never its rows.
     """
-    entries = events.selectExpr(
+    is_identified = "event_name != '' AND address != '' AND start_date IS NOT NULL"
+    lists = {name: F.coalesce(name, F.array()) for name in ("lineup", "genre")}
+    entries = events.withColumns(lists).selectExpr(
         "*",
-        "IF(event_name != '' AND address != '' AND start_date IS NOT NULL, NULL, event_id) AS alone",
-        "posexplode_outer(arrays_zip(coalesce(lineup, array()), coalesce(genre, array())))"
-        " AS (position, entry)",
+        f"IF({is_identified}, NULL, event_id) AS alone",
+        "posexplode_outer(arrays_zip(lineup, genre)) AS (position, entry)",
     )
     merged = entries.groupBy("event_name", "start_date", "address", "alone").agg(
         F.expr("min(event_id) AS first_id"),
@@ -30,8 +32,8 @@ def merge_duplicates(events: DataFrame) -> DataFrame:
             F.expr(f"min_by({name}, event_id) FILTER (WHERE {name} IS NOT NULL) AS {name}")
             for name in FIRST_KNOWN
         ],
-        F.expr("sort_array(collect_set(entry.`0`)) AS lineup"),
-        F.expr("sort_array(collect_set(entry.`1`)) AS genre"),
+        F.expr("sort_array(collect_set(entry.lineup)) AS lineup"),
+        F.expr("sort_array(collect_set(entry.genre)) AS genre"),
         F.expr("bool_or(is_sold_out) AS is_sold_out"),
         F.expr("bool_or(is_cancelled) AS is_cancelled"),
     )
@@ -82,7 +84,8 @@ def address_variants(events: DataFrame, max_distance: int = 2) -> DataFrame:
     addresses = (
         events.groupBy("address")
         .agg(F.count("*").alias("event_count"))
-        .withColumns({"digits": F.regexp_replace("address", r"\D+", ""), "text": F.lower("address")})
+        .withColumn("text", F.lower("address"))
+        .withColumn("digits", digits_of("address"))
         .where("digits != ''")
     )
     spellings = addresses.groupBy(*spelling).agg(

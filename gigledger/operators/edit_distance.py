@@ -31,9 +31,9 @@ def nearest_by_distance(
     of which the least is best. The result has the block, the ``text`` and ``near``, a list of
     ``distance`` and ``rank`` by ascending distance. Texts without a match have no row.
     """
-    matches = _matches(texts, block, max_distance, bucket_texts)
     return (
-        matches.selectExpr("distance", "stack(2, item, other.rank, other, item.rank) AS (own, rank)")
+        _matches(texts, block, max_distance, bucket_texts)
+        .selectExpr("distance", "stack(2, item, other.rank, other, item.rank) AS (own, rank)")
         .groupBy(*[f"own.{name}" for name in block], "own.text", "distance")
         .agg(F.min("rank").alias("rank"))
         .groupBy(*block, "text")
@@ -44,6 +44,7 @@ def nearest_by_distance(
 def _matches(
     texts: DataFrame, block: Sequence[str], max_distance: int, bucket_texts: int
 ) -> DataFrame:
+    """Each near pair at least once, as the rows ``item`` and ``other`` and their ``distance``."""
     # A text looks for those of its own ``size`` or a little shorter. In the bucket for its own
     # size, with no segment shifted, it is also an anchor: one of those to be found.
     entries = (

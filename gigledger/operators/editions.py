@@ -44,7 +44,7 @@ def edition_summary(events: DataFrame) -> DataFrame:
         *[F.expr(total).alias(name) for name, total in EVENT_TOTALS.items()]
     )
     # An empty row of the coarsest grain gives even an empty table its grand total.
-    grand_total = events.sparkSession.range(1, numPartitions=1).selectExpr(f"{_cell('all')} AS cell")
+    grand_total = events.sparkSession.sql(f"SELECT {_cell('all')} AS cell")
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in EVENT_TOTALS]
     totals = (
         _at_all_grains(per_address)
@@ -97,6 +97,7 @@ def price_index(events: DataFrame) -> DataFrame:
     # From here on there is one row per edition.
     timeline = Window.orderBy("edition")
     link = F.when(F.col("step.since") == F.lag("edition").over(timeline), F.col("step"))
+    rise_to_date = F.coalesce(F.sum("link.rise").over(timeline), F.lit(0.0))
     return (
         steps.groupBy("edition")
         .agg(F.max(F.struct("since", "addresses", "rise")).alias("step"))
@@ -105,9 +106,7 @@ def price_index(events: DataFrame) -> DataFrame:
             "edition",
             F.coalesce("link.addresses", F.lit(0)).alias("matched_addresses"),
             F.exp("link.rise").alias("price_ratio"),
-            (100 * F.exp(F.coalesce(F.sum("link.rise").over(timeline), F.lit(0.0)))).alias(
-                "price_index"
-            ),
+            (100 * F.exp(rise_to_date)).alias("price_index"),
         )
     )
 

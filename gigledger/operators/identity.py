@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gigledger.functions.text import digits_of
 from gigledger.operators.artists import bookings
 from gigledger.operators.edit_distance import nearest_by_distance
 from gigledger.operators.joins import lookup, sized
@@ -17,6 +18,7 @@ LEADING_NOISE = r"^[^\p{L}\p{N}]*+(?:\d\d?[.:]\d\d ?- ?\d\d?[.:]\d\d )?"
 TRAILING_NOISE = r"(?: (?:LIVE|DJ SET))? ?(?:\(.*)?$"
 TITLES = r"^(?:(?:DJ|MC|VJ|MR|MRS|MS)\.? )+(?=.*[\p{L}\p{N}])"
 JOINERS = r" (?:&|\+|/|X|AND|FEAT\.?|FT\.?|B2B|VS\.?) "
+HALVES = r"^(.+?) (?:EN|VS)([^ ].*)"
 
 # A spelling counts as a typo only if it is long enough for one edit to be no coincidence, and
 # the other spelling has at least this many times its events.
@@ -61,7 +63,9 @@ def artist_identities(events: DataFrame) -> DataFrame:
         corrected.groupBy("core").agg(F.expr("min(struct(-uses, spelling)).spelling AS artist"))
     )
     identities = names.join(_joint_billings(names), "core", "left").selectExpr(
-        "core", "members IS NOT NULL AS is_joint", "explode(coalesce(members, array(artist))) AS artist"
+        "core",
+        "members IS NOT NULL AS is_joint",
+        "explode(coalesce(members, array(artist))) AS artist",
     )
     resolved = lookup(corrected, sized(identities), ["core"], "inner", spread_by=["text"])
     return lookup(entries, sized(resolved), ["text"], spread_by=["entry"]).selectExpr(
@@ -74,18 +78,20 @@ def artist_identities(events: DataFrame) -> DataFrame:
 
 
 def _spelling(entry: Column) -> Column:
+    """The name in an entry, as it is spelt there."""
     spaced = F.trim(F.regexp_replace(F.upper(entry), r"[\s\h]+", " "))
     return F.regexp_replace(F.regexp_replace(spaced, LEADING_NOISE, ""), TRAILING_NOISE, "")
 
 
 def _core(spelling: Column) -> Column:
+    """What all variants of a name share: its letters and digits, without titles."""
     return F.regexp_replace(spelling, rf"{TITLES}|[^\p{{L}}\p{{N}}]+", "")
 
 
 def _typos(spellings: DataFrame) -> DataFrame:
     """The spelling ``meant`` by each typo. Names with different numbers are never confused."""
     ranked = spellings.where(F.length("text") >= MIN_TYPO_LENGTH).select(
-        F.regexp_replace("text", r"\D+", "").alias("digits"),
+        digits_of("text").alias("digits"),
         "text",
         F.expr("struct(-uses AS rarity, text) AS rank"),
     )
@@ -103,12 +109,10 @@ def _fragments(events: DataFrame, spellings: DataFrame) -> DataFrame:
     The standard split takes the start of a word like ``ENZAR`` for the separator ``en``. Two
     neighbouring entries are halves if they form a known name with that separator put back.
     """
-    cut_names = (
-        spellings.selectExpr(
-            "text AS whole",
-            "regexp_extract(text, '^(.+?) (?:EN|VS)([^ ].*)', 1) AS head",
-            "regexp_extract(text, '^(.+?) (?:EN|VS)([^ ].*)', 2) AS tail",
-        )
+    cut_names = spellings.select(
+        F.col("text").alias("whole"),
+        F.regexp_extract("text", HALVES, 1).alias("head"),
+        F.regexp_extract("text", HALVES, 2).alias("tail"),
     ).where("head != ''")
     neighbours = (
         events.where("size(lineup) > 1")

@@ -91,8 +91,10 @@ def artist_clashes(events: DataFrame) -> DataFrame:
     """
     booked = bookings(held_events(events.where("address != ''")), "event_id", "address", *PERIOD)
     slot = ["artist", *PERIOD]
-    anywhere = overlapping_periods(booked, ["artist"]).selectExpr(*slot, "overlap_count AS anywhere")
-    busy = materialize(lookup(booked, sized(anywhere), slot, "inner", spread_by=["event_id"]))
+    anywhere = sized(
+        overlapping_periods(booked, ["artist"]).selectExpr(*slot, "overlap_count AS anywhere")
+    )
+    busy = materialize(lookup(booked, anywhere, slot, "inner", spread_by=["event_id"]))
     here = overlapping_periods(busy, ["artist", "address"])
     return (
         lookup(busy, here, [*slot, "address"], spread_by=["event_id"])

@@ -56,15 +56,36 @@ def similar_lineups(
 
 
 def _similar_bills(billed: DataFrame, threshold: Fraction) -> DataFrame:
-    seated = billed.selectExpr("bill", "explode(artists) AS artist").distinct()
+    """The pairs of different line-ups, ``bill`` and ``other``, that reach the threshold."""
+    ordered = materialize(_rarest_first(billed))
+    candidates = materialize(_candidates(ordered, threshold))
+    others = ordered.selectExpr("bill AS other", "artists AS other_artists")
+    with_own = lookup(candidates, ordered, ["bill"], "inner", spread_by=["other"])
+    return (
+        lookup(with_own, others, ["other"], "inner", spread_by=["bill"])
+        .selectExpr("*", "size(array_intersect(artists, other_artists)) AS shared_artists")
+        .selectExpr("*", "size + size(other_artists) - shared_artists AS either")
+        .where(f"shared_artists >= {_at_least(threshold, 'either')}")
+        .selectExpr("bill", "other", "shared_artists", "shared_artists / either AS similarity")
+    )
+
+
+def _rarest_first(billed: DataFrame) -> DataFrame:
+    """Each different line-up once, its artists ordered by the number of line-ups they are on."""
+    lineups = billed.select("bill", "artists").distinct()
+    seated = lineups.selectExpr("bill", "explode(artists) AS artist")
     fame = materialize(seated.groupBy("artist").agg(F.count("*").alias("fame")))
-    ordered = materialize(
+    return (
         lookup(seated, fame, ["artist"], "inner", spread_by=["bill"])
         .groupBy("bill")
         .agg(F.expr("sort_array(collect_list(struct(fame, artist))).artist AS artists"))
         .withColumn("size", F.size("artists"))
     )
 
+
+def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that share an artist early enough to still reach the threshold."""
+
     def prefix(overlap: Fraction) -> DataFrame:
         rarest = f"slice(artists, 1, size - {_at_least(overlap, 'size')} + 1)"
         return ordered.selectExpr("bill", "size", f"posexplode({rarest}) AS (position, artist)")
@@ -72,7 +93,7 @@ def _similar_bills(billed: DataFrame, threshold: Fraction) -> DataFrame:
     # The smaller line-up of a pair must overlap in more of its artists, so its prefix is shorter.
     needed = threshold / (1 + threshold)
     smaller = prefix(2 * needed).toDF("other", "other_size", "other_position", "artist")
-    candidates = materialize(
+    return (
         pair_join(prefix(threshold), smaller, ["artist"], spread_by=["bill"])
         .where("other_size < size OR (other_size = size AND other < bill)")
         .where(
@@ -82,17 +103,9 @@ def _similar_bills(billed: DataFrame, threshold: Fraction) -> DataFrame:
         .select("bill", "other")
         .distinct()
     )
-    others = ordered.selectExpr("bill AS other", "artists AS other_artists")
-    with_own = lookup(candidates, ordered, ["bill"], "inner", spread_by=["other"])
-    return (
-        lookup(with_own, others, ["other"], "inner", spread_by=["bill"])
-        .selectExpr("*", "size(array_intersect(artists, other_artists)) AS shared_artists")
-        .selectExpr("*", "size + size(other_artists) - shared_artists AS either")
-        .where(f"shared_artists >= {_at_least(threshold, 'either')}")
-        .selectExpr("bill", "other", "shared_artists", "shared_artists / either AS similarity")
-    )
 
 
 def _at_least(share: Fraction, count: str) -> str:
     """SQL for the least whole number that reaches ``share`` of ``count``, computed exactly."""
-    return f"int((({count}) * {share.numerator}L + {share.denominator - 1}) DIV {share.denominator})"
+    part, whole = share.as_integer_ratio()
+    return f"int((({count}) * {part}L + {whole - 1}) DIV {whole})"

@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gigledger.functions.schedule import day_of
+from gigledger.functions.tags import strict_lineup_list
+from gigledger.functions.values import sale_status
+from gigledger.operators.distributions import histogram, medians
+from gigledger.operators.joins import sized
 from gigledger.operators.ordered import SPAN, with_even_spans, with_previous, with_running_totals
 from gigledger.schemas import RAW_COLUMNS, RAW_FIELDS, Columns
 
@@ -57,9 +62,9 @@ def superseding_versions(stored: DataFrame, arriving: DataFrame) -> DataFrame:
 
 def current_listings(winners: DataFrame) -> DataFrame:
     """The listings that still exist, with the ``origin`` of their content."""
-    return winners.where("NOT removed").selectExpr(
-        *LISTING, "IF(is_update, 'update', 'base') AS origin", "file_year", "scraped_at", *RAW_FIELDS
-    )
+    origin = "IF(is_update, 'update', 'base') AS origin"
+    existing = winners.where("NOT removed")
+    return existing.selectExpr(*LISTING, origin, "file_year", "scraped_at", *RAW_FIELDS)
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -113,3 +118,47 @@ def with_old_status(sightings: DataFrame) -> DataFrame:
     spanned = with_even_spans(sightings, LISTING, VISIT_ORDER)
     compared = with_previous(spanned, LISTING, VISIT_ORDER, "new_status", "old_status")
     return compared.fillna("on_sale", ["old_status"]).drop(SPAN)
+
+
+def lineup_changes(updates: DataFrame) -> DataFrame:
+    """The artists ``added`` or ``dropped`` since a listing's last visit that showed a line-up.
+
+    Removals and visits without a line-up are skipped: a gap in the page cancels no booking.
+    """
+    billed = updates.where("NOT removed AND lineup IS NOT NULL")
+    visits = billed.select(*LISTING, *VISIT_ORDER, "lineup").distinct()
+    spanned = with_even_spans(visits, LISTING, VISIT_ORDER)
+    return (
+        with_previous(spanned, LISTING, VISIT_ORDER, "lineup", "before")
+        .where("lineup != before")
+        .withColumns({name: strict_lineup_list(name) for name in ("lineup", "before")})
+        .selectExpr(
+            "*",
+            "stack(2, 'added', array_except(lineup, before),"
+            " 'dropped', array_except(before, lineup)) AS (change, artists)",
+        )
+        .selectExpr("update_id", *LISTING, "scraped_at", "explode(artists) AS artist", "change")
+    )
+
+
+def sellout_lead_times(updates: DataFrame) -> DataFrame:
+    """Per edition, how many days before their start listings were first seen sold out."""
+    first_sighting = F.min(F.struct(*VISIT_ORDER, day_of("start_date").alias("start_date")))
+    sellouts = (
+        updates.where(~F.col("removed") & (sale_status("state") == "sold_out"))
+        .groupBy(*LISTING)
+        .agg(first_sighting.alias("first"))
+        .where("first.start_date IS NOT NULL")
+        .selectExpr(
+            "year(first.start_date) AS edition",
+            "datediff(first.start_date, date(first.scraped_at)) AS lead_days",
+        )
+    )
+    counts = sized(histogram(sellouts, ["edition"], "lead_days"))
+    totals = counts.groupBy("edition").agg(
+        F.expr("sum(copies) AS sold_out"),
+        F.expr("sum(IF(value > 0, copies, 0)) AS sold_out_ahead"),
+        F.expr("max(value) AS longest_lead_days"),
+    )
+    typical = medians(counts, ["edition"]).selectExpr("edition", "median AS median_lead_days")
+    return totals.join(typical, "edition")

@@ -166,7 +166,7 @@ def _page_rank(seated: DataFrame, artists: DataFrame, iterations: int, damping:
 def _partners_off_longest_bill(seated: DataFrame) -> DataFrame:
     """Per artist, the number of fellows who aren't on their longest bill."""
     fellows = seated.selectExpr("bill", "node AS fellow")
-    shorter = seated.where("bill != longest.bill").selectExpr("node", "bill", "longest.bill AS home")
+    shorter = seated.selectExpr("node", "bill", "longest.bill AS home").where("bill != home")
     met = materialize(
         pair_join(shorter, fellows, ["bill"], spread_by=["node"])
         .where("node != fellow")

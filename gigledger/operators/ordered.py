@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gigledger.sources.scratch import materialize
@@ -60,14 +60,11 @@ def with_running_totals(
     keys may be null.
     """
     place = [*keys, SPAN]
+    in_earlier_spans = [F.sum(name).over(_before(keys, [SPAN])).alias(name) for name in amounts]
     carried = (
         rows.groupBy(*place)
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .select(
-            *place,
-            F.struct(*[F.sum(name).over(_before(keys, [SPAN])).alias(name) for name in amounts])
-            .alias("_carried"),
-        )
+        .select(*place, F.struct(*in_earlier_spans).alias("_carried"))
         .where(" OR ".join(f"_carried.{name} != 0" for name in amounts))
     )
     so_far = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -78,6 +75,6 @@ def with_running_totals(
     return rows.join(carried, place, "left").withColumns(totals).drop("_carried")
 
 
-def _before(partition: Sequence[str], order: Sequence[str]):
+def _before(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     window = Window.partitionBy(*partition).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -56,13 +56,8 @@ def crawl_frontier(links: DataFrame, pages: DataFrame) -> DataFrame:
     linked = links.groupBy("url").agg(
         F.min("agenda_year").alias("first_year"), F.count("*").alias("links")
     )
-    tried = page_fields(pages).groupBy("url").agg(
-        F.count("*").alias("attempts"),
-        F.max("fetched_at").alias("last_attempt_at"),
-        F.bool_or("has_info").alias("is_usable"),
-    )
     return (
-        linked.join(tried, "url", "left")
+        linked.join(_attempts(pages), "url", "left")
         .where("is_usable IS NOT TRUE")
         .selectExpr(
             "url",
@@ -75,6 +70,23 @@ def crawl_frontier(links: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def crawl_coverage(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per agenda year, how many of the linked urls are usable, failed or still unfetched."""
+    return (
+        links.select("agenda_year", "url")
+        .distinct()
+        .join(_attempts(pages), "url", "left")
+        .groupBy("agenda_year")
+        .agg(
+            F.expr("count(*) AS urls"),
+            F.expr("count_if(is_usable) AS usable"),
+            F.expr("count_if(NOT is_usable) AS failed"),
+            F.expr("count_if(attempts IS NULL) AS unfetched"),
+        )
+        .withColumn("coverage", F.expr("usable / urls"))
+    )
+
+
 def selector_health(pages: DataFrame) -> DataFrame:
     """How often each field was found per month; ``dropped`` if under half its usual rate."""
     monthly = (
@@ -84,16 +96,12 @@ def selector_health(pages: DataFrame) -> DataFrame:
         .unpivot(["fetch_month", "page_count"], list(RAW_FIELDS), "field", "filled")
     )
     all_months = Window.partitionBy("field")
-    return monthly.select(
-        "fetch_month",
-        "field",
-        "page_count",
-        "filled",
-        F.expr("filled / page_count AS fill_share"),
-        (F.sum("filled").over(all_months) / F.sum("page_count").over(all_months)).alias(
-            "usual_share"
-        ),
-    ).withColumn("dropped", F.expr("fill_share < usual_share / 2"))
+    usual_share = F.sum("filled").over(all_months) / F.sum("page_count").over(all_months)
+    return (
+        monthly.select("fetch_month", "field", "page_count", "filled")
+        .withColumns({"fill_share": F.expr("filled / page_count"), "usual_share": usual_share})
+        .withColumn("dropped", F.expr("fill_share < usual_share / 2"))
+    )
 
 
 def page_changes(pages: DataFrame) -> DataFrame:
@@ -112,3 +120,15 @@ def page_changes(pages: DataFrame) -> DataFrame:
         .where("old_value IS DISTINCT FROM new_value")
         .select("page_id", "field", "url", "fetched_at", "old_value", "new_value")
     )
+
+
+def _attempts(pages: DataFrame) -> DataFrame:
+    return (
+        page_fields(pages)
+        .groupBy("url")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.max("fetched_at").alias("last_attempt_at"),
+            F.bool_or("has_info").alias("is_usable"),
+        )
+    )

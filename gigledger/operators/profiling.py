@@ -56,10 +56,11 @@ def parse_losses(listings: DataFrame, naming: Naming = NAMING) -> DataFrame:
         f"'{field}', given.{field}, IF({lost}, given.{field}, NULL)"
         for field, lost in YIELDS_NOTHING.items()
     )
+    per_field = f"stack({len(YIELDS_NOTHING)}, {verdicts}) AS (field, given, lost)"
     # Counting per lost value first leaves only the few lost ones to be compared as text.
     counts = (
         type_listings(listings.withColumn("given", given), naming)
-        .selectExpr("file_year", f"stack({len(YIELDS_NOTHING)}, {verdicts}) AS (field, given, lost)")
+        .selectExpr("file_year", per_field)
         .groupBy("file_year", "field", "lost")
         .agg(F.count("given").alias("given_rows"), F.count("lost").alias("lost_rows"))
     )

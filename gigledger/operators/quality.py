@@ -56,10 +56,18 @@ def failed_rules(schema: StructType, rules: Sequence[Rule] = ROW_RULES) -> Colum
     return F.expr(f"sort_array(array_except(array({numbers}), array(NULL)))")
 
 
+def meets_all(schema: StructType, rules: Sequence[Rule] = ROW_RULES) -> Column:
+    """Whether a row breaks none of the rules."""
+    _require_suitable(rules, schema)
+    return ~F.expr(" OR ".join(rule.fails_sql(schema) for rule in rules))
+
+
 def flag_rows(events: DataFrame, rules: Sequence[Rule] = ROW_RULES) -> DataFrame:
     """Add ``failed_rules`` and ``passed`` to every event."""
-    flagged = events.withColumn("failed_rules", failed_rules(events.schema, rules))
-    return flagged.withColumn("passed", F.size("failed_rules") == 0)
+    schema = events.schema
+    return events.withColumns(
+        {"failed_rules": failed_rules(schema, rules), "passed": meets_all(schema, rules)}
+    )
 
 
 def scorecard(outcomes: DataFrame) -> DataFrame:

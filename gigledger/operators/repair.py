@@ -60,9 +60,7 @@ def fill_capacities(events: DataFrame) -> DataFrame:
     the window sorts, however busy an address is.
     """
     day = ["address", "start_date"]
-    to_date = (
-        Window.partitionBy("address").orderBy("start_date").rowsBetween(Window.unboundedPreceding, 0)
-    )
+    to_date = Window.partitionBy("address").orderBy("start_date")
     donors = (
         events.where("address != '' AND start_date IS NOT NULL")
         .withColumn("known_id", F.expr("IF(capacity > 0, event_id, NULL)"))

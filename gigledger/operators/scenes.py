@@ -45,7 +45,7 @@ def scene_members(events: DataFrame) -> DataFrame:
         )
         .withColumn("node", F.xxhash64("artist"))
     )
-    seated = seated.where("size > 1").selectExpr("xxhash64(artist) AS node", "bill", "events", "size")
+    seated = seated.where("size > 1").withColumn("node", F.xxhash64("artist")).drop("artist")
     total = artists.agg(F.sum("degree")).first()[0] or 1
 
     labels = artists.where("degree > 0").selectExpr("node", "degree", "node AS scene")
@@ -63,6 +63,7 @@ def scene_members(events: DataFrame) -> DataFrame:
 
 
 def _volumes(labels: DataFrame) -> DataFrame:
+    """Each scene's ``volume``: the shared events of all its artists."""
     return labels.groupBy("scene").agg(F.sum("degree").cast("double").alias("volume"))
 
 
@@ -112,8 +113,9 @@ def _mergers(seated: DataFrame, labels: DataFrame, total: int) -> DataFrame:
         .agg(F.sum("tie").alias("tie"))
     )
     volumes = _volumes(labels)
+    target_volumes = volumes.toDF("target", "its_volume")
     ties = lookup(ties, volumes, ["scene"], "inner", spread_by=["target"])
-    ties = lookup(ties, volumes.toDF("target", "its_volume"), ["target"], "inner", spread_by=["scene"])
+    ties = lookup(ties, target_volumes, ["target"], "inner", spread_by=["scene"])
     return materialize(
         ties.withColumn("gain", F.expr(f"round(tie - volume * its_volume / {total}, 9)"))
         .where("gain > 0")

@@ -69,10 +69,8 @@ def identity_groups(events: DataFrame, box: GeoBox = CITY) -> DataFrame:
         .groupBy("address", F.expr("nullif(venue_name, '') AS name"), point.alias("point"))
         .agg(F.min("event_id").alias("row_id"), F.count("*").alias("events"))
     )
-    mentions = sightings.selectExpr(
-        "row_id",
-        "explode(array('address ' || address, 'name ' || name, 'point ' || string(point))) AS token",
-    ).where("token IS NOT NULL")
+    tokens = "array('address ' || address, 'name ' || name, 'point ' || string(point))"
+    mentions = sightings.selectExpr("row_id", f"explode({tokens}) AS token").dropna()
     addresses = materialize(
         sightings.groupBy("address")
         .agg(F.sum("events").alias("events"))

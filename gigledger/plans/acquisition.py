@@ -39,8 +39,8 @@ def plan_crawl(
 ) -> DataFrame:
     """Write the linked urls that the next crawl still has to fetch."""
     links = pages.event_links(read_input(spark, agendas_path, "agenda_pages"), site)
-    frontier = pages.crawl_frontier(links, read_input(spark, pages_path, "event_pages"))
-    return replace_table(frontier, frontier_path)
+    fetches = read_input(spark, pages_path, "event_pages", spread=True)
+    return replace_table(pages.crawl_frontier(links, fetches), frontier_path)
 
 
 def export_raw(spark: SparkSession, raw_path: str, csv_path: str) -> None:

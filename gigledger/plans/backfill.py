@@ -15,12 +15,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from gigledger.operators.cleaning import shortest_name, type_listings
-from gigledger.operators.joins import lookup
+from gigledger.operators import loads
+from gigledger.operators.cleaning import type_listings
 from gigledger.schemas import CLEAN_COLUMNS, ddl
 from gigledger.settings import NAMING, Naming
 from gigledger.sources import files
-from gigledger.sources.scratch import materialize, scratch_folder
+from gigledger.sources.scratch import materialize, scratch_folder, scratch_scope
 from gigledger.sources.tables import (
     no_rows,
     read_input,
@@ -31,8 +31,7 @@ from gigledger.sources.tables import (
 )
 
 EVENT_COLUMNS = {"row_id": "bigint", **CLEAN_COLUMNS}
-# Names are kept per edition, which tells the partitions that a new name makes out of date.
-VENUE_COLUMNS = {
+NAME_COLUMNS = {
     "file_year": "int",
     "address": "string",
     "edition": "int",
@@ -71,6 +70,11 @@ class Ledger:
         markers = files.matching(self.spark, f"{self.path}/loads/*/{marker}")
         return sorted(int(path.split("/")[-2]) for path in markers)
 
+    def table_is_intact(self) -> bool:
+        """Whether there is a table, and no load was stopped while writing it."""
+        finished = self.years(FINISHED)
+        return bool(finished) and finished == self.years(STARTED)
+
     def start(self, year: int) -> None:
         files.mark(self.spark, f"{self.path}/loads/{year}/{STARTED}")
 
@@ -86,13 +90,11 @@ class Ledger:
             return no_rows(self.spark, LOAD_COLUMNS)
         return self.spark.read.schema(ddl(LOAD_COLUMNS)).json(summaries)
 
-    def add_venues(self, typed: DataFrame) -> DataFrame:
-        """Store the venue names of the years in ``typed``, and return those of all years."""
-        names = typed.groupBy("file_year", "address", "edition").agg(
-            shortest_name("location").alias("venue_name"), F.count("*").alias("listings")
-        )
+    def add_names(self, names: DataFrame, years: list[int]) -> DataFrame:
+        """Store the venue names of ``years``, and return them with those of the finished years."""
         replace_partitions(names, f"{self.path}/venues", "file_year")
-        return read_parquet(self.spark, f"{self.path}/venues", VENUE_COLUMNS)
+        stored = read_parquet(self.spark, f"{self.path}/venues", NAME_COLUMNS)
+        return stored.where(F.col("file_year").isin(self.years(FINISHED) + years))
 
 
 def backfill(
@@ -106,100 +108,58 @@ def backfill(
     """
     ledger = Ledger(spark, ledger_path)
     finished = ledger.years(FINISHED)
-    is_intact = bool(finished) and finished == ledger.years(STARTED)
     per_year = read_input(spark, raw_path, "raw_listings").groupBy("file_year").count()
     rows_read = dict(per_year.collect())
     pending = sorted(set(rows_read) - set(finished))
+    is_intact = ledger.table_is_intact()
     if not is_intact and not set(finished) <= set(rows_read):
         raise ValueError(f"Redoing a stopped load needs the raw listings of all of {finished}.")
     if not pending:
         return ledger.loads()
 
-    is_pending = F.col("file_year").isin(pending)
-    # The year with which a row enters the table; null if it is there already.
-    load = F.when(is_pending, F.col("file_year"))
-    rows = type_listings(read_input(spark, raw_path, "raw_listings", spread=True), naming)
-    rows = rows.withColumn("load", load)
-    venues = ledger.add_venues(rows.where(is_pending)).withColumn("load", load)
-    merged = materialize(_merge_names(venues.where(F.col("file_year").isin(finished + pending))))
-    effects = _effects(merged)
-    if is_intact:
-        older = read_parquet(spark, table_path, EVENT_COLUMNS).where(_touched(*effects.values()))
-        rows = rows.where(is_pending).unionByName(older, allowMissingColumns=True)
-    staged = _stage(rows, merged)
-
-    table_rows = ledger.loads().selectExpr("coalesce(max(table_rows), 0)").first()[0]
-    for year in pending:
-        ledger.start(year)
-        stale = staged.where(_touched(effects[year])) if is_intact else staged
-        write_partitioned(_after_load(stale, year), table_path, ["edition"], keep_others=is_intact)
-        is_intact = True
-        table_rows += effects[year].rows_loaded
-        ledger.finish(year, rows_read[year], effects[year], table_rows)
+    typed = type_listings(read_input(spark, raw_path, "raw_listings", spread=True), naming)
+    table = read_parquet(spark, table_path, EVENT_COLUMNS) if is_intact else None
+    table_rows = ledger.loads().agg(F.max("table_rows")).first()[0] or 0
+    with scratch_scope():
+        staged, effects = _stage(typed, table, ledger, pending)
+        for year in pending:
+            ledger.start(year)
+            rows = loads.after_load(staged, year).selectExpr(*EVENT_COLUMNS)
+            if is_intact:
+                rows = rows.where(_is_touched_by(effects[year]))
+            write_partitioned(rows, table_path, ["edition"], keep_others=is_intact)
+            is_intact = True
+            table_rows += effects[year].rows_loaded
+            ledger.finish(year, rows_read[year], effects[year], table_rows)
     return ledger.loads()
 
 
-def _merge_names(venues: DataFrame) -> DataFrame:
-    """Per address and load: its name afterwards, and the older rows that this may concern.
+def _stage(
+    typed: DataFrame, table: DataFrame | None, ledger: Ledger, pending: list[int]
+) -> tuple[DataFrame, dict[int, Effect]]:
+    """Store by edition all rows that the pending loads will write, and tell each load's effect.
 
-    An address has one row per year in the windows, however many listings it has.
+    The rows of finished years come from ``table``, or from ``typed`` if there is no table.
     """
-    in_order = "PARTITION BY address ORDER BY load NULLS FIRST"
-    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return (
-        venues.groupBy("address", "load")
-        .agg(
-            F.expr("min(struct(length(venue_name), venue_name)) AS shortest"),
-            F.expr("sum(listings) AS listings"),
-            F.expr("collect_set(struct(edition)) AS partitions"),
-        )
-        .selectExpr(
-            "* EXCEPT (shortest)",
-            f"(min(shortest) OVER ({in_order})).venue_name AS venue_name",
-            f"(address IS NOT NULL AND shortest < min(shortest) OVER ({earlier})) AS renames",
-            f"sum(listings) OVER ({earlier}) AS older",
-            f"flatten(collect_set(partitions) OVER ({earlier})) AS older_partitions",
-        )
-    )
-
-
-def _effects(merged: DataFrame) -> dict[int, Effect]:
-    touched = "IF(renames, partitions || older_partitions, partitions)"
-    per_load = (
-        merged.where("load IS NOT NULL")
-        .selectExpr("*", f"posexplode({touched}) AS (position, touched)")
-        .groupBy("load")
-        .agg(
-            F.expr("sum(IF(position = 0, listings, 0))"),
-            F.expr("count_if(position = 0 AND older IS NULL AND address IS NOT NULL)"),
-            F.expr("sum(IF(position = 0 AND renames, older, 0))"),
-            F.expr("sort_array(collect_set(touched))"),
-        )
-    )
-    return defaultdict(Effect, {year: Effect(*effect) for year, *effect in per_load.collect()})
-
-
-def _touched(*effects: Effect) -> str:
-    editions = {partition.edition for effect in effects for partition in effect.partitions}
-    listed = ", ".join(map(str, editions - {None})) or "NULL"
-    return f"edition IN ({listed}) OR (edition IS NULL AND {None in editions})"
-
-
-def _stage(rows: DataFrame, merged: DataFrame) -> DataFrame:
-    """Store the rows by edition, each with the ``names`` that its address takes load by load."""
-    histories = (
-        merged.where("address IS NOT NULL AND (older IS NULL OR renames)")
-        .groupBy("address")
-        .agg(F.expr("collect_list(struct(load, venue_name)) AS names"))
-    )
+    is_pending = F.col("file_year").isin(pending)
+    load = F.when(is_pending, F.col("file_year"))
+    names = ledger.add_names(loads.names_by_edition(typed.where(is_pending)), pending)
+    merged = materialize(loads.merge_names(names.withColumn("load", load)))
+    per_load = loads.load_effects(merged).select("load", *Effect._fields).collect()
+    effects = defaultdict(Effect, {year: Effect(*effect) for year, *effect in per_load})
+
+    rows = typed.withColumn("load", load)
+    if table is not None:
+        older = table.where(_is_touched_by(*effects.values()))
+        rows = rows.where(is_pending).unionByName(older, allowMissingColumns=True)
     unnamed = rows.selectExpr("load", *[name for name in EVENT_COLUMNS if name != "venue_name"])
-    staged = lookup(unnamed, histories, ["address"], spread_by=["row_id"])
-    folder = scratch_folder(rows.sparkSession)
+    staged = loads.with_name_history(unnamed, merged)
+    folder = scratch_folder(ledger.spark)
     replace_event_table(staged, folder)
-    return read_parquet(rows.sparkSession, folder, dict(staged.dtypes))
+    return read_parquet(ledger.spark, folder, dict(staged.dtypes)), effects
 
 
-def _after_load(staged: DataFrame, year: int) -> DataFrame:
-    name = f"array_max(filter(names, n -> n.load IS NULL OR n.load <= {year})).venue_name"
-    loaded = staged.where(f"load IS NULL OR load <= {year}")
-    return loaded.withColumn("venue_name", F.expr(name)).selectExpr(*EVENT_COLUMNS)
+def _is_touched_by(*effects: Effect) -> Column:
+    editions = {partition.edition for effect in effects for partition in effect.partitions}
+    is_listed = F.col("edition").isin(sorted(editions - {None}))
+    return is_listed | F.isnull("edition") if None in editions else is_listed

@@ -28,8 +28,8 @@ def export_star_schema(spark: SparkSession, events_path: str, model_path: str) -
     events = read_input(spark, events_path, "published_events")
 
     def write_dimension(kind: str, labels: DataFrame) -> DataFrame:
-        keyed = labels.dropna().distinct().withColumn(f"{kind}_key", F.monotonically_increasing_id())
-        return replace_table(keyed, f"{model_path}/{kind}s")
+        key = F.monotonically_increasing_id().alias(f"{kind}_key")
+        return replace_table(labels.dropna().distinct().select("*", key), f"{model_path}/{kind}s")
 
     venues = write_dimension("venue", events.selectExpr("address AS label"))
     placed = lookup(
@@ -111,7 +111,8 @@ def _dimension(spark: SparkSession, model_path: str, kind: str) -> DataFrame:
 def _links(spark: SparkSession, model_path: str, kind: str) -> DataFrame:
     columns = {"event_id": "bigint", f"{kind}_key": "bigint"}
     if kind in LISTS:
-        links = read_parquet(spark, f"{model_path}/event_{kind}s", {**columns, "list_position": "int"})
+        columns["list_position"] = "int"
+        links = read_parquet(spark, f"{model_path}/event_{kind}s", columns)
     else:
         events = read_parquet(spark, f"{model_path}/events", {**columns, "address": "string"})
         links = events.where("address IS NOT NULL").selectExpr(*columns, "1")

@@ -18,7 +18,8 @@ def load_listings(spark: SparkSession, raw_path: str, table_path: str, aside_pat
     """Merge raw listings into the listing table; rows without a listing id are set aside."""
     raw = read_input(spark, raw_path, "raw_listings")
     replace_table(raw.where("listing_id IS NULL"), aside_path)
-    _merge(listing_table(spark, table_path), listings.loaded_versions(raw.dropna(subset="listing_id")))
+    versions = listings.loaded_versions(raw.where("listing_id IS NOT NULL"))
+    _merge(listing_table(spark, table_path), versions)
 
 
 def merge_updates(spark: SparkSession, updates_path: str, table_path: str) -> DataFrame:

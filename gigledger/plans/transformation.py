@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigledger.operators.cleaning import clean_listings
-from gigledger.operators.csv_files import take_in
+from gigledger.operators.csv_files import parse_lines, take_in
+from gigledger.operators.mending import mend_listings, mend_log
 from gigledger.settings import NAMING, Naming
 from gigledger.sources.raw_csv import read_delivered_lines
 from gigledger.sources.scratch import materialize
@@ -34,18 +35,32 @@ def clean_folder(
 
     Files with another header and lines with broken quoting are listed under ``aside_path``.
     """
-    lines = read_delivered_lines(spark, raw_folder)
-    listings = materialize(ingest_lines(lines, F.expr("position.split = 0"), aside_path))
-    events = clean_listings(listings, naming, keep=["position"])
+    parsed = materialize(parse_lines(read_delivered_lines(spark, raw_folder)))
+    events = clean_listings(_set_faults_aside(parsed, aside_path), naming, keep=["position"])
     replace_event_table(events.drop("position"), table_path)
 
 
-def ingest_lines(lines: DataFrame, may_be_first: Column, aside_path: str) -> DataFrame:
-    """The listings of delivered lines, after writing ``rejected_files`` and ``broken_lines``."""
-    intake = take_in(lines, may_be_first)
-    replace_table(intake.rejected_files, f"{aside_path}/rejected_files")
-    replace_table(intake.broken_lines, f"{aside_path}/broken_lines")
-    return intake.listings
+def ingest_lines(spark: SparkSession, lines_path: str, aside_path: str) -> DataFrame:
+    """Read the listings of raw files that are stored as a table of numbered lines.
+
+    Files with another header and lines with broken quoting are listed under ``aside_path``.
+    """
+    lines = (
+        read_input(spark, lines_path, "csv_lines")
+        .where("line_no >= 1")
+        .selectExpr("file_name", "line_no AS position", "line_no = 1 AS may_be_first", "line")
+    )
+    return _set_faults_aside(parse_lines(lines), aside_path).drop("position")
+
+
+def mend_table(spark: SparkSession, raw_path: str, mended_path: str, log_path: str) -> DataFrame:
+    """Copy the raw listings with unreadable values rewritten, and log each change.
+
+    The copy has the columns of the original, so every job on raw listings can run on it.
+    """
+    listings = read_input(spark, raw_path, "raw_listings", spread=True)
+    replace_table(mend_listings(listings), mended_path)
+    return replace_table(mend_log(listings), log_path)
 
 
 def reload_edition(
@@ -68,3 +83,10 @@ def reload_edition(
     replacement = fresh.where(belongs).drop("row_id")
     replace_partitions(replacement, table_path, "edition")
     return not replacement.isEmpty()
+
+
+def _set_faults_aside(parsed: DataFrame, aside_path: str) -> DataFrame:
+    intake = take_in(parsed)
+    replace_table(intake.rejected_files, f"{aside_path}/rejected_files")
+    replace_table(intake.broken_lines, f"{aside_path}/broken_lines")
+    return intake.listings

@@ -12,6 +12,7 @@ from gigledger.queries import (
     cleaning,
     files,
     listings,
+    mending,
     models,
     pages,
     programme,
@@ -22,7 +23,19 @@ from gigledger.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (pages, files, cleaning, quality, repair, listings, programme, venues, artists, models)
+TOPICS = (
+    pages,
+    files,
+    cleaning,
+    quality,
+    mending,
+    repair,
+    listings,
+    programme,
+    venues,
+    artists,
+    models,
+)
 
 QUERIES: dict[str, Query] = {
     name: member

@@ -13,8 +13,8 @@ from gigledger.sources.scratch import scratch_folder
 from gigledger.sources.tables import read_event_table, read_table, replace_event_table, table_path
 
 
-def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_listings", spread=True)
+def _listings(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "raw_listings", spread=spread)
 
 
 def clean_listings(spark: SparkSession, data_dir: str, naming: Naming = NAMING) -> DataFrame:
@@ -51,8 +51,9 @@ def price_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbers_and_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's coordinates and capacity as numbers, and whether it sold out or is off."""
-    typed = cleaning.with_numbers_and_flags(_listings(spark, data_dir))
-    return typed.select("row_id", "latitude", "longitude", "capacity", "is_sold_out", "is_cancelled")
+    return cleaning.with_numbers_and_flags(_listings(spark, data_dir)).select(
+        "row_id", "latitude", "longitude", "capacity", "is_sold_out", "is_cancelled"
+    )
 
 
 def genre_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def lineup_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineup_split_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line-ups split without cutting names apart, and whether the standard split differs."""
-    both = _listings(spark, data_dir).withColumns(
+    both = _listings(spark, data_dir, spread=True).withColumns(
         {"lineup": tags.strict_lineup_list("lineup"), "standard": tags.lineup_list("lineup")}
     )
     return both.selectExpr("row_id", "lineup", "lineup IS DISTINCT FROM standard AS differs")
@@ -85,7 +86,7 @@ def venue_canonical(spark: SparkSession, data_dir: str, naming: Naming = NAMING)
 
 def venue_aliases(spark: SparkSession, data_dir: str, naming: Naming = NAMING) -> DataFrame:
     """The venue names that cleaning overwrites, marking those that may be another venue."""
-    return cleaning.venue_aliases(_listings(spark, data_dir), naming)
+    return cleaning.venue_aliases(_listings(spark, data_dir, spread=True), naming)
 
 
 def edition_reload(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:

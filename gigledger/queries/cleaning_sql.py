@@ -26,13 +26,13 @@ def _event_name() -> str:
     return name
 
 
-def _day(text: str) -> str:
+def day(text: str) -> str:
     part = f"split_part(trim({text}, ' '), 'T', 1)"
     is_written_out = rf"regexp_full_match({part}, '\d{{4}}-\d\d-\d\d') AND {part} >= '0001'"
     return f"IF({is_written_out}, try_cast({part} AS date), NULL)"
 
 
-def _clock(text: str) -> str:
+def clock(text: str) -> str:
     part = f"regexp_extract(trim({text}, ' '), 'T(.*)', 1, 's')"
     valid = r"([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?"
     return f"IF(regexp_full_match({part}, '{valid}'), {part}[:5], NULL)"
@@ -43,13 +43,13 @@ def _number(text: str, pattern: str, sql_type: str) -> str:
     return f"try_cast({digits} AS {sql_type})"
 
 
-def _price(*labels: str) -> str:
+def price(text: str, *labels: str) -> str:
     amounts = ", ".join(
-        rf"nullif(regexp_extract(price, '{label}:[{WHITE_SPACE}]*(\d{{1,3}},\d\d)', 1), '')"
+        rf"nullif(regexp_extract({text}, '{label}:[{WHITE_SPACE}]*(\d{{1,3}},\d\d)', 1), '')"
         for label in labels
     )
     amount = f"try_cast(replace(coalesce({amounts}), ',', '.') AS decimal(4,2))"
-    return f"IF(trim(price, ' ') = 'Free entrance', 0, {amount})::decimal(4,2)"
+    return f"IF(trim({text}, ' ') = 'Free entrance', 0, {amount})::decimal(4,2)"
 
 
 def _artists(text: str) -> str:
@@ -72,13 +72,14 @@ SELECT *, year(start_date)::int AS edition,
   epoch((end_date + end_time::time) - (start_date + start_time::time)) / 60 AS event_duration_min
 FROM (
   SELECT r, {IS_EVENT} AS is_event, {_event_name()} AS event_name,
-    {_day("r.start_date")} AS start_date, {_clock("r.start_date")} AS start_time,
-    {_day("r.end_date")} AS end_date, {_clock("r.end_date")} AS end_time,
+    {day("r.start_date")} AS start_date, {clock("r.start_date")} AS start_time,
+    {day("r.end_date")} AS end_date, {clock("r.end_date")} AS end_time,
     {tidy("r.location")} AS location, {tidy("r.address")} AS address,
     {_number("r.latitude", _REAL, "double")} AS latitude,
     {_number("r.longitude", _REAL, "double")} AS longitude,
     {_number("r.capacity", "[0-9]+", "int")} AS capacity,
-    {_price("Presale", "Door")} AS price_presale, {_price("Door", "Presale")} AS price_door,
+    {price("r.price", "Presale", "Door")} AS price_presale,
+    {price("r.price", "Door", "Presale")} AS price_door,
     {_GENRES} AS genre, {_LINEUP} AS lineup,
     contains(upper(state), 'SOLD OUT') IS TRUE AS is_sold_out,
     contains(upper(state), 'CANCELLED') IS TRUE AS is_cancelled
@@ -93,6 +94,21 @@ SELECT *, IF(address IS NULL, NULL, first_value(location) OVER (
 FROM ({typed(listings)}) WHERE is_event"""
 
 
+def strictly_split(listings: str) -> str:
+    """The listings with their line-up split at whole words, as ``artists``."""
+    return rf"""(
+WITH words AS (
+  SELECT *, string_split(replace(regexp_replace(regexp_replace(
+    trim(regexp_replace(lineup, '[\xa0\t\r\n]', ' ', 'g'), ' '),
+    '[''\x92\x{{2019}}\x{{fffd}}]', '', 'g'), '\([^)]*\)', '', 'g'), '|-|', ','), ' ') AS words
+  FROM {listings}),
+joined AS (
+  SELECT *, array_to_string(list_transform(words, lambda word, i:
+    IF(i = 1, word, regexp_replace(word, '^(vs\.|vs|en|b2b)(,|$)', ',', 'i'))), ' ') AS text
+  FROM words)
+SELECT *, {_artists("text")} AS artists FROM joined)"""
+
+
 TYPED = f"({typed('raw_listings')})"
 CLEANED = f"({cleaned('raw_listings')})"
 
@@ -113,19 +129,9 @@ GENRE_SPLIT = f"SELECT r.row_id, genre FROM {TYPED}"
 
 LINEUP_SPLIT = f"SELECT r.row_id, lineup FROM {TYPED}"
 
-LINEUP_SPLIT_STRICT = rf"""
-WITH words AS (
-  SELECT row_id, {_LINEUP} AS standard,
-    string_split(replace(regexp_replace(regexp_replace(
-      trim(regexp_replace(lineup, '[\xa0\t\r\n]', ' ', 'g'), ' '),
-      '[''\x92\x{{2019}}\x{{fffd}}]', '', 'g'), '\([^)]*\)', '', 'g'), '|-|', ','), ' ') AS words
-  FROM raw_listings AS r),
-joined AS (
-  SELECT *, array_to_string(list_transform(words, lambda word, i:
-    IF(i = 1, word, regexp_replace(word, '^(vs\.|vs|en|b2b)(,|$)', ',', 'i'))), ' ') AS text
-  FROM words)
-SELECT row_id, {_artists("text")} AS lineup, lineup IS DISTINCT FROM standard AS differs
-FROM joined"""
+LINEUP_SPLIT_STRICT = f"""
+SELECT row_id, artists AS lineup, artists IS DISTINCT FROM {_LINEUP} AS differs
+FROM {strictly_split("raw_listings")} AS r"""
 
 LINEUP_TIMETABLE = r"""
 WITH pieces AS (

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gigledger.operators.csv_files import audit_files
 from gigledger.plans import acquisition, transformation
@@ -14,9 +13,8 @@ from gigledger.sources.tables import read_table, table_path
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings of delivered files, without files of another header and broken lines."""
-    lines = read_table(spark, data_dir, "csv_lines").withColumnRenamed("line_no", "position")
-    listings = transformation.ingest_lines(lines, F.col("position") == 1, scratch_folder(spark))
-    return listings.drop("position")
+    lines_path = table_path(data_dir, "csv_lines")
+    return transformation.ingest_lines(spark, lines_path, scratch_folder(spark))
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gigledger.operators import listings as visits
 from gigledger.plans import revisits
 from gigledger.sources.scratch import scratch_folder
-from gigledger.sources.tables import table_path
+from gigledger.sources.tables import read_table, table_path
 from gigledger.streaming import listings, monitoring
 
 RAW, UPDATES = "raw_listings", "listing_updates"
@@ -25,6 +26,16 @@ def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisits.write_history(spark, table_path(data_dir, UPDATES), scratch_folder(spark))
 
 
+def lineup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artists added to or dropped from a listing between visits."""
+    return visits.lineup_changes(read_table(spark, data_dir, UPDATES))
+
+
+def sellout_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long before their start the events of each edition sell out."""
+    return visits.sellout_lead_times(read_table(spark, data_dir, UPDATES))
+
+
 def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table that the stream of updates builds, each message in it once."""
     updates, history = table_path(data_dir, UPDATES), table_path(data_dir, RAW)

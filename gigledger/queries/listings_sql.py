@@ -1,6 +1,6 @@
 """The queries on later visits in DuckDB SQL. For a stream, this is its final result."""
 
-from gigledger.queries.cleaning_sql import CLEAN_NAMES, VENUE_CANONICAL, typed
+from gigledger.queries.cleaning_sql import CLEAN_NAMES, VENUE_CANONICAL, day, strictly_split, typed
 from gigledger.schemas import RAW_FIELDS
 
 _FIELDS = ", ".join(RAW_FIELDS)
@@ -29,6 +29,26 @@ FROM (SELECT *, lead(valid_from) OVER (PARTITION BY listing_id ORDER BY run) AS
       FROM versions)
 WHERE NOT removed"""
 
+LINEUP_CHANGES = f"""
+WITH compared AS (
+  SELECT *, lag(artists) OVER {_IN_ORDER} AS before
+  FROM {strictly_split(_UPDATES)} WHERE NOT removed AND lineup IS NOT NULL)
+SELECT update_id, listing_id, scraped_at, artist,
+  IF(artist IN artists, 'added', 'dropped') AS change
+FROM (SELECT *, unnest(list_distinct(artists || before)) AS artist FROM compared)
+WHERE (artist IN artists) != (artist IN before)"""
+
+SELLOUT_LEAD_TIMES = f"""
+WITH firsts AS (
+  SELECT {day("start_date")} AS starts, (starts - scraped_at::date)::int AS lead_days
+  FROM listing_updates
+  WHERE NOT removed AND upper(state) LIKE '%SOLD OUT%' AND upper(state) NOT LIKE '%CANCELLED%'
+  QUALIFY row_number() OVER {_IN_ORDER} = 1)
+SELECT year(starts)::int AS edition, count(*) AS sold_out,
+  count(*) FILTER (lead_days > 0) AS sold_out_ahead, max(lead_days) AS longest_lead_days,
+  median(lead_days) AS median_lead_days
+FROM firsts WHERE starts IS NOT NULL GROUP BY edition"""
+
 STREAM_CLEAN_LISTINGS = f"""
 SELECT r.update_id, r.listing_id, {CLEAN_NAMES}
 FROM (SELECT u.*, CASE WHEN v.address IS NOT NULL THEN v.venue_name

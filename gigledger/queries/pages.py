@@ -43,6 +43,11 @@ def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     return acquisition.plan_crawl(spark, *_page_paths(data_dir), scratch_folder(spark))
 
 
+def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each year's linked pages that has a usable fetch."""
+    return pages.crawl_coverage(agenda_links(spark, data_dir), _fetches(spark, data_dir))
+
+
 def selector_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each field was found per month, to notice changes of the site's layout."""
     return pages.selector_health(_fetches(spark, data_dir))

@@ -29,26 +29,27 @@ _RULES = """
 _TESTS = f"LATERAL (VALUES {_RULES}) AS tests (rule_no, column_name, ok, least_share)"
 
 
-def _outcomes(*by: str) -> str:
+def outcomes(*by: str, events: str = "published_events") -> str:
+    """The outcome of each standard rule on the events, per group of ``by``."""
     keys = ", ".join([*by, "rule_no", "column_name"])
     return f"""(
 SELECT {keys}, count(ok) AS checked_rows, count(*) FILTER (NOT ok) AS failed_rows,
   count(*) FILTER (ok) / nullif(count(ok), 0) AS pass_share,
   IF(least_share IS NULL, bool_and(ok), count(*) FILTER (ok) > least_share * count(ok)) IS TRUE
     AS passed
-FROM published_events, {_TESTS} GROUP BY {keys}, least_share)"""
+FROM {events}, {_TESTS} GROUP BY {keys}, least_share)"""
 
 
-QUALITY_ACCURACY = f"FROM {_outcomes()} WHERE rule_no <= 9"
+QUALITY_ACCURACY = f"FROM {outcomes()} WHERE rule_no <= 9"
 
-QUALITY_COMPLETENESS = f"FROM {_outcomes()} WHERE rule_no >= 10"
+QUALITY_COMPLETENESS = f"FROM {outcomes()} WHERE rule_no >= 10"
 
 QUALITY_SCORECARD = f"""
 SELECT ruleset, count(*) AS rules, count(*) FILTER (passed) AS rules_passed,
   count(*) FILTER (NOT passed) AS rules_failed, avg(passed::int) AS score,
   coalesce(list(rule_no ORDER BY rule_no) FILTER (NOT passed), []) AS failed_rules
 FROM (SELECT *, unnest([IF(rule_no <= 9, 'accuracy', 'completeness'), 'all']) AS ruleset
-      FROM {_outcomes()})
+      FROM {outcomes()})
 GROUP BY ruleset"""
 
 QUALITY_ROW_FLAGS = f"""
@@ -59,7 +60,7 @@ FROM published_events, {_TESTS} WHERE least_share IS NULL GROUP BY event_id"""
 QUALITY_BY_EDITION = f"""
 SELECT now.*, before.pass_share AS previous_share,
   (before.passed AND NOT now.passed) IS TRUE AS newly_failed
-FROM {_outcomes("edition")} AS now ASOF LEFT JOIN {_outcomes("edition")} AS before
+FROM {outcomes("edition")} AS now ASOF LEFT JOIN {outcomes("edition")} AS before
   ON now.rule_no = before.rule_no AND now.edition > before.edition"""
 
 QUALITY_WORST_ADDRESSES = f"""
@@ -67,7 +68,7 @@ SELECT rule_no,
   (row_number() OVER (PARTITION BY rule_no ORDER BY failed_rows DESC, address))::int AS place,
   address, checked_rows, failed_rows, failed_rows / failures AS share_of_failures
 FROM (SELECT *, sum(failed_rows) OVER (PARTITION BY rule_no) AS failures
-      FROM {_outcomes("address")})
+      FROM {outcomes("address")})
 WHERE address IS NOT NULL AND failed_rows > 0 QUALIFY place <= 5"""
 
 QUALITY_GATE_PUBLISH = f"""
@@ -86,7 +87,8 @@ def _measures(column: str, data_type: str) -> list[str]:
     elif data_type not in ("date", "boolean"):
         measures["values"] = column
     return [
-        f"SELECT '{column}' AS column_name, '{kind}' AS kind, {x}::double AS x FROM published_events"
+        f"SELECT '{column}' AS column_name, '{kind}' AS kind, {x}::double AS x"
+        " FROM published_events"
         for kind, x in measures.items()
     ]
 

@@ -20,8 +20,8 @@ FROM published_events LEFT JOIN genres USING (address) WHERE address != '' GROUP
 
 VENUE_IDENTITY_GROUPS = f"""
 WITH RECURSIVE seen AS (
-  SELECT address, nullif(venue_name, '') AS name, IF({IN_CITY}, [latitude, longitude], NULL) AS spot,
-    count(*) AS events
+  SELECT address, nullif(venue_name, '') AS name,
+    IF({IN_CITY}, [latitude, longitude], NULL) AS spot, count(*) AS events
   FROM published_events WHERE address != '' GROUP BY ALL),
 links AS (
   SELECT a.address, b.address AS other FROM seen AS a JOIN seen AS b USING (name)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigledger.schemas import RAW_COLUMNS, RAW_FIELDS, ddl
-from gigledger.sources.scratch import materialize
 
 DIALECT = {
     "header": "true",
@@ -50,21 +49,16 @@ def read_yearly_csv(
 
 
 def read_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files below a folder, as ``file_name``, ``position`` and ``line``.
+    """Each ``line`` of the files below a folder, with its ``file_name`` and ``position``.
 
     Files from outside can't be trusted to be well formed, so they are read as text, large ones
-    in many splits. ``position`` orders the lines of a file. It is only meaningful within one
-    scan, which is why the lines are stored before anything else uses them.
+    in many splits; a line of the first split ``may_be_first``. Positions rise within a split
+    and hold for one scan only, so the rows must be stored before they are used twice.
     """
     text = spark.read.options(lineSep="\n", recursiveFileLookup="true").text(folder)
-    position = F.struct(
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    return materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("file_name"),
-            position.alias("position"),
-            F.col("value").alias("line"),
-        )
+    return text.selectExpr(
+        "_metadata.file_path AS file_name",
+        "monotonically_increasing_id() AS position",
+        "_metadata.file_block_start = 0 AS may_be_first",
+        "value AS line",
     )

@@ -23,7 +23,15 @@ def read_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
 
 
 def read_input(spark: SparkSession, path: str, table: str, *, spread: bool = False) -> DataFrame:
-    """Read one of the input tables; ``spread`` is for jobs with much work per row."""
+    """Read a job's input, one of the ``TABLES``; ``spread`` is for jobs with much work per row.
+
+    Files that lack a column are refused. Spark would read it as null, and the job would go on
+    to replace a good output with a useless one.
+    """
+    stored = spark.read.parquet(path).columns
+    missing = [name for name in TABLES[table] if name not in stored]
+    if missing:
+        raise ValueError(f"{path} is no table of {table}: it lacks {', '.join(missing)}.")
     rows = read_parquet(spark, path, TABLES[table])
     return spread_small_input(rows, path) if spread else rows
 
@@ -31,8 +39,10 @@ def read_input(spark: SparkSession, path: str, table: str, *, spread: bool = Fal
 def read_table(
     spark: SparkSession, data_dir: str, table: str, *, spread: bool = False
 ) -> DataFrame:
-    """Like ``read_input``, from a folder that holds the tables under their names."""
-    return read_input(spark, table_path(data_dir, table), table, spread=spread)
+    """Read a query's input from a folder that holds the ``TABLES`` under their names."""
+    path = table_path(data_dir, table)
+    rows = read_parquet(spark, path, TABLES[table])
+    return spread_small_input(rows, path) if spread else rows
 
 
 def spread_small_input(rows: DataFrame, path: str) -> DataFrame:

@@ -115,7 +115,8 @@ def track_status(
             .groupBy(*batch.columns)
             .agg(F.max("old_status").alias("stored_status"))
         )
-        table.upsert(with_old_status(visits).where("old_status IS DISTINCT FROM stored_status"), number)
+        corrected = with_old_status(visits).where("old_status IS DISTINCT FROM stored_status")
+        table.upsert(corrected, number)
 
     arrivals = read_arrivals(spark, updates_path, "listing_updates", pace).where("NOT removed")
     sightings = arrivals.select(

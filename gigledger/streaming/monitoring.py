@@ -47,12 +47,14 @@ def track_days(
     )
 
     def add(tallies: DataFrame, number: int) -> None:
-        totals = (
+        sums = [F.sum(name).alias(name) for name in DAY_COUNTS]
+        changed_days = (
             tallies.unionByName(days.read(), allowMissingColumns=True)
             .groupBy("scrape_day")
-            .agg(*[F.sum(name).alias(name) for name in DAY_COUNTS], F.count("update_id").alias("added"))
+            .agg(*sums, F.count("update_id").alias("added"))
+            .where("added > 0")
         )
-        days.upsert(totals.where("added > 0").selectExpr("*", f"({too_few}) IS TRUE AS alert"), number)
+        days.upsert(changed_days.withColumn("alert", F.expr(f"({too_few}) IS TRUE")), number)
 
     is_present = ~F.col("removed")
     tallies = read_arrivals(spark, updates_path, "listing_updates", pace).select(
@@ -90,17 +92,17 @@ def track_links(
         new_fetches = batch.where("page_id IS NOT NULL")
         fetches.upsert(new_fetches, number)
         earliest, latest = span_of(batch, "at")
-        is_near = F.col("at").between(earliest - wait, latest + wait)
         reopened = lookup(
-            links.read().where(is_near),
+            links.read().where(F.col("at").between(earliest - wait, latest)),
             new_fetches.select("url").distinct(),
             ["url"],
             "left_semi",
             spread_by=links.keys,
         )
-        open_links = batch.where("page_id IS NULL").select(*LINK_COLUMNS)
-        open_links = open_links.union(reopened.select(*LINK_COLUMNS))
-        links.upsert(serve_links(open_links, fetches.read().where(is_near), within_seconds), number)
+        new_links = batch.where("page_id IS NULL")
+        open_links = new_links.select(*LINK_COLUMNS).union(reopened.select(*LINK_COLUMNS))
+        in_reach = fetches.read().where(F.col("at").between(earliest - wait, latest + wait))
+        links.upsert(serve_links(open_links, in_reach, within_seconds), number)
 
     linked = event_links(read_arrivals(spark, agendas_path, "agenda_pages", pace), site)
     fetched = usable_fetches(read_arrivals(spark, pages_path, "event_pages", pace))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gigledger.schemas import TABLES, ddl
 from gigledger.sources import files
@@ -18,6 +20,8 @@ BatchHandler = Callable[[DataFrame, int], None]
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -63,17 +67,7 @@ def run_batches(stream: DataFrame, handle: BatchHandler, output_path: str, pace:
         .trigger(**trigger)
         .foreachBatch(handle_stored)
     )
-    # No row is ever too late here, so state only grows and mustn't live on the heap. The query
-    # copies the session's settings when it starts.
-    is_chosen = spark.conf.get(STATE_PROVIDER, None) is not None
-    if not is_chosen:
-        spark.conf.set(STATE_PROVIDER, ROCKS_DB)
-    try:
-        query = writer.start()
-    finally:
-        if not is_chosen:
-            spark.conf.unset(STATE_PROVIDER)
-    query.awaitTermination()
+    _start_with_state_on_disk(spark, writer).awaitTermination()
 
 
 def once_per_message(handle: BatchHandler, output_path: str) -> BatchHandler:
@@ -105,3 +99,19 @@ def span_of(batch: DataFrame, column: str) -> tuple[int, int]:
     """The least and greatest value of a numeric column, by which stored files can be skipped."""
     least, greatest = batch.agg(F.min(column), F.max(column)).first()
     return least or 0, greatest or 0
+
+
+def _start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start with RocksDB, unless the session names a state store.
+
+    No row is ever too late here, so state only grows and mustn't live on the heap. A query
+    copies the session's settings when it starts, which lets the session stay as it was.
+    """
+    with _starting:
+        if spark.conf.get(STATE_PROVIDER, None):
+            return writer.start()
+        spark.conf.set(STATE_PROVIDER, ROCKS_DB)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(STATE_PROVIDER)

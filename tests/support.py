@@ -7,10 +7,12 @@ import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from gigledger.schemas import TABLES
@@ -48,6 +50,25 @@ FILLERS = {
 }
 
 
+class Stopped(Exception):
+    """Stands for the loss of the application in the middle of a job."""
+
+
+class Run(NamedTuple):
+    """The ``result`` of the query ``name`` on the tables in ``folder``."""
+
+    name: str
+    folder: str
+    result: pa.Table
+
+
+def runs(names: str | Iterable[str], *table_sets: str) -> pytest.MarkDecorator:
+    """Give a test, as ``run``, each of the named queries on each of the sets of tables."""
+    names = [names] if isinstance(names, str) else list(names)
+    cases = [(name, tables) for tables in table_sets for name in names]
+    return pytest.mark.parametrize("run", cases, indirect=True, ids="-".join)
+
+
 def data_dir(size: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
@@ -76,11 +97,24 @@ def load(folder: str, table: str) -> list[dict]:
     return pq.read_table(table_path(folder, table)).to_pylist()
 
 
-def records(result: DataFrame) -> list[dict]:
-    return result.toArrow().to_pylist()
+def written(path: Path | str, *columns: str) -> list[tuple]:
+    """Some columns of a Parquet table that a job wrote, read without Spark."""
+    return tuples(pq.read_table(path, columns=list(columns), partitioning=None))
+
 
+def file_versions(folder: Path | str) -> dict[str, int]:
+    """When each data file below the folder was last written."""
+    return {
+        str(path.relative_to(folder)): path.stat().st_mtime_ns
+        for path in Path(folder).rglob("part-*")
+    }
 
-def tuples(result: DataFrame) -> list[tuple]:
+
+def records(result: DataFrame | pa.Table) -> list[dict]:
+    return _arrow(result).to_pylist()
+
+
+def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return [tuple(record.values()) for record in records(result)]
 
 
@@ -94,17 +128,26 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """Compare names, types and rows with what DuckDB makes of the SQL on the same tables."""
+def run_sql(sql: str, folder: Path | str) -> pa.Table:
+    """What DuckDB makes of the SQL on the tables in the folder."""
     with duckdb.connect() as database:
         for table in TABLES:
-            path = table_path(folder, table)
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            database.read_parquet(files).create_view(table)
-        expected = database.sql(sql).to_arrow_table()
-    actual = result.toArrow()
+            path = table_path(str(folder), table)
+            if os.path.exists(path):
+                files = f"{path}/*.parquet" if os.path.isdir(path) else path
+                database.read_parquet(files).create_view(table)
+        return database.sql(sql).to_arrow_table()
+
+
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: Path | str) -> None:
+    """Compare the names, types and rows with those of the SQL on the same tables."""
+    actual, expected = _arrow(result), run_sql(sql, folder)
     assert _described(actual) == _described(expected)
-    assert_same_rows(*([row.values() for row in side.to_pylist()] for side in (actual, expected)))
+    assert_same_rows(tuples(actual), tuples(expected))
+
+
+def _arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
 
 
 def _described(table: pa.Table) -> list[tuple[str, str]]:
