@@ -5,7 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import permutations
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,11 +25,12 @@ from gigledger.plans import (
 from gigledger.queries.catalog import QUERIES
 from gigledger.session import build_session
 from gigledger.settings import NAMING, Naming
-from gigledger.sources.tables import replace_table
 from gigledger.streaming import listings, monitoring
 from gigledger.streaming.running import PACE, Pace
 
-Job = Callable[..., DataFrame | None]
+LOCATION_ENDINGS = ("_path", "_folder")
+
+Job = Callable[..., DataFrame | bool | None]
 
 JOBS: dict[str, Job] = {
     "scrape": acquisition.scrape,
@@ -67,15 +70,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("gigledger").setLevel(logging.INFO)
     values = {name: _value(name, options) for name in _parameters(options.job)}
+    _require_separate_locations(values)
     result = options.job(build_session(options.master), **values)
-    if result is not None:
+    if isinstance(result, DataFrame):
         result.show(options.show, truncate=40)
+    elif result is not None:
+        print(result)
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> DataFrame:
-    """Run a named query on a folder of tables, and write its rows as Parquet if asked to."""
+    """Run a named query on a folder of tables, and write its rows to a new ``output``."""
     result = QUERIES[name](spark, data_dir)
-    return replace_table(result, output) if output else result
+    if not output:
+        return result
+    result.write.parquet(output)
+    return spark.read.parquet(output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -109,6 +118,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _require_separate_locations(values: Mapping[str, object]) -> None:
+    """Jobs replace their outputs, which must therefore not hold an input or another output."""
+    locations = {
+        name: PurePosixPath(value)
+        for name, value in values.items()
+        if name.endswith(LOCATION_ENDINGS)
+    }
+    for inner, outer in permutations(locations, 2):
+        if locations[inner].is_relative_to(locations[outer]):
+            raise SystemExit(f"{inner} must lie outside {outer}.")
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 

@@ -59,7 +59,7 @@ MARKUP = re.compile(
 )
 TAG_NAME = re.compile(r"<(/?[a-zA-Z][^\s/>]*)", re.ASCII)
 ATTRIBUTE = re.compile(r"""([^\s/>=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))|[^\s/>=]+""")
-REFERENCE = re.compile(r"&(#\w{1,32};?|\w+[;=]?)", re.ASCII)
+ENTITY = re.compile(r"&(#\w{1,32};?|\w+[;=]?)", re.ASCII)
 
 
 class Tag:
@@ -171,13 +171,13 @@ def _listings(page: Page) -> list[dict[str, str]]:
 
 
 def _decode_text(text: str) -> str:
-    return REFERENCE.sub(lambda found: unescape(found[0]), text) if "&" in text else text
+    return ENTITY.sub(lambda found: unescape(found[0]), text) if "&" in text else text
 
 
 def _decode_attribute(value: str) -> str:
-    """Here only a whole name is a reference, so that ``?id=1&region=2`` stays as it is."""
+    """Here only a whole name is an entity, so that ``?id=1&region=2`` stays as it is."""
 
     def character(found: re.Match) -> str:
         return unescape(found[0]) if found[1][0] == "#" else html5.get(found[1], found[0])
 
-    return REFERENCE.sub(character, value) if "&" in value else value
+    return ENTITY.sub(character, value) if "&" in value else value

@@ -1,11 +1,9 @@
-"""Genre and line-up texts as lists.
-
-Each step works on the whole text and the split comes last, which keeps the expressions inside
-generated code; functions applied to the entries of a list would be interpreted.
-"""
+"""Genre and line-up texts as lists. Patterns run once over the whole text, before it is split."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,8 +25,8 @@ def genre_list(text: Column | str) -> Column:
 
     Tags are trimmed before other characters go, so ``fog step !`` keeps its last space.
     """
-    tags = _trim_pieces(F.upper(text), "[,.]")
-    return _non_empty_pieces(F.regexp_replace(tags, r"[^A-Z0-9\s,]+", ""))
+    tags = F.regexp_replace(F.upper(F.trim(text)), " *+[,.] *+", ",")
+    return F.array_remove(F.split(_without(tags, r"[^A-Z0-9\s,]+"), ","), "")
 
 
 def lineup_list(text: Column | str) -> Column:
@@ -37,14 +35,14 @@ def lineup_list(text: Column | str) -> Column:
     The separators also match the start of a longer word, so ``Vo Enzar`` is cut in two. The
     published history was split this way; ``strict_lineup_list`` doesn't have the flaw.
     """
-    bare = F.regexp_replace(F.trim(text), f"{APOSTROPHES}|{ASIDE}", "")
+    bare = _without(F.trim(text), APOSTROPHES, ASIDE)
     return _artists(F.regexp_replace(bare, JOINT_BILLING, ","))
 
 
 def strict_lineup_list(text: Column | str) -> Column:
     """Like ``lineup_list``, but never cuts a name apart, and also splits timetables."""
     spaced = F.trim(F.regexp_replace(text, STRICT_SPACES, " "))
-    bare = F.regexp_replace(spaced, f"{STRICT_APOSTROPHES}|{STRICT_ASIDE}", "")
+    bare = _without(spaced, STRICT_APOSTROPHES, STRICT_ASIDE)
     listed = F.replace(bare, F.lit(TIMETABLE_SEPARATOR), F.lit(","))
     return _artists(F.regexp_replace(listed, STRICT_JOINT_BILLING, ","))
 
@@ -54,13 +52,10 @@ def distinct_entries(entries: Column | str) -> Column:
     return F.array_except(entries, F.array(F.lit(None).cast("string")))
 
 
-def _artists(text: Column) -> Column:
-    return _non_empty_pieces(_trim_pieces(F.upper(text), ","))
-
-
-def _trim_pieces(text: Column, separator: str) -> Column:
-    return F.trim(F.regexp_replace(text, f" *+{separator} *+", ","))
+def _without(text: Column, *patterns: str) -> Column:
+    return reduce(lambda rest, pattern: F.regexp_replace(rest, pattern, ""), patterns, text)
 
 
-def _non_empty_pieces(text: Column) -> Column:
-    return F.array_remove(F.split(text, ","), "")
+def _artists(text: Column) -> Column:
+    pieces = F.split(F.upper(text), ",")
+    return F.array_remove(F.transform(pieces, lambda piece: F.trim(piece)), "")

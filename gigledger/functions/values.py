@@ -29,23 +29,14 @@ def real_number(text: Column) -> Column:
     return F.when(text.rlike(REAL_NUMBER), text.try_cast("double"))
 
 
-def presale_price(text: Column | str) -> Column:
-    """The presale price, or else the door price; 0 for free entrance."""
-    return _price(text, PRESALE_LABEL, DOOR_LABEL)
+def amount_after(text: Column | str, label: str) -> Column:
+    """The first amount that follows the label in a price text, as written; 0 for free entrance."""
+    return F.when(F.trim(text) == FREE, "0").otherwise(first_group(text, label + AMOUNT))
 
 
-def door_price(text: Column | str) -> Column:
-    """The door price, or else the presale price; 0 for free entrance."""
-    return _price(text, DOOR_LABEL, PRESALE_LABEL)
-
-
-def _price(text: Column | str, *labels: str) -> Column:
-    # The amount is chosen before it is typed, so one of 100 or more ends as null.
-    amount = F.coalesce(
-        F.when(F.trim(text) == FREE, "0"),
-        *[first_group(text, label + AMOUNT) for label in labels],
-    )
-    return F.replace(amount, F.lit(","), F.lit(".")).try_cast("decimal(4,2)")
+def price_of(*amounts: Column | str) -> Column:
+    """The first amount that is given. One of 100 or more ends as null, and the next isn't tried."""
+    return F.replace(F.coalesce(*amounts), F.lit(","), F.lit(".")).try_cast("decimal(4,2)")
 
 
 def mentions(state: Column | str, phrase: str) -> Column:

@@ -90,7 +90,7 @@ def _profiles(training: DataFrame) -> DataFrame:
     tagged = booked.selectExpr("artist", "explode(genres) AS genre")
     tallies = tagged.groupBy("artist", "genre").count()
     return (
-        lookup(tallies, played, ["artist"], "inner", spread_by=["genre"])
+        lookup(tallies, played, ["artist"], "inner", spread_by=["genre"], costly=True)
         .where(f"count >= {MIN_SHARE} * played")
         .groupBy("artist", "played")
         .agg(F.expr("collect_list(struct(genre, count)) AS votes"))

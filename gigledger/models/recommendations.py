@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gigledger.operators.artists import bookings
 from gigledger.operators.joins import lookup, shuffle_partitions, sized
 from gigledger.operators.ordered import with_even_spans, with_running_totals
 from gigledger.operators.scenes import scene_members
@@ -33,7 +32,9 @@ def recommend_artists(events: DataFrame, places: int = 10) -> DataFrame:
     orders the artists alike, so it need only go down that scene's chart past those it has
     booked; and the city's chart stands in for all the scenes that it has never booked from.
     """
-    booked = materialize(bookings(events.where("address != ''"), "address").distinct())
+    # A venue without any line-up stays, with a null artist, and is advised by the city's taste.
+    billed = events.where("address != ''").selectExpr("address", "explode_outer(lineup) AS artist")
+    booked = materialize(billed.distinct())
     artists = materialize(
         booked.groupBy("artist")
         .agg(F.count("*").alias("venues"))
@@ -48,7 +49,7 @@ def recommend_artists(events: DataFrame, places: int = 10) -> DataFrame:
     appeal = f"venues * (coalesce(known / chart_size, 0) + {CITY_WEIGHT} / {city_size})"
     ranking = Window.partitionBy("address").orderBy(F.desc("appeal"), "artist")
     best = (
-        lookup(unbooked, tastes, ["address", "chart"], spread_by=["artist"])
+        lookup(unbooked, tastes, ["address", "chart"], spread_by=["artist"], costly=True)
         .select("address", "artist", F.expr(appeal).alias("appeal"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
@@ -63,10 +64,10 @@ def _tastes(booked: DataFrame, artists: DataFrame) -> DataFrame:
     charted = artists.selectExpr("venues", BOTH_CHARTS)
     sizes = sized(charted.groupBy("chart").agg(F.sum("venues").alias("chart_size")))
     known = (
-        lookup(booked, artists, ["artist"], "inner", spread_by=["address"])
-        .selectExpr("address", BOTH_CHARTS)
+        lookup(booked, artists, ["artist"], spread_by=["address"])
+        .selectExpr("*", BOTH_CHARTS)
         .groupBy("address", "chart")
-        .agg(F.count("*").alias("known"))
+        .agg(F.count("scene_id").alias("known"))
     )
     return lookup(known, sizes, ["chart"], "inner", spread_by=["address"])
 

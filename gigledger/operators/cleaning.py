@@ -35,10 +35,19 @@ def with_schedule(listings: DataFrame) -> DataFrame:
     )
 
 
-def with_prices(listings: DataFrame) -> DataFrame:
-    """Add the presale and door prices."""
-    return listings.withColumns(
-        {"price_presale": values.presale_price("price"), "price_door": values.door_price("price")}
+def with_prices(listings: DataFrame, source: str = "price") -> DataFrame:
+    """Add the presale and door prices in a text column. A missing one takes the other."""
+    amounts = listings.withColumns(
+        {
+            "price_presale": values.amount_after(source, values.PRESALE_LABEL),
+            "price_door": values.amount_after(source, values.DOOR_LABEL),
+        }
+    )
+    return amounts.withColumns(
+        {
+            "price_presale": values.price_of("price_presale", "price_door"),
+            "price_door": values.price_of("price_door", "price_presale"),
+        }
     )
 
 

@@ -16,7 +16,7 @@ from gigledger.sources.scratch import materialize
 
 def spelling_map(events: DataFrame) -> DataFrame:
     """Map each tag to the commonest of those with the same letters and digits."""
-    tags = (
+    tags = sized(
         events.select(F.explode(distinct_entries("genre")).alias("genre_tag"))
         .groupBy("genre_tag")
         .agg(F.count("*").alias("event_count"))
@@ -102,32 +102,31 @@ def genre_bundles(
         .agg(F.sum("copies").alias("copies"), F.min("list_id").alias("list_id"))
     )
 
-    growing = _extend(baskets.selectExpr("*", "slice(later, 1, 0) AS bundle"))
+    growing = _extend(baskets.selectExpr("*", "array() AS genres", "1D AS by_chance"))
     found = []
     for size in range(2, max_size + 1):
         growing = _extend(growing)
-        frequent = growing.groupBy("bundle").agg(event_count).where(is_frequent)
+        frequent = growing.groupBy("genres", "by_chance").agg(event_count).where(is_frequent)
         if size < max_size:
             frequent = materialize(frequent)
-            growing = lookup(growing, frequent, ["bundle"], "left_semi", spread_by=["list_id"])
+            growing = lookup(growing, frequent, ["genres"], "left_semi", spread_by=["list_id"])
         found.append(frequent)
     return (
         reduce(DataFrame.union, found)
         .select("*", support)
-        .selectExpr(
-            "bundle.genre AS genres",
-            "event_count",
-            "support",
-            "aggregate(bundle, support, (lift, single) -> lift / single.support) AS lift",
-        )
+        .selectExpr("genres", "event_count", "support", "support / by_chance AS lift")
     )
 
 
 def _extend(growing: DataFrame) -> DataFrame:
-    """Add to each bundle, in turn, every genre that comes later in its list."""
+    """Add to each set, in turn, every genre that comes ``later`` in its list.
+
+    ``by_chance`` is the support that the set would have if its genres were independent.
+    """
     return growing.selectExpr("*", "posexplode(later) AS (position, added)").selectExpr(
         "list_id",
         "copies",
-        "bundle || array(added) AS bundle",
+        "genres || array(added.genre) AS genres",
+        "by_chance * added.support AS by_chance",
         "slice(later, position + 2, size(later)) AS later",
     )

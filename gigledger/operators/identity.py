@@ -48,15 +48,8 @@ def artist_identities(events: DataFrame) -> DataFrame:
         .agg(F.sum("event_count").alias("uses"))
     )
     corrected = materialize(
-        spellings.join(_typos(spellings), "text", "left")
-        .join(_fragments(events, spellings), "text", "left")
-        .selectExpr(
-            "text",
-            "uses",
-            "coalesce(whole, meant, text) AS spelling",
-            "CASE WHEN whole IS NOT NULL THEN 'fragment' WHEN meant IS NOT NULL THEN 'typo' END"
-            " AS repair",
-        )
+        spellings.join(_corrections(events, spellings), "text", "left")
+        .selectExpr("text", "uses", "coalesce(meant, text) AS spelling", "repair")
         .withColumn("core", _core(F.col("spelling")))
     )
     names = materialize(
@@ -88,6 +81,21 @@ def _core(spelling: Column) -> Column:
     return F.regexp_replace(spelling, rf"{TITLES}|[^\p{{L}}\p{{N}}]+", "")
 
 
+def _corrections(events: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The spelling ``meant`` by each fragment or typo, unless that one is itself in doubt."""
+    doubtful = materialize(
+        _typos(spellings)
+        .join(_fragments(events, spellings), "text", "full")
+        .selectExpr(
+            "text",
+            "coalesce(whole, meant) AS meant",
+            "IF(whole IS NULL, 'typo', 'fragment') AS repair",
+        )
+    )
+    in_doubt = doubtful.selectExpr("text AS meant")
+    return lookup(doubtful, in_doubt, ["meant"], "left_anti", spread_by=["text"])
+
+
 def _typos(spellings: DataFrame) -> DataFrame:
     """The spelling ``meant`` by each typo. Names with different numbers are never confused."""
     ranked = spellings.where(F.length("text") >= MIN_TYPO_LENGTH).select(
@@ -100,6 +108,7 @@ def _typos(spellings: DataFrame) -> DataFrame:
         .join(spellings, "text")
         .where(f"-near[0].rank.rarity >= {TYPO_RATIO} * uses")
         .selectExpr("text", "near[0].rank.text AS meant")
+        .where(_core(F.col("text")) != _core(F.col("meant")))
     )
 
 

@@ -1,4 +1,9 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A side under the session's broadcast threshold is broadcast. Otherwise the join's work is thought
+of as cut into equal *slices*, and a key with more work than one slice is *hot*. Its rows on one
+side are dealt out over as many slices as it needs, and those on the other side go to all of them.
+"""
 
 from __future__ import annotations
 
@@ -9,26 +14,18 @@ from pyspark.sql import functions as F
 
 from gigledger.sources.scratch import materialize
 
-# Session setting: how many rows of one key a task of a lookup may receive.
-SLICE_ROWS_SETTING = "spark.gigledger.lookup.sliceRows"
-SLICE_ROWS = 200_000
-
-# Where every row meets many others, a slice is much smaller.
-PAIR_SLICE_ROWS = 256
-
-# At 16 bytes each, this bounds the broadcast list of hot keys. A key that misses the list holds
-# less than one part in this many of the rows, and is joined whole.
-HOT_KEYS = 20_000
-
-
-def lookup_slice_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
+SLICES_PER_PARTITION = 8
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def slices_for(share: Column, spark: SparkSession) -> Column:
+    """The number of slices that a key with this share of the work needs."""
+    return F.ceil(share * (SLICES_PER_PARTITION * shuffle_partitions(spark)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -37,7 +34,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def sized(rows: DataFrame) -> DataFrame:
-    """Make the size of a computed table known: store it, unless it is small for certain.
+    """Make the size of a computed table known: store it, unless even its input is small.
 
     The optimizer takes an aggregate to be about as large as its input. Measured, a dimension
     that turns out small is broadcast, and the facts joined to it need no shuffle.
@@ -52,54 +49,82 @@ def lookup(
     how: str = "left",
     *,
     spread_by: Sequence[str],
+    costly: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join to a side that has one row, or a few, per key.
 
-    While the dimension is under the session's broadcast threshold, the facts don't move at all.
-    Beyond it both sides are shuffled, and the facts of a hot key, the null key included, are
-    dealt out over many tasks by the columns ``spread_by``.
+    The facts of a hot key, the null key included, are dealt out by the columns ``spread_by``.
+    Finding the hot keys reads the facts a second time, so ``costly`` ones are stored first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join can't be salted.")
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
-    facts, dimension = _salt(facts, dimension, on, spread_by, lookup_slice_rows(facts.sparkSession))
-    return facts.join(dimension, [*on, "_salt"], how).drop("_salt")
 
-
-def pair_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], *, spread_by: Sequence[str]
-) -> DataFrame:
-    """An inner join whose output may far exceed its input, with large keys cut into slices."""
-    left, right = _salt(left, right, on, spread_by, PAIR_SLICE_ROWS)
-    # A stated number of partitions keeps Spark from merging the slices for their small input.
-    sliced = left.repartition(shuffle_partitions(left.sparkSession), *on, "_salt")
-    return sliced.join(right, [*on, "_salt"]).drop("_salt")
+    facts, dimension = _with_key_hashes(materialize(facts) if costly else facts, dimension, on)
+    hot = _hot_keys(facts.groupBy("_key").agg(F.count("*").alias("work")))
+    dealt = _with_slice(facts, hot, _own_slice(spread_by))
+    copied = _with_slice(dimension, hot, F.explode(_all_slices()))
+    return dealt.join(copied, [*on, "_slice"], how).drop("_slice")
 
 
-def _salt(
-    left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: Sequence[str], slice_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Put each left row in one slice of its key, and each right row in all of them.
+def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join of distinct rows whose output may far exceed its input.
 
-    The salt depends on the data alone, so a retried task sends each row where it went before.
+    A key's work is its number of pairs, and the side on which it has more rows is dealt out.
+    The number of partitions is stated, or Spark would merge them for their small input.
     """
+    partitions = shuffle_partitions(left.sparkSession)
+    if fits_broadcast(right):
+        return left.repartition(partitions, *left.columns).join(F.broadcast(right), list(on))
+
+    left, right = _with_key_hashes(left, right, on)
+    hot = _hot_keys(
+        left.selectExpr("_key", "true AS is_left")
+        .union(right.selectExpr("_key", "false"))
+        .groupBy("_key")
+        .agg(
+            F.expr("(count_if(is_left) + 1D) * (count_if(NOT is_left) + 1D) AS work"),
+            F.expr("count_if(is_left) >= count_if(NOT is_left) AS _deals_left"),
+        )
+    )
+
+    def sliced(side: DataFrame, is_dealt: Column) -> DataFrame:
+        slices = F.when(is_dealt, F.array(_own_slice(side.columns))).otherwise(_all_slices())
+        return _with_slice(side, hot, F.explode(slices)).repartition(partitions, *on, "_slice")
+
+    deals_left = F.col("_deals_left")
+    return sliced(left, deals_left).join(sliced(right, ~deals_left), [*on, "_slice"]).drop("_slice")
+
+
+def _with_key_hashes(
+    left: DataFrame, right: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
     if left.select(*on).dtypes != right.select(*on).dtypes:
         raise ValueError(f"The keys {list(on)} must have the same types on both sides.")
-    left, right = (side.withColumn("_key", F.xxhash64(*on)) for side in (left, right))
-    hot = F.broadcast(
-        left.groupBy("_key")
-        .agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), "_key")
-        .limit(HOT_KEYS)
-    )
-    slices = F.coalesce("_slices", F.lit(1))
+    key = F.xxhash64(*on)
+    return left.withColumn("_key", key), right.withColumn("_key", key)
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, "_key", "left").withColumn("_salt", salt).drop("_key", "_slices")
 
-    return (
-        with_salt(left, F.pmod(F.xxhash64(*spread_by), slices)),
-        with_salt(right, F.explode(F.sequence(F.lit(0), slices - 1))),
-    )
+def _hot_keys(keys: DataFrame) -> DataFrame:
+    """The keys whose ``work`` needs several ``_slices``.
+
+    There are fewer of them than slices, however large the input, so they may be broadcast.
+    """
+    share = F.col("work") / keys.agg(F.sum("work")).scalar()
+    hot = keys.withColumn("_slices", slices_for(share, keys.sparkSession)).where("_slices > 1")
+    return F.broadcast(materialize(hot.drop("work")))
+
+
+def _with_slice(rows: DataFrame, hot: DataFrame, number: Column) -> DataFrame:
+    marked = rows.join(hot, "_key", "left").fillna(1, "_slices")
+    return marked.withColumn("_slice", number).drop(*hot.columns)
+
+
+def _own_slice(columns: Sequence[str]) -> Column:
+    """It depends on the data alone, so a retried task sends each row where it went before."""
+    return F.pmod(F.xxhash64(*columns), "_slices")
+
+
+def _all_slices() -> Column:
+    return F.sequence(F.lit(0), F.col("_slices") - 1)

@@ -42,9 +42,9 @@ def similar_lineups(
 
     firsts = billed.selectExpr("bill", "event_id AS one")
     seconds = billed.selectExpr("bill AS other", "event_id AS another")
-    half_attached = materialize(pair_join(firsts, matches, ["bill"], spread_by=["one"]))
+    half_attached = materialize(pair_join(firsts, matches, ["bill"]))
     return (
-        pair_join(seconds, half_attached, ["other"], spread_by=["another"])
+        pair_join(seconds, half_attached, ["other"])
         .where("bill != other OR one < another")
         .selectExpr(
             "least(one, another) AS event_a",
@@ -94,7 +94,7 @@ def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     needed = threshold / (1 + threshold)
     smaller = prefix(2 * needed).toDF("other", "other_size", "other_position", "artist")
     return (
-        pair_join(prefix(threshold), smaller, ["artist"], spread_by=["bill"])
+        pair_join(prefix(threshold), smaller, ["artist"])
         .where("other_size < size OR (other_size = size AND other < bill)")
         .where(
             "least(size - position, other_size - other_position)"

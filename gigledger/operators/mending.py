@@ -6,12 +6,12 @@ misread it. Everything else stays exactly as it was scraped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gigledger.functions import respelling, schedule, values
 from gigledger.functions.geo import inside
-from gigledger.operators.cleaning import clean_listings
+from gigledger.operators.cleaning import clean_listings, with_prices
 from gigledger.operators.quality import evaluate
 from gigledger.settings import CITY, NAMING, GeoBox, Naming
 
@@ -71,18 +71,19 @@ def _mend_overnight_end(listings: DataFrame) -> DataFrame:
 
 def _mend_coordinates(listings: DataFrame, box: GeoBox) -> DataFrame:
     """Take the first reading that lies in the box: as written, respelt, or also swapped."""
-    written = (F.col("latitude"), F.col("longitude"))
-    respelt = [
-        (respelling.usual_degrees(north, box.south), respelling.usual_degrees(east, box.west))
-        for north, east in (written, reversed(written))
-    ]
-    in_the_box = [
-        F.when(inside(box, *map(values.real_number, reading)), F.array(*reading))
-        for reading in (written, *respelt)
-    ]
-    return listings.withColumn("point", F.coalesce(*in_the_box, F.array(*written))).withColumns(
-        {"latitude": F.col("point")[0], "longitude": F.col("point")[1]}
-    )
+
+    def is_inside(point: Column) -> Column:
+        return inside(box, values.real_number(point[0]), values.real_number(point[1]))
+
+    def respelt(north: str, east: str) -> Column:
+        usual = respelling.usual_degrees
+        return F.array(usual(north, box.south), usual(east, box.west))
+
+    written = F.array("latitude", "longitude")
+    readings = F.array(respelt("latitude", "longitude"), respelt("longitude", "latitude"))
+    mended = F.coalesce(F.get(F.filter(readings, is_inside), 0), written)
+    chosen = listings.withColumn("point", F.when(is_inside(written), written).otherwise(mended))
+    return chosen.withColumns({"latitude": F.col("point")[0], "longitude": F.col("point")[1]})
 
 
 def _mend_capacity(listings: DataFrame) -> DataFrame:
@@ -92,14 +93,12 @@ def _mend_capacity(listings: DataFrame) -> DataFrame:
 
 
 def _mend_price(listings: DataFrame) -> DataFrame:
-    helps = "array_compact(now) = now AND now != before"
+    """Take the respelt text if it gives two prices, and not the very same as before."""
+    prices = F.array("price_presale", "price_door")
+    helps = F.isnotnull("price_presale") & F.isnotnull("price_door") & (prices != F.col("before"))
     return (
-        listings.withColumn("usual", respelling.usual_price("price"))
-        .withColumns(
-            {
-                name: F.array(values.presale_price(text), values.door_price(text))
-                for name, text in (("before", "price"), ("now", "usual"))
-            }
-        )
-        .withColumn("price", F.expr(f"IF({helps}, usual, price)"))
+        with_prices(listings)
+        .withColumns({"before": prices, "usual": respelling.usual_price("price")})
+        .transform(with_prices, "usual")
+        .withColumn("price", F.when(helps, F.col("usual")).otherwise(F.col("price")))
     )

@@ -16,9 +16,9 @@ from gigledger.operators.components import linked_tokens
 from gigledger.operators.joins import (
     fits_broadcast,
     lookup,
-    lookup_slice_rows,
     pair_join,
     shuffle_partitions,
+    slices_for,
 )
 from gigledger.sources.scratch import materialize
 
@@ -75,7 +75,7 @@ def repeated_pairs(events: DataFrame) -> DataFrame:
         )
     )
     met = materialize(
-        pair_join(meeting, meeting.selectExpr("bill", "a AS b"), ["bill"], spread_by=["a.artist"])
+        pair_join(meeting, meeting.selectExpr("bill", "a AS b"), ["bill"])
         .where("a.artist < b.artist")
         .groupBy(
             F.expr("a.artist AS artist_a"),
@@ -121,7 +121,7 @@ def artist_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85)
         .agg(
             F.expr("sum(events * (size - 1)) AS strength"),
             F.expr("max(struct(size, bill)) AS longest"),
-            F.ceil(F.count("*") / lookup_slice_rows(events.sparkSession)).alias("slices"),
+            slices_for(F.count("*") / seated.count(), events.sparkSession).alias("slices"),
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -168,7 +168,7 @@ def _partners_off_longest_bill(seated: DataFrame) -> DataFrame:
     fellows = seated.selectExpr("bill", "node AS fellow")
     shorter = seated.selectExpr("node", "bill", "longest.bill AS home").where("bill != home")
     met = materialize(
-        pair_join(shorter, fellows, ["bill"], spread_by=["node"])
+        pair_join(shorter, fellows, ["bill"])
         .where("node != fellow")
         .selectExpr("node", "home AS bill", "fellow")
         .distinct()

@@ -48,7 +48,7 @@ def follow_links(links: DataFrame, pages: DataFrame) -> DataFrame:
         .select("url", "page.*")
         .drop("fetched_at")
     )
-    return lookup(links, latest, ["url"], spread_by=["agenda_id", "link_no"])
+    return lookup(links, latest, ["url"], spread_by=["agenda_id", "link_no"], costly=True)
 
 
 def crawl_frontier(links: DataFrame, pages: DataFrame) -> DataFrame:

@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gigledger.operators.joins import lookup
+from gigledger.operators.joins import lookup, sized
 from gigledger.operators.network import bills, seats
 from gigledger.settings import PLACEHOLDER_ARTIST
 from gigledger.sources.scratch import materialize
 
 # Merging ends once it would move less than this share of all bookings.
 SETTLED_SHARE = 0.05
-# Scenes at least double in a merger, so this only ends a search that goes round in circles.
+# Scenes at least double in a merger, so this only ends a search that would never settle.
 MAX_PASSES = 30
 
 
@@ -64,7 +64,7 @@ def scene_members(events: DataFrame) -> DataFrame:
 
 def _volumes(labels: DataFrame) -> DataFrame:
     """Each scene's ``volume``: the shared events of all its artists."""
-    return labels.groupBy("scene").agg(F.sum("degree").cast("double").alias("volume"))
+    return sized(labels.groupBy("scene").agg(F.sum("degree").cast("double").alias("volume")))
 
 
 def _with_leaders(seated: DataFrame, labels: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def _move_artists(seated: DataFrame, labels: DataFrame, total: int) -> DataFrame
     )
     gain = f"round(tie - degree * (volume - IF(scene = own, degree, 0)) / {total}, 9)"
     return materialize(
-        lookup(ties, _volumes(labels), ["scene"], "inner", spread_by=["node"])
+        lookup(ties, _volumes(labels), ["scene"], "inner", spread_by=["node"], costly=True)
         .groupBy("node")
         .agg(F.max("degree").alias("degree"), F.expr(f"max(struct({gain}, scene)).scene AS scene"))
     )
@@ -114,7 +114,7 @@ def _mergers(seated: DataFrame, labels: DataFrame, total: int) -> DataFrame:
     )
     volumes = _volumes(labels)
     target_volumes = volumes.toDF("target", "its_volume")
-    ties = lookup(ties, volumes, ["scene"], "inner", spread_by=["target"])
+    ties = lookup(ties, volumes, ["scene"], "inner", spread_by=["target"], costly=True)
     ties = lookup(ties, target_volumes, ["target"], "inner", spread_by=["scene"])
     return materialize(
         ties.withColumn("gain", F.expr(f"round(tie - volume * its_volume / {total}, 9)"))

@@ -27,6 +27,7 @@ from gigledger.sources.tables import (
     read_parquet,
     replace_event_table,
     replace_partitions,
+    spread_small_input,
     write_partitioned,
 )
 
@@ -108,8 +109,8 @@ def backfill(
     """
     ledger = Ledger(spark, ledger_path)
     finished = ledger.years(FINISHED)
-    per_year = read_input(spark, raw_path, "raw_listings").groupBy("file_year").count()
-    rows_read = dict(per_year.collect())
+    listings = read_input(spark, raw_path, "raw_listings")
+    rows_read = dict(listings.groupBy("file_year").count().collect())
     pending = sorted(set(rows_read) - set(finished))
     is_intact = ledger.table_is_intact()
     if not is_intact and not set(finished) <= set(rows_read):
@@ -117,7 +118,7 @@ def backfill(
     if not pending:
         return ledger.loads()
 
-    typed = type_listings(read_input(spark, raw_path, "raw_listings", spread=True), naming)
+    typed = type_listings(spread_small_input(listings, raw_path), naming)
     table = read_parquet(spark, table_path, EVENT_COLUMNS) if is_intact else None
     table_rows = ledger.loads().agg(F.max("table_rows")).first()[0] or 0
     with scratch_scope():

@@ -21,6 +21,7 @@ from gigledger.sources.tables import (
     replace_event_table,
     replace_partitions,
     replace_table,
+    spread_small_input,
 )
 
 
@@ -73,10 +74,8 @@ def publish_valid(
     they account for all of the input.
     """
     listings = read_input(spark, raw_path, "raw_listings")
-    events = clean_listings(
-        read_input(spark, raw_path, "raw_listings", spread=True), naming, keep=["row_id"]
-    )
-    flagged = materialize(quality.flag_rows(events, ACCURACY_RULES))
+    events = clean_listings(spread_small_input(listings, raw_path), naming, keep=["row_id"])
+    flagged = quality.flag_rows(materialize(events), ACCURACY_RULES)
     replace_event_table(flagged.where("passed").selectExpr("row_id", *CLEAN_COLUMNS), table_path)
     failures = flagged.where("NOT passed").select("row_id", "failed_rules")
     quarantined = replace_table(listings.join(failures, "row_id"), quarantine_path)

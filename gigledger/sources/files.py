@@ -22,11 +22,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def count_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files at or below ``path``, and their total size."""
-    system, location = _resolve(spark, path)
-    summary = system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
+def count_and_bytes(spark: SparkSession, pattern: str) -> tuple[int, int]:
+    """The number of files at or below a path or glob pattern, and their total size."""
+    system, location = _resolve(spark, pattern)
+    found = [system.getContentSummary(status.getPath()) for status in system.globStatus(location)]
+    return sum(part.getFileCount() for part in found), sum(part.getLength() for part in found)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

@@ -81,14 +81,10 @@ class KeyedTable:
         if len(layers) <= 1:
             return layers[0] if layers else no_rows(self.spark, self.columns)
         base, *changes = layers
-        stacked = reduce(
-            DataFrame.unionByName,
-            [layer.withColumn("_layer", F.lit(i)) for i, layer in enumerate(changes)],
-        )
-        latest = (
-            stacked.groupBy(*self.keys)
-            .agg(F.max_by(F.struct(*self.columns), "_layer").alias("row"))
-            .select("row.*")
-        )
-        unchanged = base.join(stacked.select(*self.keys), list(self.keys), "left_anti")
-        return latest.unionByName(unchanged)
+        numbered = [layer.withColumn("_layer", F.lit(i)) for i, layer in enumerate(changes)]
+        changed = reduce(DataFrame.unionByName, numbered)
+        unchanged = base.join(changed.select(*self.keys), list(self.keys), "left_anti")
+        if len(changes) > 1:
+            latest = F.max_by(F.struct(*self.columns), "_layer").alias("row")
+            changed = changed.groupBy(*self.keys).agg(latest).select("row.*")
+        return changed.select(*self.columns).unionByName(unchanged)

@@ -9,7 +9,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from gigledger.operators.joins import SLICE_ROWS_SETTING
 from gigledger.queries.catalog import QUERIES
 from gigledger.schemas import TABLES
 from gigledger.session import build_session
@@ -24,7 +23,8 @@ QUERIES_AT_ONCE = 4
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session that refuses cross joins, in a time zone that no result may depend on."""
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "1m",
         "spark.scheduler.mode": "FAIR",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
@@ -45,7 +45,6 @@ def shuffling_spark(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "4")
-    session.conf.set(SLICE_ROWS_SETTING, "25")
     return session
 
 

@@ -116,7 +116,13 @@ def test_prices(check):
         "Door:\u00a015,00": [None, None],
         None: [None, None],
     }
-    check(lambda price: F.array(values.presale_price(price), values.door_price(price)), cases)
+
+    def both_prices(price: Column) -> Column:
+        presale = values.amount_after(price, values.PRESALE_LABEL)
+        door = values.amount_after(price, values.DOOR_LABEL)
+        return F.array(values.price_of(presale, door), values.price_of(door, presale))
+
+    check(both_prices, cases)
 
 
 def test_unreadable_numbers_are_null(check):

@@ -64,7 +64,8 @@ def test_nesting_of_any_depth_is_followed(spark):
 
 def test_damaged_pages_never_stop_the_job(spark):
     cut_off = [PAGE[:length] for length in range(len(PAGE))]
-    garbled = [PAGE.replace("&#33;", f"&#{'9' * 5000};&#xD800;&#0;"), "<a b='" * 50_000, "<" * 10**5]
+    bad_references = f"&#{'9' * 5000};&#xD800;&#0;"
+    garbled = [PAGE.replace("&#33;", bad_references), "<a b='" * 50_000, "<" * 100_000]
     rows = extract(spark, cut_off + garbled)
     assert len(rows) == len(cut_off) + len(garbled)
     assert {row["has_info"] for row in rows} == {False, True}

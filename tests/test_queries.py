@@ -51,8 +51,8 @@ def test_result_is_that_of_brute_force(run):
 
 @runs("pages_to_quality_report", "sample", "odd")
 def test_report_on_pages_is_that_of_the_sql_on_their_listings(run, tmp_path):
-    scraped = brute_force.scrape_to_csv(run.folder)
-    store(tmp_path, "raw_listings", [dict(zip(RAW_FIELDS, row[1:], strict=True)) for row in scraped])
+    scraped = [fields for _, *fields in brute_force.scrape_to_csv(run.folder)]
+    store(tmp_path, "raw_listings", [dict(zip(RAW_FIELDS, row, strict=True)) for row in scraped])
     ruleset = "IF(rule_no <= 9, 'accuracy', 'completeness') AS ruleset"
     assert_matches_sql(run.result, f"SELECT {ruleset}, * FROM {outcomes(events=CLEANED)}", tmp_path)
 

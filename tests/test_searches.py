@@ -68,8 +68,10 @@ def test_clashes_of_periods_that_touch_nest_and_span_days(spark, tmp_path):
         {
             "address": chance.choice("AAB"),
             "lineup": chance.sample(["VO", "ZAR", "KAY"], 2),
-            **{f"{side}_date": DAY + dt.timedelta(chance.randrange(4)) for side in ("start", "end")},
-            **{f"{side}_time": chance.choice(["00:00", "23:59"]) for side in ("start", "end")},
+            "start_date": DAY + dt.timedelta(chance.randrange(4)),
+            "end_date": DAY + dt.timedelta(chance.randrange(4)),
+            "start_time": chance.choice(["00:00", "23:59"]),
+            "end_time": chance.choice(["00:00", "23:59"]),
         }
         for _ in range(300)
     ]

@@ -51,12 +51,13 @@ def test_lookup_refuses_what_salting_would_get_wrong(facts):
         lookup(facts, facts.selectExpr("int(key) AS key"), ["key"], spread_by=["id"])
 
 
-def test_pair_join_equals_the_plain_join_and_slices_large_keys(shuffling_spark):
-    left = shuffling_spark.range(10_000).selectExpr("id", "IF(id < 10, id, 0) AS key")
-    right = shuffling_spark.range(6).selectExpr("id AS other", "id % 3 AS key")
-    pairs = pair_join(left, right, ["key"], spread_by=["id"])
-    assert_same_rows(pairs, tuples(left.join(right, "key")))
-    assert largest_share(pairs) < 0.5
+def test_pair_join_equals_the_plain_join_and_slices_the_larger_side(shuffling_spark):
+    many = shuffling_spark.range(10_000).selectExpr("id", "IF(id < 10, id, 0) AS key")
+    few = shuffling_spark.range(6).selectExpr("id AS other", "id % 3 AS key")
+    for left, right in [(many, few), (few, many)]:
+        pairs = pair_join(left, right, ["key"])
+        assert_same_rows(pairs, tuples(left.join(right, "key")))
+        assert largest_share(pairs) < 0.5
 
 
 def test_spans_give_the_results_of_plain_windows(facts):
