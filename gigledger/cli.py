@@ -36,6 +36,7 @@ JOBS: dict[str, Job] = {
     "scrape": acquisition.scrape,
     "plan-crawl": acquisition.plan_crawl,
     "export-raw": acquisition.export_raw,
+    "clean-scraped": transformation.clean_scraped,
     "clean-folder": transformation.clean_folder,
     "clean-table": transformation.clean_table,
     "mend": transformation.mend_table,
@@ -71,7 +72,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("gigledger").setLevel(logging.INFO)
     values = {name: _value(name, options) for name in _parameters(options.job)}
     _require_separate_locations(values)
-    result = options.job(build_session(options.master), **values)
+    result = options.job(build_session(options.master, dict(options.conf)), **values)
     if isinstance(result, DataFrame):
         result.show(options.show, truncate=40)
     elif result is not None:
@@ -91,6 +92,14 @@ def build_parser() -> argparse.ArgumentParser:
     """A job's arguments are those of its function, and its help is the function's docstring."""
     parser = argparse.ArgumentParser(prog="gigledger")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument(
+        "--conf",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("KEY", "VALUE"),
+        help="a Spark setting, which wins over the package's own defaults",
+    )
     parser.add_argument("--show", type=int, default=25, help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="command")
 

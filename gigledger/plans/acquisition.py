@@ -8,7 +8,7 @@ from gigledger.operators import pages
 from gigledger.settings import SITE
 from gigledger.sources.raw_csv import write_yearly_csv
 from gigledger.sources.scratch import materialize
-from gigledger.sources.tables import read_input, replace_table
+from gigledger.sources.tables import read_input, replace_table, set_aside
 
 
 def scrape(
@@ -31,7 +31,7 @@ def scrape(
         followed.where("page_id IS NOT NULL"), csv_path, "agenda_year", keep_other_years=True
     )
     missing = followed.where("page_id IS NULL")
-    replace_table(missing.select("agenda_id", "link_no", "agenda_year", "url"), missing_path)
+    set_aside(missing.select("agenda_id", "link_no", "agenda_year", "url"), missing_path)
 
 
 def plan_crawl(

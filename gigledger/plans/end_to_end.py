@@ -6,13 +6,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gigledger.operators.cleaning import clean_listings
 from gigledger.plans.acquisition import scrape
+from gigledger.plans.transformation import clean_scraped
 from gigledger.plans.validation import check_table
 from gigledger.settings import NAMING, SITE, Naming
 from gigledger.sources import files
-from gigledger.sources.raw_csv import read_yearly_csv
-from gigledger.sources.tables import replace_event_table
 
 log = logging.getLogger(__name__)
 
@@ -32,25 +30,19 @@ def pages_to_report(
     one. New pages call for a new ``run_path``.
     """
     raw, events, results = (f"{run_path}/{name}" for name in ("raw", "events", "rule_results"))
-
-    def acquire() -> None:
-        scrape(spark, agendas_path, pages_path, raw, f"{run_path}/missing_links", site)
-
-    def clean() -> None:
-        listings = read_yearly_csv(spark, raw, "agenda_year", with_file_name=True)
-        cleaned = clean_listings(listings, naming, keep=["file_name"])
-        replace_event_table(cleaned.drop("file_name"), events)
-
-    def check() -> None:
-        check_table(spark, events, results)
-
+    missing = f"{run_path}/missing_links"
+    stages = {
+        "acquire": lambda: scrape(spark, agendas_path, pages_path, raw, missing, site),
+        "clean": lambda: clean_scraped(spark, raw, events, naming),
+        "check": lambda: check_table(spark, events, results),
+    }
     is_resumed = False
-    for stage in (acquire, clean, check):
-        marker = f"{run_path}/_finished/{stage.__name__}"
+    for name, stage in stages.items():
+        marker = f"{run_path}/_finished/{name}"
         is_resumed = is_resumed or not files.exists(spark, marker)
         if is_resumed:
             stage()
             files.mark(spark, marker)
         else:
-            log.info("Stage %s had already finished.", stage.__name__)
+            log.info("Stage %s had already finished.", name)
     return spark.read.parquet(results)

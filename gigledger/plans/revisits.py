@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gigledger.operators import listings
 from gigledger.sources.keyed_table import KeyedTable
-from gigledger.sources.tables import read_input, replace_table
+from gigledger.sources.tables import read_input, replace_table, set_aside
 
 
 def listing_table(spark: SparkSession, table_path: str) -> KeyedTable:
@@ -17,7 +17,7 @@ def listing_table(spark: SparkSession, table_path: str) -> KeyedTable:
 def load_listings(spark: SparkSession, raw_path: str, table_path: str, aside_path: str) -> None:
     """Merge raw listings into the listing table; rows without a listing id are set aside."""
     raw = read_input(spark, raw_path, "raw_listings")
-    replace_table(raw.where("listing_id IS NULL"), aside_path)
+    set_aside(raw.where("listing_id IS NULL"), aside_path)
     versions = listings.loaded_versions(raw.where("listing_id IS NOT NULL"))
     _merge(listing_table(spark, table_path), versions)
 

@@ -9,13 +9,14 @@ from gigledger.operators.cleaning import clean_listings
 from gigledger.operators.csv_files import parse_lines, take_in
 from gigledger.operators.mending import mend_listings, mend_log
 from gigledger.settings import NAMING, Naming
-from gigledger.sources.raw_csv import read_delivered_lines
+from gigledger.sources.raw_csv import read_delivered_lines, read_yearly_csv
 from gigledger.sources.scratch import materialize
 from gigledger.sources.tables import (
     read_input,
     replace_event_table,
     replace_partitions,
     replace_table,
+    set_aside,
     spread_small_input,
 )
 
@@ -28,6 +29,18 @@ def clean_table(
     replace_event_table(clean_listings(listings, naming, keep=["row_id"]), table_path)
 
 
+def clean_scraped(
+    spark: SparkSession, csv_path: str, table_path: str, naming: Naming = NAMING
+) -> None:
+    """Clean the files that ``scrape`` wrote into a table by edition, replacing the earlier one.
+
+    Unlike delivered files, these are known to be well formed and may hold line feeds in a field.
+    """
+    listings = read_yearly_csv(spark, csv_path, "agenda_year", with_file_name=True)
+    events = clean_listings(listings, naming, keep=["file_name"])
+    replace_event_table(events.drop("file_name"), table_path)
+
+
 def clean_folder(
     spark: SparkSession, raw_folder: str, table_path: str, aside_path: str, naming: Naming = NAMING
 ) -> None:
@@ -79,7 +92,7 @@ def reload_edition(
     listings = read_input(spark, raw_path, "raw_listings").where(F.col("file_year") == year)
     fresh = materialize(clean_listings(listings, naming, keep=["row_id"]))
     belongs = F.col("edition").eqNullSafe(year)
-    replace_table(fresh.where(~belongs), aside_path)
+    set_aside(fresh.where(~belongs), aside_path)
     replacement = fresh.where(belongs).drop("row_id")
     replace_partitions(replacement, table_path, "edition")
     return not replacement.isEmpty()
@@ -87,6 +100,6 @@ def reload_edition(
 
 def _set_faults_aside(parsed: DataFrame, aside_path: str) -> DataFrame:
     intake = take_in(parsed)
-    replace_table(intake.rejected_files, f"{aside_path}/rejected_files")
-    replace_table(intake.broken_lines, f"{aside_path}/broken_lines")
+    set_aside(intake.rejected_files, f"{aside_path}/rejected_files")
+    set_aside(intake.broken_lines, f"{aside_path}/broken_lines")
     return intake.listings

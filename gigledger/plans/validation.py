@@ -15,12 +15,14 @@ from gigledger.schemas import CLEAN_COLUMNS
 from gigledger.settings import NAMING, Naming
 from gigledger.sources.scratch import materialize
 from gigledger.sources.tables import (
+    read_checked,
     read_event_table,
     read_input,
     read_parquet,
     replace_event_table,
     replace_partitions,
     replace_table,
+    set_aside,
     spread_small_input,
 )
 
@@ -29,7 +31,8 @@ def check_table(
     spark: SparkSession, table_path: str, results_path: str, rules: Sequence[Rule] = STANDARD_RULES
 ) -> DataFrame:
     """Evaluate the rules on a clean table and write one row per rule. Failing is no error."""
-    return replace_table(quality.evaluate(read_event_table(spark, table_path), rules), results_path)
+    events = read_checked(spark, table_path, CLEAN_COLUMNS)
+    return replace_table(quality.evaluate(events, rules), results_path)
 
 
 def check_user_rules(
@@ -57,7 +60,8 @@ def record_scorecard(
 
     if not run_label:
         raise ValueError("A run needs a label.")
-    outcomes = record(quality.evaluate(read_event_table(spark, table_path)), "rule_results")
+    events = read_checked(spark, table_path, CLEAN_COLUMNS)
+    outcomes = record(quality.evaluate(events), "rule_results")
     return record(quality.scorecard(outcomes), "scorecard")
 
 
@@ -78,7 +82,7 @@ def publish_valid(
     flagged = quality.flag_rows(materialize(events), ACCURACY_RULES)
     replace_event_table(flagged.where("passed").selectExpr("row_id", *CLEAN_COLUMNS), table_path)
     failures = flagged.where("NOT passed").select("row_id", "failed_rules")
-    quarantined = replace_table(listings.join(failures, "row_id"), quarantine_path)
+    quarantined = set_aside(listings.join(failures, "row_id"), quarantine_path)
 
     none_failed = "CAST(array() AS array<int>)"
     published = read_event_table(spark, table_path, row_id="bigint")

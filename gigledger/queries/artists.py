@@ -13,50 +13,90 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most-booked artists of each edition."""
+    """The ten most-booked artists of each edition.
+
+    Cancelled events and the placeholder ``TBA`` don't count, and ties go to the first name.
+    ``first_billed`` counts the line-ups that the artist heads.
+    """
     return artists.top_artists(_events(spark, data_dir))
 
 
 def artist_careers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's debut, last appearance, longest run and home venue."""
+    """Each artist's debut, last appearance, longest run and home venue.
+
+    Runs and breaks are counted in consecutive years. The home is the address with most of the
+    artist's events.
+    """
     return artists.artist_careers(_events(spark, data_dir))
 
 
 def artist_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each year's newcomers play again in later years."""
+    """How many of each year's newcomers play again in later years.
+
+    Artists may skip years and return, so retention needn't fall steadily. Editions before the
+    festival's first are typos and make nobody a newcomer.
+    """
     return artists.artist_retention(_events(spark, data_dir))
 
 
 def artist_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Artists billed at different addresses at overlapping times."""
+    """Artists billed at different addresses at overlapping times.
+
+    A clash means a wrong time, two acts of one name, or a busy night. There is one row per artist
+    and event, with the number of events that it clashes with.
+    """
     return intervals.artist_clashes(_events(spark, data_dir))
 
 
 def artist_identity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artist meant by each line-up entry, despite titles, typos and joint billings."""
+    """The artist meant by each line-up entry, despite titles, typos and joint billings.
+
+    Without this, reports count ``DJ VO``, ``VO LIVE`` and ``VO`` as three artists. ``matched_by``
+    tells how an entry was resolved, so that doubtful kinds can be left out.
+    """
     return identity.artist_identities(_events(spark, data_dir))
 
 
 def artist_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of artists who repeatedly share a bill."""
+    """The pairs of artists who repeatedly share a bill.
+
+    These are the edges of the artists' network. ``affinity`` is the share of the events with
+    either artist that have both.
+    """
     return network.repeated_pairs(_events(spark, data_dir))
 
 
 def artist_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The circles of artists who are connected through shared bills."""
+    """The circles of artists who are connected through shared bills.
+
+    Small circles are cut off from the main circuit. A circle is named after its first artist, and
+    who always plays alone forms one.
+    """
     return network.artist_circles(_events(spark, data_dir))
 
 
 def artist_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each artist is in the network of shared bills, by PageRank."""
+    """How central each artist is in the network of shared bills, by PageRank.
+
+    Links are weighted by shared events, and the scores add up to 1 after 20 iterations. Artists
+    who never share a bill have no row.
+    """
     return network.artist_rank(_events(spark, data_dir))
 
 
 def artist_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Communities of artists who play together much more than with others."""
+    """Communities of artists who play together much more than with others.
+
+    Scenes describe artists without relying on genre tags, which many events lack. Each artist is
+    in exactly one, named after its busiest member.
+    """
     return scenes.artist_scenes(_events(spark, data_dir))
 
 
 def similar_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of events with nearly the same line-up."""
+    """The pairs of events with nearly the same line-up.
+
+    They reveal recurring shows under new names. Both events have at least four artists, and share
+    at least 80% of all who are on either. No pair is missed.
+    """
     return lineups.similar_lineups(_events(spark, data_dir))

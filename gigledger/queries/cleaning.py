@@ -18,20 +18,32 @@ def _listings(spark: SparkSession, data_dir: str, *, spread: bool = False) -> Da
 
 
 def clean_listings(spark: SparkSession, data_dir: str, naming: Naming = NAMING) -> DataFrame:
-    """The raw listings as 18 typed columns, written by edition and read back."""
+    """The raw listings as 18 typed columns, written by edition and read back.
+
+    Only listings that are no event are dropped. Repeats and implausible values stay for the
+    quality rules to report, and all rows of an address get the same venue name.
+    """
     table = scratch_folder(spark)
     transformation.clean_table(spark, table_path(data_dir, "raw_listings"), table, naming)
     return read_event_table(spark, table, row_id="bigint")
 
 
 def name_clean(spark: SparkSession, data_dir: str, naming: Naming = NAMING) -> DataFrame:
-    """The standardised name of every listing that is an event."""
+    """The standardised name of every listing that is an event.
+
+    Titles of one event differ by the series tag, an ``@ venue`` and decoration at the edges, so
+    these go. A title that consists of nothing else becomes empty text.
+    """
     events = cleaning.events_only(_listings(spark, data_dir), naming)
     return events.select("row_id", text.event_name("name", naming).alias("event_name"))
 
 
 def schedule_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's dates, clock times, wall-clock duration and edition."""
+    """Each listing's dates, clock times, wall-clock duration and edition.
+
+    A date and its time are read independently, so ``T--:--`` costs only the time. The duration
+    needs all four values and may be negative.
+    """
     return cleaning.with_schedule(_listings(spark, data_dir)).select(
         "row_id",
         "start_date",
@@ -44,30 +56,48 @@ def schedule_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's presale and door price."""
+    """Each listing's presale and door price.
+
+    Free entrance is 0, and a lone amount serves as both prices. Amounts of 100 or more don't fit
+    the column and are null.
+    """
     priced = cleaning.with_prices(_listings(spark, data_dir))
     return priced.select("row_id", "price_presale", "price_door")
 
 
 def numbers_and_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's coordinates and capacity as numbers, and whether it sold out or is off."""
+    """Each listing's coordinates and capacity as numbers, and whether it sold out or is off.
+
+    Text that isn't a plain number, such as one with a decimal comma, is null. Ranges are left to
+    the quality rules. The flags come from ``state`` alone and are never null.
+    """
     return cleaning.with_numbers_and_flags(_listings(spark, data_dir)).select(
         "row_id", "latitude", "longitude", "capacity", "is_sold_out", "is_cancelled"
     )
 
 
 def genre_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's genres as a list of plain upper-case tags."""
+    """Each listing's genres as a list of plain upper-case tags.
+
+    Order and repeats are kept. No text gives null, and text without any tag an empty list.
+    """
     return _listings(spark, data_dir).select("row_id", tags.genre_list("genre").alias("genre"))
 
 
 def lineup_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's line-up as a list of upper-case artist names."""
+    """Each listing's line-up as a list of upper-case artist names.
+
+    Asides in brackets and apostrophes go, and acts billed together are separated. Order and
+    repeats are kept; no text gives null.
+    """
     return _listings(spark, data_dir).select("row_id", tags.lineup_list("lineup").alias("lineup"))
 
 
 def lineup_split_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line-ups split without cutting names apart, and whether the standard split differs."""
+    """Line-ups split without cutting names apart, and whether the standard split differs.
+
+    The rows with ``differs`` show what would change if the history were split again this way.
+    """
     both = _listings(spark, data_dir, spread=True).withColumns(
         {"lineup": tags.strict_lineup_list("lineup"), "standard": tags.lineup_list("lineup")}
     )
@@ -75,22 +105,38 @@ def lineup_split_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineup_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The set times of line-ups that are written as timetables."""
+    """The set times of line-ups that are written as timetables.
+
+    Sets are numbered as written. One may run past midnight, and parts of a line-up that don't
+    start with two times are ignored.
+    """
     return timetables.timetable_slots(_listings(spark, data_dir))
 
 
 def venue_canonical(spark: SparkSession, data_dir: str, naming: Naming = NAMING) -> DataFrame:
-    """The shortest venue name and the number of listings of each tidied address."""
+    """The shortest venue name and the number of listings of each tidied address.
+
+    Longer names tend to add a room or a sponsor. Ties go to the first name; a missing name counts
+    as the shortest, so a single one leaves the address without a name.
+    """
     return cleaning.venue_dimension(_listings(spark, data_dir), naming)
 
 
 def venue_aliases(spark: SparkSession, data_dir: str, naming: Naming = NAMING) -> DataFrame:
-    """The venue names that cleaning overwrites, marking those that may be another venue."""
+    """The venue names that cleaning overwrites, marking those that may be another venue.
+
+    One address can house several venues, which the shortest-name rule merges. An alias is
+    ``related`` if it contains the chosen name, and deserves a look otherwise.
+    """
     return cleaning.venue_aliases(_listings(spark, data_dir, spread=True), naming)
 
 
 def edition_reload(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
-    """Figures per edition of a copy of the published table, after reloading its latest year."""
+    """Figures per edition of a copy of the published table, after reloading its latest year.
+
+    Only that year's scrape is cleaned, and only its rows that start in that year replace
+    anything. ``reloaded`` marks the edition if there were such rows.
+    """
     folder, raw_path = scratch_folder(spark), table_path(data_dir, "raw_listings")
     table = f"{folder}/events"
     replace_event_table(read_event_table(spark, table_path(data_dir, "published_events")), table)
@@ -111,6 +157,10 @@ def edition_reload(spark: SparkSession, data_dir: str, year: int | None = None)
 
 
 def yearly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each load did when the clean table is built one scraped year at a time."""
+    """What each load did when the clean table is built one scraped year at a time.
+
+    ``rows_renamed`` counts the older rows whose venue name a load changed, and ``table_rows`` is
+    the table's size after it.
+    """
     folder, raw_path = scratch_folder(spark), table_path(data_dir, "raw_listings")
     return backfill.backfill(spark, raw_path, f"{folder}/events", f"{folder}/ledger")

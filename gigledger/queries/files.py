@@ -12,18 +12,30 @@ from gigledger.sources.tables import read_table, table_path
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings of delivered files, without files of another header and broken lines."""
+    """The listings of delivered files, without files of another header and broken lines.
+
+    Fields are bound by position: missing ones are null, surplus ones ignored, and empty ones
+    null. Blank lines give no row, while repeated lines stay.
+    """
     lines_path = table_path(data_dir, "csv_lines")
     return transformation.ingest_lines(spark, lines_path, scratch_folder(spark))
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered file's header, line ends and counts of faulty lines."""
+    """Each delivered file's header, line ends and counts of faulty lines.
+
+    Run it before loading, to see what would be lost. Every line after the first is blank, broken,
+    short, long or good; ``repeated_lines`` counts further copies of non-blank ones.
+    """
     return audit_files(read_table(spark, data_dir, "csv_lines", spread=True))
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw listings, written as CSV per year and read back."""
+    """The raw listings, written as CSV per year and read back.
+
+    Every character survives, line feeds and outer spaces included. Only empty text changes: CSV
+    can't tell it from null.
+    """
     folder = scratch_folder(spark)
     acquisition.export_raw(spark, table_path(data_dir, "raw_listings"), folder)
     return read_yearly_csv(spark, folder, "file_year")

@@ -14,7 +14,11 @@ RAW, UPDATES = "raw_listings", "listing_updates"
 
 
 def listing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings that exist once all later visits are merged into the loaded ones."""
+    """The listings that exist once all later visits are merged into the loaded ones.
+
+    The version scraped last supplies all fields, its nulls included, and a listing whose last
+    version is a removal is gone. Rows without a listing id are set aside.
+    """
     folder = scratch_folder(spark)
     table = f"{folder}/listings"
     revisits.load_listings(spark, table_path(data_dir, RAW), table, f"{folder}/without_id")
@@ -22,47 +26,82 @@ def listing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each listing, with the period in which it was valid."""
+    """Every version of each listing, with the period in which it was valid.
+
+    This lets any past state be looked up. ``valid_to`` is the moment of the next change or
+    removal, and null for a version that still holds.
+    """
     return revisits.write_history(spark, table_path(data_dir, UPDATES), scratch_folder(spark))
 
 
 def lineup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artists added to or dropped from a listing between visits."""
+    """The artists added to or dropped from a listing between visits.
+
+    Line-ups are split at whole words, and a mere change of order or case is no change. A
+    listing's first line-up gives no row.
+    """
     return visits.lineup_changes(read_table(spark, data_dir, UPDATES))
 
 
 def sellout_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long before their start the events of each edition sell out."""
+    """How long before their start the events of each edition sell out.
+
+    A listing counts from the first visit that showed it sold out and not cancelled, so true lead
+    times may be longer. ``sold_out_ahead`` counts those seen before their day.
+    """
     return visits.sellout_lead_times(read_table(spark, data_dir, UPDATES))
 
 
 def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table that the stream of updates builds, each message in it once."""
+    """The clean table that the stream of updates builds, each message in it once.
+
+    Removals are skipped. An address known from the raw listings gets its venue name from there;
+    any other keeps the name in its own update.
+    """
     updates, history = table_path(data_dir, UPDATES), table_path(data_dir, RAW)
     return listings.clean_arrivals(spark, updates, history, scratch_folder(spark))
 
 
 def stream_latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's current state at the end of the stream of updates."""
+    """Each listing's current state at the end of the stream of updates.
+
+    The time of the visit decides, not that of arrival. A removed listing stays in the table,
+    marked as such.
+    """
     return listings.track_latest(spark, table_path(data_dir, UPDATES), scratch_folder(spark))
 
 
 def stream_venue_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The venue dimension at the end of the stream of raw listings."""
+    """The venue dimension at the end of the stream of raw listings.
+
+    It equals ``venue_canonical`` however the rows were spread over files and batches.
+    """
     return listings.track_venues(spark, table_path(data_dir, RAW), scratch_folder(spark))
 
 
 def stream_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When listings sold out, were cancelled or came back, after all corrections."""
+    """When listings sold out, were cancelled or came back, after all corrections.
+
+    A listing starts on sale, and being cancelled outranks being sold out. A late visit may
+    withdraw a change that was reported before.
+    """
     return listings.track_status(spark, table_path(data_dir, UPDATES), scratch_folder(spark))
 
 
 def stream_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scraper's daily counts and alerts at the end of the stream of updates."""
+    """The scraper's daily counts and alerts at the end of the stream of updates.
+
+    Each message counts once, on the day of its visit, and as late if it took over an hour. A day
+    raises an alert if too few listings have a name, a start, an address or a price.
+    """
     return monitoring.track_days(spark, table_path(data_dir, UPDATES), scratch_folder(spark))
 
 
 def stream_link_fetch_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each agenda link with the fetch that served it within an hour, once both streams end."""
+    """Each agenda link with the fetch that served it within an hour, once both streams end.
+
+    Unserved links stay, with nulls, which shows how far the crawler lags. The earliest usable
+    fetch wins, and it may serve several links.
+    """
     agendas, pages = table_path(data_dir, "agenda_pages"), table_path(data_dir, "event_pages")
     return monitoring.track_links(spark, agendas, pages, scratch_folder(spark))

@@ -9,10 +9,18 @@ from gigledger.sources.tables import read_table
 
 
 def listing_mends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw dates, coordinates, capacities and prices that can be rewritten to be readable."""
+    """The raw dates, coordinates, capacities and prices that can be rewritten to be readable.
+
+    It covers day-first dates, ``24:00``, nights that end on their starting day, decimal commas,
+    swapped coordinates, a number among words, and other ways of writing a price.
+    """
     return mending.mend_log(read_table(spark, data_dir, "raw_listings", spread=True))
 
 
 def mending_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows fail each quality rule with and without mending before cleaning."""
+    """How many rows fail each quality rule with and without mending before cleaning.
+
+    Failures may also rise: a value that was unreadable went unchecked, and once mended it can
+    turn out to be out of range.
+    """
     return mending.mending_impact(read_table(spark, data_dir, "raw_listings", spread=True))

@@ -13,30 +13,54 @@ EVENTS = "published_events"
 
 
 def genre_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A genre for every event with a line-up, learned from its artists."""
+    """A genre for every event with a line-up, learned from its artists.
+
+    Events whose id is divisible by 5 are held out from training, and the job writes how often it
+    is right on them. The predictions for ``unlabelled`` events are the proposals.
+    """
     return prediction.propose_genres(spark, table_path(data_dir, EVENTS), scratch_folder(spark))
 
 
 def price_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimated door price for every event."""
+    """An estimated door price for every event.
+
+    It is the price of a paid event like this one, going by venue, year, time, size and line-up.
+    Events whose id is divisible by 5 are held out, and the job writes its error on them.
+    """
     return prediction.estimate_prices(spark, table_path(data_dir, EVENTS), scratch_folder(spark))
 
 
 def sold_out_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each event is to sell out."""
+    """How likely each event is to sell out.
+
+    It goes by year, weekday, size, price and the fame of the line-up. Events whose id is
+    divisible by 5 are held out, and the job writes how well it ranks them.
+    """
     return prediction.estimate_sellouts(spark, table_path(data_dir, EVENTS), scratch_folder(spark))
 
 
 def nightlife_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The places where events happen, divided into twelve compact districts."""
+    """The places where events happen, divided into twelve compact districts.
+
+    There is one row per distinct point in the city, weighted by its events. Every point belongs
+    to its nearest centre.
+    """
     return districts.nightlife_districts(read_table(spark, data_dir, EVENTS))
 
 
 def artist_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each venue, ten artists that it hasn't booked yet."""
+    """For each venue, ten artists that it hasn't booked yet.
+
+    They come from the scenes that the venue favours, or from the whole city while little is known
+    about it. ``score`` estimates the chance of being its next new booking.
+    """
     return recommendations.recommend_artists(read_table(spark, data_dir, EVENTS, spread=True))
 
 
 def listing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each valid event's mix of price, size, time and place is."""
+    """How unusual each valid event's mix of price, size, time and place is.
+
+    High scores are worth checking by hand, starting with the ``main_factor``. Events that break
+    an accuracy rule are already reported and get no score.
+    """
     return anomalies.anomaly_scores(read_table(spark, data_dir, EVENTS))

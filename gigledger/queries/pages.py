@@ -21,43 +21,75 @@ def _page_paths(data_dir: str) -> tuple[str, str]:
 
 
 def agenda_links(spark: SparkSession, data_dir: str, site: str = SITE) -> DataFrame:
-    """The absolute links to event pages on each agenda page."""
+    """The absolute links to event pages on each agenda page.
+
+    This is the crawler's work list. Links are numbered per page and repeats are kept; anything in
+    a script or comment, with another class or with another target is no event link.
+    """
     agendas = read_table(spark, data_dir, "agenda_pages", spread=True)
     return pages.event_links(agendas, site).drop("fetched_at")
 
 
 def page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 14 raw fields of every stored event page."""
+    """The 14 raw fields of every stored event page.
+
+    Texts are returned as they stand on the page, untrimmed. ``has_info`` is false for failed
+    fetches, error pages and consent walls; a missing or empty field is null.
+    """
     return pages.page_fields(_fetches(spark, data_dir).select("page_id", "html"))
 
 
 def scrape_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings behind all agenda links, written as CSV per year and read back."""
+    """The listings behind all agenda links, written as CSV per year and read back.
+
+    Each link yields the latest usable fetch of its url, so a link given twice yields two rows.
+    Links without such a fetch are set aside.
+    """
     folder = scratch_folder(spark)
     acquisition.scrape(spark, *_page_paths(data_dir), f"{folder}/raw", f"{folder}/missing_links")
     return read_yearly_csv(spark, f"{folder}/raw", "agenda_year")
 
 
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The linked pages that still have no usable fetch."""
+    """The linked pages that still have no usable fetch.
+
+    A blocked or stopped crawl continues from this list. ``reason`` tells urls that were never
+    tried from those whose every attempt failed.
+    """
     return acquisition.plan_crawl(spark, *_page_paths(data_dir), scratch_folder(spark))
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each year's linked pages that has a usable fetch."""
+    """The share of each year's linked pages that has a usable fetch.
+
+    A url counts once per agenda year. A low ``coverage`` warns that the year's figures rest on an
+    incomplete scrape.
+    """
     return pages.crawl_coverage(agenda_links(spark, data_dir), _fetches(spark, data_dir))
 
 
 def selector_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each field was found per month, to notice changes of the site's layout."""
+    """How often each field was found per month, to notice changes of the site's layout.
+
+    A changed layout raises no error: a field just stops being found. Only usable fetches count,
+    and ``dropped`` marks a month at under half of the field's overall rate.
+    """
     return pages.selector_health(_fetches(spark, data_dir))
 
 
 def page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that changed between successive fetches of a page."""
+    """The fields that changed between successive fetches of a page.
+
+    Unusable fetches are skipped, and markup that changes no field gives no row. A value that
+    appears or disappears is a change.
+    """
     return pages.page_changes(_fetches(spark, data_dir))
 
 
 def pages_to_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of all quality rules after scraping and cleaning the stored pages."""
+    """The outcome of all quality rules after scraping and cleaning the stored pages.
+
+    Each stage works from the files that the one before wrote, just as in a scheduled run. There
+    are 21 rows even if no page is usable.
+    """
     return end_to_end.pages_to_report(spark, *_page_paths(data_dir), scratch_folder(spark))

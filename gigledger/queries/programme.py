@@ -13,47 +13,83 @@ EVENTS = "published_events"
 
 
 def dashboard_model_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events written as a star schema and joined again, one row per event and member."""
+    """The events written as a star schema and joined again, one row per event and member.
+
+    Reporting tools can't read lists, so venues, artists and genres become dimensions with keys.
+    ``list_position`` keeps the order of billing.
+    """
     folder = scratch_folder(spark)
     reporting.export_star_schema(spark, table_path(data_dir, EVENTS), folder)
     return reporting.read_members(spark, folder)
 
 
 def edition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures by edition and weekday, with subtotals and a grand total."""
+    """Headline figures by edition and weekday, with subtotals and a grand total.
+
+    ``grain`` tells a subtotal from a group whose edition or weekday is unknown. Monday is 1. The
+    mean price leaves out free events, and the median duration is exact.
+    """
     return editions.edition_summary(read_table(spark, data_dir, EVENTS))
 
 
 def edition_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far prices, capacities and durations move from one edition to the next."""
+    """How far prices, capacities and durations move from one edition to the next.
+
+    ``distance`` is the Kolmogorov-Smirnov statistic, 0 for equal distributions and 1 for disjoint
+    ones. A sudden rise points to a changed festival or a broken scrape.
+    """
     return distributions.edition_drift(read_table(spark, data_dir, EVENTS))
 
 
 def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A like-for-like index of door prices over the editions."""
+    """A like-for-like index of door prices over the editions.
+
+    Each step is the geometric mean of the price changes at addresses with paid events in both
+    editions. Without such addresses the index stays where it was.
+    """
     return editions.price_index(read_table(spark, data_dir, EVENTS))
 
 
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated typical and extreme prices, capacities and durations per edition."""
+    """Estimated typical and extreme prices, capacities and durations per edition.
+
+    Each quantile is a value that occurs, with a rank that is off by at most one part in 2,000.
+    Implausible values count too.
+    """
     return editions.edition_quantiles(read_table(spark, data_dir, EVENTS))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of distinct artists and addresses, per edition and to date."""
+    """Estimated numbers of distinct artists and addresses, per edition and to date.
+
+    The estimates come from stored sketches, which unlike counts can be added up without counting
+    anybody twice.
+    """
     return reporting.update_sketches(spark, table_path(data_dir, EVENTS), scratch_folder(spark))
 
 
 def genre_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre tag with its commonest spelling."""
+    """Each genre tag with its commonest spelling.
+
+    Tags with the same letters and digits, such as ``SKY LOOP`` and ``SKYLOOP``, are one genre.
+    Reports can join this table to count them together.
+    """
     return reporting.write_genre_map(spark, table_path(data_dir, EVENTS), scratch_folder(spark))
 
 
 def genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre's share of the programme, edition by edition."""
+    """Each genre's share of the programme, edition by edition.
+
+    The share is of the edition's events that have any genre. ``previous_share`` is 0 for a genre
+    that the year before lacked, and null if that year has no genres at all.
+    """
     return genres.genre_trends(read_table(spark, data_dir, EVENTS))
 
 
 def genre_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The genres that are often billed together, and how much more often than by chance."""
+    """The genres that are often billed together, and how much more often than by chance.
+
+    A set has two to four genres and is on at least 0.5% of the tagged events, and on three. A
+    ``lift`` of 1 is what independent genres would give.
+    """
     return genres.genre_bundles(read_table(spark, data_dir, EVENTS))

@@ -14,61 +14,105 @@ EVENTS = "published_events"
 
 
 def quality_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of the nine accuracy rules."""
+    """The outcome of the nine accuracy rules.
+
+    They bound coordinates, prices, capacity, duration and edition. A rule passes only if it
+    checked rows and none failed. Nulls go unchecked, except that a missing edition fails.
+    """
     table, results = table_path(data_dir, EVENTS), scratch_folder(spark)
     return validation.check_table(spark, table, results, ACCURACY_RULES).drop("ruleset")
 
 
 def quality_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of the twelve completeness rules."""
+    """The outcome of the twelve completeness rules.
+
+    Ten of them need a column's share of non-null values to exceed a threshold. The other two need
+    every event to have a line-up and a genre.
+    """
     table, results = table_path(data_dir, EVENTS), scratch_folder(spark)
     return validation.check_table(spark, table, results, COMPLETENESS_RULES).drop("ruleset")
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str, run_label: str = "latest") -> DataFrame:
-    """How many rules of each set pass."""
+    """How many rules of each set pass.
+
+    These are the dashboard's headline figures, stored under ``run_label`` with the single
+    outcomes. The set ``all`` adds up the other two.
+    """
     table = table_path(data_dir, EVENTS)
     return validation.record_scorecard(spark, table, scratch_folder(spark), run_label)
 
 
 def quality_row_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row-level rules that each event breaks."""
+    """The row-level rules that each event breaks.
+
+    This leads from a failed rule to the rows behind it. Rules about a share of the whole table
+    can't be broken by one row and are never listed.
+    """
     flagged = quality.flag_rows(read_table(spark, data_dir, EVENTS))
     return flagged.select("event_id", "failed_rules", "passed")
 
 
 def quality_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of the rules that users keep in a table."""
+    """The outcome of the rules that users keep in a table.
+
+    A new check thus needs no new code. A rule of an unknown kind, or on a missing or unsuitable
+    column, is ``invalid`` and doesn't hold up the others.
+    """
     table, rules = table_path(data_dir, EVENTS), table_path(data_dir, "quality_rules")
     return validation.check_user_rules(spark, table, rules, scratch_folder(spark))
 
 
 def quality_by_edition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All standard rules edition by edition, flagging those that newly fail."""
+    """All standard rules edition by edition, flagging those that newly fail.
+
+    Old and new years differ too much for one overall verdict. Events without an edition form a
+    group that is compared with nothing.
+    """
     return quality.by_edition(read_table(spark, data_dir, EVENTS))
 
 
 def quality_worst_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five addresses with most failures under each rule."""
+    """The five addresses with most failures under each rule.
+
+    Faults cluster by venue, so this is where repairs pay. Ties go to the first address; rows
+    without one count only towards the rule's total.
+    """
     return quality.worst_addresses(read_table(spark, data_dir, EVENTS))
 
 
 def quality_gate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each raw listing is published, quarantined or excluded, and why."""
+    """Whether each raw listing is published, quarantined or excluded, and why.
+
+    A row is quarantined for breaking any accuracy rule. Venue names are chosen beforehand, so
+    holding a row back doesn't rename the others.
+    """
     folder, raw_path = scratch_folder(spark), table_path(data_dir, "raw_listings")
     return validation.publish_valid(spark, raw_path, f"{folder}/events", f"{folder}/quarantine")
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps, variety, lengths and the commonest value of each raw field per year."""
+    """Gaps, variety, lengths and the commonest value of each raw field per year.
+
+    Null and blank values are counted apart, and the other figures describe the rest exactly as
+    scraped. A jump between years usually means that the site changed.
+    """
     return profiling.column_profile(read_table(spark, data_dir, "raw_listings", spread=True))
 
 
 def parse_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw values that were present but yield nothing in cleaning."""
+    """The raw values that were present but yield nothing in cleaning.
+
+    A gap in the clean table may be the source's or cleaning's. This counts the latter per year
+    and field, with one lost value as an example.
+    """
     return profiling.parse_losses(read_table(spark, data_dir, "raw_listings", spread=True))
 
 
 def value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The formats in which dates, numbers and prices arrive."""
+    """The formats in which dates, numbers and prices arrive.
+
+    Runs of digits become ``9`` and runs of letters ``a``, which reduces millions of values to a
+    list short enough to spot a format that cleaning doesn't know.
+    """
     return profiling.value_shapes(read_table(spark, data_dir, "raw_listings"))

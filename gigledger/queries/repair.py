@@ -13,41 +13,72 @@ EVENTS = "published_events"
 
 
 def geo_box_filter(spark: SparkSession, data_dir: str, box: GeoBox = CITY) -> DataFrame:
-    """The events whose coordinates lie in the city."""
+    """The events whose coordinates lie in the city.
+
+    The bounds are included. Missing and swapped coordinates count as outside.
+    """
     in_town = read_table(spark, data_dir, EVENTS).where(inside(box))
     return in_town.select("event_id", "edition", "event_name", "address", "latitude", "longitude")
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Door prices under a third or over three times their edition's median."""
+    """Door prices under a third or over three times their edition's median.
+
+    Fixed bounds can't follow prices over twenty years. Free and unpriced events are left out, and
+    the median is the lower one, so it is a price that occurs.
+    """
     return distributions.price_outliers(read_table(spark, data_dir, EVENTS))
 
 
 def coordinate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events pinned more than 250 metres from where their address usually is."""
+    """Events pinned more than 250 metres from where their address usually is.
+
+    A wrong pin inside the city passes every rule. The usual point is the address's most frequent
+    valid one.
+    """
     return repair.coordinate_outliers(read_table(spark, data_dir, EVENTS))
 
 
 def coordinate_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coordinates, with missing and out-of-town ones taken from the event's address."""
+    """Coordinates, with missing and out-of-town ones taken from the event's address.
+
+    The address supplies its most frequent point in the city. ``origin`` is ``own``, ``address``,
+    or ``none`` if there is no such point.
+    """
     return repair.fill_coordinates(read_table(spark, data_dir, EVENTS))
 
 
 def capacity_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Capacities, with missing ones taken from the address's last event that had one."""
+    """Capacities, with missing ones taken from the address's last event that had one.
+
+    Venues get rebuilt, so only events up to the same day may donate, the latest first.
+    ``donor_id`` and ``age_days`` show where a value came from and how old it is.
+    """
     return repair.fill_capacities(read_table(spark, data_dir, EVENTS))
 
 
 def duplicate_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per event, merged from all its listings."""
+    """One record per event, merged from all its listings.
+
+    Rows with the same name, day and address are one event. Single values come from the earliest
+    row that has them, lists are united, and a flag is set if any row sets it.
+    """
     return duplicates.merge_duplicates(read_table(spark, data_dir, EVENTS, spread=True))
 
 
 def near_duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events that seem to have been entered again under a slightly different name."""
+    """Events that seem to have been entered again under a slightly different name.
+
+    The earlier entry has the same address and start, and a name one or two edits away. Names
+    under eight characters are ignored, since those are that close by chance.
+    """
     return duplicates.near_duplicates(read_table(spark, data_dir, EVENTS))
 
 
 def address_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggested corrections for misspelt addresses."""
+    """Suggested corrections for misspelt addresses.
+
+    A typo splits a venue in two. The suggestion is the nearest address within two edits, ignoring
+    case, that has the same digits and more events.
+    """
     return duplicates.address_variants(read_table(spark, data_dir, EVENTS))

@@ -12,35 +12,63 @@ EVENTS = "published_events"
 
 
 def venue_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each address's latest name, active years, typical size, sell-out rate and main genres."""
+    """Each address's latest name, active years, typical size, sell-out rate and main genres.
+
+    The size is the exact median of the capacities above 0, and the genres are the three on most
+    events.
+    """
     return venues.venue_profiles(read_table(spark, data_dir, EVENTS))
 
 
 def venue_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that belong to one venue by shared names and coordinates."""
+    """The addresses that belong to one venue by shared names and coordinates.
+
+    Venues move and addresses get misspelt. Links are followed through any number of steps, and a
+    group is named after its busiest address.
+    """
     return venues.identity_groups(read_table(spark, data_dir, EVENTS))
 
 
 def venue_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each event, the number of others at the same address at the same time."""
+    """For each event, the number of others at the same address at the same time.
+
+    Overlaps reveal venues with several rooms, and identical times double entries. Cancelled
+    events and those without a proper period are left out; touching isn't overlapping.
+    """
     return intervals.venue_overlaps(read_table(spark, data_dir, EVENTS))
 
 
 def elapsed_duration(spark: SparkSession, data_dir: str, zone: str = TIME_ZONE) -> DataFrame:
-    """Each event's real length, allowing for the change from or to summer time."""
+    """Each event's real length, allowing for the change from or to summer time.
+
+    The festival falls in the week when the clocks go back, so some nights last an hour longer
+    than their times suggest. ``clock_shift_min`` is that difference.
+    """
     return intervals.elapsed_durations(read_table(spark, data_dir, EVENTS), zone)
 
 
 def city_load_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many events are running, and for how many visitors, at every moment."""
+    """How many events are running, and for how many visitors, at every moment.
+
+    There is one row per moment at which something starts or ends, valid until the next. Cancelled
+    events are left out, and an unknown capacity counts as 0.
+    """
     return intervals.load_timeline(read_table(spark, data_dir, EVENTS))
 
 
 def nearest_venues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each address's three nearest others within 500 metres."""
+    """Each address's three nearest others within 500 metres.
+
+    An address lies at its most frequent point in the city. Distances are whole metres, and ties
+    go to the first address.
+    """
     return spatial.nearest_venues(read_table(spark, data_dir, EVENTS))
 
 
 def map_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per map cell and edition, with the total of the surrounding cells."""
+    """Events per map cell and edition, with the total of the surrounding cells.
+
+    A cell is about 275 metres wide. It ``is_peak`` if none of its eight neighbours has more
+    events in that edition.
+    """
     return spatial.grid_density(read_table(spark, data_dir, EVENTS))

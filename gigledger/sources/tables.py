@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gigledger.schemas import CLEAN_COLUMNS, TABLES, Columns, ddl
 from gigledger.sources import files
 
+log = logging.getLogger(__name__)
+
 ROW_GROUP_BYTES = 128 << 20
 MIN_TASK_BYTES = 64 << 10
 
@@ -22,17 +26,27 @@ def read_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     return spark.read.schema(ddl(columns)).parquet(path).selectExpr(*columns)
 
 
-def read_input(spark: SparkSession, path: str, table: str, *, spread: bool = False) -> DataFrame:
-    """Read a job's input, one of the ``TABLES``; ``spread`` is for jobs with much work per row.
+def read_checked(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+    """Like ``read_parquet``, but refuse files that lack one of the columns.
 
-    Files that lack a column are refused. Spark would read it as null, and the job would go on
-    to replace a good output with a useless one.
+    Spark would read it as null, and the job would replace a good output with a useless one.
     """
-    stored = spark.read.parquet(path).columns
-    missing = [name for name in TABLES[table] if name not in stored]
+    try:
+        stored = spark.read.parquet(path).columns
+    except AnalysisException as error:
+        # A partitioned table without rows has no file to tell its columns.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        stored = columns
+    missing = [name for name in columns if name not in stored]
     if missing:
-        raise ValueError(f"{path} is no table of {table}: it lacks {', '.join(missing)}.")
-    rows = read_parquet(spark, path, TABLES[table])
+        raise ValueError(f"The table at {path} lacks {', '.join(missing)}.")
+    return read_parquet(spark, path, columns)
+
+
+def read_input(spark: SparkSession, path: str, table: str, *, spread: bool = False) -> DataFrame:
+    """Read a job's input, one of the ``TABLES``; ``spread`` is for jobs with much work per row."""
+    rows = read_checked(spark, path, TABLES[table])
     return spread_small_input(rows, path) if spread else rows
 
 
@@ -69,6 +83,14 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def set_aside(rows: DataFrame, path: str) -> DataFrame:
+    """Like ``replace_table``, for rows that a job couldn't use; the log tells how many."""
+    stored = replace_table(rows, path)
+    if log.isEnabledFor(logging.INFO):
+        log.info("Set aside %d rows at %s.", stored.count(), path)
+    return stored
+
+
 def replace_event_table(events: DataFrame, path: str) -> None:
     """Write events partitioned by edition in place of the whole table at ``path``.
 

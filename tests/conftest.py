@@ -16,21 +16,35 @@ from gigledger.sources import files
 from tests.odd_tables import odd_rows
 from tests.support import Run, Stopped, data_dir, store
 
-QUERIES_AT_ONCE = 4
+QUERIES_AT_ONCE = 3
+
+# On tiny tables the time goes into starting tasks and compiling code, not into the rows.
+QUICK_ON_TINY_TABLES = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+    "spark.buffer.pageSize": "1m",
+    "spark.scheduler.mode": "FAIR",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.leafNodeDefaultParallelism": "3",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.ui.explainMode": "simple",
+}
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Put last the tests that wait for a query, so that the others run in the meantime."""
+    items.sort(key=lambda item: "run" in item.fixturenames)
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session that refuses cross joins, in a time zone that no result may depend on."""
     settings = {
-        "spark.driver.memory": "3g",
-        "spark.buffer.pageSize": "1m",
-        "spark.scheduler.mode": "FAIR",
+        **QUICK_ON_TINY_TABLES,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.shuffle.partitions": "8",
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.session.timeZone": "America/Sao_Paulo",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.log.level": "ERROR",
     }
     session = build_session("local[*]", settings)

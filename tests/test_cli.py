@@ -10,7 +10,7 @@ from tests.support import store, written
 
 @pytest.fixture(autouse=True)
 def use_the_test_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
 
 @pytest.mark.parametrize("command", [*cli.JOBS, "query"])

@@ -37,6 +37,11 @@ def test_a_rule_in_code_that_does_not_suit_the_table_is_an_error(spark):
         quality.evaluate(frame(spark, "published_events", []), [Rule(1, "own", VALUES, "address")])
 
 
+def test_a_table_of_something_else_is_refused_and_not_scored(spark, tmp_path):
+    with pytest.raises(ValueError, match="lacks edition, event_name"):
+        validation.check_table(spark, store(tmp_path, "event_pages", [{}]), f"{tmp_path}/results")
+
+
 def test_user_rules_are_data_and_never_code(spark, tmp_path):
     spark.range(4).selectExpr("id AS `a``b.c`").write.parquet(f"{tmp_path}/table")
     rules = [
