@@ -151,8 +151,11 @@ def _parameters(job: Job) -> dict[str, inspect.Parameter]:
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     convert = int if parameter.annotation == "int" else str
     if parameter.name == "naming":
-        command.add_argument("--series-tag", default=NAMING.series_tag)
-        command.add_argument("--excluded-names", nargs="*", default=NAMING.excluded_names)
+        command.add_argument("--series-tag", default=NAMING.series_tag, help="cut from titles")
+        command.add_argument(
+            "--excluded-names", nargs="*", default=NAMING.excluded_names, help="titles to drop"
+        )
+        command.add_argument("--strict-lineups", action="store_true", help="split at whole words")
     elif parameter.name == "pace":
         command.add_argument("--files-per-batch", type=int, default=PACE.files_per_batch)
         command.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
@@ -167,7 +170,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
 
 def _value(name: str, options: argparse.Namespace) -> object:
     if name == "naming":
-        return Naming(options.series_tag, tuple(options.excluded_names))
+        return Naming(options.series_tag, tuple(options.excluded_names), options.strict_lineups)
     if name == "pace":
         return Pace(options.files_per_batch, options.interval)
     if name == "rules":

@@ -75,6 +75,7 @@ def type_listings(listings: DataFrame, naming: Naming = NAMING) -> DataFrame:
     The tidied ``location`` and any columns beside the raw fields stay.
     """
     require_columns(listings, RAW_COLUMNS)
+    split_lineup = tags.strict_lineup_list if naming.strict_lineups else tags.lineup_list
     return (
         events_only(listings, naming)
         .transform(with_schedule)
@@ -85,7 +86,7 @@ def type_listings(listings: DataFrame, naming: Naming = NAMING) -> DataFrame:
             {
                 "event_name": text.event_name("name", naming),
                 "genre": tags.genre_list("genre"),
-                "lineup": tags.lineup_list("lineup"),
+                "lineup": split_lineup("lineup"),
             }
         )
     )

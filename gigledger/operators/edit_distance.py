@@ -3,8 +3,8 @@
 Cut a text into ``k + 1`` segments: ``k`` edits leave one of them intact, and near its old
 place (Li, Deng, Wang and Feng, "Pass-Join", PVLDB 2011). So only texts that share a segment
 need comparing. Event titles and street names share long stock phrases, which would still leave
-crowded buckets. These are split again, on what remains of their texts without the shared
-segment, until each text has few others to be compared with. No match is lost on the way.
+crowded buckets. These are split again, on what remains of their texts without the parts that
+they all share, until each text has few others to be compared with. No match is lost on the way.
 """
 
 from __future__ import annotations
@@ -76,17 +76,43 @@ def _matches(
         if is_last:
             break
         remaining = lookup(entries, crowded, ["bucket"], "left_semi", spread_by=["item"])
-        entries = materialize(_split(remaining, max_distance))
+        entries = materialize(_split(_without_common_ends(remaining, max_distance), max_distance))
 
+    # Texts of one length find each other from both sides, and one of the two will do.
+    once = "(length(item.text) > length(other.text) OR item.text < other.text)"
     same_block = [f"item.{name} = other.{name}" for name in block]
     return (
         reduce(DataFrame.union, compared)
-        .where(" AND ".join(["item.text != other.text", *same_block]))
+        .where(" AND ".join([once, *same_block]))
         .withColumn("distance", F.levenshtein("item.text", "other.text", max_distance))
         .where("distance > 0")
     )
 
 
+def _without_common_ends(entries: DataFrame, max_distance: int) -> DataFrame:
+    """Cut off the ``head`` and ``tail`` that all of a bucket share, which changes no distance.
+
+    A segment inside them would only copy the whole crowd. Enough stays for every segment.
+    """
+
+    def shared(text: str) -> str:
+        agree = f"n -> left(min({text}), n) = left(max({text}), n)"
+        return f"size(filter(sequence(1, size), {agree}))"
+
+    ends = materialize(
+        entries.groupBy("bucket", "size")
+        .agg(F.expr(f"{shared('rest')} AS head"), F.expr(f"{shared('reverse(rest)')} AS tail"))
+        .withColumn("head", F.expr(f"least(head, size - {max_distance + 1})"))
+        .selectExpr("bucket", "head", f"least(tail, size - {max_distance + 1} - head) AS tail")
+    )
+    return lookup(entries, ends, ["bucket"], "inner", spread_by=["item"]).withColumns(
+        {
+            "rest": F.expr("substr(rest, head + 1, length(rest) - head - tail)"),
+            "size": F.expr("size - head - tail"),
+        }
+    )
+
+
 def _split(entries: DataFrame, max_distance: int) -> DataFrame:
     """Move each entry to the bucket of every segment that it might share with an anchor.
 

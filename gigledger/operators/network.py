@@ -13,13 +13,7 @@ from pyspark.sql import functions as F
 from gigledger.functions.tags import distinct_entries
 from gigledger.operators.artists import bookings
 from gigledger.operators.components import linked_tokens
-from gigledger.operators.joins import (
-    fits_broadcast,
-    lookup,
-    pair_join,
-    shuffle_partitions,
-    slices_for,
-)
+from gigledger.operators.joins import fits_broadcast, lookup, pair_join, slices_for
 from gigledger.sources.scratch import materialize
 
 # Scores are stored this often, which bounds both the plan and the work a lost executor costs.
@@ -140,7 +134,7 @@ def _page_rank(seated: DataFrame, artists: DataFrame, iterations: int, damping:
     # Otherwise a star's seats are dealt into slices, and the scores are joined slice by slice.
     are_few = fits_broadcast(artists)
     links = seated.selectExpr("node", "bill", "events", "pmod(xxhash64(bill), slices) AS slice")
-    by_bill = links.repartition(shuffle_partitions(seated.sparkSession), "bill")
+    by_bill = links.repartition("bill")
 
     def seat(offers: DataFrame) -> DataFrame:
         if are_few:

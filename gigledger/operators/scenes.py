@@ -1,9 +1,10 @@
 """Scenes: communities of artists who play together far more than chance would have it.
 
-The search raises modularity in the manner of the Louvain method (Blondel et al., 2008): artists
-move to better scenes, and scenes merge. A booking has a total weight of one, shared among the
-fellows on the bill. Instead of linking all of them, each bill speaks for the scene that is
-strongest on it, so every step handles one row per booking.
+The search raises modularity in the manner of the Louvain method (Blondel et al., 2008). Artists
+first move into small scenes, these merge on a graph that shrinks with every step, and at the end
+the artists move once more. A booking has a total weight of one, shared among the fellows on the
+bill. Instead of linking all of them, each bill speaks for the scene that is strongest on it, its
+*leader*, so no step handles more than a row or two per booking.
 """
 
 from __future__ import annotations
@@ -19,15 +20,17 @@ from gigledger.sources.scratch import materialize
 # Merging ends once it would move less than this share of all bookings.
 SETTLED_SHARE = 0.05
 # Scenes at least double in a merger, so this only ends a search that would never settle.
-MAX_PASSES = 30
+MAX_STEPS = 30
 
 
 def artist_scenes(events: DataFrame) -> DataFrame:
     """Each artist's ``scene``, named after its busiest member. Who always plays alone is one."""
     members = scene_members(events)
-    scenes = members.groupBy("scene_id").agg(
-        F.expr("min(struct(-event_count, artist)).artist AS scene"),
-        F.expr("count(*) AS scene_size"),
+    scenes = sized(
+        members.groupBy("scene_id").agg(
+            F.expr("min(struct(-event_count, artist)).artist AS scene"),
+            F.expr("count(*) AS scene_size"),
+        )
     )
     named = lookup(members, scenes, ["scene_id"], "inner", spread_by=["artist"])
     return named.select("artist", "scene", "scene_size", "event_count")
@@ -49,35 +52,13 @@ def scene_members(events: DataFrame) -> DataFrame:
     total = artists.agg(F.sum("degree")).first()[0] or 1
 
     labels = artists.where("degree > 0").selectExpr("node", "degree", "node AS scene")
-    labels = _move_artists(seated, labels, total)
-    for _ in range(MAX_PASSES):
-        labels = _move_artists(seated, labels, total)
-        mergers = _mergers(seated, labels, total)
-        moved = mergers.agg(F.sum("volume")).first()[0] or 0
-        labels = materialize(_merge(labels, mergers))
-        if moved < SETTLED_SHARE * total:
-            break
+    for step in (_move_artists, _move_artists, _merge_scenes, _move_artists):
+        labels = materialize(step(seated, labels, total))
     return artists.join(labels.select("node", "scene"), "node", "left").selectExpr(
         "artist", "event_count", "coalesce(scene, node) AS scene_id"
     )
 
 
-def _volumes(labels: DataFrame) -> DataFrame:
-    """Each scene's ``volume``: the shared events of all its artists."""
-    return sized(labels.groupBy("scene").agg(F.sum("degree").cast("double").alias("volume")))
-
-
-def _with_leaders(seated: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add to each seat how many ``mates`` of its scene are on the bill, and the ``leader``."""
-    return (
-        lookup(seated, labels, ["node"], "inner", spread_by=["bill"])
-        .repartition("bill")
-        .withColumn("mates", F.count("*").over(Window.partitionBy("bill", "scene")))
-        .withColumn("leader", F.max(F.struct("mates", "scene")).over(Window.partitionBy("bill")))
-        .withColumn("tie", F.expr("events / (size - 1)"))
-    )
-
-
 def _move_artists(seated: DataFrame, labels: DataFrame, total: int) -> DataFrame:
     """Put each artist in the scene to which their ties most exceed the expected ones."""
     ties = (
@@ -93,31 +74,43 @@ def _move_artists(seated: DataFrame, labels: DataFrame, total: int) -> DataFrame
         .agg(F.sum("tie").alias("tie"))
     )
     gain = f"round(tie - degree * (volume - IF(scene = own, degree, 0)) / {total}, 9)"
-    return materialize(
+    return (
         lookup(ties, _volumes(labels), ["scene"], "inner", spread_by=["node"], costly=True)
         .groupBy("node")
         .agg(F.max("degree").alias("degree"), F.expr(f"max(struct({gain}, scene)).scene AS scene"))
     )
 
 
-def _mergers(seated: DataFrame, labels: DataFrame, total: int) -> DataFrame:
-    """The scenes whose best merger, with a larger ``target``, raises modularity."""
+def _merge_scenes(seated: DataFrame, labels: DataFrame, total: int) -> DataFrame:
+    """Merge scenes for as long as that pays. The bookings are read for the first step only."""
     ties = (
         _with_leaders(seated, labels)
-        .where("scene != leader.scene")
-        .selectExpr(
-            "tie * leader.mates AS tie",
-            "stack(2, scene, leader.scene, leader.scene, scene) AS (scene, target)",
-        )
-        .groupBy("scene", "target")
-        .agg(F.sum("tie").alias("tie"))
+        .selectExpr("scene", "leader.scene AS target", "tie * (size - mates) / 2 AS tie")
+        .selectExpr("stack(2, scene, target, target, scene) AS (scene, target)", "tie")
     )
-    volumes = _volumes(labels)
+    # Here the scenes that the artists formed are the nodes.
+    merged = _volumes(labels).selectExpr("scene AS node", "volume AS degree", "scene")
+    for _ in range(MAX_STEPS):
+        between = ties.where("scene != target").groupBy("scene", "target")
+        ties = materialize(between.agg(F.sum("tie").alias("tie")))
+        mergers = materialize(_mergers(ties, _volumes(merged), total))
+        # A scene follows a target that moves on itself.
+        moves = mergers.select("scene", "target")
+        moves = sized(_redirect(moves, "target", moves))
+        merged = materialize(_redirect(merged, "scene", moves))
+        if (mergers.agg(F.sum("volume")).first()[0] or 0) < SETTLED_SHARE * total:
+            break
+        ties = _redirect(_redirect(ties, "scene", moves), "target", moves)
+    return _redirect(labels, "scene", merged.select("node", "scene"))
+
+
+def _mergers(ties: DataFrame, volumes: DataFrame, total: int) -> DataFrame:
+    """The scenes whose best merger, with a larger ``target``, raises modularity."""
     target_volumes = volumes.toDF("target", "its_volume")
-    ties = lookup(ties, volumes, ["scene"], "inner", spread_by=["target"], costly=True)
-    ties = lookup(ties, target_volumes, ["target"], "inner", spread_by=["scene"])
-    return materialize(
-        ties.withColumn("gain", F.expr(f"round(tie - volume * its_volume / {total}, 9)"))
+    ties = lookup(ties, volumes, ["scene"], "inner", spread_by=["target"])
+    return (
+        lookup(ties, target_volumes, ["target"], "inner", spread_by=["scene"])
+        .withColumn("gain", F.expr(f"round(tie - volume * its_volume / {total}, 9)"))
         .where("gain > 0")
         .groupBy("scene", "volume")
         .agg(F.expr("max(struct(gain, its_volume, target)) AS best"))
@@ -126,10 +119,23 @@ def _mergers(seated: DataFrame, labels: DataFrame, total: int) -> DataFrame:
     )
 
 
-def _merge(labels: DataFrame, mergers: DataFrame) -> DataFrame:
-    """Apply the mergers twice over, so that a scene follows a target that moves on itself."""
-    for _ in range(2):
-        labels = lookup(labels, mergers, ["scene"], spread_by=["node"]).selectExpr(
-            "node", "degree", "coalesce(target, scene) AS scene"
-        )
-    return labels
+def _with_leaders(seated: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add to each seat how many ``mates`` of its scene are on the bill, and the ``leader``."""
+    return (
+        lookup(seated, labels, ["node"], "inner", spread_by=["bill"])
+        .repartition("bill")
+        .withColumn("mates", F.count("*").over(Window.partitionBy("bill", "scene")))
+        .withColumn("leader", F.max(F.struct("mates", "scene")).over(Window.partitionBy("bill")))
+        .withColumn("tie", F.expr("events / (size - 1)"))
+    )
+
+
+def _volumes(labels: DataFrame) -> DataFrame:
+    """Each scene's ``volume``: the shared events of all its artists."""
+    return sized(labels.groupBy("scene").agg(F.sum("degree").cast("double").alias("volume")))
+
+
+def _redirect(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+    """Replace the scenes in a column by where they went; ``moves`` pairs old ones with new."""
+    moved = lookup(rows, moves.toDF(column, "_new"), [column], spread_by=rows.columns)
+    return moved.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)

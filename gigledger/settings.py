@@ -12,14 +12,16 @@ PLACEHOLDER_ARTIST = "TBA"
 
 @dataclass(frozen=True)
 class Naming:
-    """How the site marks the festival in event titles.
+    """How the names of events and artists are cleaned.
 
     ``series_tag`` is removed from both ends of a title. A listing whose whole title is one of
-    ``excluded_names``, in any case, announces the festival itself and is no event.
+    ``excluded_names``, in any case, announces the festival itself and is no event. With
+    ``strict_lineups``, acts are separated only at whole words, unlike in the published history.
     """
 
     series_tag: str = "FEST"
     excluded_names: tuple[str, ...] = ("placeholder night", "placeholder nights")
+    strict_lineups: bool = False
 
 
 @dataclass(frozen=True)

@@ -21,11 +21,12 @@ def test_every_command_explains_itself(command, capsys):
 
 
 def test_cleaning_and_checking_with_options(tmp_path, capsys):
-    raw = store(tmp_path, "raw_listings", [{"name": "Nox Fog"}, {"name": "Nox Week"}])
+    listings = [{"name": "Nox Fog", "lineup": "Vo Enzar"}, {"name": "Nox Week"}]
+    raw = store(tmp_path, "raw_listings", listings)
     events, results = f"{tmp_path}/events", f"{tmp_path}/results"
-    naming = ["--series-tag", "NOX", "--excluded-names", "nox week"]
+    naming = ["--series-tag", "NOX", "--excluded-names", "nox week", "--strict-lineups"]
     cli.main(["clean-table", f"{raw}/*.parquet", events, *naming])
-    assert written(events, "event_name") == [("FOG",)]
+    assert written(events, "event_name", "lineup") == [("FOG", ["VO ENZAR"])]
 
     cli.main(["check", events, results, "--rules", "accuracy"])
     assert written(results, "ruleset") == [("accuracy",)] * 9

@@ -35,6 +35,13 @@ def test_near_duplicates_among_many_names_with_a_stock_phrase(spark, tmp_path):
     check(spark, tmp_path, events, repair.near_duplicate_events, repair_sql.NEAR_DUPLICATE_EVENTS)
 
 
+def test_near_duplicates_among_numbered_names(spark, tmp_path):
+    slot = {"address": "Busy Lane 1", "start_date": DAY, "start_time": "23:00"}
+    numbers = random.Random(11).sample(range(3000), 600)
+    events = [{**slot, "event_name": f"LABEL NIGHT {number} IN TOWN"} for number in numbers]
+    check(spark, tmp_path, events, repair.near_duplicate_events, repair_sql.NEAR_DUPLICATE_EVENTS)
+
+
 def test_variants_of_very_short_addresses(spark, tmp_path):
     chance = random.Random(4)
     streets = ["".join(chance.choices("abcdeAB", k=chance.randrange(5))) for _ in range(1500)]

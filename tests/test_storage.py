@@ -1,4 +1,4 @@
-"""Intermediate results and the table that takes upserts."""
+"""Intermediate results, partitioned tables, and the table that takes upserts."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ import pytest
 
 from gigledger.sources.keyed_table import KeyedTable
 from gigledger.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
-from tests.support import tuples
+from gigledger.sources.tables import replace_event_table
+from tests.support import file_versions, tuples
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -34,6 +35,16 @@ def test_a_scope_removes_only_the_folders_made_in_it(spark):
     assert Path(earlier).exists() and not Path(inner).exists()
 
 
+def test_a_large_edition_is_written_by_many_tasks_and_a_small_one_by_one(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    rows = session.range(80_000, numPartitions=8)
+    events = rows.selectExpr("IF(id % 100 = 0, 2005, 2024) AS edition", "xxhash64(id) AS content")
+    replace_event_table(events, str(tmp_path))
+    assert len(file_versions(tmp_path / "edition=2024")) == 8
+    assert len(file_versions(tmp_path / "edition=2005")) == 1
+
+
 def test_later_rows_win_across_compactions_and_replays(spark, tmp_path):
     columns = {"id": "bigint", "version": "int"}
     table = KeyedTable(spark, str(tmp_path), ["id"], columns, max_changes=2)
