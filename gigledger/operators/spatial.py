@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigledger.functions.geo import EARTH_RADIUS_M, great_circle_m, inside
-from gigledger.operators.joins import lookup
+from gigledger.operators.joins import lookup, pair_join
 from gigledger.operators.repair import usual_points
 from gigledger.settings import CITY, GeoBox
 from gigledger.sources.scratch import materialize
@@ -16,6 +16,9 @@ from gigledger.sources.scratch import materialize
 # A cell of the heat map in millionths of a degree: about 275 metres each way in the city.
 CELL_HEIGHT, CELL_WIDTH = 2500, 4000
 
+# Any two points in a cell of this size are 0 whole metres apart.
+FINEST_SIDE_M = 0.25
+
 POINT = ["latitude", "longitude"]
 CELL = ["side", "cell_y", "cell_x"]
 
@@ -65,57 +68,81 @@ def nearest_venues(
 
 
 def _nearest_to_points(addresses: DataFrame, wanted: int, within_m: int, box: GeoBox) -> DataFrame:
-    """An exact search whose radius adapts to how densely the addresses lie.
+    distance = great_circle_m(*POINT, "its_latitude", "its_longitude")
+    by_distance = Window.partitionBy(*POINT).orderBy("distance_m", "neighbour")
+    return (
+        _candidates(addresses, wanted, within_m, box)
+        .select(*POINT, F.floor(distance + 0.5).cast("int").alias("distance_m"), "neighbour")
+        .where(F.col("distance_m") <= within_m)
+        .withColumn("place", F.row_number().over(by_distance))
+        .where(F.col("place") <= wanted)
+        .groupBy(*POINT)
+        .agg(F.expr("sort_array(collect_list(struct(distance_m, neighbour))) AS nearest"))
+    )
 
-    The map is covered with grids of 1, 2, 4, ... metres. Once a point's own cell holds enough
-    addresses, all its nearest lie within that cell's diagonal. Each point searches the finest
-    grid where this is so, which keeps the candidates per point constant as the city fills up.
+
+def _candidates(addresses: DataFrame, wanted: int, within_m: int, box: GeoBox) -> DataFrame:
+    """Each point with every ``neighbour`` that could be among its nearest.
+
+    The map is covered with grids whose sides double. A point's *home* is its cell in the finest
+    grid where that cell holds enough addresses; all its nearest then lie within the home's
+    diagonal. This keeps the candidates per point constant as the city fills up.
     """
-    sides = [2**level for level in range(max(within_m, 1).bit_length())]
+    sides = [FINEST_SIDE_M * 2**level for level in range(int(within_m + 1).bit_length() + 2)]
     # On this plane no east-west distance is overstated, and none understated beyond ``stretch``.
     narrowest = math.cos(math.radians(max(abs(box.south), abs(box.north))))
     stretch = math.cos(math.radians(max(box.south, -box.north, 0))) / narrowest
-    plane = {
-        "y": F.radians("latitude") * EARTH_RADIUS_M,
-        "x": F.radians("longitude") * (EARTH_RADIUS_M * narrowest),
+    side = F.col("side")
+    cell = {
+        "cell_y": F.floor(F.radians("latitude") * EARTH_RADIUS_M / side),
+        "cell_x": F.floor(F.radians("longitude") * (EARTH_RADIUS_M * narrowest) / side),
     }
-
     # Ties go to the first name, so later addresses on a point are nobody's nearest.
-    by_name = Window.partitionBy(*POINT).orderBy("address")
     placed = (
-        addresses.withColumn("seat", F.row_number().over(by_name))
+        addresses.withColumn("seat", _place_by_name(POINT))
         .where(F.col("seat") <= wanted)
-        .withColumns({**plane, "side": F.explode(F.lit(sides))})
-        .selectExpr("*", "floor(y / side) AS cell_y", "floor(x / side) AS cell_x")
+        .withColumn("side", F.explode(F.lit(sides)))
+        .withColumns(cell)
     )
-    full_cells = materialize(placed.groupBy(*CELL).count().where(F.col("count") >= wanted))
-    diagonal = F.col("full_side") * math.hypot(1, stretch)
-    searched = materialize(
-        lookup(placed.where("seat = 1"), full_cells, CELL, spread_by=["address"])
-        .groupBy(*POINT, "y", "x")
-        .agg(F.expr("min(side) FILTER (WHERE count IS NOT NULL) AS full_side"))
-        .withColumn("side", F.coalesce("full_side", F.lit(sides[-1])))
-        # The extra metre takes in all that tie once distances are whole metres.
-        .withColumn("reach", F.least(diagonal, F.lit(within_m)) + 1.01)
-        .selectExpr("*", f"explode({_cells_in_reach('y')}) AS cell_y")
-        .selectExpr(*POINT, "side", "cell_y", f"explode({_cells_in_reach('x')}) AS cell_x")
+    homes = materialize(_homes(placed, wanted, sides[-1]))
+
+    diagonal = F.when(F.isnotnull("home.last_needed"), side * math.hypot(1, stretch))
+    # The extra metre takes in all that tie once distances are whole metres.
+    searched = (
+        homes.select("home", "home.side")
+        .distinct()
+        .withColumn("reach", F.ceil((F.least(diagonal, F.lit(within_m)) + 1.01) / side))
+        .selectExpr("*", "explode(sequence(home.cell_y - reach, home.cell_y + reach)) AS cell_y")
+        .selectExpr("*", "explode(sequence(home.cell_x - reach, home.cell_x + reach)) AS cell_x")
+    )
+    # In a home so small that all are 0 metres apart, only an earlier name can displace them.
+    is_too_late = (diagonal < 0.5) & (F.col("address") > F.col("home.last_needed"))
+    in_reach = materialize(
+        lookup(placed, materialize(searched), CELL, "inner", spread_by=["address"])
+        .where(~is_too_late.eqNullSafe(True))
+        .select("home", "address", *POINT)
+        .toDF("home", "neighbour", "its_latitude", "its_longitude")
     )
+    return pair_join(in_reach, homes, ["home"])
+
+
+def _homes(placed: DataFrame, wanted: int, coarsest_side: float) -> DataFrame:
+    """Each point's ``home``: a cell and the name ``last_needed`` to make its addresses enough.
 
-    candidates = placed.selectExpr(
-        *CELL, "address AS neighbour", "latitude AS its_latitude", "longitude AS its_longitude"
+    Where no cell holds enough, the home is the coarsest one and has no such name.
+    """
+    full_cells = materialize(
+        placed.withColumn("place", _place_by_name(CELL))
+        .where(F.col("place") == wanted)
+        .selectExpr(*CELL, "address AS last_needed")
     )
-    distance = great_circle_m(*POINT, "its_latitude", "its_longitude")
-    by_distance = Window.partitionBy(*POINT).orderBy("distance_m", "neighbour")
     return (
-        lookup(candidates, searched, CELL, "inner", spread_by=["neighbour"])
-        .select(*POINT, F.floor(distance + 0.5).cast("int").alias("distance_m"), "neighbour")
-        .where(F.col("distance_m") <= within_m)
-        .withColumn("place", F.row_number().over(by_distance))
-        .where(F.col("place") <= wanted)
+        lookup(placed.where("seat = 1"), full_cells, CELL, spread_by=["address"])
+        .where(F.isnotnull("last_needed") | (F.col("side") == coarsest_side))
         .groupBy(*POINT)
-        .agg(F.expr("sort_array(collect_list(struct(distance_m, neighbour))) AS nearest"))
+        .agg(F.min(F.struct(*CELL, "last_needed")).alias("home"))
     )
 
 
-def _cells_in_reach(axis: str) -> str:
-    return f"sequence(floor(({axis} - reach) / side), floor(({axis} + reach) / side))"
+def _place_by_name(group: list[str]) -> Column:
+    return F.row_number().over(Window.partitionBy(*group).orderBy("address"))

@@ -62,6 +62,19 @@ def test_nearest_venues_in_dense_and_sparse_quarters(spark, tmp_path):
     check(spark, tmp_path, events, venues.nearest_venues, venues_sql.NEAREST_VENUES)
 
 
+def test_nearest_venues_in_a_crowd_within_a_few_metres(spark, tmp_path):
+    chance = random.Random(12)
+    events = [
+        {
+            "address": f"Lane {number}",
+            "latitude": chance.gauss(52.37, spread),
+            "longitude": chance.gauss(4.9, spread),
+        }
+        for number, spread in enumerate([3e-6, 1e-5] * 600)
+    ]
+    check(spark, tmp_path, events, venues.nearest_venues, venues_sql.NEAREST_VENUES)
+
+
 def test_similar_lineups_from_a_small_pool_of_artists(spark, tmp_path):
     chance = random.Random(6)
     pool = [f"ACT {number}" for number in range(13)]
