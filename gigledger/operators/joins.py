@@ -50,11 +50,13 @@ def lookup(
     *,
     spread_by: Sequence[str],
     costly: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join to a side that has one row, or a few, per key.
 
     The facts of a hot key, the null key included, are dealt out by the columns ``spread_by``.
     Finding the hot keys reads the facts a second time, so ``costly`` ones are stored first.
+    A caller that has counted them passes ``counts`` instead: the keys, then their number of facts.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join can't be salted.")
@@ -62,7 +64,10 @@ def lookup(
         return facts.join(F.broadcast(dimension), list(on), how)
 
     facts, dimension = _with_key_hashes(materialize(facts) if costly else facts, dimension, on)
-    hot = _hot_keys(facts.groupBy("_key").agg(F.count("*").alias("work")))
+    if counts is None:
+        hot = _hot_keys(facts.groupBy("_key").agg(F.count("*").alias("work")))
+    else:
+        hot = _hot_keys(counts.select(F.xxhash64(*on), counts.columns[-1]).toDF("_key", "work"))
     dealt = _with_slice(facts, hot, _own_slice(spread_by))
     copied = _with_slice(dimension, hot, F.explode(_all_slices()))
     return dealt.join(copied, [*on, "_slice"], how).drop("_slice")
