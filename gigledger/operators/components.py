@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigledger.operators.joins import lookup
-from gigledger.sources.scratch import materialize
+from gigledger.sources.scratch import materialize, materialize_result
 
 
 def linked_tokens(mentions: DataFrame) -> DataFrame:
@@ -33,10 +33,14 @@ def linked_tokens(mentions: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` with an edge (``a``, ``b``) to another, a node of its ``component``."""
+    return materialize_result(edges.sparkSession, lambda: _contract(edges))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     edges, remaining = _simple(edges)
     merges, order = [], "other"
     while remaining or not merges:
-        merges.append(_merge_targets(edges, order))
+        merges.append(materialize(_merge_targets(edges, order)))
         for end in "ab":
             targets = merges[-1].toDF(end, f"new_{end}")
             edges = lookup(edges, targets, [end], "inner", spread_by=["a", "b"])
@@ -46,9 +50,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     # Going back from the smallest graph, each step is joined once.
     components = merges.pop()
-    for merge in reversed(merges):
-        components = _follow(merge, components)
-    return components
+    while len(merges) > 1:
+        components = materialize(_follow(merges.pop(), components))
+    return _follow(merges[0], components) if merges else components
 
 
 def _merge_targets(edges: DataFrame, order: str) -> DataFrame:
@@ -64,9 +68,7 @@ def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
     """Send each node to its component in ``first``, and from there to that in ``then``."""
     members = first.selectExpr("node AS member", "component AS node")
     followed = lookup(members, then, ["node"], spread_by=["member"])
-    return materialize(
-        followed.selectExpr("member AS node", "coalesce(component, node) AS component")
-    )
+    return followed.selectExpr("member AS node", "coalesce(component, node) AS component")
 
 
 def _simple(edges: DataFrame) -> tuple[DataFrame, int]:

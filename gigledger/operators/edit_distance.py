@@ -5,21 +5,28 @@ place (Li, Deng, Wang and Feng, "Pass-Join", PVLDB 2011). So only texts that sha
 need comparing. Event titles and street names share long stock phrases, which would still leave
 crowded buckets. These are split again, on what remains of their texts without the parts that
 they all share, until each text has few others to be compared with. No match is lost on the way.
+
+Where little remains, as with numbered names, most texts are near each other and splitting can't
+thin them out. There a text spells out its *patterns*: itself with up to ``k`` wildcards, each in
+place of a character or of none. Texts share a pattern just if they are that near, so each need
+only meet the best text of each of its patterns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gigledger.operators.joins import lookup
-from gigledger.sources.scratch import materialize
+from gigledger.operators.joins import lookup, shuffle_partitions
+from gigledger.sources.scratch import materialize, materialize_result
 
 # A bucket with more texts than this is split instead of compared.
 BUCKET_TEXTS = 48
+# A crowded bucket is searched by patterns once no more than this many characters remain.
+PATTERN_LENGTH = 6
 
 
 def nearest_by_distance(
@@ -29,7 +36,8 @@ def nearest_by_distance(
 
     ``texts`` has the ``block`` columns, a ``text`` that is unique in its block, and a ``rank``
     of which the least is best. The result has the block, the ``text`` and ``near``, a list of
-    ``distance`` and ``rank`` by ascending distance. Texts without a match have no row.
+    ``distance`` and ``rank`` by ascending distance. Texts without a match have no row, and a
+    distance may be left out if a nearer match is better than all of its own.
     """
     return (
         _matches(texts, block, max_distance, bucket_texts)
@@ -44,7 +52,7 @@ def nearest_by_distance(
 def _matches(
     texts: DataFrame, block: Sequence[str], max_distance: int, bucket_texts: int
 ) -> DataFrame:
-    """Each near pair at least once, as the rows ``item`` and ``other`` and their ``distance``."""
+    """Near pairs, the best of each text among them: ``item``, ``other`` and their ``distance``."""
     # A text looks for those of its own ``size`` or a little shorter. In the bucket for its own
     # size, with no segment shifted, it is also an anchor: one of those to be found.
     entries = (
@@ -58,37 +66,74 @@ def _matches(
             "extra = 0 AS is_anchor",
         )
     )
-    compared = []
+    # Texts of one length find each other from both sides, and one of the two will do.
+    once = "length(item.text) > length(other.text) OR item.text < other.text"
+    spark, compared = texts.sparkSession, []
     while True:
         anchors = entries.where("is_anchor")
-        crowded = materialize(
-            anchors.where(F.col("size") > max_distance)
-            .groupBy("bucket")
-            .count()
-            .where(F.col("count") > bucket_texts)
-        )
+        crowded = materialize(anchors.groupBy("bucket").count().where(f"count > {bucket_texts}"))
         is_last = crowded.isEmpty()
         if not is_last:
             anchors = lookup(anchors, crowded, ["bucket"], "left_anti", spread_by=["item"])
         others = anchors.selectExpr("bucket", "item AS other")
         pairs = lookup(entries, others, ["bucket"], "inner", spread_by=["item"])
-        compared.append(pairs.select("item", "other"))
+        compared.append(pairs.where(once).select("item", "other"))
         if is_last:
             break
         remaining = lookup(entries, crowded, ["bucket"], "left_semi", spread_by=["item"])
-        entries = materialize(_split(_without_common_ends(remaining, max_distance), max_distance))
+        trimmed = _without_common_ends(remaining, max_distance).select(*entries.columns)
+        short, long = (trimmed.where(f"size {side} {PATTERN_LENGTH}") for side in ("<=", ">"))
+        if not short.isEmpty():
+            compared.append(materialize_result(spark, partial(_by_pattern, short, max_distance)))
+        entries = materialize(_split(long, max_distance))
 
-    # Texts of one length find each other from both sides, and one of the two will do.
-    once = "(length(item.text) > length(other.text) OR item.text < other.text)"
-    same_block = [f"item.{name} = other.{name}" for name in block]
     return (
         reduce(DataFrame.union, compared)
-        .where(" AND ".join([once, *same_block]))
+        .where(" AND ".join(f"item.{name} = other.{name}" for name in block) or "true")
         .withColumn("distance", F.levenshtein("item.text", "other.text", max_distance))
         .where("distance > 0")
     )
 
 
+def _by_pattern(entries: DataFrame, max_distance: int) -> DataFrame:
+    """Pair each ``item`` with the best ``other`` of its bucket within each distance.
+
+    Only numbers travel with the patterns; they rise with the rank.
+    """
+    numbered = materialize(
+        entries.orderBy("item.rank").withColumn("id", F.monotonically_increasing_id())
+    )
+    spread = numbered.repartition(shuffle_partitions(entries.sparkSession), "id")
+    begun = spread.selectExpr("id", "bucket AS head", "rest", "length(rest) - size AS excess")
+    spelt = []
+    for wildcards in range(1, max_distance + 1):
+        # An even place is a gap between characters. No anchor has a pattern with more excess.
+        begun = begun.selectExpr("*", "explode(sequence(0, 2 * length(rest))) AS place").selectExpr(
+            "id",
+            "xxhash64(head, left(rest, place DIV 2)) AS head",
+            "substr(rest, (place + 3) DIV 2) AS rest",
+            "excess + 1 - place % 2 AS excess",
+        )
+        fitting = begun.withColumn("n", F.lit(wildcards)).where("excess <= n")
+        spelt.append(fitting.selectExpr("xxhash64(head, rest) AS pattern", "id", "n"))
+    patterns = reduce(DataFrame.union, spelt)
+    shared = materialize(
+        patterns.groupBy("pattern")
+        .agg(F.min("id").alias("best"), F.count("*").alias("uses"))
+        .where("uses > 1")
+    )
+    nearest = materialize(
+        lookup(patterns, shared, ["pattern"], "inner", spread_by=["id"], counts=shared.drop("best"))
+        .where("id != best")
+        .selectExpr("n", "stack(2, id, best, best, id) AS (id, match)")
+        .groupBy("id", "n")
+        .agg(F.min("match").alias("match"))
+    )
+    others = numbered.selectExpr("id AS match", "item AS other")
+    matched = lookup(nearest, others, ["match"], "inner", spread_by=["id"])
+    return matched.join(numbered, "id").select("item", "other")
+
+
 def _without_common_ends(entries: DataFrame, max_distance: int) -> DataFrame:
     """Cut off the ``head`` and ``tail`` that all of a bucket share, which changes no distance.
 
@@ -99,11 +144,12 @@ def _without_common_ends(entries: DataFrame, max_distance: int) -> DataFrame:
         agree = f"n -> left(min({text}), n) = left(max({text}), n)"
         return f"size(filter(sequence(1, size), {agree}))"
 
+    spare = f"greatest(size - {max_distance + 1}, 0)"
     ends = materialize(
         entries.groupBy("bucket", "size")
         .agg(F.expr(f"{shared('rest')} AS head"), F.expr(f"{shared('reverse(rest)')} AS tail"))
-        .withColumn("head", F.expr(f"least(head, size - {max_distance + 1})"))
-        .selectExpr("bucket", "head", f"least(tail, size - {max_distance + 1} - head) AS tail")
+        .withColumn("head", F.expr(f"least(head, {spare})"))
+        .selectExpr("bucket", "head", f"least(tail, {spare} - head) AS tail")
     )
     return lookup(entries, ends, ["bucket"], "inner", spread_by=["item"]).withColumns(
         {

@@ -115,15 +115,17 @@ def artist_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85)
         .agg(
             F.expr("sum(events * (size - 1)) AS strength"),
             F.expr("max(struct(size, bill)) AS longest"),
+            F.expr("array(bit_xor(xxhash64(bill)), bit_xor(xxhash64(1, bill))) AS troupe"),
             slices_for(F.count("*") / seated.count(), events.sparkSession).alias("slices"),
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
     seated = materialize(
-        lookup(seated, artists, ["artist"], "inner", spread_by=["bill"]).drop("artist")
+        lookup(seated, artists, ["artist"], "inner", spread_by=["bill"]).drop("artist", "troupe")
     )
+    others = _partners_off_longest_bill(seated, artists)
     return (
-        artists.join(_partners_off_longest_bill(seated), "node", "left")
+        lookup(artists, others, ["troupe"], spread_by=["node"])
         .join(_page_rank(seated, artists, iterations, damping), "node")
         .selectExpr("artist", "longest.size - 1 + coalesce(others, 0) AS partners", "score")
     )
@@ -157,18 +159,30 @@ def _page_rank(seated: DataFrame, artists: DataFrame, iterations: int, damping:
     return scores.select("node", "score")
 
 
-def _partners_off_longest_bill(seated: DataFrame) -> DataFrame:
-    """Per artist, the number of fellows who aren't on their longest bill."""
-    fellows = seated.selectExpr("bill", "node AS fellow")
+def _partners_off_longest_bill(seated: DataFrame, artists: DataFrame) -> DataFrame:
+    """Per ``troupe``, the number of fellows who aren't on its longest bill.
+
+    A troupe is the artists with the very same bills, known by a 128-bit digest of these. One
+    member stands in for all, so huge line-ups that are nearly equal make only a few pairs.
+    """
+    troupes = materialize(
+        artists.groupBy("troupe").agg(F.min("node").alias("node"), F.count("*").alias("members"))
+    )
+    seated = materialize(
+        lookup(seated, troupes.drop("troupe"), ["node"], "inner", spread_by=["bill"])
+    )
+    fellows = seated.selectExpr("bill", "node AS fellow", "members")
     shorter = seated.selectExpr("node", "bill", "longest.bill AS home").where("bill != home")
     met = materialize(
         pair_join(shorter, fellows, ["bill"])
         .where("node != fellow")
-        .selectExpr("node", "home AS bill", "fellow")
+        .selectExpr("node", "home AS bill", "fellow", "members")
         .distinct()
     )
-    return (
-        lookup(met, fellows, ["bill", "fellow"], "left_anti", spread_by=["node"])
+    return materialize(
+        lookup(met, fellows.drop("members"), ["bill", "fellow"], "left_anti", spread_by=["node"])
         .groupBy("node")
-        .agg(F.count("*").alias("others"))
+        .agg(F.sum("members").alias("others"))
+        .join(troupes, "node")
+        .select("troupe", "others")
     )

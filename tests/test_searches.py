@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 from gigledger.operators.components import connected_components
+from gigledger.operators.duplicates import near_duplicates
 from gigledger.operators.network import artist_rank, repeated_pairs
 from gigledger.queries import artists, artists_sql, repair, repair_sql, venues, venues_sql
 from tests.support import assert_matches_sql, assert_same_rows, frame, store, tuples
@@ -106,6 +107,22 @@ def test_a_huge_lineup_is_never_expanded_into_pairs(spark):
     assert_same_rows(totals, [(len(acts) - 1, 1.0)])
 
 
+def test_nearly_equal_huge_lineups_are_never_expanded_into_pairs(spark):
+    acts = [f"ACT {number}" for number in range(50_001)]
+    events = frame(spark, "published_events", [{"lineup": acts[1:]}, {"lineup": acts[:-1]}])
+    partners = artist_rank(events, iterations=1).groupBy("partners").count()
+    assert_same_rows(partners, [(49_999, 2), (50_000, 49_999)])
+
+
+def test_twenty_thousand_numbered_names_each_find_their_first_match(spark):
+    slot = {"address": "Busy Lane 1", "start_date": DAY, "start_time": "23:00"}
+    rows = [{**slot, "event_id": n, "event_name": f"LABEL NIGHT {n:05d}"} for n in range(20_000)]
+    found = near_duplicates(frame(spark, "published_events", rows))
+    # The smallest number one edit away has a zero in place of the first other digit.
+    expected = [(n, int("0" + str(n)[1:]), 1) for n in range(1, 20_000)]
+    assert_same_rows(found.select("event_id", "match_id", "distance"), expected)
+
+
 def test_long_chains_end_in_one_component_each(spark):
     edges = spark.range(3000).where("id % 1000 != 999").selectExpr("id AS a", "id + 1 AS b")
     found = connected_components(edges).selectExpr("node DIV 1000 AS chain", "component")
