@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -29,20 +29,25 @@ FACTORS = {
     "place_for_venue": "ln(1 + metres_off / 100)",
 }
 
-# These keep the correlations invertible when factors are constant or move in step.
-LEAST_DEVIATION = 1e-6
+# These keep the covariances invertible when factors are constant or move in step.
+LEAST_DEVIATION = 0.01
 RIDGE = 0.01
 
+# No single factor counts as more standard deviations than this, or it would drown out the mix.
+MOST_DEVIATIONS = 3
+# The middle nine tenths of a normal distribution span this many standard deviations.
+NORMAL_SPAN = 3.29
+
 
 def anomaly_scores(events: DataFrame) -> DataFrame:
     """An ``anomaly_score`` and its ``main_factor`` for each event that passes the accuracy rules.
 
     The score is the distance from the typical event in standard deviations, allowing for how
     the factors usually go together: a dear ticket is less odd in a large hall. A missing value
-    counts as typical.
+    counts as typical, and one absurd value as no more than a very unusual one.
     """
     factors = _standardise(materialize(_factors(events)))
-    inverse = np.linalg.inv(_correlations(factors) + RIDGE * np.eye(len(FACTORS)))
+    inverse = np.linalg.inv(_covariances(factors) + RIDGE * np.eye(len(FACTORS)))
 
     # The squared distance is a sum with one term per factor; the largest names the main one.
     def term(factor: str, weights: list[float]) -> str:
@@ -79,19 +84,27 @@ def _factors(events: DataFrame) -> DataFrame:
 
 
 def _standardise(factors: DataFrame) -> DataFrame:
-    """Each factor in standard deviations from its mean, and 0 where it is missing."""
-    moments = factors.selectExpr(
-        *[f"struct(avg({name}), stddev_pop({name}))" for name in FACTORS]
-    ).first()
-    standardised = [
-        f"coalesce(({name} - {mean or 0}D) / {max(deviation or 0, LEAST_DEVIATION)}D, 0) AS {name}"
-        for name, (mean, deviation) in zip(FACTORS, moments, strict=True)
-    ]
-    return factors.selectExpr("event_id", *standardised)
-
-
-def _correlations(standardised: DataFrame) -> np.ndarray:
-    products = [f"coalesce(avg({a} * {b}), 0)" for a, b in combinations(FACTORS, 2)]
+    """Each factor's distance from its median, in robust standard deviations, and 0 if missing.
+
+    Rounded, the logarithms and minutes take few values, so exact quantiles need little memory.
+    A factor that is the same for nearly all events is scaled by its plain standard deviation.
+    """
+    quantiles = "percentile(round({0}, 3), array(0.05, 0.5, 0.95)), round(stddev_pop({0}), 6)"
+    summary = factors.selectExpr(*[f"struct({quantiles.format(name)})" for name in FACTORS]).first()
+
+    def standardised(name: str, spread: list[float] | None, plain: float | None) -> str:
+        low, median, high = spread or (0, 0, 0)
+        deviation = max((high - low) / NORMAL_SPAN or plain or 0, LEAST_DEVIATION)
+        limited = f"tanh(({name} - {median}D) / {MOST_DEVIATIONS * deviation}D)"
+        return f"coalesce({MOST_DEVIATIONS} * {limited}, 0) AS {name}"
+
+    columns = [standardised(name, *found) for name, found in zip(FACTORS, summary, strict=True)]
+    return factors.selectExpr("event_id", *columns)
+
+
+def _covariances(standardised: DataFrame) -> np.ndarray:
+    pairs = combinations_with_replacement(FACTORS, 2)
+    means = standardised.selectExpr(*[f"coalesce(avg({a} * {b}), 0)" for a, b in pairs]).first()
     upper = np.zeros((len(FACTORS), len(FACTORS)))
-    upper[np.triu_indices_from(upper, 1)] = list(standardised.selectExpr(*products).first())
-    return upper + upper.T + np.eye(len(FACTORS))
+    upper[np.triu_indices_from(upper)] = list(means)
+    return upper + np.triu(upper, 1).T

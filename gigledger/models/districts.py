@@ -22,7 +22,6 @@ KM_PER_DEGREE = np.array([111.0, 68.0])
 # The map has this many cells each way, whatever the number of events.
 MAP_CELLS = 48
 STARTS = 40
-MAX_ITERATIONS = 200
 SETTLED_KM = 0.02
 
 MEAN_POINT = [
@@ -38,10 +37,7 @@ def nightlife_districts(events: DataFrame, districts: int = 12, box: GeoBox = CI
         .agg(F.count("*").alias("event_count"))
     )
     centres = _first_centres(points, districts, box)
-    for _ in range(MAX_ITERATIONS):
-        better = _improve(points, centres, districts)
-        if better is None:
-            break
+    while (better := _improve(points, centres, districts)) is not None:
         centres = better
     return _assign(points, centres).drop("distance")
 
@@ -109,11 +105,9 @@ def _cluster(
     for _ in range(count):
         centres = np.vstack([centres, random.choice(places, p=odds / odds.sum())])
         odds = weights * squared_distances(centres).min(axis=1)
-    for _ in range(MAX_ITERATIONS):
+    cost = np.inf
+    while (lower := weights @ squared_distances(centres).min(axis=1)) < cost:
         members = np.eye(count)[squared_distances(centres).argmin(axis=1)].T * weights
         mass = members.sum(axis=1, keepdims=True)
-        means = np.divide(members @ places, mass, out=centres.copy(), where=mass > 0)
-        if np.array_equal(means, centres):
-            break
-        centres = means
-    return weights @ squared_distances(centres).min(axis=1), centres
+        centres, cost = np.divide(members @ places, mass, out=centres, where=mass > 0), lower
+    return cost, centres

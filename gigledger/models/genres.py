@@ -1,7 +1,7 @@
 """Genres from line-ups: each artist votes for the genres of their training events.
 
-The model is a table with one short profile per artist, so it grows with the data and is
-joined, not broadcast.
+The model is a table with one profile per artist, so it grows with the data and is joined, not
+broadcast. Every vote counts, and each distinct line-up is scored once.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from gigledger.models.features import is_held_out
 from gigledger.operators.joins import lookup, sized
 from gigledger.sources.scratch import materialize
 
-# A genre on fewer than this share of an artist's events is taken for another act's.
-MIN_SHARE = 0.1
 # An artist starts with this many imagined events without any genre, so rare ones count less.
 PRIOR_EVENTS = 2
 
@@ -29,24 +27,28 @@ def predict_genres(events: DataFrame) -> DataFrame:
     examples = materialize(_examples(events))
     fallback, fallback_share = _commonest_genre(examples)
     profiles = materialize(_profiles(examples.where("subset = 'train'")))
+    bills = materialize(
+        examples.groupBy("artists").agg(F.expr("min(event_id) AS bill"), F.expr("count(*) AS uses"))
+    )
     # The extra vote without a genre carries the artist's whole weight, for the denominator.
-    booked = examples.selectExpr("event_id", "explode(artists) AS artist")
+    booked = bills.selectExpr("bill", "explode(artists) AS artist")
     winners = (
-        lookup(booked, profiles, ["artist"], "inner", spread_by=["event_id"])
+        lookup(booked, profiles, ["artist"], "inner", spread_by=["bill"])
         .selectExpr(
-            "event_id",
+            "bill",
             "played",
             "inline(votes || array(struct(string(NULL) AS genre, played AS count)))",
         )
-        .groupBy("event_id", "genre")
+        .groupBy("bill", "genre")
         .agg(F.expr(f"sum(bigint(1e9 * count / (played + {PRIOR_EVENTS}))) AS weight"))
-        .groupBy("event_id")
+        .groupBy("bill")
         .agg(
             F.expr("min(struct(-weight, genre, weight)) FILTER (WHERE genre IS NOT NULL) AS best"),
             F.expr("max(weight) AS total"),
         )
     )
-    return examples.join(winners, "event_id", "left").select(
+    scored, counts = sized(bills.join(winners, "bill")), bills.drop("bill")
+    return lookup(examples, scored, ["artists"], spread_by=["event_id"], counts=counts).select(
         "event_id",
         "subset",
         F.coalesce("best.genre", F.lit(fallback)).alias("predicted_genre"),
@@ -75,7 +77,7 @@ def _examples(events: DataFrame) -> DataFrame:
     return (
         events.select(
             "event_id",
-            distinct_entries("lineup").alias("artists"),
+            F.sort_array(distinct_entries("lineup")).alias("artists"),
             distinct_entries("genre").alias("genres"),
         )
         .where("size(artists) > 0")
@@ -84,14 +86,13 @@ def _examples(events: DataFrame) -> DataFrame:
 
 
 def _profiles(training: DataFrame) -> DataFrame:
-    """Per artist, the events ``played`` and as ``votes`` the count of each usual genre."""
+    """Per artist, the events ``played`` and as ``votes`` the count of each genre."""
     booked = training.selectExpr("genres", "explode(artists) AS artist")
     played = sized(booked.groupBy("artist").agg(F.count("*").alias("played")))
     tagged = booked.selectExpr("artist", "explode(genres) AS genre")
     tallies = tagged.groupBy("artist", "genre").count()
     return (
         lookup(tallies, played, ["artist"], "inner", spread_by=["genre"], costly=True)
-        .where(f"count >= {MIN_SHARE} * played")
         .groupBy("artist", "played")
         .agg(F.expr("collect_list(struct(genre, count)) AS votes"))
     )

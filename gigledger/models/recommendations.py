@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gigledger.operators.identity import artist_identities, with_resolved_lineups
 from gigledger.operators.joins import lookup, shuffle_partitions, sized
 from gigledger.operators.ordered import with_even_spans, with_running_totals
 from gigledger.operators.scenes import scene_members
@@ -25,20 +26,39 @@ RANKS_PER_STEP = 10_000
 BOTH_CHARTS = "explode(array(string(scene_id), 'city')) AS chart"
 
 
-def recommend_artists(events: DataFrame, places: int = 10) -> DataFrame:
+def recommend_artists(
+    events: DataFrame,
+    places: int = 10,
+    *,
+    city_weight: float = CITY_WEIGHT,
+    identities: DataFrame | None = None,
+    scenes: DataFrame | None = None,
+) -> DataFrame:
     """For each address the likeliest artists it hasn't booked, with the chance as ``score``.
 
     These are exactly the best of all artists, though few are scored. Within a scene every venue
     orders the artists alike, so it need only go down that scene's chart past those it has
     booked; and the city's chart stands in for all the scenes that it has never booked from.
+
+    An artist counts as booked under any spelling. Stored results of ``artist_identities`` and
+    ``artist_scenes`` may be passed to save finding them again.
     """
+    identities = artist_identities(events) if identities is None else identities
+    listed = events.select("event_id", "edition", "address", "lineup")
+    events = materialize(with_resolved_lineups(listed, identities))
+    if scenes is None:
+        members = scene_members(events).select("artist", "scene_id")
+    else:
+        members = scenes.selectExpr("artist", "xxhash64(scene) AS scene_id")
     # A venue without any line-up stays, with a null artist, and is advised by the city's taste.
     billed = events.where("address != ''").selectExpr("address", "explode_outer(lineup) AS artist")
     booked = materialize(billed.distinct())
     artists = materialize(
-        booked.groupBy("artist")
+        booked.where("artist IS NOT NULL")
+        .groupBy("artist")
         .agg(F.count("*").alias("venues"))
-        .join(scene_members(events).select("artist", "scene_id"), "artist")
+        .join(members, "artist", "left")
+        .withColumn("scene_id", F.expr("coalesce(scene_id, xxhash64(artist))"))
     )
     city_size = artists.agg(F.sum("venues")).first()[0] or 1
     tastes = materialize(_tastes(booked, artists))
@@ -46,7 +66,7 @@ def recommend_artists(events: DataFrame, places: int = 10) -> DataFrame:
         booked, ["address", "artist"], "left_anti"
     )
 
-    appeal = f"venues * (coalesce(known / chart_size, 0) + {CITY_WEIGHT} / {city_size})"
+    appeal = f"venues * (coalesce(known / chart_size, 0) + {city_weight}D / {city_size})"
     ranking = Window.partitionBy("address").orderBy(F.desc("appeal"), "artist")
     best = (
         lookup(unbooked, tastes, ["address", "chart"], spread_by=["artist"], costly=True)
@@ -55,7 +75,7 @@ def recommend_artists(events: DataFrame, places: int = 10) -> DataFrame:
         .where(F.col("place") <= places)
     )
     return best.join(tastes.where("chart = 'city'"), "address").selectExpr(
-        "address", "place", "artist", f"appeal / (known + {CITY_WEIGHT}) AS score"
+        "address", "place", "artist", f"appeal / (known + {city_weight}D) AS score"
     )
 
 

@@ -12,8 +12,8 @@ from gigledger.sources.scratch import materialize
 
 PRICE_TRAITS = "array(IF(price_door > 0, ln(price_door), 0), IF(price_door > 0, 0D, 1D))"
 
-# The report takes probabilities that agree in this many decimals for ties.
-REPORT_DECIMALS = 6
+# Probabilities that agree in this many decimals are ranked by the same task.
+SPAN_DECIMALS = 4
 
 
 def predict_sellouts(events: DataFrame) -> DataFrame:
@@ -43,12 +43,12 @@ def sellout_report(events: DataFrame, predictions: DataFrame) -> DataFrame:
     """
     levels = (
         events.join(predictions.where("subset = 'held_out'"), "event_id")
-        .groupBy(F.round("probability", REPORT_DECIMALS).alias("level"))
+        .groupBy(F.col("probability").alias("level"))
         .agg(
             F.expr("count_if(is_sold_out) AS sold_out"),
             F.expr("count_if(NOT is_sold_out) AS others"),
         )
-        .withColumn(SPAN, F.round("level", REPORT_DECIMALS // 2))
+        .withColumn(SPAN, F.round("level", SPAN_DECIMALS))
     )
     return with_running_totals(levels, [], ["level"], {"outranked": "others"}).selectExpr(
         "coalesce(sum(sold_out + others), 0) AS held_out_events",

@@ -26,12 +26,12 @@ MIN_TYPO_LENGTH = 7
 TYPO_RATIO = 2
 
 
-def artist_identities(events: DataFrame) -> DataFrame:
+def artist_identities(events: DataFrame, min_typo_length: int = MIN_TYPO_LENGTH) -> DataFrame:
     """Map each line-up ``entry`` to the ``artist`` it means, and say how it was ``matched_by``.
 
     * ``exact``: the entry is the artist's commonest spelling, which names the identity.
     * ``variant``: it differs by titles, spacing, punctuation or remarks such as ``LIVE``.
-    * ``typo``: it is one edit from a much commoner spelling.
+    * ``typo``: it is one edit from a much commoner spelling, both of ``min_typo_length`` or more.
     * ``fragment``: it is one half of a name that the line-up split cut in two.
     * ``joint``: it bills artists who are all known on their own, and has a row for each.
     * ``placeholder``: it names nobody, and ``artist`` is null.
@@ -48,7 +48,7 @@ def artist_identities(events: DataFrame) -> DataFrame:
         .agg(F.sum("event_count").alias("uses"))
     )
     corrected = materialize(
-        spellings.join(_corrections(events, spellings), "text", "left")
+        spellings.join(_corrections(events, spellings, min_typo_length), "text", "left")
         .selectExpr("text", "uses", "coalesce(meant, text) AS spelling", "repair")
         .withColumn("core", _core(F.col("spelling")))
     )
@@ -70,6 +70,18 @@ def artist_identities(events: DataFrame) -> DataFrame:
     )
 
 
+def with_resolved_lineups(events: DataFrame, identities: DataFrame) -> DataFrame:
+    """The events with the artists meant, by ``artist_identities``, in place of their line-up."""
+    entries = bookings(events, "event_id").withColumnRenamed("artist", "entry")
+    meant = sized(identities.select("entry", "artist"))
+    lineups = (
+        lookup(entries, meant, ["entry"], "inner", spread_by=["event_id"])
+        .groupBy("event_id")
+        .agg(F.collect_set("artist").alias("lineup"))
+    )
+    return events.drop("lineup").join(lineups, "event_id", "left")
+
+
 def _spelling(entry: Column) -> Column:
     """The name in an entry, as it is spelt there."""
     spaced = F.trim(F.regexp_replace(F.upper(entry), r"[\s\h]+", " "))
@@ -81,10 +93,10 @@ def _core(spelling: Column) -> Column:
     return F.regexp_replace(spelling, rf"{TITLES}|[^\p{{L}}\p{{N}}]+", "")
 
 
-def _corrections(events: DataFrame, spellings: DataFrame) -> DataFrame:
+def _corrections(events: DataFrame, spellings: DataFrame, min_typo_length: int) -> DataFrame:
     """The spelling ``meant`` by each fragment or typo, unless that one is itself in doubt."""
     doubtful = materialize(
-        _typos(spellings)
+        _typos(spellings.where(F.length("text") >= min_typo_length))
         .join(_fragments(events, spellings), "text", "full")
         .selectExpr(
             "text",
@@ -98,7 +110,7 @@ def _corrections(events: DataFrame, spellings: DataFrame) -> DataFrame:
 
 def _typos(spellings: DataFrame) -> DataFrame:
     """The spelling ``meant`` by each typo. Names with different numbers are never confused."""
-    ranked = spellings.where(F.length("text") >= MIN_TYPO_LENGTH).select(
+    ranked = spellings.select(
         digits_of("text").alias("digits"),
         "text",
         F.expr("struct(-uses AS rarity, text) AS rank"),

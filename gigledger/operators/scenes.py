@@ -1,26 +1,26 @@
 """Scenes: communities of artists who play together far more than chance would have it.
 
 The search raises modularity in the manner of the Louvain method (Blondel et al., 2008). Artists
-first move into small scenes, these merge on a graph that shrinks with every step, and at the end
-the artists move once more. A booking has a total weight of one, shared among the fellows on the
-bill. Instead of linking all of them, each bill speaks for the scene that is strongest on it, its
-*leader*, so no step handles more than a row or two per booking.
+first move into small scenes. Then the scenes merge, on a graph that shrinks with every step, and
+the artists move again, in turns until no merger gains anything. Moves found no new scene, so the
+search ends.
+
+A booking has a total weight of one, shared among the fellows on the bill. Instead of linking all
+of them, each bill speaks for the scene that is strongest on it, its *leader*, so no step handles
+more than a row or two per booking.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigledger.operators.joins import lookup, sized
 from gigledger.operators.network import bills, seats
 from gigledger.settings import PLACEHOLDER_ARTIST
-from gigledger.sources.scratch import materialize
-
-# Merging ends once it would move less than this share of all bookings.
-SETTLED_SHARE = 0.05
-# Scenes at least double in a merger, so this only ends a search that would never settle.
-MAX_STEPS = 30
+from gigledger.sources.scratch import materialize, materialize_result
 
 
 def artist_scenes(events: DataFrame) -> DataFrame:
@@ -38,6 +38,7 @@ def artist_scenes(events: DataFrame) -> DataFrame:
 
 def scene_members(events: DataFrame) -> DataFrame:
     """One row per ``artist``, placeholders aside, with ``event_count`` and ``scene_id``."""
+    spark = events.sparkSession
     lineups = events.withColumn("lineup", F.array_remove("lineup", PLACEHOLDER_ARTIST))
     seated = materialize(seats(bills(lineups).select("artists", "bill", "events")))
     artists = materialize(
@@ -52,8 +53,10 @@ def scene_members(events: DataFrame) -> DataFrame:
     total = artists.agg(F.sum("degree")).first()[0] or 1
 
     labels = artists.where("degree > 0").selectExpr("node", "degree", "node AS scene")
-    for step in (_move_artists, _move_artists, _merge_scenes, _move_artists):
-        labels = materialize(step(seated, labels, total))
+    merged = materialize(_move_artists(seated, labels, total))
+    while not merged.isEmpty():
+        labels = materialize_result(spark, partial(_move_artists, seated, merged, total))
+        merged = materialize_result(spark, partial(_merge_scenes, seated, labels, total))
     return artists.join(labels.select("node", "scene"), "node", "left").selectExpr(
         "artist", "event_count", "coalesce(scene, node) AS scene_id"
     )
@@ -82,25 +85,29 @@ def _move_artists(seated: DataFrame, labels: DataFrame, total: int) -> DataFrame
 
 
 def _merge_scenes(seated: DataFrame, labels: DataFrame, total: int) -> DataFrame:
-    """Merge scenes for as long as that pays. The bookings are read for the first step only."""
+    """Merge scenes for as long as that pays; if it never does, the result has no rows.
+
+    The bookings are read for the first step only.
+    """
     ties = (
         _with_leaders(seated, labels)
         .selectExpr("scene", "leader.scene AS target", "tie * (size - mates) / 2 AS tie")
         .selectExpr("stack(2, scene, target, target, scene) AS (scene, target)", "tie")
     )
     # Here the scenes that the artists formed are the nodes.
-    merged = _volumes(labels).selectExpr("scene AS node", "volume AS degree", "scene")
-    for _ in range(MAX_STEPS):
+    merged = unmerged = _volumes(labels).selectExpr("scene AS node", "volume AS degree", "scene")
+    while True:
         between = ties.where("scene != target").groupBy("scene", "target")
         ties = materialize(between.agg(F.sum("tie").alias("tie")))
-        mergers = materialize(_mergers(ties, _volumes(merged), total))
+        moves = materialize(_mergers(ties, _volumes(merged), total))
+        if moves.isEmpty():
+            break
         # A scene follows a target that moves on itself.
-        moves = mergers.select("scene", "target")
         moves = sized(_redirect(moves, "target", moves))
         merged = materialize(_redirect(merged, "scene", moves))
-        if (mergers.agg(F.sum("volume")).first()[0] or 0) < SETTLED_SHARE * total:
-            break
         ties = _redirect(_redirect(ties, "scene", moves), "target", moves)
+    if merged is unmerged:
+        return labels.limit(0)
     return _redirect(labels, "scene", merged.select("node", "scene"))
 
 
@@ -115,7 +122,7 @@ def _mergers(ties: DataFrame, volumes: DataFrame, total: int) -> DataFrame:
         .groupBy("scene", "volume")
         .agg(F.expr("max(struct(gain, its_volume, target)) AS best"))
         .where("volume < best.its_volume OR (volume = best.its_volume AND scene < best.target)")
-        .select("scene", "volume", "best.target")
+        .select("scene", "best.target")
     )
 
 

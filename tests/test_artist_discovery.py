@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from itertools import islice
 
 import pytest
+from pyspark.sql import DataFrame
 
 from gigledger.models.recommendations import recommend_artists
 from gigledger.operators.identity import artist_identities
 from gigledger.operators.scenes import artist_scenes
+from gigledger.sources.scratch import materialize
+from gigledger.sources.tables import read_table
 from tests.brute_force import entries, lineups
 from tests.support import assert_same_rows, frame, load, records, runs
 
@@ -24,6 +28,28 @@ def artists_by_address(events: list[dict]) -> dict[str, set[str]]:
     return booked
 
 
+def resolved(events: list[dict], identities: DataFrame) -> list[dict]:
+    meant = defaultdict(list)
+    for row in records(identities):
+        meant[row["entry"]].append(row["artist"])
+    return [
+        {**event, "lineup": [name for entry in entries(event["lineup"]) for name in meant[entry]]}
+        for event in events
+    ]
+
+
+def hits(advice: DataFrame, known: list[dict], held_out: list[dict]) -> tuple[int, int]:
+    """The held-out bookings that the advice foresaw, and those that the most booked artists did."""
+    booked, later = artists_by_address(known), artists_by_address(held_out)
+    chart = Counter(artist for own in booked.values() for artist in sorted(own)).most_common()
+    popular_hits = sum(
+        artist in later[address]
+        for address, own in booked.items()
+        for artist in islice((artist for artist, _ in chart if artist not in own), 10)
+    )
+    return sum(row["artist"] in later[row["address"]] for row in records(advice)), popular_hits
+
+
 @pytest.fixture(scope="module")
 def planted() -> list[dict]:
     """Six scenes of 60 artists with ten venues each. One event in five has a guest."""
@@ -71,12 +97,15 @@ def test_no_entry_is_left_without_an_answer(run):
     assert all(row["matched_by"] == "exact" for row in rows if row["entry"] in artists)
 
 
-def test_planted_scenes_are_found(spark, planted):
-    events = frame(spark, "published_events", [*planted, {"lineup": ["SOLO", "TBA"]}])
+@pytest.mark.parametrize("unrelated_events", [1, 100_000])
+def test_planted_scenes_are_found(spark, planted, unrelated_events):
+    apart = [event for event in planted if len(event["lineup"]) == 4 or unrelated_events == 1]
+    unrelated = [{"lineup": ["SOLO", "TBA"]}, *[{"lineup": ["YIN", "ZEN"]}] * unrelated_events]
+    events = frame(spark, "published_events", [*apart, *unrelated])
     found = defaultdict(set)
     for row in records(artist_scenes(events)):
         found[row["scene"]].add(row["artist"])
-    assert found.pop("SOLO") == {"SOLO"}
+    assert found.pop("SOLO") == {"SOLO"} and found.pop("YIN") == {"YIN", "ZEN"}
     assert sorted(name[0] for name in found) == list(SCENES)
     misplaced = sum(artist[0] != name[0] for name, members in found.items() for artist in members)
     assert misplaced <= 3
@@ -98,8 +127,9 @@ def test_scenes_hold_far_more_shared_bills_than_chance_would(run):
 
 
 @runs("artist_recommend", "sample", "odd")
-def test_each_venue_gets_ten_new_artists_in_order(run):
-    booked = artists_by_address(load(run.folder, "published_events"))
+def test_each_venue_gets_ten_artists_it_has_booked_under_no_spelling(spark, run):
+    identities = artist_identities(read_table(spark, run.folder, "published_events"))
+    booked = artists_by_address(resolved(load(run.folder, "published_events"), identities))
     everyone = set().union(*booked.values())
     advice = defaultdict(list)
     for row in records(run.result.sort_by("place")):
@@ -114,14 +144,17 @@ def test_each_venue_gets_ten_new_artists_in_order(run):
 
 
 def test_recommendations_foresee_bookings_better_than_popularity(spark, planted):
-    booked, later = artists_by_address(planted[:600]), artists_by_address(planted[600:])
-    advice = records(recommend_artists(frame(spark, "published_events", planted[:600])))
-    hits = sum(row["artist"] in later[row["address"]] for row in advice)
-
-    chart = Counter(artist for known in booked.values() for artist in sorted(known)).most_common()
-    popular_hits = sum(
-        artist in later[address]
-        for address, known in booked.items()
-        for artist in [artist for artist, _ in chart if artist not in known][:10]
-    )
-    assert hits > 3 * popular_hits
+    events = frame(spark, "published_events", planted[:600])
+    advice = recommend_artists(events, scenes=materialize(artist_scenes(events)))
+    own_hits, popular_hits = hits(advice, planted[:600], planted[600:])
+    assert own_hits > 3 * popular_hits
+
+
+def test_recommendations_beat_popularity_on_the_sample_tables(spark, folders):
+    events = read_table(spark, folders["large"], "published_events")
+    identities = materialize(artist_identities(events))
+    advice = recommend_artists(events.where("event_id % 5 > 0"), identities=identities)
+    rows = resolved(load(folders["large"], "published_events"), identities)
+    known = [row for row in rows if row["event_id"] % 5]
+    own_hits, popular_hits = hits(advice, known, [row for row in rows if not row["event_id"] % 5])
+    assert own_hits > 1.1 * popular_hits

@@ -71,7 +71,7 @@ def test_sellouts_are_ranked_well_and_calibrated(spark, run):
     assert area >= 0.68
     assert chances.mean() == pytest.approx(sold_out.mean(), abs=0.02)
     figures = list(reported(spark, run, sellout_report).values())
-    assert figures == pytest.approx([len(chances), area, chances.mean(), sold_out.mean()], abs=1e-4)
+    assert figures == pytest.approx([len(chances), area, chances.mean(), sold_out.mean()], abs=1e-9)
 
 
 @runs("genre_predict", "odd")
@@ -126,6 +126,23 @@ def test_without_training_events_there_is_no_genre_and_no_price(spark):
     assert tuples(predict_sellouts(events)) == [(5, "held_out", 0.5)]
 
 
+def test_an_artist_of_many_genres_gets_one_of_their_own(spark):
+    played = [{"lineup": ["VO"], "genre": [f"STYLE {n % 11}"]} for n in range(110)]
+    played += [{"lineup": ["ZAR"], "genre": ["POLKA"]}] * 200
+    training = [{**event, "event_id": 5 * n + 1} for n, event in enumerate(played)]
+    events = frame(spark, "published_events", [*training, {"event_id": 0, "lineup": ["VO"]}])
+    [proposal] = records(predict_genres(events).where("event_id = 0"))
+    assert proposal["predicted_genre"] == "STYLE 0"
+    assert proposal["confidence"] == pytest.approx(1 / 11)
+
+
+def test_the_area_tells_apart_the_closest_probabilities(spark):
+    events = frame(spark, "published_events", [{"is_sold_out": True}, {}])
+    chances = [(1, "held_out", 0.5 + 1e-12), (2, "held_out", 0.5)]
+    predictions = spark.createDataFrame(chances, ["event_id", "subset", "probability"])
+    assert sellout_report(events, predictions).first().area_under_curve == 1
+
+
 def test_a_single_known_price_is_the_estimate_for_all(spark):
     events = frame(spark, "published_events", [{"price_door": Decimal(9)}, {}])
     assert_same_rows(predict_prices(events), [(1, "train", 9.0), (2, "unlabelled", 9.0)])
@@ -168,6 +185,16 @@ def test_exactly_the_accurate_events_get_a_finite_score(run):
     assert set(run.result["main_factor"].to_pylist()) <= set(FACTORS)
 
 
+@runs("listing_anomaly_scores", "large")
+def test_single_absurd_values_do_not_crowd_out_odd_mixes(run):
+    events = {event["event_id"]: event for event in load(run.folder, "published_events")}
+    top = records(run.result.sort_by([("anomaly_score", "descending")])[:100])
+    sizes = [events[row["event_id"]]["capacity"] or 0 for row in top]
+    minutes = [events[row["event_id"]]["event_duration_min"] or 0 for row in top]
+    assert sum(size > 100_000 for size in sizes) + sum(length > 10_000 for length in minutes) < 20
+    assert any("price" in row["main_factor"] for row in top)
+
+
 def test_an_ordinary_price_in_the_wrong_venue_scores_highest(spark):
     chance = random.Random(9)
 
