@@ -11,9 +11,13 @@ from gigledger.functions.values import DOOR_LABEL, FREE, PRESALE_LABEL
 
 # What may stand between a price's label and its whole euros, and the two ways it may end.
 EUROS = r"[\s\xa0]*+(?:€|EUR)?[\s\xa0]*+(\d{1,3})"
-CENTS = r"[.,](\d\d)"
+CENTS = r"[.,](\d\d)(?![.,]?\d)"
 NO_CENTS = r"[.,]-"
 
+# Words before and after a number of visitors that leave it what it is.
+QUALIFIERS = "about|approx|approximately|around|ca|circa|max|maximum|up to"
+VISITORS = "guests|people|persons|visitors"
+
 
 def usual_moment(text: Column | str) -> Column:
     """A start or end with the year first, and with ``24:00`` as midnight of the next day."""
@@ -36,8 +40,9 @@ def usual_price(text: Column | str) -> Column:
 
 
 def usual_count(text: Column | str) -> Column:
-    """The one number among words, as in ``about 130``; else null."""
-    return first_group(text, r"^[A-Za-z ]*+(\d{1,9})[A-Za-z ]*+\z")
+    """The number in a text like ``about 130 people``; null for ``2k`` or ``Room 2``."""
+    counted = rf"(?i)^ *+(?:(?:{QUALIFIERS})\.? *+)?(\d{{1,9}}) *+(?:{VISITORS})? *+\z"
+    return first_group(text, counted)
 
 
 def usual_degrees(text: Column | str, like: float) -> Column:

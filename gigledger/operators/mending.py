@@ -16,12 +16,14 @@ from gigledger.operators.quality import evaluate
 from gigledger.settings import CITY, NAMING, GeoBox, Naming
 
 MENDED_FIELDS = ("start_date", "end_date", "latitude", "longitude", "capacity", "price")
+EVENING, NOON = "18:00", "12:00"
 
 
 def mend_listings(listings: DataFrame, box: GeoBox = CITY) -> DataFrame:
     """The listings with the same columns, and the ``MENDED_FIELDS`` rewritten where it helps."""
     return (
-        listings.transform(_mend_moment, "start_date")
+        listings.withColumn("starts_at_24", F.trim("start_date").endswith("T24:00"))
+        .transform(_mend_moment, "start_date")
         .transform(_mend_moment, "end_date")
         .transform(_mend_overnight_end)
         .transform(_mend_coordinates, box)
@@ -62,9 +64,14 @@ def _mend_moment(listings: DataFrame, field: str) -> DataFrame:
 
 
 def _mend_overnight_end(listings: DataFrame) -> DataFrame:
-    """A night that ends earlier on the day on which it starts really ends the morning after."""
+    """An evening that ends in the morning of the same day really ends the morning after.
+
+    A start at 24:00 has moved to the next day by now, but counts for the day as written.
+    """
     day, clock = schedule.day_of("end_date"), schedule.clock_of("end_date")
-    is_early = (day == schedule.day_of("start_date")) & (clock < schedule.clock_of("start_date"))
+    start_day = F.date_sub(schedule.day_of("start_date"), F.col("starts_at_24").cast("int"))
+    is_evening = F.col("starts_at_24") | (schedule.clock_of("start_date") >= EVENING)
+    is_early = (day == start_day) & is_evening & (clock < NOON)
     end = F.when(is_early, respelling.day_after(day, clock)).otherwise(F.col("end_date"))
     return listings.withColumn("end_date", end)
 

@@ -1,9 +1,13 @@
 """The mending queries in DuckDB SQL."""
 
+from gigledger.functions.respelling import QUALIFIERS, VISITORS
 from gigledger.operators.mending import MENDED_FIELDS
 from gigledger.queries.cleaning_sql import CLEANED, WHITE_SPACE, cleaned, clock, day, price
 from gigledger.queries.quality_sql import outcomes
 
+_NO_DIGIT = r"([^\d.,]|[.,]\D|[.,]?$)"
+_COUNT = rf"(?i) *(({QUALIFIERS})\.? *)?\d{{1,9}} *({VISITORS})? *"
+
 
 def _moment(text: str) -> str:
     turned = rf"regexp_replace({text}, '^ *(\d\d)-(\d\d)-(\d{{4}})', '\3-\2-\1')"
@@ -16,7 +20,7 @@ def _usual_price() -> str:
     text = "IF(lower(trim(price, ' ')) = 'free entrance', 'Free entrance', price)"
     for label in ("Presale:", "Door:"):
         euros = rf"{label}[{WHITE_SPACE}\xa0]*(?:€|EUR)?[{WHITE_SPACE}\xa0]*(\d{{1,3}})[.,]"
-        text = rf"regexp_replace({text}, '{euros}(\d\d)', '{label} \1,\2', 'gi')"
+        text = rf"regexp_replace({text}, '{euros}(\d\d){_NO_DIGIT}', '{label} \1,\2\3', 'gi')"
         text = rf"regexp_replace({text}, '{euros}-', '{label} \1,00', 'gi')"
     return text
 
@@ -36,16 +40,17 @@ def _point(north: str, east: str) -> str:
 _MENDED = rf"""(
 SELECT * REPLACE (
   starts AS start_date,
-  IF({day("ends")} = {day("starts")} AND {clock("ends")} < {clock("starts")},
+  IF({day("ends")} = {day("starts")} - at_24::int AND {clock("ends")} < '12:00'
+      AND (at_24 OR {clock("starts")} >= '18:00'),
     ({day("ends")} + 1) || 'T' || {clock("ends")}, ends) AS end_date,
   coalesce(points[1][1], latitude) AS latitude, coalesce(points[1][2], longitude) AS longitude,
-  IF(capacity ~ '[A-Za-z ]*\d{{1,9}}[A-Za-z ]*' AND capacity ~ '.*[A-Za-z].*',
+  IF(capacity ~ '{_COUNT}' AND capacity ~ '.*[A-Za-z].*',
     regexp_extract(capacity, '\d+'), capacity) AS capacity,
   IF(list_count({_prices("usual")}) = 2 AND {_prices("usual")} IS DISTINCT FROM {_prices("price")},
     usual, price) AS price)
 FROM (
   SELECT *, {_moment("start_date")} AS starts, {_moment("end_date")} AS ends,
-    {_usual_price()} AS usual,
+    {_usual_price()} AS usual, trim(start_date, ' ') LIKE '%T24:00' AS at_24,
     list_filter(
       [[latitude, longitude], {_point("latitude", "longitude")}, {_point("longitude", "latitude")}],
       lambda p: try_cast(p[1] AS double) BETWEEN 52.28 AND 52.50
