@@ -11,7 +11,7 @@ from gigledger.sources.tables import read_input, replace_table, set_aside
 
 def listing_table(spark: SparkSession, table_path: str) -> KeyedTable:
     """The stored winning version of each listing, removals included."""
-    return KeyedTable(spark, table_path, listings.LISTING, listings.VERSION_COLUMNS)
+    return KeyedTable(spark, table_path, listings.LISTING, listings.VERSION_COLUMNS, "listing_id")
 
 
 def load_listings(spark: SparkSession, raw_path: str, table_path: str, aside_path: str) -> None:
@@ -40,4 +40,5 @@ def write_history(spark: SparkSession, updates_path: str, history_path: str) ->
 
 
 def _merge(table: KeyedTable, versions: DataFrame) -> None:
-    table.upsert(listings.superseding_versions(table.read(), versions), table.next_number())
+    changed = listings.superseding_versions(table.matching(versions), versions)
+    table.upsert(changed, table.next_number())

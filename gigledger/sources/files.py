@@ -35,6 +35,15 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _resolve(spark, path)
     stream = system.create(location, True)
@@ -49,6 +58,12 @@ def mark(spark: SparkSession, path: str) -> None:
     write_text(spark, path, "")
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself created during this run."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 class OwnFolder:
     """A folder that this application created under a new name, and so may remove again.
 

@@ -1,85 +1,160 @@
-"""A Parquet table that takes upserts without being rewritten for each of them."""
+"""A Parquet table that takes upserts at a cost that follows the changes and not its size."""
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigledger.schemas import Columns
+from gigledger.operators.joins import lookup
+from gigledger.schemas import Columns, ddl
 from gigledger.sources import files
-from gigledger.sources.tables import no_rows, read_parquet
+from gigledger.sources.tables import no_rows
 
-MARKER = "_COMMITTED"
+MARKER, INDEX = "_COMMITTED", "_index.json"
+
+# To choose files, the values looked for are summed up in at most this many ranges.
+SEARCH_RANGES = 1 << 16
+
+
+class Part(NamedTuple):
+    """A file, and the range of the table's order that it covers."""
+
+    name: str
+    rows: int
+    low: int
+    high: int
 
 
 class Commit(NamedTuple):
+    """A folder with the rows that the upserts from ``first`` to ``number`` changed."""
+
+    first: int
     number: int
-    is_full: bool
     folder: str
+    parts: list[Part]
+
+    @property
+    def rows(self) -> int:
+        return sum(part.rows for part in self.parts)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One row per key, stored as numbered folders of which later ones win.
 
-    A folder holds either the rows that changed or, after ``max_changes`` of those, the full
-    table. It counts once its marker exists and is never touched again, so a stopped write
-    leaves the earlier table readable. There must be only one writer at a time.
+    A folder counts once its marker exists and is never changed, so a stopped write leaves the
+    earlier table readable. A new folder absorbs those before it that are of a like size. There are
+    thus logarithmically many, and a large one is rewritten only for changes of half its size.
+
+    Files hold ranges of ``order``, an integer expression whose value never changes for a key, so
+    that ``matching`` can skip them. A table whose keys never come again may be ``append_only``,
+    which spares readers the comparison of keys. There must be only one writer at a time.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     columns: Columns
-    max_changes: int = 16
+    order: str | None = None
+    partition_by: Sequence[str] = ()
+    append_only: bool = False
+    rows_per_file: int = 1_000_000
+    _own_folders: set[str] = field(default_factory=set, init=False, repr=False)
 
-    def commits(self) -> list[Commit]:
-        """The finished commits, oldest first."""
-        found = []
-        for marker in files.matching(self.spark, f"{self.path}/*-{{full,changes}}/{MARKER}"):
-            folder = marker.rsplit("/", 1)[0]
-            number, kind = folder.rsplit("/", 1)[1].split("-")
-            found.append(Commit(int(number), kind == "full", folder))
-        return sorted(found)
+    def live_commits(self) -> list[Commit]:
+        """The commits that no later one has absorbed, oldest first."""
+        live: list[Commit] = []
+        for number, folder in sorted(self._folders().items(), reverse=True):
+            if not live or number < live[-1].first:
+                index = json.loads(files.read_text(self.spark, f"{folder}/{INDEX}"))
+                parts = [Part(*part) for part in index["parts"]]
+                live.append(Commit(index["first"], number, folder, parts))
+        return live[::-1]
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that are no longer read. A writer removes its own; all others are yours to."""
+        live = {commit.folder for commit in self.live_commits()}
+        return sorted(set(self._folders().values()) - live)
 
     def next_number(self) -> int:
-        commits = self.commits()
-        return commits[-1].number + 1 if commits else 0
-
-    def live_commits(self) -> list[Commit]:
-        """The latest full commit and the changes after it. Older folders are no longer read."""
-        commits = self.commits()
-        start = max((i for i, commit in enumerate(commits) if commit.is_full), default=0)
-        return commits[start:]
+        return max(self._folders(), default=-1) + 1
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self._overlay([self._read(commit) for commit in self.live_commits()])
 
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose ``order`` equals that of a ``wanted`` row, from few files."""
+        live, places = self.live_commits(), wanted.select(self._place()).distinct()
+        if sum(commit.rows for commit in live) > self.rows_per_file:
+            live = _narrowed(live, places)
+        rows = self._overlay([self._read(commit) for commit in live])
+        if not any(commit.parts for commit in live):
+            return rows
+        placed = rows.select("*", self._place())
+        return lookup(placed, places, ["_place"], "left_semi", spread_by=self.keys).drop("_place")
+
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Commit ``rows``, one per key. A number that was already passed changes nothing."""
         live = self.live_commits()
         if live and live[-1].number >= number:
             return
-        rows = rows.select(*self.columns)
-        kind = "changes" if 0 < len(live) <= self.max_changes else "full"
-        if kind == "full":
-            rows = self._overlay([*map(self._read, live), rows])
-        folder = f"{self.path}/{number:010d}-{kind}"
-        rows.write.mode("overwrite").parquet(folder)
+        # Waiting until now has given the readers of these folders the time of one commit.
+        for folder in self._own_folders - {commit.folder for commit in live}:
+            files.remove_own(self.spark, folder)
+            self._own_folders.discard(folder)
+
+        absorbed = _of_like_size(live)
+        layers = [self._read(commit) for commit in absorbed]
+        folder, layout = self._folder(number), [*self.partition_by, self._place()]
+        (
+            self._overlay([*layers, rows.select(*self.columns)])
+            .orderBy(*layout, *self.keys)
+            .write.mode("overwrite")
+            .option("maxRecordsPerFile", self.rows_per_file)
+            .partitionBy(*self.partition_by)
+            .parquet(folder)
+        )
+        index = {"first": absorbed[0].first if absorbed else number, "parts": self._parts(folder)}
+        files.write_text(self.spark, f"{folder}/{INDEX}", json.dumps(index))
         files.mark(self.spark, f"{folder}/{MARKER}")
+        self._own_folders.add(folder)
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{number:010d}-changes"
+
+    def _folders(self) -> dict[int, str]:
+        markers = files.matching(self.spark, f"{self.path}/[0-9]*/{MARKER}")
+        numbers = [int(marker.split("/")[-2].partition("-")[0]) for marker in markers]
+        return {number: self._folder(number) for number in numbers}
+
+    def _place(self) -> Column:
+        place = F.expr(self.order).cast("bigint") if self.order else F.xxhash64(*self.keys)
+        return F.coalesce(place, F.lit(0)).alias("_place")
+
+    def _parts(self, folder: str) -> list[Part]:
+        name = F.substring_index("_metadata.file_path", "/", -1 - len(self.partition_by))
+        stored = self.spark.read.schema(ddl(self.columns)).parquet(folder)
+        parts = stored.groupBy(name).agg(F.count("*"), F.min(self._place()), F.max(self._place()))
+        return [Part(*part) for part in parts.collect()]
 
     def _read(self, commit: Commit) -> DataFrame:
-        return read_parquet(self.spark, commit.folder, self.columns)
+        if not commit.parts:
+            return no_rows(self.spark, self.columns)
+        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", commit.folder)
+        paths = [f"{commit.folder}/{part.name}" for part in commit.parts]
+        return reader.parquet(*paths).selectExpr(*self.columns)
 
     def _overlay(self, layers: list[DataFrame]) -> DataFrame:
-        if len(layers) <= 1:
-            return layers[0] if layers else no_rows(self.spark, self.columns)
+        if len(layers) <= 1 or self.append_only:
+            return reduce(DataFrame.union, layers or [no_rows(self.spark, self.columns)])
         base, *changes = layers
         numbered = [layer.withColumn("_layer", F.lit(i)) for i, layer in enumerate(changes)]
         changed = reduce(DataFrame.unionByName, numbered)
@@ -88,3 +163,29 @@ class KeyedTable:
             latest = F.max_by(F.struct(*self.columns), "_layer").alias("row")
             changed = changed.groupBy(*self.keys).agg(latest).select("row.*")
         return changed.select(*self.columns).unionByName(unchanged)
+
+
+def _of_like_size(live: list[Commit]) -> list[Commit]:
+    """The latest commits, from the first that those after it have grown to half of."""
+    for start, commit in enumerate(live[:-1]):
+        if commit.rows <= 2 * sum(later.rows for later in live[start + 1 :]):
+            return live[start:]
+    return []
+
+
+def _narrowed(live: list[Commit], places: DataFrame) -> list[Commit]:
+    """The commits with only those files that may hold one of the places."""
+    low = min(part.low for commit in live for part in commit.parts)
+    high = max(part.high for commit in live for part in commit.parts)
+    ranges = sorted(
+        places.where(F.col("_place").between(low, high))
+        .groupBy(F.expr(f"_place DIV {(high - low) // SEARCH_RANGES + 1}"))
+        .agg(F.min("_place").alias("low"), F.max("_place").alias("high"))
+        .collect()
+    )
+
+    def is_hit(part: Part) -> bool:
+        nearest = bisect_left(ranges, part.low, key=lambda found: found.high)
+        return nearest < len(ranges) and ranges[nearest].low <= part.high
+
+    return [commit._replace(parts=list(filter(is_hit, commit.parts))) for commit in live]

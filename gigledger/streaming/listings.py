@@ -13,15 +13,8 @@ from gigledger.schemas import CLEAN_COLUMNS, RAW_COLUMNS, RAW_FIELDS
 from gigledger.settings import NAMING, Naming
 from gigledger.sources.keyed_table import KeyedTable
 from gigledger.sources.scratch import materialize
-from gigledger.sources.tables import read_input, read_parquet, replace_partitions
-from gigledger.streaming.running import (
-    PACE,
-    Pace,
-    once_per_message,
-    read_arrivals,
-    run_batches,
-    span_of,
-)
+from gigledger.sources.tables import read_input
+from gigledger.streaming.running import PACE, Pace, read_arrivals, run_batches, unseen_messages
 
 CLEAN_UPDATE_COLUMNS = {"update_id": "bigint", "listing_id": "bigint", **CLEAN_COLUMNS}
 LATEST_COLUMNS = {
@@ -42,6 +35,12 @@ STATUS_COLUMNS = {
 }
 
 
+def arrivals_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that ``clean_arrivals`` appends to."""
+    layout = {"order": "update_id", "partition_by": ["edition"], "append_only": True}
+    return KeyedTable(spark, path, ["update_id"], CLEAN_UPDATE_COLUMNS, **layout)
+
+
 def clean_arrivals(
     spark: SparkSession,
     updates_path: str,
@@ -53,33 +52,27 @@ def clean_arrivals(
     """Clean arriving listings and append each message once to a table partitioned by edition.
 
     Addresses known from the loaded history get their usual venue name; others keep their own.
-    Within an edition each batch has a folder, which a replay of the batch replaces.
     """
     history = read_input(spark, raw_path, "raw_listings", spread=True)
-    venues = materialize(venue_dimension(history, naming))
-
-    def append(updates: DataFrame, number: int) -> None:
-        events = (
-            lookup(type_listings(updates, naming), venues, ["address"], spread_by=["update_id"])
-            .withColumn(
-                "venue_name",
-                F.expr("IF(listings IS NULL AND address IS NOT NULL, location, venue_name)"),
-            )
-            .selectExpr(*CLEAN_UPDATE_COLUMNS, f"{number} AS batch")
-        )
-        replace_partitions(events, table_path, "edition", "batch")
+    venues, table = materialize(venue_dimension(history, naming)), arrivals_table(spark, table_path)
+    venue_name = F.expr("IF(listings IS NULL AND address IS NOT NULL, location, venue_name)")
+
+    def append(batch: DataFrame, number: int) -> None:
+        typed = type_listings(unseen_messages(batch, table), naming)
+        events = lookup(typed, venues, ["address"], spread_by=["update_id"], costly=True)
+        table.upsert(events.withColumn("venue_name", venue_name), number)
 
     arrivals = read_arrivals(spark, updates_path, "listing_updates", pace)
     present = arrivals.where("NOT removed").selectExpr("update_id", "listing_id", *RAW_FIELDS)
-    run_batches(present, once_per_message(append, table_path), table_path, pace)
-    return read_parquet(spark, table_path, CLEAN_UPDATE_COLUMNS)
+    run_batches(present, append, table_path, pace)
+    return table.read()
 
 
 def track_latest(
     spark: SparkSession, updates_path: str, table_path: str, pace: Pace = PACE
 ) -> DataFrame:
     """Keep a table of each listing's latest update, whatever order the updates arrive in."""
-    table = KeyedTable(spark, table_path, LISTING, LATEST_COLUMNS)
+    table = KeyedTable(spark, table_path, LISTING, LATEST_COLUMNS, order="listing_id")
     arrivals = read_arrivals(spark, updates_path, "listing_updates", pace)
     run_batches(latest_updates(arrivals), table.upsert, table_path, pace)
     return table.read()
@@ -102,15 +95,13 @@ def track_status(
 
     A late visit can turn any later one into a change or out of one. So the table holds every
     visit with the status before and after it, and the changes are the rows where these differ.
-    A batch recomputes only its own listings and writes only the rows that come out different.
+    A batch reads only the files with its listings, and writes the rows that come out different.
     """
-    table = KeyedTable(spark, table_path, ["update_id"], STATUS_COLUMNS)
+    table = KeyedTable(spark, table_path, ["update_id"], STATUS_COLUMNS, order="listing_id")
 
     def correct(batch: DataFrame, number: int) -> None:
-        nearby = table.read().where(F.col("listing_id").between(*span_of(batch, "listing_id")))
-        visited = batch.select(*LISTING).distinct()
         visits = (
-            lookup(nearby, visited, LISTING, "left_semi", spread_by=["update_id"])
+            table.matching(batch)
             .unionByName(batch, allowMissingColumns=True)
             .groupBy(*batch.columns)
             .agg(F.max("old_status").alias("stored_status"))

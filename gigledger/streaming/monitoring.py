@@ -11,25 +11,21 @@ from gigledger.operators.joins import lookup
 from gigledger.operators.pages import event_links, usable_fetches
 from gigledger.settings import SITE
 from gigledger.sources.keyed_table import KeyedTable
-from gigledger.streaming.running import (
-    PACE,
-    Pace,
-    once_per_message,
-    read_arrivals,
-    run_batches,
-    span_of,
-)
+from gigledger.sources.scratch import materialize
+from gigledger.streaming.running import PACE, Pace, read_arrivals, run_batches, unseen_messages
 
 # A day raises an alert unless each of these raw fields is given in more than this share.
 LEAST_SHARES = {"name": 0.99, "start_date": 0.99, "address": 0.95, "price": 0.98}
 DAY_COUNTS = ("updates", "late", "removals", *[f"with_{field}" for field in LEAST_SHARES])
 DAY_COLUMNS = {"scrape_day": "date", **dict.fromkeys(DAY_COUNTS, "bigint"), "alert": "boolean"}
+SEEN_COLUMNS = {"update_id": "bigint"}
 
 FETCH_COLUMNS = {"page_id": "bigint", "url": "string", "at": "bigint", "name": "string"}
 LINK_COLUMNS = {"agenda_id": "bigint", "link_no": "int", "url": "string", "at": "bigint"}
 SERVICE_COLUMNS = {**LINK_COLUMNS, "page_id": "bigint", "wait_seconds": "bigint", "name": "string"}
 
-# Moments are stored as microseconds, a type by which Parquet scans can skip files.
+# Moments are stored as microseconds, and the files are ordered by the hour.
+HOUR = 3600 * MICROS_PER_SECOND
 FETCHED_MICROS = (
     "bigint(CAST(fetched_at - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal(20,6))"
     f" * {MICROS_PER_SECOND}) AS at"
@@ -41,12 +37,15 @@ def track_days(
 ) -> DataFrame:
     """Keep daily counts of late, removed and incomplete listings, with an ``alert`` flag."""
     days = KeyedTable(spark, table_path, ["scrape_day"], DAY_COLUMNS)
+    layout = {"order": "update_id", "append_only": True}
+    seen = KeyedTable(spark, f"{table_path}/_seen", ["update_id"], SEEN_COLUMNS, **layout)
     too_few = " OR ".join(
         f"try_divide(with_{field}, updates - removals) <= {share}D"
         for field, share in LEAST_SHARES.items()
     )
 
-    def add(tallies: DataFrame, number: int) -> None:
+    def add(batch: DataFrame, number: int) -> None:
+        tallies = materialize(unseen_messages(batch, seen))
         sums = [F.sum(name).alias(name) for name in DAY_COUNTS]
         changed_days = (
             tallies.unionByName(days.read(), allowMissingColumns=True)
@@ -55,6 +54,7 @@ def track_days(
             .where("added > 0")
         )
         days.upsert(changed_days.withColumn("alert", F.expr(f"({too_few}) IS TRUE")), number)
+        seen.upsert(tallies, number)
 
     is_present = ~F.col("removed")
     tallies = read_arrivals(spark, updates_path, "listing_updates", pace).select(
@@ -65,7 +65,7 @@ def track_days(
         F.expr("int(removed) AS removals"),
         *[(is_present & is_given(f)).cast("int").alias(f"with_{f}") for f in LEAST_SHARES],
     )
-    run_batches(tallies, once_per_message(add, table_path), table_path, pace)
+    run_batches(tallies, add, table_path, pace)
     return days.read()
 
 
@@ -84,25 +84,24 @@ def track_links(
     join of the streams. Instead a link is stored at once, and matched again whenever a batch
     brings a fetch of its url from near its time.
     """
-    fetches = KeyedTable(spark, f"{table_path}/_fetches", ["page_id"], FETCH_COLUMNS)
-    links = KeyedTable(spark, table_path, ["agenda_id", "link_no"], SERVICE_COLUMNS)
-    wait = within_seconds * MICROS_PER_SECOND
+    hour, wait = f"at DIV {HOUR}", within_seconds * MICROS_PER_SECOND
+    fetches = KeyedTable(spark, f"{table_path}/_fetches", ["page_id"], FETCH_COLUMNS, hour)
+    links = KeyedTable(spark, table_path, ["agenda_id", "link_no"], SERVICE_COLUMNS, hour)
+
+    def near(table: KeyedTable, rows: DataFrame, reach: int) -> DataFrame:
+        """The stored rows with the url of one of ``rows``, from the hours within their reach."""
+        hours = rows.selectExpr(f"explode(sequence({hour}, (at + {reach}) DIV {HOUR})) AS hour")
+        stored = table.matching(hours.selectExpr(f"hour * {HOUR} AS at"))
+        urls = rows.select("url").distinct()
+        return lookup(stored, urls, ["url"], "left_semi", spread_by=table.keys, costly=True)
 
     def match(batch: DataFrame, number: int) -> None:
-        new_fetches = batch.where("page_id IS NOT NULL")
+        new_links, new_fetches = batch.where("page_id IS NULL"), batch.where("page_id IS NOT NULL")
         fetches.upsert(new_fetches, number)
-        earliest, latest = span_of(batch, "at")
-        reopened = lookup(
-            links.read().where(F.col("at").between(earliest - wait, latest)),
-            new_fetches.select("url").distinct(),
-            ["url"],
-            "left_semi",
-            spread_by=links.keys,
-        )
-        new_links = batch.where("page_id IS NULL")
-        open_links = new_links.select(*LINK_COLUMNS).union(reopened.select(*LINK_COLUMNS))
-        in_reach = fetches.read().where(F.col("at").between(earliest - wait, latest + wait))
-        links.upsert(serve_links(open_links, in_reach, within_seconds), number)
+        reopened = near(links, new_fetches, -wait).select(*LINK_COLUMNS)
+        open_links = materialize(new_links.select(*LINK_COLUMNS).union(reopened))
+        served = serve_links(open_links, near(fetches, open_links, wait), within_seconds)
+        links.upsert(served, number)
 
     linked = event_links(read_arrivals(spark, agendas_path, "agenda_pages", pace), site)
     fetched = usable_fetches(read_arrivals(spark, pages_path, "event_pages", pace))

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gigledger.schemas import TABLES, ddl
@@ -70,35 +69,13 @@ def run_batches(stream: DataFrame, handle: BatchHandler, output_path: str, pace:
     _start_with_state_on_disk(spark, writer).awaitTermination()
 
 
-def once_per_message(handle: BatchHandler, output_path: str) -> BatchHandler:
-    """Let ``handle`` see each ``update_id`` once, however often and however late it arrives.
+def unseen_messages(batch: DataFrame, seen: KeyedTable) -> DataFrame:
+    """Each ``update_id`` of the batch that isn't in ``seen`` once, however late it comes again.
 
     Copies within a batch collapse before the shuffle, which a streaming ``dropDuplicates``
-    wouldn't do for a message repeated in bulk. Earlier ids are kept in a table, of which only
-    the batch's range is read.
+    wouldn't do for a message repeated in bulk.
     """
-
-    def handle_unseen(batch: DataFrame, number: int) -> None:
-        seen = KeyedTable(
-            batch.sparkSession, f"{output_path}/_seen", ["update_id"], {"update_id": "bigint"}
-        )
-        recorded = seen.next_number()
-        if number < recorded:
-            return
-        unseen = batch.distinct()
-        if recorded:
-            earlier = seen.read().where(F.col("update_id").between(*span_of(batch, "update_id")))
-            unseen = materialize(unseen.join(earlier, "update_id", "left_anti"))
-        handle(unseen, number)
-        seen.upsert(unseen, number)
-
-    return handle_unseen
-
-
-def span_of(batch: DataFrame, column: str) -> tuple[int, int]:
-    """The least and greatest value of a numeric column, by which stored files can be skipped."""
-    least, greatest = batch.agg(F.min(column), F.max(column)).first()
-    return least or 0, greatest or 0
+    return batch.distinct().join(seen.matching(batch).select("update_id"), "update_id", "left_anti")
 
 
 def _start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:

@@ -8,7 +8,13 @@ from unittest.mock import Mock
 import pytest
 
 from gigledger.sources.keyed_table import KeyedTable
-from gigledger.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
+from gigledger.sources.scratch import (
+    materialize,
+    materialize_result,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
 from gigledger.sources.tables import replace_event_table
 from tests.support import file_versions, tuples
 
@@ -19,9 +25,10 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert stored.union(stored).distinct().count() == 5
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
     session = Mock(conf={})
-    session.sparkContext.master = "yarn"
+    session.sparkContext.master = master
     session.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
@@ -47,7 +54,7 @@ def test_a_large_edition_is_written_by_many_tasks_and_a_small_one_by_one(spark,
 
 def test_later_rows_win_across_compactions_and_replays(spark, tmp_path):
     columns = {"id": "bigint", "version": "int"}
-    table = KeyedTable(spark, str(tmp_path), ["id"], columns, max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), ["id"], columns)
     assert table.read().isEmpty()
 
     expected = {}
@@ -57,4 +64,38 @@ def test_later_rows_win_across_compactions_and_replays(spark, tmp_path):
         table.upsert(rows.selectExpr("id", "-1 AS version"), number)
         expected.update(dict.fromkeys(range(number, number + 3), number))
         assert sorted(tuples(table.read())) == sorted(expected.items())
-    assert [commit.number for commit in table.live_commits()] == [3, 4]
+    assert [commit.number for commit in table.live_commits()] == [4]
+
+
+def test_small_batches_neither_read_nor_rewrite_the_rest_of_a_large_table(spark, tmp_path):
+    columns = {"id": "bigint", "version": "int"}
+    table = KeyedTable(spark, str(tmp_path), ["id"], columns, order="id", rows_per_file=1000)
+    table.upsert(spark.range(30_000).selectExpr("id", "0 AS version"), 0)
+    base = file_versions(tmp_path)
+    for number in range(1, 41):
+        scattered = spark.range(number, 30_000, 29_000, numPartitions=1)
+        table.upsert(scattered.selectExpr("id", f"{number} AS version"), number)
+
+    stored = file_versions(tmp_path)
+    assert base.items() <= stored.items() and len(stored) <= len(base) + 8
+    wanted = table.matching(spark.range(7, 30_000, 29_000))
+    assert sorted(tuples(wanted)) == [(7, 7), (29_007, 7)]
+    assert sum("0000000000-changes" in path for path in wanted.inputFiles()) == 2
+    assert tuples(table.read().selectExpr("count(*)", "sum(version)")) == [(30_000, 40 * 41)]
+
+
+def test_a_writer_leaves_the_folders_of_earlier_writers(spark, tmp_path):
+    for number in range(4):
+        table = KeyedTable(spark, str(tmp_path), ["id"], {"id": "bigint"})
+        table.upsert(spark.range(1), number)
+    assert [Path(folder).exists() for folder in table.superseded_folders()] == [True, True]
+
+
+def test_only_the_result_outlives_the_steps_that_led_to_it(spark):
+    steps = []
+
+    def compute():
+        steps.append(scratch_folder(spark))
+        return materialize(spark.range(3))
+
+    assert materialize_result(spark, compute).count() == 3 and not Path(steps[0]).exists()
