@@ -17,6 +17,7 @@ from gigledger.plans import (
     backfill,
     end_to_end,
     prediction,
+    refresh,
     reporting,
     revisits,
     transformation,
@@ -30,7 +31,7 @@ from gigledger.streaming.running import PACE, Pace
 
 LOCATION_ENDINGS = ("_path", "_folder")
 
-Job = Callable[..., DataFrame | bool | None]
+Job = Callable[..., DataFrame | bool | list[int] | None]
 
 JOBS: dict[str, Job] = {
     "scrape": acquisition.scrape,
@@ -42,10 +43,14 @@ JOBS: dict[str, Job] = {
     "mend": transformation.mend_table,
     "reload-edition": transformation.reload_edition,
     "backfill": backfill.backfill,
+    "start-table": refresh.start_clean_table,
+    "refresh-table": refresh.refresh_clean_table,
     "check": validation.check_table,
     "check-user-rules": validation.check_user_rules,
     "scorecard": validation.record_scorecard,
     "publish-valid": validation.publish_valid,
+    "propose-rules": validation.propose_rules,
+    "release": validation.release,
     "pages-to-report": end_to_end.pages_to_report,
     "load-listings": revisits.load_listings,
     "merge-updates": revisits.merge_updates,
@@ -132,7 +137,7 @@ def _require_separate_locations(values: Mapping[str, object]) -> None:
     locations = {
         name: PurePosixPath(value)
         for name, value in values.items()
-        if name.endswith(LOCATION_ENDINGS)
+        if name.endswith(LOCATION_ENDINGS) and value is not None
     }
     for inner, outer in permutations(locations, 2):
         if locations[inner].is_relative_to(locations[outer]):
@@ -150,6 +155,7 @@ def _parameters(job: Job) -> dict[str, inspect.Parameter]:
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     convert = int if parameter.annotation == "int" else str
+    flag = "--" + parameter.name.replace("_", "-")
     if parameter.name == "naming":
         command.add_argument("--series-tag", default=NAMING.series_tag, help="cut from titles")
         command.add_argument(
@@ -159,12 +165,14 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     elif parameter.name == "pace":
         command.add_argument("--files-per-batch", type=int, default=PACE.files_per_batch)
         command.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
+    elif parameter.annotation.startswith(("Sequence[int]", "Sequence[str]")):
+        convert = int if "int" in parameter.annotation else str
+        command.add_argument(flag, nargs="*", type=convert, default=parameter.default)
     elif parameter.name == "rules":
         command.add_argument("--rules", choices=RULE_SETS, default="all")
     elif parameter.default is parameter.empty:
         command.add_argument(parameter.name, type=convert)
     else:
-        flag = "--" + parameter.name.replace("_", "-")
         command.add_argument(flag, type=convert, default=parameter.default)
 
 

@@ -138,6 +138,18 @@ def listings_on(html: str) -> Column:
     return _per_page(_listings, f"struct<{ddl(RAW_COLUMNS)}>", listing)(F.make_valid_utf8(html))
 
 
+def has_listing(html: str) -> Column:
+    """Whether ``listings_on`` would find an event, reading no further than to its first tag."""
+
+    @F.arrow_udf("boolean")
+    def look(pages: pa.Array) -> pa.Array:
+        opens_event = lru_cache(maxsize=1024)(lambda tag: EVENT_BLOCK in Tag(tag).selectors)
+        tags = (MARKUP.finditer(html or "") for html in pages.to_pylist())
+        return pa.array([any(opens_event(tag[0]) for tag in page) for page in tags], pa.bool_())
+
+    return look(F.make_valid_utf8(html))
+
+
 def _per_page(extract: Callable[[Page], list], sql_type: str, arrow_type: pa.DataType) -> Callable:
     @F.arrow_udf(f"array<{sql_type}>")
     def read_pages(pages: pa.Array) -> pa.Array:

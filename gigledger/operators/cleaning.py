@@ -103,12 +103,24 @@ def shortest_name(name: str) -> Column:
 
 
 def venue_dimension(listings: DataFrame, naming: Naming = NAMING) -> DataFrame:
-    """One ``venue_name`` and the number of ``listings`` per tidied address of a table or stream.
+    """One ``venue_name`` and the number of ``listings`` per tidied address of a table or stream."""
+    return _venues(events_only(listings, naming).where("address IS NOT NULL"))
 
-    Spellings repeat a lot, so those of a table are counted before they are tidied. A stream
-    allows only one aggregation.
+
+def with_venue_names(rows: DataFrame, venues: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Add the ``venue_name`` of each row's address.
+
+    The ``listings`` of the venues tell the busy addresses, so the rows are read only once. A venue
+    with a null address names nothing, but shows how many rows have none.
     """
-    events = events_only(listings, naming).where("address IS NOT NULL")
+    venues = sized(venues)
+    names, counts = (venues.select("address", name) for name in ("venue_name", "listings"))
+    return lookup(rows, names, ["address"], spread_by=spread_by, counts=counts)
+
+
+def _venues(events: DataFrame) -> DataFrame:
+    # Spellings repeat a lot, so they are counted before they are tidied. A stream allows only one
+    # aggregation.
     if events.isStreaming:
         spellings = events.withColumn("count", F.lit(1))
     else:
@@ -127,9 +139,9 @@ def clean_listings(
 
     ``keep`` should tell rows apart: it also spreads the rows of a busy address over tasks.
     """
-    names = sized(venue_dimension(listings, naming).drop("listings"))
+    typed = type_listings(listings, naming)
     spread_by = keep or ["event_name", "start_date", "lineup"]
-    named = lookup(type_listings(listings, naming), names, ["address"], spread_by=spread_by)
+    named = with_venue_names(typed, _venues(events_only(listings, naming)), spread_by)
     return named.select(*keep, *CLEAN_COLUMNS)
 
 

@@ -63,6 +63,22 @@ def medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def trimmed_ranges(counts: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:
+    """Per key of a ``histogram`` of n values, the k-th smallest and greatest, k being n/one_in."""
+    totals = sized(counts.groupBy(*keys).agg(F.sum("copies").alias("total")))
+    spanned = counts.withColumn(SPAN, _magnitude(F.col("value")))
+    ranked = with_running_totals(spanned, keys, ["value"], {"reached": "copies"})
+    k = f"(total + {one_in - 1}) DIV {one_in}"
+    return (
+        lookup(ranked, totals, keys, "inner", spread_by=["value"], counts=totals)
+        .groupBy(*keys)
+        .agg(
+            F.expr(f"min(value) FILTER (WHERE reached >= {k}) AS min_value"),
+            F.expr(f"min(value) FILTER (WHERE reached > total - {k}) AS max_value"),
+        )
+    )
+
+
 def price_outliers(events: DataFrame, factor: int = 3) -> DataFrame:
     """Paid events whose door price is more than ``factor`` times off their edition's median."""
     paid = events.where("edition IS NOT NULL AND price_door > 0")

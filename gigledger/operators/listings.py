@@ -11,7 +11,7 @@ from gigledger.functions.values import sale_status
 from gigledger.operators.distributions import histogram, medians
 from gigledger.operators.joins import sized
 from gigledger.operators.ordered import SPAN, with_even_spans, with_previous, with_running_totals
-from gigledger.schemas import RAW_COLUMNS, RAW_FIELDS, Columns
+from gigledger.schemas import CLEAN_COLUMNS, RAW_COLUMNS, RAW_FIELDS, Columns
 
 LISTING = ["listing_id"]
 VISIT_ORDER = ["scraped_at", "update_id"]
@@ -67,6 +67,24 @@ def current_listings(winners: DataFrame) -> DataFrame:
     return existing.selectExpr(*LISTING, origin, "file_year", "scraped_at", *RAW_FIELDS)
 
 
+def table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each listing of two states of the clean table with its ``change``, as it was last seen."""
+    old, new = (
+        table.select(*LISTING, F.struct(*CLEAN_COLUMNS).alias(name))
+        for table, name in ((before, "old"), (after, "new"))
+    )
+    unnamed_old, unnamed_new = (F.col(name).dropFields("venue_name") for name in ("old", "new"))
+    change = (
+        F.when(F.isnull("old"), "inserted")
+        .when(F.isnull("new"), "deleted")
+        .when(F.col("old") == F.col("new"), "unchanged")
+        .when(unnamed_old == unnamed_new, "renamed")
+        .otherwise("updated")
+    )
+    last_seen = F.inline(F.array(F.coalesce("new", "old")))
+    return old.join(new, LISTING, "full").select(*LISTING, change.alias("change"), last_seen)
+
+
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Each listing's latest update and its first visit, from a table or a stream."""
     latest = F.max(F.struct(*VISIT_ORDER, "removed", *RAW_FIELDS))

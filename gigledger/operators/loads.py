@@ -1,7 +1,6 @@
 """How the venue names in the clean table change as scraped years are loaded one by one.
 
-Throughout, ``load`` is the year with which a row enters the table, and null for rows that are
-in it already. An address has one row per load here, however many listings it has.
+An address has one row per year here, however many listings it has.
 """
 
 from __future__ import annotations
@@ -10,76 +9,43 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigledger.operators.cleaning import name_rank, shortest_name
-from gigledger.operators.joins import lookup
 
 
-def names_by_edition(typed: DataFrame) -> DataFrame:
-    """The shortest name and the ``listings`` of each address, per scraped year and edition.
-
-    The editions tell which partitions go out of date when the address gets a new name.
-    """
-    return typed.groupBy("file_year", "address", "edition").agg(
+def names_by_year(typed: DataFrame) -> DataFrame:
+    """The shortest name and the number of ``listings`` of each address, per scraped year."""
+    return typed.groupBy("file_year", "address").agg(
         shortest_name("location").alias("venue_name"), F.count("*").alias("listings")
     )
 
 
-def merge_names(names: DataFrame) -> DataFrame:
-    """Per address and ``load`` of ``names_by_edition``, the ``venue_name`` after that load.
+def merged_names(names: DataFrame) -> DataFrame:
+    """The ``venue_name`` and ``listings`` of each address over all years of ``names_by_year``."""
+    return names.groupBy("address").agg(
+        shortest_name("venue_name").alias("venue_name"), F.sum("listings").alias("listings")
+    )
+
+
+def load_effects(names: DataFrame) -> DataFrame:
+    """Per year of ``names_by_year``, what loading it after all earlier ones does to the table.
 
-    ``listings`` and ``partitions`` describe the rows that the load adds, ``older_listings`` and
-    ``older_partitions`` those from before, and ``renames`` tells whether the latter change.
-    A partition is a struct of its edition, so that the null edition can be in a set.
+    ``names_digest`` stands for the names that the year's rows have once all years are loaded.
     """
-    so_far = Window.partitionBy("address").orderBy(F.asc_nulls_first("load"))
-    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    is_shorter = F.col("rank") < F.min("rank").over(before)
+    of_address = Window.partitionBy("address")
+    before = of_address.orderBy("file_year").rowsBetween(Window.unboundedPreceding, -1)
+    rank = name_rank("venue_name")
     return (
-        names.groupBy("address", "load")
-        .agg(
-            F.min(name_rank("venue_name")).alias("rank"),
-            F.sum("listings").alias("listings"),
-            F.collect_set(F.struct("edition")).alias("partitions"),
-        )
-        .withColumns(
+        names.withColumns(
             {
-                "venue_name": F.min("rank").over(so_far).text,
-                "renames": F.isnotnull("address") & is_shorter,
                 "older_listings": F.sum("listings").over(before),
-                "older_partitions": F.flatten(F.collect_set("partitions").over(before)),
+                "renames": F.isnotnull("address") & (rank < F.min(rank).over(before)),
+                "final_name": F.when(F.isnotnull("address"), F.min(rank).over(of_address)),
             }
         )
-        .drop("rank")
-    )
-
-
-def load_effects(merged: DataFrame) -> DataFrame:
-    """Per ``load`` of ``merge_names``: its figures, and the ``partitions`` that it must write."""
-    once = "position = 0"
-    return (
-        merged.where("load IS NOT NULL")
-        .withColumn("partitions", F.expr("IF(renames, partitions || older_partitions, partitions)"))
-        .select("*", F.posexplode("partitions").alias("position", "written"))
-        .groupBy("load")
+        .groupBy("file_year")
         .agg(
-            F.expr(f"sum(IF({once}, listings, 0)) AS rows_loaded"),
-            F.expr(f"count(IF({once} AND older_listings IS NULL, address, NULL)) AS new_addresses"),
-            F.expr(f"sum(IF({once} AND renames, older_listings, 0)) AS rows_renamed"),
-            F.expr("collect_set(written) AS partitions"),
+            F.expr("sum(listings) AS rows_loaded"),
+            F.expr("count(IF(older_listings IS NULL, address, NULL)) AS new_addresses"),
+            F.expr("sum(IF(renames, older_listings, 0)) AS rows_renamed"),
+            F.expr("bit_xor(xxhash64(address, final_name)) AS names_digest"),
         )
     )
-
-
-def with_name_history(rows: DataFrame, merged: DataFrame) -> DataFrame:
-    """Add to each row the ``names`` that its address takes, each with the load that brings it."""
-    histories = (
-        merged.where("address IS NOT NULL AND (older_listings IS NULL OR renames)")
-        .groupBy("address")
-        .agg(F.collect_list(F.struct("load", "venue_name")).alias("names"))
-    )
-    return lookup(rows, histories, ["address"], spread_by=["row_id"])
-
-
-def after_load(rows: DataFrame, year: int) -> DataFrame:
-    """Those rows of ``with_name_history`` that are in the table after a load, named as then."""
-    name = f"array_max(filter(names, n -> n.load IS NULL OR n.load <= {year})).venue_name"
-    return rows.where(f"load IS NULL OR load <= {year}").withColumn("venue_name", F.expr(name))

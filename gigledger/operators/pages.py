@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gigledger.functions.markup import event_paths, listings_on
-from gigledger.operators.joins import lookup
+from gigledger.functions.markup import event_paths, has_listing, listings_on
+from gigledger.operators.joins import fits_broadcast, lookup
 from gigledger.operators.ordered import with_even_spans, with_previous
 from gigledger.schemas import RAW_FIELDS
 from gigledger.settings import SITE
@@ -36,11 +36,16 @@ def usable_fetches(pages: DataFrame) -> DataFrame:
     return pages.select("*", F.inline(listings_on("html"))).drop("html")
 
 
-def follow_links(links: DataFrame, pages: DataFrame) -> DataFrame:
+def follow_links(links: DataFrame, pages: DataFrame, *, few_linked: bool = False) -> DataFrame:
     """Give each link the ``page_id`` and raw fields of its latest usable fetch, else nulls.
 
-    The fields are extracted before the shuffle, so no markup crosses the network.
+    The fields are extracted before the shuffle, so no markup crosses the network. Unlinked pages
+    are left unread where that takes no shuffle either, and always if ``few_linked`` is set.
     """
+    links = materialize(links)
+    if few_linked or fits_broadcast(links):
+        linked = links.select("url").distinct()
+        pages = lookup(pages, linked, ["url"], "left_semi", spread_by=["page_id"])
     latest = (
         usable_fetches(pages)
         .groupBy("url")
@@ -48,7 +53,7 @@ def follow_links(links: DataFrame, pages: DataFrame) -> DataFrame:
         .select("url", "page.*")
         .drop("fetched_at")
     )
-    return lookup(links, latest, ["url"], spread_by=["agenda_id", "link_no"], costly=True)
+    return lookup(links, latest, ["url"], spread_by=["agenda_id", "link_no"])
 
 
 def crawl_frontier(links: DataFrame, pages: DataFrame) -> DataFrame:
@@ -124,7 +129,7 @@ def page_changes(pages: DataFrame) -> DataFrame:
 
 def _attempts(pages: DataFrame) -> DataFrame:
     return (
-        page_fields(pages)
+        pages.withColumn("has_info", has_listing("html"))
         .groupBy("url")
         .agg(
             F.count("*").alias("attempts"),

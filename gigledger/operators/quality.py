@@ -9,14 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gigledger.operators.rules import ROW_RULES, STANDARD_RULES, Rule
-from gigledger.schemas import TABLES
-from gigledger.sources.tables import no_rows
 
 OUTCOME_COLUMNS = ("rule_no", "column_name", "checked_rows", "failed_rows", "pass_share", "passed")
 
-# A rule table is configuration that is compiled into one plan. One beyond this is refused.
-MAX_USER_RULES = 5_000
-
 
 def evaluate(
     events: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, by: Sequence[str] = ()
@@ -53,13 +48,13 @@ def failed_rules(schema: StructType, rules: Sequence[Rule] = ROW_RULES) -> Colum
     """The numbers of the rules that a row breaks, ascending."""
     _require_suitable(rules, schema)
     numbers = ", ".join(f"IF({rule.fails_sql(schema)}, {rule.number}, NULL)" for rule in rules)
-    return F.expr(f"sort_array(array_except(array({numbers}), array(NULL)))")
+    return F.expr(f"sort_array(array_except(array({numbers}), array(int(NULL))))")
 
 
 def meets_all(schema: StructType, rules: Sequence[Rule] = ROW_RULES) -> Column:
     """Whether a row breaks none of the rules."""
     _require_suitable(rules, schema)
-    return ~F.expr(" OR ".join(rule.fails_sql(schema) for rule in rules))
+    return ~F.expr(" OR ".join(rule.fails_sql(schema) for rule in rules) or "false")
 
 
 def flag_rows(events: DataFrame, rules: Sequence[Rule] = ROW_RULES) -> DataFrame:
@@ -85,6 +80,31 @@ def scorecard(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def breaches(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One row: the ``row_count``, and a map from each ruleset to the rows ``breaking`` it."""
+    entries = []
+    for ruleset in sorted({rule.ruleset for rule in rules}):
+        is_met = meets_all(events.schema, [rule for rule in rules if rule.ruleset == ruleset])
+        entries += [F.lit(ruleset), F.count_if(~is_met)]
+    breaking = F.create_map(*entries).cast("map<string, bigint>")
+    return events.agg(F.count("*").alias("row_count"), breaking.alias("breaking"))
+
+
+def stage_scorecard(results: DataFrame, stage_breaches: DataFrame) -> DataFrame:
+    """Per ``ruleset`` and ``stage``, the outcomes of its user rules and the rows that break it."""
+    tallies = results.groupBy("ruleset", "stage").agg(
+        F.expr("count_if(outcome = 'passed') AS rules_passed"),
+        F.expr("count_if(outcome = 'failed') AS rules_failed"),
+        F.expr("count_if(outcome = 'invalid') AS rules_invalid"),
+        F.expr("avg(int(outcome = 'passed')) FILTER (WHERE outcome != 'invalid') AS score"),
+        F.expr("sort_array(collect_list(IF(outcome = 'failed', rule_id, NULL))) AS failed_rules"),
+    )
+    row_counts = ["row_count", "coalesce(breaking[ruleset], 0) AS breaking_rows"]
+    return tallies.join(F.broadcast(stage_breaches), "stage").selectExpr(
+        "ruleset", "stage", *row_counts, *tallies.columns[2:]
+    )
+
+
 def by_edition(events: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """The outcomes per edition, marking rules that passed in the edition before but fail now."""
     history = Window.partitionBy("rule_no", F.isnull("edition")).orderBy("edition")
@@ -119,27 +139,6 @@ def worst_addresses(
     )
 
 
-def evaluate_rule_table(events: DataFrame, rule_table: DataFrame) -> DataFrame:
-    """The outcome of each user rule: ``passed``, ``failed``, or ``invalid`` for this table."""
-    rows = rule_table.select(*TABLES["quality_rules"]).take(MAX_USER_RULES + 1)
-    if len(rows) > MAX_USER_RULES:
-        raise ValueError(f"Evaluate at most {MAX_USER_RULES} rules at once.")
-    rules = [rule for rule in (Rule(*row) for row in rows) if rule.suits(events.schema)]
-    if rules:
-        outcomes = evaluate(events, rules)
-    else:
-        types = ("bigint", "string", "bigint", "bigint", "double", "boolean")
-        outcomes = no_rows(events.sparkSession, dict(zip(OUTCOME_COLUMNS, types, strict=True)))
-    return rule_table.join(outcomes, F.col("rule_id") == F.col("rule_no"), "left").selectExpr(
-        "rule_id",
-        "CASE WHEN passed THEN 'passed' WHEN NOT passed THEN 'failed' ELSE 'invalid' END"
-        " AS outcome",
-        "checked_rows",
-        "failed_rows",
-        "pass_share",
-    )
-
-
 def _require_suitable(rules: Sequence[Rule], schema: StructType) -> None:
     unsuitable = [f"{rule.number} ({rule.column})" for rule in rules if not rule.suits(schema)]
     if unsuitable:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import operator
 from dataclasses import dataclass
 
 from pyspark.sql.types import ArrayType, NumericType, StringType, StructType
@@ -37,6 +38,23 @@ class Rule:
             schema[self.column].dataType, types.get(self.kind, ())
         )
 
+    def allows(self, value: float) -> bool:
+        """Whether a number lies in the range."""
+        precedes = operator.le if self.bounds_included else operator.lt
+        pairs = (self.min_value, value), (value, self.max_value)
+        return all(precedes(*pair) for pair in pairs if None not in pair)
+
+    def measure_sql(self, schema: StructType) -> str:
+        """What is tested about a row, as a double that is null where the column is."""
+        column = self._quoted_column
+        is_list = isinstance(schema[self.column].dataType, ArrayType)
+        measures = {
+            VALUES: column,
+            LENGTH: f"array_size({column})" if is_list else f"length({column})",
+            COMPLETENESS: f"IF({column} IS NULL, NULL, 0)",
+        }
+        return f"double({measures[self.kind]})"
+
     def checks_sql(self) -> str:
         """The condition under which a row is checked."""
         skips = self.skip_nulls and self.kind != COMPLETENESS
@@ -44,13 +62,10 @@ class Rule:
 
     def fails_sql(self, schema: StructType) -> str:
         """The condition, never null, under which a row fails."""
-        column = measure = self._quoted_column
+        column = self._quoted_column
         if self.kind == COMPLETENESS:
             return f"{column} IS NULL"
-        if self.kind == LENGTH:
-            is_list = isinstance(schema[self.column].dataType, ArrayType)
-            measure = f"size({column})" if is_list else f"length({column})"
-        in_range = self._in_range_sql(f"double({measure})")
+        in_range = self._in_range_sql(self.measure_sql(schema))
         return f"IF({column} IS NULL, {not self.skip_nulls}, NOT ({in_range}))"
 
     def passes_sql(self) -> str:

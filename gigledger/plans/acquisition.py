@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gigledger.operators import pages
 from gigledger.settings import SITE
-from gigledger.sources.raw_csv import write_yearly_csv
+from gigledger.sources.raw_csv import write_empty_year, write_yearly_csv, year_column
 from gigledger.sources.scratch import materialize
 from gigledger.sources.tables import read_input, replace_table, set_aside
 
+log = logging.getLogger(__name__)
+
 
 def scrape(
     spark: SparkSession,
@@ -18,20 +24,37 @@ def scrape(
     csv_path: str,
     missing_path: str,
     site: str = SITE,
-) -> None:
-    """Follow every agenda link to its stored page and write the raw fields as CSV per year.
+    years: Sequence[int] | None = None,
+) -> list[int]:
+    """Follow the agenda links to their stored pages and write the raw fields as CSV per year.
 
-    Links without a usable page are listed at ``missing_path``. A rerun replaces the files of
-    the years that it has listings for and keeps those of other years.
+    Every year that has an agenda page is replaced, even if it now yields no listing, and the files
+    of all others stay untouched. ``years`` narrows this to some years, and then only the pages that
+    those link are read. Links without a usable page are listed at ``missing_path``. Returns the
+    years replaced; the log names any that was asked for but has no agenda.
     """
-    links = pages.event_links(read_input(spark, agendas_path, "agenda_pages"), site)
+    agendas = read_input(spark, agendas_path, "agenda_pages")
+    if years is not None:
+        agendas = agendas.where(F.col("agenda_year").isin(list(years)))
     fetches = read_input(spark, pages_path, "event_pages", spread=True)
-    followed = materialize(pages.follow_links(links, fetches))
-    write_yearly_csv(
-        followed.where("page_id IS NOT NULL"), csv_path, "agenda_year", keep_other_years=True
+    links = pages.event_links(agendas, site)
+    followed = materialize(pages.follow_links(links, fetches, few_linked=years is not None))
+
+    year = year_column(spark, csv_path, "agenda_year")
+    listings = followed.where("page_id IS NOT NULL").withColumnRenamed("agenda_year", year)
+    write_yearly_csv(listings, csv_path, year, keep_other_years=True)
+    found = agendas.selectExpr("agenda_year", "NULL AS page_id").union(
+        followed.select("agenda_year", "page_id")
     )
+    yields = dict(found.groupBy("agenda_year").agg(F.count("page_id")).collect())
+    for barren in [value for value, n_listings in yields.items() if not n_listings]:
+        write_empty_year(spark, csv_path, year, barren)
+
     missing = followed.where("page_id IS NULL")
     set_aside(missing.select("agenda_id", "link_no", "agenda_year", "url"), missing_path)
+    if without_agenda := sorted(set(years or ()) - set(yields)):
+        log.warning("The years %s have no agenda page and stay as they are.", without_agenda)
+    return sorted(yields)
 
 
 def plan_crawl(

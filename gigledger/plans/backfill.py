@@ -1,41 +1,40 @@
 """Building the clean table one scraped year at a time.
 
-After each load the table is as if all its years had been cleaned together: when a year brings a
-shorter name for an address, the older rows get it too.
+Within an edition each scraped year has its own folder, so a load writes only its own rows, and
+redoing it replaces them. A run first merges the venue names of all its years and writes every row
+with the name that it has in the end. A year is thus written again only if rows have arrived for it
+late, or if a later run brings a shorter name for one of its addresses.
 """
 
 from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigledger.operators import loads
-from gigledger.operators.cleaning import type_listings
+from gigledger.operators.cleaning import type_listings, with_venue_names
 from gigledger.schemas import CLEAN_COLUMNS, ddl
 from gigledger.settings import NAMING, Naming
 from gigledger.sources import files
-from gigledger.sources.scratch import materialize, scratch_folder, scratch_scope
+from gigledger.sources.scratch import scratch_folder, scratch_scope
 from gigledger.sources.tables import (
     no_rows,
     read_input,
     read_parquet,
-    replace_event_table,
     replace_partitions,
     spread_small_input,
     write_partitioned,
 )
 
-EVENT_COLUMNS = {"row_id": "bigint", **CLEAN_COLUMNS}
+EVENT_COLUMNS = {"row_id": "bigint", **CLEAN_COLUMNS, "file_year": "int"}
 NAME_COLUMNS = {
     "file_year": "int",
     "address": "string",
-    "edition": "int",
     "venue_name": "string",
     "listings": "bigint",
 }
@@ -51,116 +50,131 @@ STARTED, FINISHED = "_STARTED", "_FINISHED"
 
 
 class Effect(NamedTuple):
-    """What loading a year does to the table."""
+    """A row of ``loads.load_effects``; a year without events has none."""
 
     rows_loaded: int = 0
     new_addresses: int = 0
     rows_renamed: int = 0
-    partitions: Sequence[Row] = ()
+    names_digest: int = 0
+
+
+class Version(NamedTuple):
+    """What a year's rows in the table were made from."""
+
+    rows_read: int
+    names_digest: int
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """The folder that records the loads, and the venue names that each year brought."""
+    """The folder that records each run's loads, and the venue names that each year brought."""
 
     spark: SparkSession
     path: str
 
-    def years(self, marker: str) -> list[int]:
-        """The years that have been ``STARTED``, or those that have been ``FINISHED``."""
-        markers = files.matching(self.spark, f"{self.path}/loads/*/{marker}")
-        return sorted(int(path.split("/")[-2]) for path in markers)
-
-    def table_is_intact(self) -> bool:
-        """Whether there is a table, and no load was stopped while writing it."""
-        finished = self.years(FINISHED)
-        return bool(finished) and finished == self.years(STARTED)
-
-    def start(self, year: int) -> None:
-        files.mark(self.spark, f"{self.path}/loads/{year}/{STARTED}")
-
-    def finish(self, year: int, rows_read: int, effect: Effect, table_rows: int) -> None:
-        figures = dict(effect._asdict(), file_year=year, rows_read=rows_read, table_rows=table_rows)
-        files.write_text(self.spark, f"{self.path}/loads/{year}/summary.json", json.dumps(figures))
-        files.mark(self.spark, f"{self.path}/loads/{year}/{FINISHED}")
-
-    def loads(self) -> DataFrame:
-        """One row of figures per finished load."""
-        summaries = [f"{self.path}/loads/{year}/summary.json" for year in self.years(FINISHED)]
-        if not summaries:
-            return no_rows(self.spark, LOAD_COLUMNS)
-        return self.spark.read.schema(ddl(LOAD_COLUMNS)).json(summaries)
-
-    def add_names(self, names: DataFrame, years: list[int]) -> DataFrame:
-        """Store the venue names of ``years``, and return them with those of the finished years."""
+    def attempts(self) -> list[tuple[int, int]]:
+        """The run and the year of every load that was started, in that order."""
+        markers = files.matching(self.spark, f"{self.path}/loads/*/*/{STARTED}")
+        return sorted(tuple(map(int, marker.split("/")[-3:-1])) for marker in markers)
+
+    def finished(self) -> dict[int, Version]:
+        """The version of each year whose latest load came to its end."""
+        latest = {year: f"{self.path}/loads/{run}/{year}" for run, year in self.attempts()}
+        return {
+            year: Version(**json.loads(files.read_text(self.spark, f"{folder}/version.json")))
+            for year, folder in latest.items()
+            if files.exists(self.spark, f"{folder}/{FINISHED}")
+        }
+
+    def start(self, run: int, year: int) -> None:
+        files.mark(self.spark, f"{self.path}/loads/{run}/{year}/{STARTED}")
+
+    def finish(self, run: int, year: int, version: Version) -> None:
+        folder = f"{self.path}/loads/{run}/{year}"
+        files.write_text(self.spark, f"{folder}/version.json", json.dumps(version._asdict()))
+        files.mark(self.spark, f"{folder}/{FINISHED}")
+
+    def add_names(self, names: DataFrame) -> None:
         replace_partitions(names, f"{self.path}/venues", "file_year")
+
+    def names(self, years: list[int]) -> DataFrame:
+        if not years:
+            return no_rows(self.spark, NAME_COLUMNS)
         stored = read_parquet(self.spark, f"{self.path}/venues", NAME_COLUMNS)
-        return stored.where(F.col("file_year").isin(self.years(FINISHED) + years))
+        return stored.where(F.col("file_year").isin(years))
+
+    def record(self, rows_read: dict[int, int], effects: dict[int, Effect]) -> DataFrame:
+        """Store and return one row of figures per year."""
+        lines, table_rows = [], 0
+        for year, n_read in sorted(rows_read.items()):
+            table_rows += effects[year].rows_loaded
+            figures = {"file_year": year, "rows_read": n_read, "table_rows": table_rows}
+            lines.append(json.dumps(figures | effects[year]._asdict()))
+        files.write_text(self.spark, f"{self.path}/figures.json", "\n".join(lines))
+        return self.spark.read.schema(ddl(LOAD_COLUMNS)).json(f"{self.path}/figures.json")
 
 
 def backfill(
     spark: SparkSession, raw_path: str, table_path: str, ledger_path: str, naming: Naming = NAMING
 ) -> DataFrame:
-    """Load the years that aren't in the clean table yet, and return the record of all loads.
+    """Load the years that are new, have grown or were stopped, and return the figures of all.
 
-    The pending years are cleaned in one pass, and each load then rewrites only the editions
-    that gain or change rows. A load that was stopped may have left any of them half replaced,
-    so the next one writes the whole table again from the raw listings.
+    Raw listings may be added to a year at any time, but not changed or taken from it; a finished
+    year may be archived whole. After a stop, only the load that was under way is redone.
     """
     ledger = Ledger(spark, ledger_path)
-    finished = ledger.years(FINISHED)
+    attempts, finished = ledger.attempts(), ledger.finished()
     listings = read_input(spark, raw_path, "raw_listings")
-    rows_read = dict(listings.groupBy("file_year").count().collect())
-    pending = sorted(set(rows_read) - set(finished))
-    is_intact = ledger.table_is_intact()
-    if not is_intact and not set(finished) <= set(rows_read):
-        raise ValueError(f"Redoing a stopped load needs the raw listings of all of {finished}.")
-    if not pending:
-        return ledger.loads()
-
-    typed = type_listings(spread_small_input(listings, raw_path), naming)
-    table = read_parquet(spark, table_path, EVENT_COLUMNS) if is_intact else None
-    table_rows = ledger.loads().agg(F.max("table_rows")).first()[0] or 0
+    known = {year: version.rows_read for year, version in finished.items()}
+    rows_read = known | dict(listings.groupBy("file_year").count().collect())
+    if short := {year for _, year in attempts if rows_read.get(year, 0) < known.get(year, 1)}:
+        raise ValueError(f"The raw listings lack rows that were loaded for {sorted(short)}.")
+
+    grown = [year for year in rows_read if rows_read[year] != known.get(year)]
+    arrived = listings.where(F.col("file_year").isin(grown))
+    rows = type_listings(spread_small_input(arrived, raw_path), naming)
+    if grown:
+        ledger.add_names(loads.names_by_year(rows))
+    names, effects = ledger.names(list(rows_read)), defaultdict(Effect)
+    effects.update((year, Effect(*effect)) for year, *effect in loads.load_effects(names).collect())
+    versions = {year: Version(n, effects[year].names_digest) for year, n in rows_read.items()}
+    due = sorted(year for year in versions if versions[year] != finished.get(year))
+
+    if renamed := sorted(set(due) - set(grown)):
+        table = read_parquet(spark, table_path, EVENT_COLUMNS)
+        older = table.where(F.col("file_year").isin(renamed))
+        rows = rows.unionByName(older, allowMissingColumns=True)
+    run = max((run for run, _ in attempts), default=0) + 1
     with scratch_scope():
-        staged, effects = _stage(typed, table, ledger, pending)
-        for year in pending:
-            ledger.start(year)
-            rows = loads.after_load(staged, year).selectExpr(*EVENT_COLUMNS)
-            if is_intact:
-                rows = rows.where(_is_touched_by(effects[year]))
-            write_partitioned(rows, table_path, ["edition"], keep_others=is_intact)
-            is_intact = True
-            table_rows += effects[year].rows_loaded
-            ledger.finish(year, rows_read[year], effects[year], table_rows)
-    return ledger.loads()
+        staged = _stage(_named(rows, names)) if due else None
+        for year in due:
+            ledger.start(run, year)
+            of_year = staged.where(F.col("file_year") == year)
+            write_partitioned(of_year, table_path, ["edition", "file_year"], keep_others=True)
+            ledger.finish(run, year, versions[year])
+    return ledger.record(rows_read, effects)
 
 
-def _stage(
-    typed: DataFrame, table: DataFrame | None, ledger: Ledger, pending: list[int]
-) -> tuple[DataFrame, dict[int, Effect]]:
-    """Store by edition all rows that the pending loads will write, and tell each load's effect.
+def loaded_so_far(spark: SparkSession, table_path: str, ledger_path: str) -> DataFrame:
+    """The finished years as if cleaned together, for reading while a run is under way or stopped.
 
-    The rows of finished years come from ``table``, or from ``typed`` if there is no table.
+    After a completed run this equals the table itself.
     """
-    is_pending = F.col("file_year").isin(pending)
-    load = F.when(is_pending, F.col("file_year"))
-    names = ledger.add_names(loads.names_by_edition(typed.where(is_pending)), pending)
-    merged = materialize(loads.merge_names(names.withColumn("load", load)))
-    per_load = loads.load_effects(merged).select("load", *Effect._fields).collect()
-    effects = defaultdict(Effect, {year: Effect(*effect) for year, *effect in per_load})
-
-    rows = typed.withColumn("load", load)
-    if table is not None:
-        older = table.where(_is_touched_by(*effects.values()))
-        rows = rows.where(is_pending).unionByName(older, allowMissingColumns=True)
-    unnamed = rows.selectExpr("load", *[name for name in EVENT_COLUMNS if name != "venue_name"])
-    staged = loads.with_name_history(unnamed, merged)
-    folder = scratch_folder(ledger.spark)
-    replace_event_table(staged, folder)
-    return read_parquet(ledger.spark, folder, dict(staged.dtypes)), effects
-
-
-def _is_touched_by(*effects: Effect) -> Column:
-    editions = {partition.edition for effect in effects for partition in effect.partitions}
-    is_listed = F.col("edition").isin(sorted(editions - {None}))
-    return is_listed | F.isnull("edition") if None in editions else is_listed
+    ledger = Ledger(spark, ledger_path)
+    years = list(ledger.finished())
+    if not years:
+        return no_rows(spark, EVENT_COLUMNS)
+    table = read_parquet(spark, table_path, EVENT_COLUMNS)
+    return _named(table.where(F.col("file_year").isin(years)), ledger.names(years))
+
+
+def _named(rows: DataFrame, names: DataFrame) -> DataFrame:
+    named = with_venue_names(rows.drop("venue_name"), loads.merged_names(names), ["row_id"])
+    return named.selectExpr(*EVENT_COLUMNS)
+
+
+def _stage(rows: DataFrame) -> DataFrame:
+    """Store the rows by year, so that all loads together read their input once."""
+    folder = scratch_folder(rows.sparkSession)
+    replace_partitions(rows, folder, "file_year")
+    return read_parquet(rows.sparkSession, folder, EVENT_COLUMNS)

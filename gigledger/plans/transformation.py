@@ -9,15 +9,23 @@ from gigledger.operators.cleaning import clean_listings
 from gigledger.operators.csv_files import parse_lines, take_in
 from gigledger.operators.mending import mend_listings, mend_log
 from gigledger.settings import NAMING, Naming
-from gigledger.sources.raw_csv import read_delivered_lines, read_yearly_csv
+from gigledger.sources import files
+from gigledger.sources.raw_csv import (
+    CSV_FILES,
+    read_delivered_lines,
+    read_yearly_csv,
+    skipped_files,
+)
 from gigledger.sources.scratch import materialize
 from gigledger.sources.tables import (
+    edition_folder,
     read_input,
     replace_event_table,
-    replace_partitions,
     replace_table,
     set_aside,
     spread_small_input,
+    stored_columns,
+    write_partitioned,
 )
 
 
@@ -42,13 +50,20 @@ def clean_scraped(
 
 
 def clean_folder(
-    spark: SparkSession, raw_folder: str, table_path: str, aside_path: str, naming: Naming = NAMING
+    spark: SparkSession,
+    raw_folder: str,
+    table_path: str,
+    aside_path: str,
+    naming: Naming = NAMING,
+    pattern: str = CSV_FILES,
 ) -> None:
     """Clean a folder of raw CSV files and write it by edition, in place of the earlier table.
 
-    Files with another header and lines with broken quoting are listed under ``aside_path``.
+    Under ``aside_path`` are listed the files with another header, the lines with broken quoting,
+    and the files that were skipped for being empty, hidden or not named like ``pattern``.
     """
-    parsed = materialize(parse_lines(read_delivered_lines(spark, raw_folder)))
+    parsed = materialize(parse_lines(read_delivered_lines(spark, raw_folder, pattern)))
+    set_aside(skipped_files(parsed, raw_folder, pattern), f"{aside_path}/skipped_files")
     events = clean_listings(_set_faults_aside(parsed, aside_path), naming, keep=["position"])
     replace_event_table(events.drop("position"), table_path)
 
@@ -63,7 +78,7 @@ def ingest_lines(spark: SparkSession, lines_path: str, aside_path: str) -> DataF
         .where("line_no >= 1")
         .selectExpr("file_name", "line_no AS position", "line_no = 1 AS may_be_first", "line")
     )
-    return _set_faults_aside(parse_lines(lines), aside_path).drop("position")
+    return _set_faults_aside(materialize(parse_lines(lines)), aside_path).drop("position")
 
 
 def mend_table(spark: SparkSession, raw_path: str, mended_path: str, log_path: str) -> DataFrame:
@@ -87,15 +102,22 @@ def reload_edition(
     """Replace one edition with that year's scrape, leaving the files of the others untouched.
 
     Scraped rows that start in another year or in none go to ``aside_path``. Returns whether
-    anything was replaced: a scrape without rows of its own year leaves the table as it is.
+    anything was replaced: a scrape without rows of its own year leaves the table as it is. The
+    new rows have ``row_id`` and ``file_year`` if the table does.
     """
     listings = read_input(spark, raw_path, "raw_listings").where(F.col("file_year") == year)
-    fresh = materialize(clean_listings(listings, naming, keep=["row_id"]))
+    fresh = materialize(clean_listings(listings, naming, keep=["row_id", "file_year"]))
     belongs = F.col("edition").eqNullSafe(year)
     set_aside(fresh.where(~belongs), aside_path)
-    replacement = fresh.where(belongs).drop("row_id")
-    replace_partitions(replacement, table_path, "edition")
-    return not replacement.isEmpty()
+    stored = stored_columns(spark, table_path) if files.exists(spark, table_path) else None
+    unwanted = {"row_id", "file_year"} - set(stored or ["row_id"])
+    replacement = fresh.where(belongs).drop("edition", *unwanted)
+    if replacement.isEmpty():
+        return False
+    subfolders = [] if "file_year" in unwanted else ["file_year"]
+    folder = edition_folder(table_path, year)
+    write_partitioned(replacement.hint("rebalance"), folder, subfolders, keep_others=False)
+    return True
 
 
 def _set_faults_aside(parsed: DataFrame, aside_path: str) -> DataFrame:

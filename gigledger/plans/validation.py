@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gigledger.functions.text import is_event
 from gigledger.operators import quality
 from gigledger.operators.cleaning import clean_listings
-from gigledger.operators.rules import ACCURACY_RULES, STANDARD_RULES, Rule
-from gigledger.schemas import CLEAN_COLUMNS
+from gigledger.operators.rule_suggestions import suggest_rules
+from gigledger.operators.rule_tables import evaluate_rule_table, rules_in
+from gigledger.operators.rules import ACCURACY_RULES, COMPLETENESS, STANDARD_RULES, Rule
+from gigledger.schemas import CLEAN_COLUMNS, ddl
 from gigledger.settings import NAMING, Naming
 from gigledger.sources.scratch import materialize
 from gigledger.sources.tables import (
@@ -26,6 +30,8 @@ from gigledger.sources.tables import (
     spread_small_input,
 )
 
+log = logging.getLogger(__name__)
+
 
 def check_table(
     spark: SparkSession, table_path: str, results_path: str, rules: Sequence[Rule] = STANDARD_RULES
@@ -40,50 +46,98 @@ def check_user_rules(
 ) -> DataFrame:
     """Evaluate a table of user rules on a table of any schema and write one row per rule."""
     rule_table = read_input(spark, rules_path, "quality_rules")
-    outcomes = quality.evaluate_rule_table(spark.read.parquet(table_path), rule_table)
+    outcomes = evaluate_rule_table(spark.read.parquet(table_path), rule_table)
     return replace_table(outcomes, results_path)
 
 
+def propose_rules(spark: SparkSession, table_path: str, proposal_path: str) -> DataFrame:
+    """Write ``rules`` drawn from earlier editions, and their ``results`` on the newest one.
+
+    Rows that break an accuracy rule don't shape the proposal. The rules can be edited and given
+    to any job that takes a rule table.
+    """
+    events = read_checked(spark, table_path, CLEAN_COLUMNS)
+    newest = events.agg(F.max("edition")).first()[0]
+    is_trusted = (F.col("edition") < newest) & quality.meets_all(events.schema, ACCURACY_RULES)
+    rules = replace_table(suggest_rules(events.where(is_trusted)), f"{proposal_path}/rules")
+    outcomes = evaluate_rule_table(events.where(F.col("edition") == newest), rules)
+    return rules.join(replace_table(outcomes, f"{proposal_path}/results"), "rule_id")
+
+
 def record_scorecard(
-    spark: SparkSession, table_path: str, history_path: str, run_label: str
+    spark: SparkSession,
+    table_path: str,
+    history_path: str,
+    run_label: str,
+    rules_path: str | None = None,
 ) -> DataFrame:
     """Add the ``rule_results`` and the ``scorecard`` of a table to the dashboard's history.
 
-    Earlier runs stay; a run with the same label is replaced.
+    Earlier runs stay; a run with the same label is replaced. A rule table at ``rules_path`` takes
+    the place of the standard rules.
     """
-
-    def record(rows: DataFrame, name: str) -> DataFrame:
-        labelled = rows.withColumn("run_label", F.lit(run_label))
-        replace_partitions(labelled, f"{history_path}/{name}", "run_label")
-        history = read_parquet(spark, f"{history_path}/{name}", dict(labelled.dtypes))
-        return history.where(F.col("run_label") == run_label).drop("run_label")
-
-    if not run_label:
-        raise ValueError("A run needs a label.")
+    record = _recorder(history_path, run_label)
     events = read_checked(spark, table_path, CLEAN_COLUMNS)
-    outcomes = record(quality.evaluate(events), "rule_results")
+    rules = _valid_rules(spark, rules_path) if rules_path else STANDARD_RULES
+    if not rules:
+        raise ValueError(f"There is no valid rule at {rules_path}.")
+    outcomes = record(quality.evaluate(events, rules), "rule_results")
     return record(quality.scorecard(outcomes), "scorecard")
 
 
+def release(
+    spark: SparkSession,
+    raw_path: str,
+    rules_path: str,
+    release_path: str,
+    run_label: str,
+    gating: Sequence[str] = (),
+    naming: Naming = NAMING,
+) -> DataFrame:
+    """Clean raw listings, hold back those that break the ``gating`` rulesets, and score the rest.
+
+    Under ``release_path`` the ``events`` and the ``quarantine`` are replaced. ``rule_results`` and
+    the ``scorecard``, for the cleaned and for the published rows, are added under ``run_label``.
+    """
+    record, table_path = _recorder(release_path, run_label), f"{release_path}/events"
+    row_rules = [rule for rule in _valid_rules(spark, rules_path) if rule.kind != COMPLETENESS]
+    gate = [rule for rule in row_rules if rule.ruleset in gating]
+    flagged, _ = _hold_back(spark, raw_path, f"{release_path}/quarantine", gate, naming)
+    replace_event_table(flagged.where("passed").select(*CLEAN_COLUMNS), table_path)
+
+    rule_table = read_input(spark, rules_path, "quality_rules")
+    cleaned, published = flagged.select(*CLEAN_COLUMNS), read_event_table(spark, table_path)
+
+    def at_both_stages(measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        before = measure(cleaned).withColumn("stage", F.lit("cleaned"))
+        return before.union(measure(published).withColumn("stage", F.lit("published")))
+
+    outcomes = at_both_stages(lambda rows: evaluate_rule_table(rows, rule_table))
+    results = record(rule_table.join(outcomes, "rule_id"), "rule_results")
+    breaches = at_both_stages(lambda rows: quality.breaches(rows, row_rules))
+    return record(quality.stage_scorecard(results, breaches), "scorecard")
+
+
 def publish_valid(
     spark: SparkSession,
     raw_path: str,
     table_path: str,
     quarantine_path: str,
     naming: Naming = NAMING,
+    rules_path: str | None = None,
 ) -> DataFrame:
     """Clean raw listings, publish those that meet the accuracy rules and quarantine the others.
 
-    Returns each raw row's ``outcome`` according to the written tables, after checking that
-    they account for all of the input.
+    The row-level rules of a table at ``rules_path`` take the place of the accuracy rules. Returns
+    each raw row's ``outcome`` according to the written tables, after checking that they account
+    for all of the input.
     """
-    listings = read_input(spark, raw_path, "raw_listings")
-    events = clean_listings(spread_small_input(listings, raw_path), naming, keep=["row_id"])
-    flagged = quality.flag_rows(materialize(events), ACCURACY_RULES)
+    rules = _valid_rules(spark, rules_path) if rules_path else ACCURACY_RULES
+    gate = [rule for rule in rules if rule.kind != COMPLETENESS]
+    flagged, quarantined = _hold_back(spark, raw_path, quarantine_path, gate, naming)
     replace_event_table(flagged.where("passed").selectExpr("row_id", *CLEAN_COLUMNS), table_path)
-    failures = flagged.where("NOT passed").select("row_id", "failed_rules")
-    quarantined = set_aside(listings.join(failures, "row_id"), quarantine_path)
 
+    listings = read_input(spark, raw_path, "raw_listings")
     none_failed = "CAST(array() AS array<int>)"
     published = read_event_table(spark, table_path, row_id="bigint")
     excluded = listings.where(~is_event("name", naming))
@@ -96,3 +150,37 @@ def publish_valid(
     if accounted != read:
         raise RuntimeError(f"{read} rows were read, but the outputs account for {accounted}.")
     return outcomes
+
+
+def _hold_back(
+    spark: SparkSession, raw_path: str, quarantine_path: str, gate: Sequence[Rule], naming: Naming
+) -> tuple[DataFrame, DataFrame]:
+    """All clean rows with their flags, and the quarantine: the raw rows of those that fail."""
+    listings = read_input(spark, raw_path, "raw_listings")
+    events = clean_listings(spread_small_input(listings, raw_path), naming, keep=["row_id"])
+    flagged = quality.flag_rows(materialize(events), gate)
+    failures = flagged.where("NOT passed").select("row_id", "failed_rules")
+    return flagged, set_aside(listings.join(failures, "row_id"), quarantine_path)
+
+
+def _valid_rules(spark: SparkSession, rules_path: str) -> list[Rule]:
+    """The rules of a table that suit the clean columns. The log names the others."""
+    rules = list(rules_in(read_input(spark, rules_path, "quality_rules")))
+    schema = StructType.fromDDL(ddl(CLEAN_COLUMNS))
+    if invalid := [rule.number for rule in rules if not rule.suits(schema)]:
+        log.warning("The rules %s don't suit the clean table.", invalid)
+    return [rule for rule in rules if rule.suits(schema)]
+
+
+def _recorder(history_path: str, run_label: str) -> Callable[[DataFrame, str], DataFrame]:
+    """Stores rows under the label in a named table of the history, and reads them back."""
+    if not run_label:
+        raise ValueError("A run needs a label.")
+
+    def record(rows: DataFrame, name: str) -> DataFrame:
+        labelled = rows.withColumn("run_label", F.lit(run_label))
+        replace_partitions(labelled, f"{history_path}/{name}", "run_label")
+        history = read_parquet(rows.sparkSession, f"{history_path}/{name}", dict(labelled.dtypes))
+        return history.where(F.col("run_label") == run_label).drop("run_label")
+
+    return record

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from gigledger.functions import tags, text
 from gigledger.operators import cleaning, timetables
-from gigledger.plans import backfill, transformation
+from gigledger.operators.listings import table_changes
+from gigledger.plans import backfill, refresh, transformation
 from gigledger.settings import NAMING, Naming
-from gigledger.sources.scratch import scratch_folder
+from gigledger.sources.scratch import materialize, scratch_folder
 from gigledger.sources.tables import read_event_table, read_table, replace_event_table, table_path
 
 
@@ -164,3 +165,16 @@ def yearly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder, raw_path = scratch_folder(spark), table_path(data_dir, "raw_listings")
     return backfill.backfill(spark, raw_path, f"{folder}/events", f"{folder}/ledger")
+
+
+def clean_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What applying all later visits changes about each listing of the clean table.
+
+    A listing is ``renamed`` if only its venue name differs, as when the one that gave its address
+    the shortest name has moved or gone. A deleted one is shown as it was at the start.
+    """
+    folder = scratch_folder(spark)
+    stores = f"{folder}/events", f"{folder}/state"
+    raw, updates = (table_path(data_dir, name) for name in ("raw_listings", "listing_updates"))
+    before = materialize(refresh.start_clean_table(spark, raw, *stores))
+    return table_changes(before, refresh.refresh_clean_table(spark, updates, *stores))

@@ -185,3 +185,30 @@ SELECT file_year, rows_read, coalesce(sum(total - older), 0)::bigint AS rows_loa
     AS rows_renamed,
   coalesce(sum(total), 0)::bigint AS table_rows
 FROM years LEFT JOIN after_load USING (file_year) GROUP BY ALL"""
+
+
+def _latest_cleaned(versions: str) -> str:
+    return f"""
+SELECT r.listing_id, {CLEAN_NAMES} FROM ({cleaned(f"({versions} {_LATEST} AND NOT removed)")})"""
+
+
+_LATEST = """QUALIFY row_number() OVER (
+  PARTITION BY listing_id ORDER BY scraped_at DESC, update_id DESC NULLS LAST, row_id DESC) = 1"""
+
+CLEAN_TABLE_REFRESH = f"""
+WITH versions AS (
+  SELECT *, false AS removed FROM raw_listings UNION ALL BY NAME FROM listing_updates),
+known AS (FROM versions WHERE listing_id IS NOT NULL),
+before AS MATERIALIZED ({_latest_cleaned("FROM known WHERE update_id IS NULL")}),
+after AS MATERIALIZED ({_latest_cleaned("FROM known")}),
+same AS (FROM before INTERSECT FROM after),
+alike AS (
+  SELECT * EXCLUDE (venue_name) FROM before INTERSECT SELECT * EXCLUDE (venue_name) FROM after)
+SELECT listing_id,
+  CASE WHEN listing_id IN (SELECT listing_id FROM same) THEN 'unchanged'
+       WHEN listing_id IN (SELECT listing_id FROM alike) THEN 'renamed'
+       WHEN listing_id IN (SELECT listing_id FROM before) THEN 'updated'
+       ELSE 'inserted' END AS change, {CLEAN_NAMES}
+FROM after
+UNION ALL
+SELECT listing_id, 'deleted', {CLEAN_NAMES} FROM before ANTI JOIN after USING (listing_id)"""

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gigledger.operators import pages
 from gigledger.plans import acquisition, end_to_end
-from gigledger.settings import SITE
+from gigledger.schemas import RAW_FIELDS
+from gigledger.settings import FIRST_EDITION, SITE
 from gigledger.sources.raw_csv import read_yearly_csv
 from gigledger.sources.scratch import scratch_folder
 from gigledger.sources.tables import read_table, table_path
@@ -50,6 +54,25 @@ def scrape_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_yearly_csv(spark, f"{folder}/raw", "agenda_year")
 
 
+def year_rescrape(
+    spark: SparkSession, data_dir: str, years: Sequence[int] | None = None
+) -> DataFrame:
+    """The exported raw files after the first and the latest year have been scraped again.
+
+    ``redone`` marks the rows of those years. A year without an agenda page stays as it was, and
+    one whose links lead to no usable page ends without rows.
+    """
+    folder, inputs = scratch_folder(spark), _page_paths(data_dir)
+    acquisition.export_raw(spark, table_path(data_dir, "raw_listings"), f"{folder}/raw")
+    if years is None:
+        latest = read_table(spark, data_dir, "agenda_pages").agg(F.max("agenda_year")).first()[0]
+        years = sorted({FIRST_EDITION, latest} - {None})
+    redone = acquisition.scrape(spark, *inputs, f"{folder}/raw", f"{folder}/missing", years=years)
+    return read_yearly_csv(spark, f"{folder}/raw", "file_year").select(
+        "file_year", F.col("file_year").isin(redone).alias("redone"), *RAW_FIELDS
+    )
+
+
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linked pages that still have no usable fetch.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gigledger.operators import distributions, editions, genres
+from gigledger.operators import distributions, editions, genres, series
 from gigledger.plans import reporting
 from gigledger.sources.scratch import scratch_folder
 from gigledger.sources.tables import read_table, table_path
@@ -93,3 +93,12 @@ def genre_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     ``lift`` of 1 is what independent genres would give.
     """
     return genres.genre_bundles(read_table(spark, data_dir, EVENTS))
+
+
+def event_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recurring series of each event, despite guests, numbers, co-hosts and typos in titles.
+
+    Each row also tells how many events, editions and addresses its series has; with one event it
+    is a one-off.
+    """
+    return series.event_series(read_table(spark, data_dir, EVENTS))

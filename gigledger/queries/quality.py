@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gigledger.operators import profiling, quality
+from gigledger.operators import festival_week, profiling, quality
 from gigledger.operators.rules import ACCURACY_RULES, COMPLETENESS_RULES
 from gigledger.plans import validation
 from gigledger.sources.scratch import scratch_folder
@@ -63,6 +65,29 @@ def quality_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.check_user_rules(spark, table, rules, scratch_folder(spark))
 
 
+def quality_rule_suggest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules drawn from the accurate rows of earlier editions, tried on the newest edition.
+
+    They ask for the completeness seen so far, and for numbers and lengths within the range that
+    leaves out one value in 200 at either end. Without an earlier edition there are none.
+    """
+    tried = validation.propose_rules(spark, table_path(data_dir, EVENTS), scratch_folder(spark))
+    outcome = ["outcome", "checked_rows", "failed_rows", "pass_share"]
+    return tried.select("column_name", "kind", "min_value", "max_value", *outcome)
+
+
+def rule_table_publish(
+    spark: SparkSession, data_dir: str, gating: Sequence[str] = ("plausible", "map")
+) -> DataFrame:
+    """How each set of user rules scores before and after the gating sets hold rows back.
+
+    A row that fails several rules of a set counts once. Invalid rules are counted but don't
+    enter the score.
+    """
+    inputs = table_path(data_dir, "raw_listings"), table_path(data_dir, "quality_rules")
+    return validation.release(spark, *inputs, scratch_folder(spark), "latest", gating)
+
+
 def quality_by_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     """All standard rules edition by edition, flagging those that newly fail.
 
@@ -91,6 +116,15 @@ def quality_gate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.publish_valid(spark, raw_path, f"{folder}/events", f"{folder}/quarantine")
 
 
+def festival_week_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings dated outside the five busiest days of the year they were scraped for.
+
+    Of equally busy spans the earliest counts. ``days_off`` is negative before it, and the
+    ``reason`` tells a mistyped year from a date elsewhere in the right one.
+    """
+    return festival_week.outside_festival_week(read_table(spark, data_dir, "raw_listings"))
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, variety, lengths and the commonest value of each raw field per year.
 

@@ -1,7 +1,7 @@
 """The quality and profiling queries in DuckDB SQL."""
 
-from gigledger.queries.cleaning_sql import TYPED
-from gigledger.schemas import RAW_FIELDS, TABLES
+from gigledger.queries.cleaning_sql import CLEAN_NAMES, CLEANED, TYPED
+from gigledger.schemas import CLEAN_COLUMNS, RAW_FIELDS, TABLES, Columns
 
 # Each rule's column, its test of a row (null: not checked) and the share that must be exceeded.
 _RULES = """
@@ -80,43 +80,111 @@ FROM (SELECT *, location AS venue_name FROM {TYPED}), {_TESTS}
 WHERE rule_no <= 9 GROUP BY r.row_id, is_event"""
 
 
-def _measures(column: str, data_type: str) -> list[str]:
+def _measures(column: str, data_type: str, events: str) -> list[str]:
     measures = {"completeness": f"IF({column} IS NULL, NULL, 0)"}
     if "string" in data_type:
         measures["length"] = f"len({column})"
     elif data_type not in ("date", "boolean"):
         measures["values"] = column
     return [
-        f"SELECT '{column}' AS column_name, '{kind}' AS kind, {x}::double AS x"
-        " FROM published_events"
+        f"SELECT event_id, '{column}' AS column_name, '{kind}' AS kind, {x}::double AS x"
+        f" FROM {events}"
         for kind, x in measures.items()
     ]
 
 
+def _measured(events: str, columns: Columns = CLEAN_COLUMNS) -> str:
+    selects = [measure for column in columns.items() for measure in _measures(*column, events)]
+    return f"({' UNION ALL '.join(selects)})"
+
+
 def _in_range(x: str) -> str:
     return f"""NOT isnan({x})
       AND (min_value IS NULL OR {x} > min_value OR (bounds_included AND {x} = min_value))
       AND (max_value IS NULL OR {x} < max_value OR (bounds_included AND {x} = max_value))"""
 
 
-_MEASURES = " UNION ALL ".join(
-    measure for column in TABLES["published_events"].items() for measure in _measures(*column)
-)
+def _tested(rules: str, measured: str) -> str:
+    """Whether each event is ``ok`` under each valid rule; null if it isn't checked."""
+    return f"""(
+SELECT event_id, rule_id, ruleset, kind, CASE WHEN kind = 'completeness' THEN x IS NOT NULL
+  WHEN x IS NULL THEN IF(skip_nulls, NULL, false) ELSE {_in_range("x")} END AS ok
+FROM {rules} JOIN {measured} USING (column_name, kind))"""
+
 
-QUALITY_RULE_TABLE = f"""
-WITH counts AS (
-  SELECT rule_id, count(ok) AS checked_rows, count(*) FILTER (NOT ok) AS failed_rows,
-    count(*) FILTER (ok) / nullif(count(ok), 0) AS pass_share
-  FROM (SELECT rule_id, CASE WHEN kind = 'completeness' THEN x IS NOT NULL
-          WHEN x IS NULL THEN IF(skip_nulls, NULL, false) ELSE {_in_range("x")} END AS ok
-        FROM quality_rules JOIN ({_MEASURES}) USING (column_name, kind))
-  GROUP BY rule_id)
+def _judged(rules: str, measured: str) -> str:
+    return f"""(
 SELECT rule_id,
   CASE WHEN checked_rows IS NULL THEN 'invalid'
        WHEN IF(kind = 'completeness', {_in_range("pass_share")}, pass_share = 1) THEN 'passed'
        ELSE 'failed' END AS outcome,
   checked_rows, failed_rows, pass_share
-FROM quality_rules LEFT JOIN counts USING (rule_id)"""
+FROM {rules} LEFT JOIN (
+  SELECT rule_id, count(ok) AS checked_rows, count(*) FILTER (NOT ok) AS failed_rows,
+    count(*) FILTER (ok) / nullif(count(ok), 0) AS pass_share
+  FROM {_tested(rules, measured)} GROUP BY rule_id) USING (rule_id))"""
+
+
+def _stage_scores(stage: str) -> str:
+    return f"""
+SELECT ruleset, '{stage}' AS stage, (SELECT count(*) FROM {stage}) AS row_count,
+  (SELECT count(*) FROM breaches SEMI JOIN {stage} USING (event_id)
+   WHERE breaches.ruleset = quality_rules.ruleset) AS breaking_rows,
+  count(*) FILTER (outcome = 'passed') AS rules_passed,
+  count(*) FILTER (outcome = 'failed') AS rules_failed,
+  count(*) FILTER (outcome = 'invalid') AS rules_invalid,
+  rules_passed / nullif(rules_passed + rules_failed, 0) AS score,
+  coalesce(list(rule_id ORDER BY rule_id) FILTER (outcome = 'failed'), []) AS failed_rules
+FROM quality_rules JOIN {_judged("quality_rules", _measured(stage))} USING (rule_id)
+GROUP BY ruleset"""
+
+
+_ALL_MEASURED = _measured("published_events", TABLES["published_events"])
+
+QUALITY_RULE_TABLE = f"FROM {_judged('quality_rules', _ALL_MEASURED)}"
+
+RULE_TABLE_PUBLISH = f"""
+WITH cleaned AS MATERIALIZED (SELECT r.row_id AS event_id, {CLEAN_NAMES} FROM {CLEANED}),
+breaches AS MATERIALIZED (
+  SELECT DISTINCT event_id, ruleset FROM {_tested("quality_rules", _measured("cleaned"))}
+  WHERE kind != 'completeness' AND NOT ok),
+published AS MATERIALIZED (
+  FROM cleaned ANTI JOIN (FROM breaches WHERE ruleset IN ('plausible', 'map')) USING (event_id))
+{_stage_scores("cleaned")} UNION ALL {_stage_scores("published")}"""
+
+QUALITY_RULE_SUGGEST = f"""
+WITH trial AS MATERIALIZED (FROM published_events QUALIFY edition = max(edition) OVER ()),
+history AS MATERIALIZED (
+  FROM published_events ANTI JOIN (
+    SELECT event_id FROM published_events, {_TESTS} WHERE rule_no <= 9 AND NOT ok) USING (event_id)
+  WHERE edition < (SELECT max(edition) FROM trial)),
+seen AS (
+  SELECT column_name, kind, 100 * count(x) // count(*) AS filled,
+    list(x ORDER BY x) FILTER (isfinite(x)) AS xs, (len(xs) + 199) // 200 AS k
+  FROM {_measured("history")} WHERE column_name != 'edition' GROUP BY column_name, kind),
+rules AS MATERIALIZED (
+  SELECT column_name || kind AS rule_id, '' AS ruleset, column_name, kind,
+    IF(kind = 'completeness', filled / 100, xs[k]) AS min_value,
+    IF(kind = 'completeness', NULL, xs[-k]) AS max_value,
+    true AS bounds_included, true AS skip_nulls
+  FROM seen WHERE kind = 'completeness' OR k > 0)
+SELECT column_name, kind, min_value, max_value, outcome, checked_rows, failed_rows, pass_share
+FROM rules JOIN {_judged("rules", _measured("trial"))} USING (rule_id)"""
+
+FESTIVAL_WEEK_AUDIT = f"""
+WITH dated AS MATERIALIZED (
+  SELECT r.row_id, r.file_year, start_date FROM {TYPED} WHERE is_event AND start_date IS NOT NULL),
+weeks AS (
+  SELECT file_year, week_start
+  FROM (SELECT DISTINCT file_year, start_date AS week_start FROM dated
+        WHERE year(start_date) = file_year) JOIN dated USING (file_year)
+  WHERE start_date BETWEEN week_start AND week_start + 4 GROUP BY file_year, week_start
+  QUALIFY row_number() OVER (PARTITION BY file_year ORDER BY count(*) DESC, week_start) = 1)
+SELECT row_id, file_year, start_date, week_start,
+  (start_date - IF(start_date < week_start, week_start, week_start + 4))::int AS days_off,
+  IF(year(start_date) = file_year, 'off_week', 'other_year') AS reason
+FROM dated LEFT JOIN weeks USING (file_year)
+WHERE week_start IS NULL OR start_date NOT BETWEEN week_start AND week_start + 4"""
 
 _RAW_VALUES = f"""(
 SELECT file_year, unnest({list(RAW_FIELDS)}) AS field, unnest([{", ".join(RAW_FIELDS)}]) AS value

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from gigledger.schemas import RAW_COLUMNS, RAW_FIELDS, ddl
+from gigledger.sources import files
+from gigledger.sources.tables import no_rows
+
+CSV_FILES = "*.{csv,CSV,csv.gz}"
 
 DIALECT = {
     "header": "true",
@@ -26,40 +32,71 @@ def write_yearly_csv(
 ) -> None:
     """Write the raw fields into one folder per value of the column ``year``."""
     (
-        listings.select(year, *RAW_FIELDS)
-        .hint("rebalance", year)
-        .write.mode("overwrite")
-        .options(**DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
+        _writer(listings.select(year, *RAW_FIELDS).hint("rebalance", year))
         .option("partitionOverwriteMode", "dynamic" if keep_other_years else "static")
         .partitionBy(year)
         .csv(path)
     )
 
 
+def write_empty_year(spark: SparkSession, path: str, year: str, value: int) -> None:
+    """Write a year that has no listings as a file with just the header."""
+    _writer(no_rows(spark, RAW_COLUMNS)).csv(f"{path}/{year}={value:d}")
+
+
+def year_column(spark: SparkSession, path: str, default: str) -> str:
+    """What the years' folders at ``path`` are named after, if there are any."""
+    folders = files.matching(spark, f"{path}/*=*")
+    return folders[0].rpartition("/")[2].partition("=")[0] if folders else default
+
+
+def _writer(listings: DataFrame) -> DataFrameWriter:
+    options = {**DIALECT, "emptyValue": "", "maxRecordsPerFile": ROWS_PER_FILE}
+    return listings.write.mode("overwrite").options(**options)
+
+
 def read_yearly_csv(
     spark: SparkSession, path: str, year: str, *, with_file_name: bool = False
 ) -> DataFrame:
     """Read what ``write_yearly_csv`` wrote. A changed header or a damaged row is an error."""
+    folders = year_column(spark, path, year)
     origin = ["_metadata.file_path AS file_name"] if with_file_name else []
     return (
-        spark.read.schema(ddl({**RAW_COLUMNS, year: "int"}))
+        spark.read.schema(ddl({**RAW_COLUMNS, folders: "int"}))
         .options(**DIALECT, multiLine="true", enforceSchema="false", mode="FAILFAST")
         .csv(path)
-        .selectExpr(year, *RAW_FIELDS, *origin)
+        .selectExpr(f"{folders} AS {year}", *RAW_FIELDS, *origin)
     )
 
 
-def read_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``line`` of the files below a folder, with its ``file_name`` and ``position``.
+def read_delivered_lines(spark: SparkSession, folder: str, pattern: str = CSV_FILES) -> DataFrame:
+    """Each ``line`` of the matching files below a folder, with its ``file_name`` and ``position``.
 
     Files from outside can't be trusted to be well formed, so they are read as text, large ones
     in many splits; a line of the first split ``may_be_first``. Positions rise within a split
     and hold for one scan only, so the rows must be stored before they are used twice.
     """
-    text = spark.read.options(lineSep="\n", recursiveFileLookup="true").text(folder)
+    text = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
     return text.selectExpr(
         "_metadata.file_path AS file_name",
         "monotonically_increasing_id() AS position",
         "_metadata.file_block_start = 0 AS may_be_first",
         "value AS line",
     )
+
+
+def skipped_files(lines: DataFrame, folder: str, pattern: str = CSV_FILES) -> DataFrame:
+    """The files below a folder that gave none of the ``lines``.
+
+    They are empty, don't match the pattern, or begin with a dot or an underscore, which hides them
+    from Spark.
+    """
+    spark = lines.sparkSession
+    found = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+    top = min(path.count("/") for path in files.matching(spark, folder))
+    for depth in range(max((path.count("/") - top for path in found), default=1)):
+        found += files.matching(spark, f"{folder}/{'*/' * depth}[._]{pattern}")
+    present = spark.createDataFrame(pa.table({"file_name": pa.array(found, pa.string())}))
+    # A location without a host is written with one slash or with three.
+    name = F.regexp_replace("file_name", "^([^/]*)///", "$1/").alias("file_name")
+    return present.select(name).join(lines.select(name).distinct(), "file_name", "left_anti")

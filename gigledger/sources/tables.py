@@ -15,6 +15,7 @@ log = logging.getLogger(__name__)
 
 ROW_GROUP_BYTES = 128 << 20
 MIN_TASK_BYTES = 64 << 10
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,18 +27,22 @@ def read_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     return spark.read.schema(ddl(columns)).parquet(path).selectExpr(*columns)
 
 
+def stored_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """The columns of a table; ``None`` for a partitioned one without a file to tell them."""
+    try:
+        return spark.read.parquet(path).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+
+
 def read_checked(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Like ``read_parquet``, but refuse files that lack one of the columns.
 
     Spark would read it as null, and the job would replace a good output with a useless one.
     """
-    try:
-        stored = spark.read.parquet(path).columns
-    except AnalysisException as error:
-        # A partitioned table without rows has no file to tell its columns.
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        stored = columns
+    stored = stored_columns(spark, path) or columns
     missing = [name for name in columns if name not in stored]
     if missing:
         raise ValueError(f"The table at {path} lacks {', '.join(missing)}.")
@@ -99,6 +104,10 @@ def replace_event_table(events: DataFrame, path: str) -> None:
     write_partitioned(events.hint("rebalance", "edition"), path, ["edition"], keep_others=False)
 
 
+def edition_folder(path: str, edition: int | None) -> str:
+    return f"{path}/edition={NULL_PARTITION if edition is None else int(edition)}"
+
+
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions that ``rows`` fall into; the files of all others stay untouched."""
     write_partitioned(rows.hint("rebalance", *partition_by), path, partition_by, keep_others=True)

@@ -34,6 +34,17 @@ def scrape_to_csv(folder: str) -> Iterator[tuple]:
             yield link["agenda_year"], *page["listing"].values()
 
 
+def year_rescrape(folder: str) -> Iterator[tuple]:
+    with_agenda = {page["agenda_year"] for page in load(folder, "agenda_pages")}
+    redone = with_agenda & {2005, max(with_agenda)}
+    for year, *fields in scrape_to_csv(folder):
+        if year in redone:
+            yield year, True, *fields
+    for listing in load(folder, "raw_listings"):
+        if listing["file_year"] not in redone:
+            yield listing["file_year"], False, *(listing[field] or None for field in RAW_FIELDS)
+
+
 def crawl_frontier(folder: str) -> Iterator[tuple]:
     years = defaultdict(list)
     for link in _links(folder):

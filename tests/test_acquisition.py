@@ -71,6 +71,23 @@ def test_scraping_one_year_keeps_the_files_of_the_others(spark, tmp_path, crawl)
     assert names_in(tmp_path / "raw/agenda_year=2020") == ["Unlinked"]
 
 
+def test_a_year_that_lost_all_its_pages_has_no_rows_left(spark, tmp_path, crawl):
+    scrape(spark, *crawl, f"{tmp_path}/raw", f"{tmp_path}/missing")
+    before = file_versions(tmp_path / "raw/agenda_year=2019")
+    newer = store(tmp_path / "newer", "agenda_pages", [agenda(2020, 3)])
+    assert scrape(spark, newer, crawl[1], f"{tmp_path}/raw", f"{tmp_path}/missing") == [2020]
+    assert file_versions(tmp_path / "raw/agenda_year=2019") == before
+    years = read_yearly_csv(spark, f"{tmp_path}/raw", "agenda_year").select("agenda_year")
+    assert_same_rows(years, [(2019,)] * 2)
+
+
+def test_only_chosen_years_with_an_agenda_are_scraped(spark, tmp_path, crawl, caplog):
+    outputs = f"{tmp_path}/raw", f"{tmp_path}/missing"
+    assert scrape(spark, *crawl, *outputs, years=[1999, 2020]) == [2020]
+    assert [folder.name for folder in (tmp_path / "raw").glob("*=*")] == ["agenda_year=2020"]
+    assert "[1999] have no agenda" in caplog.text
+
+
 def test_next_crawl_gets_the_failed_and_the_unfetched_urls(spark, tmp_path, crawl):
     plan_crawl(spark, *crawl, f"{tmp_path}/next")
     expected = [(f"{URL}2", "failed"), (f"{URL}3", "unfetched")]

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from gigledger.plans.backfill import backfill
+from gigledger.plans.backfill import backfill, loaded_so_far
 from gigledger.queries.cleaning_sql import CLEAN_LISTINGS, YEARLY_BACKFILL
 from gigledger.sources.tables import read_event_table
-from tests.support import Stopped, assert_matches_sql, file_versions, store
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, file_versions, store
 
 # Per scraped year: the edition, address and venue of its listings.
 YEARS = {
@@ -55,13 +55,33 @@ def test_later_years_rename_older_rows_and_spare_other_editions(load, tmp_path):
     assert file_versions(tmp_path / "events") == everything
 
 
-def test_a_half_loaded_year_is_redone_without_doubling_rows(load, tmp_path, stop_at):
+def test_a_half_loaded_year_is_redone_without_doubling_rows(spark, load, tmp_path, stop_at):
     stop_at("2018/_FINISHED")
     with pytest.raises(Stopped):
         load(*YEARS)
-    for half_written in (tmp_path / "events/edition=2017").glob("part-*"):
-        half_written.write_bytes(b"PAR1")
+    stored = file_versions(tmp_path / "events")
+    finished = {name: at for name, at in stored.items() if "file_year=2018" not in name}
+    [half_written] = (tmp_path / "events/edition=2017/file_year=2018").glob("part-*")
+    half_written.write_bytes(b"PAR1")
+
+    so_far = loaded_so_far(spark, f"{tmp_path}/events", f"{tmp_path}/ledger")
+    assert_same_rows(so_far.select("venue_name"), zip(["Cellar", "Old Hall", "Old Hall", None]))
     load()
+    assert len(finished) == 3 and finished.items() <= file_versions(tmp_path / "events").items()
+
+
+@pytest.mark.parametrize("is_stopped", [False, True])
+def test_late_rows_of_a_finished_year_are_loaded(load, tmp_path, stop_at, is_stopped):
+    load(2016)
+    late = {"file_year": 2016, "name": "Late", "address": "New Way 4", "location": "Loft"}
+    store(tmp_path, "raw_listings", [late])
+    if is_stopped:
+        stop_at("2017/_STARTED", after=True)
+        with pytest.raises(Stopped):
+            load(2017)
+        load()
+    else:
+        load(2017)
 
 
 def test_a_year_without_events_is_recorded_and_changes_nothing(load, tmp_path):

@@ -66,6 +66,23 @@ def test_venue_names_are_broadcast_only_while_they_are_small(spark, shuffling_sp
     assert re.search(r"SortMergeJoin\nLeft keys \[2\]: \[address#\d+, _slice", plan_of(large))
 
 
+def test_busy_addresses_are_found_without_another_pass_over_the_listings(shuffling_spark):
+    passes = shuffling_spark.sparkContext.accumulator(0)
+
+    def count_pass(batches):
+        passes.add(1)
+        return batches
+
+    listings = read_table(shuffling_spark, data_dir("sf0.001"), "raw_listings")
+    clean_listings(listings.mapInArrow(count_pass, listings.schema), keep=["row_id"]).toArrow()
+    assert passes.value == 2
+
+
+def test_the_crawl_frontier_extracts_no_fields(spark, monkeypatch):
+    monkeypatch.delattr("gigledger.operators.pages.listings_on")
+    assert not QUERIES["crawl_frontier"](spark, data_dir("sf0.001")).isEmpty()
+
+
 def test_cleaning_generates_no_method_too_long_for_the_jvm_to_compile(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

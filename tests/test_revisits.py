@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from gigledger.plans import revisits
+from gigledger.plans import refresh, revisits
 from gigledger.queries.listings_sql import LISTING_UPSERT
 from gigledger.sources.tables import table_path
-from tests.support import Stopped, assert_matches_sql, load, store, tuples, written
+from tests.support import Stopped, assert_matches_sql, file_versions, load, store, tuples, written
 
 
 def test_updates_may_be_applied_in_any_batches_and_twice(spark, tmp_path, folders):
@@ -36,3 +36,25 @@ def test_a_stopped_merge_leaves_the_earlier_table_readable(spark, tmp_path, stop
         revisits.merge_updates(spark, updates, table)
     assert tuples(revisits.listing_table(spark, table).read().select("name")) == [("Before",)]
     assert tuples(revisits.merge_updates(spark, updates, table).select("name")) == [("After",)]
+
+
+@pytest.mark.parametrize("marker", ["_STAGED", "1-changes/_COMMITTED"])
+def test_a_stopped_refresh_is_completed_and_spares_other_editions(spark, tmp_path, stop_at, marker):
+    def listing(number: int, year: int, address: str, venue: str) -> dict:
+        place = {"address": address, "location": venue}
+        return {"listing_id": number, "name": "Fog", "start_date": f"{year}-10-18", **place}
+
+    quiet = listing(3, 2016, "Row 3", "Loft")
+    raw = [listing(1, 2018, "Lane 1", "Old Hall"), listing(2, 2019, "Lane 1", "Hall"), quiet]
+    updates = [{"listing_id": 2, "removed": True}, quiet, listing(4, 2020, "Row 3", "The Loft")]
+    stores = f"{tmp_path}/events", f"{tmp_path}/state"
+    refresh.start_clean_table(spark, store(tmp_path, "raw_listings", raw), *stores)
+    untouched = file_versions(tmp_path / "events/edition=2016")
+
+    batch = store(tmp_path, "listing_updates", updates)
+    stop_at(marker)
+    with pytest.raises(Stopped):
+        refresh.refresh_clean_table(spark, batch, *stores)
+    table = refresh.refresh_clean_table(spark, batch, *stores).select("listing_id", "venue_name")
+    assert sorted(tuples(table)) == [(1, "Old Hall"), (3, "Loft"), (4, "Loft")]
+    assert file_versions(tmp_path / "events/edition=2016") == untouched

@@ -8,6 +8,7 @@ import pytest
 
 from gigledger.functions.csv_line import HEADER
 from gigledger.plans import transformation
+from gigledger.plans.backfill import backfill
 from gigledger.schemas import CLEAN_COLUMNS, TABLES
 from gigledger.settings import Naming
 from gigledger.sources.tables import read_event_table
@@ -57,6 +58,9 @@ def test_folder_is_cleaned_without_foreign_files_and_broken_lines(spark, tmp_pat
         "a.csv": f'\ufeff{HEADER.upper()}\r\n"Fog, ""live""!",2019-10-18,,Vo Hall,lane 1\r\n\r\n',
         "b 2.csv": f'{HEADER}\nDub,2020-10-18,,Vo,LANE 1{"," * 20}\n"cut off\n{HEADER}',
         "header_only.csv": HEADER,
+        "a.csv.bak": f"{HEADER}\nLost\n",
+        "_hidden.csv": f"{HEADER}\nLost\n",
+        "empty.csv": "",
         "late_header.csv": f"\n{HEADER}\nLost\n",
         "swapped.csv": HEADER.replace("genre,lineup", "lineup,genre") + "\nLost\n",
     }
@@ -72,6 +76,8 @@ def test_folder_is_cleaned_without_foreign_files_and_broken_lines(spark, tmp_pat
     rejected = written(tmp_path / "aside/rejected_files", "file_name")
     assert sorted(Path(name).name for (name,) in rejected) == ["late_header.csv", "swapped.csv"]
     assert written(tmp_path / "aside/broken_lines", "broken_line") == [('"cut off',)]
+    skipped = written(tmp_path / "aside/skipped_files", "file_name")
+    assert {Path(name).name for (name,) in skipped} == {"a.csv.bak", "_hidden.csv", "empty.csv"}
 
 
 def test_a_file_read_in_many_splits_loses_only_its_header(spark, tmp_path):
@@ -109,6 +115,40 @@ def test_reload_replaces_one_edition_and_touches_no_other(spark, tmp_path):
     assert_same_rows(names_by_edition(spark, table), expected)
     assert file_versions(f"{table}/edition=2018") == before
     assert written(aside, "event_name") == [("STRAY",)]
+    assert written(f"{table}/edition=2019", "row_id", "event_name") == [(1, "FRESH")]
+
+
+def test_reload_keeps_the_layout_of_a_backfilled_table(spark, tmp_path):
+    table = f"{tmp_path}/events"
+    history = [listing("Kept", 2018, file_year=2018), listing("Stale", 2019, file_year=2018)]
+    backfill(spark, store(tmp_path / "old", "raw_listings", history), table, f"{tmp_path}/ledger")
+    raw = store(tmp_path, "raw_listings", [listing("Fresh", 2019)])
+    transformation.reload_edition(spark, raw, table, f"{tmp_path}/aside", 2019)
+    stored = spark.read.parquet(table).select("edition", "file_year", "row_id", "event_name")
+    assert_same_rows(stored, [(2018, 2018, 1, "KEPT"), (2019, 2019, 1, "FRESH")])
+
+
+def test_mending_invents_no_value(spark, tmp_path):
+    def night(start: str, end: str) -> dict:
+        return {"start_date": f"2019-10-18T{start}", "end_date": f"2019-10-18T{end}"}
+
+    rows = [
+        night("24:00", "05:00"),
+        {"capacity": "Max. 250 people", "price": "Door: 12.50."},
+        night("23:00", "22:00"),
+        night("14:00", "11:00"),
+        {"price": "Door: 1.250,00"},
+        *({"capacity": text} for text in ("2k", "5 thousand", "Room 2")),
+    ]
+    raw = store(tmp_path, "raw_listings", rows)
+    log = transformation.mend_table(spark, raw, f"{tmp_path}/mended", f"{tmp_path}/log")
+    expected = [
+        (1, "start_date", "2019-10-19T00:00"),
+        (1, "end_date", "2019-10-19T05:00"),
+        (2, "capacity", "250"),
+        (2, "price", "Door: 12,50."),
+    ]
+    assert_same_rows(log.drop("old_value"), expected)
 
 
 def test_mending_rewrites_what_is_clear_and_nothing_else(spark, tmp_path):

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 
 from gigledger.operators import quality
+from gigledger.operators.rule_tables import evaluate_rule_table
 from gigledger.operators.rules import VALUES, Rule
 from gigledger.plans import validation
 from tests.support import assert_same_rows, file_versions, frame, store, tuples, written
@@ -58,6 +60,27 @@ def test_user_rules_are_data_and_never_code(spark, tmp_path):
     )
 
 
+def test_thousands_of_rules_each_get_their_outcome(spark):
+    chance, values = random.Random(2), [None, math.nan, math.inf, -0.0, *map(float, range(50))]
+    events = frame(spark, "published_events", [{"latitude": value} for value in values])
+    bounds = [*values[:4] * 100, -math.inf, *(n / 32 for n in range(-32, 1700))]
+    rules, expected = [], []
+    for number in range(1, 6001):
+        low, high = chance.choices(bounds, k=2)
+        included, skips = chance.choices([True, False], k=2)
+        options = {"bounds_included": included, "skip_nulls": skips, "kind": VALUES}
+        rules.append({"column_name": "latitude", "min_value": low, "max_value": high, **options})
+        good = sum(
+            (low is None or low < value or (included and low == value))
+            and (high is None or value < high or (included and value == high))
+            for value in values[2:]
+        )
+        expected.append((number, len(values) - skips, len(values) - skips - good))
+    rule_table = frame(spark, "quality_rules", rules)
+    outcomes = evaluate_rule_table(events, rule_table, rules_per_scan=4000)
+    assert_same_rows(outcomes.select("rule_id", "checked_rows", "failed_rows"), expected)
+
+
 def test_a_scorecard_replaces_only_the_run_with_its_label(spark, tmp_path):
     history = f"{tmp_path}/history"
     poor = store(tmp_path / "poor", "published_events", [{"edition": 1970}])
@@ -90,3 +113,27 @@ def test_the_gate_splits_rows_between_table_and_quarantine(spark, tmp_path):
     assert_same_rows(outcomes, expected)
     assert written(outputs[0], "event_name", "venue_name") == [("FOG", "Vo")]
     assert written(outputs[1], "name", "capacity", "failed_rules") == [("Dub", " 0", [1, 5, 8])]
+
+
+def test_the_gate_and_the_scorecard_take_a_rule_table(spark, tmp_path):
+    rules = [{"kind": VALUES, "column_name": name, "max_value": 99.0} for name in ("capacity", "x")]
+    own = {"rules_path": store(tmp_path, "quality_rules", rules)}
+    raw = store(tmp_path, "raw_listings", [{"name": "Fog", "capacity": n} for n in ("99", "100")])
+    outcomes = validation.publish_valid(spark, raw, f"{tmp_path}/out", f"{tmp_path}/held", **own)
+    assert_same_rows(outcomes, [(1, "published", []), (2, "quarantined", [1])])
+    card = validation.record_scorecard(spark, f"{tmp_path}/out", f"{tmp_path}/history", "1", **own)
+    assert_same_rows(card.select("ruleset", "rules", "score"), [("own", 1, 1.0), ("all", 1, 1.0)])
+
+
+def test_a_release_replaces_its_tables_and_keeps_the_results_of_other_labels(spark, tmp_path):
+    rules = store(tmp_path, "quality_rules", [{"kind": VALUES, "column_name": "capacity"}])
+    paths = store(tmp_path, "raw_listings", [{"name": "Fog"}]), rules, f"{tmp_path}/out"
+    card = validation.release(spark, *paths, "strict", ["own"]).drop("ruleset")
+    scores = (0, 1, 0, 0.0, [1])
+    assert_same_rows(card, [("cleaned", 1, 1, *scores), ("published", 0, 0, *scores)])
+    assert written(tmp_path / "out/quarantine", "name", "failed_rules") == [("Fog", [1])]
+
+    validation.release(spark, *paths, "lenient")
+    assert written(tmp_path / "out/events", "event_name") == [("FOG",)]
+    assert written(tmp_path / "out/quarantine", "name") == []
+    assert len(written(tmp_path / "out/scorecard", "score")) == 4
