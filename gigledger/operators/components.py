@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gigledger.operators.joins import lookup
+from gigledger.operators.joins import lookup, sized
 from gigledger.sources.scratch import materialize, materialize_result
 
 
@@ -32,42 +32,46 @@ def linked_tokens(mentions: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` with an edge (``a``, ``b``) to another, a node of its ``component``."""
+    """For each ``node`` with an edge (``a``, ``b``) to another, the least of its ``component``."""
     return materialize_result(edges.sparkSession, lambda: _contract(edges))
 
 
 def _contract(edges: DataFrame) -> DataFrame:
     edges, remaining = _simple(edges)
-    merges, order = [], "other"
+    merges, order, is_shuffled = [], "other", False
     while remaining or not merges:
-        merges.append(materialize(_merge_targets(edges, order)))
+        is_shuffled |= order != "other"
+        pointers = materialize(
+            edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
+            .groupBy("node")
+            .agg(F.expr(f"min_by(other, {order}) AS component"), F.count("*").alias("degree"))
+        )
+        # Only a node of high degree can be a hot key in this step's joins.
+        pointers, degrees = pointers.drop("degree"), pointers.drop("component")
+        merges.append(materialize(_follow(pointers, pointers, degrees)))
         for end in "ab":
-            targets = merges[-1].toDF(end, f"new_{end}")
-            edges = lookup(edges, targets, [end], "inner", spread_by=["a", "b"])
+            targets, counts = merges[-1].toDF(end, f"new_{end}"), degrees.toDF(end, "degree")
+            edges = lookup(edges, targets, [end], "inner", spread_by=["a", "b"], counts=counts)
         before = remaining
         edges, remaining = _simple(edges.selectExpr("new_a AS a", "new_b AS b"))
         order = "other" if 2 * remaining <= before else f"xxhash64({len(merges)}, other)"
 
     # Going back from the smallest graph, each step is joined once.
     components = merges.pop()
-    while len(merges) > 1:
-        components = materialize(_follow(merges.pop(), components))
-    return _follow(merges[0], components) if merges else components
+    while merges:
+        components = _follow(merges.pop(), components)
+        if merges or is_shuffled:
+            components = materialize(components)
+    if is_shuffled:
+        least = components.groupBy("component").agg(F.min("node")).toDF("node", "component")
+        return _follow(components, sized(least))
+    return components
 
 
-def _merge_targets(edges: DataFrame, order: str) -> DataFrame:
-    pointers = materialize(
-        edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(other, {order}) AS component"))
-    )
-    return _follow(pointers, pointers)
-
-
-def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
+def _follow(first: DataFrame, then: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Send each node to its component in ``first``, and from there to that in ``then``."""
     members = first.selectExpr("node AS member", "component AS node")
-    followed = lookup(members, then, ["node"], spread_by=["member"])
+    followed = lookup(members, then, ["node"], spread_by=["member"], counts=counts)
     return followed.selectExpr("member AS node", "coalesce(component, node) AS component")
 
 

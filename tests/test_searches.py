@@ -128,4 +128,4 @@ def test_long_chains_end_in_one_component_each(spark):
     found = connected_components(edges).selectExpr("node DIV 1000 AS chain", "component")
     sizes = tuples(found.groupBy("chain", "component").count())
     assert sorted((chain, size) for chain, _, size in sizes) == [(0, 1000), (1, 1000), (2, 1000)]
-    assert len({component for _, component, _ in sizes}) == 3
+    assert {component for _, component, _ in sizes} == {0, 1000, 2000}
