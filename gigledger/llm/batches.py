@@ -81,12 +81,14 @@ def text_udf(
     return run
 
 
-def chunks(batches: Batches, together: Sequence[str] = ()) -> Iterator[pa.RecordBatch]:
+def chunks(
+    batches: Batches, together: Sequence[str] = (), limit: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their ``text``, but not between rows equal in ``together``."""
     for batch in whole_groups(batches, together) if together else batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
         allowed = group_starts(batch, together) if together else np.arange(len(batch))
-        numbers = (np.cumsum(sizes) - sizes)[allowed] // CHUNK_BYTES
+        numbers = (np.cumsum(sizes) - sizes)[allowed] // limit
         cuts = allowed[np.flatnonzero(np.diff(numbers, prepend=-1))]
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, stop - start)

@@ -13,7 +13,6 @@ import json
 import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -40,7 +39,12 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 # A task forgets the pieces that it has met when they take more than this.
 REMEMBERED_BYTES = 12 << 20
-_PIECES_AT_ONCE = 2048
+# The library needs some hundred bytes for each that it is given.
+_LIBRARY_CALL_BYTES = 32 << 10
+
+# The bytes with which no white space begins, and those with which none ends.
+_OPENS_SOLID = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_ENDS_SOLID = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xB0, 0xC0)])
 
 # Printable Latin-1 bytes stand for themselves; the others get the code points from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -177,8 +181,8 @@ class _Encoder:
         return [list_column((at - before_text).astype(np.int32), bounds) for at in (starts, stops)]
 
     def _encode_new(self, pieces: pa.BinaryArray) -> Iterator[pa.ListArray]:
-        for start, stop in pairwise([*range(0, len(pieces), _PIECES_AT_ONCE), len(pieces)]):
-            some = pieces[start:stop]
+        for part in chunks([pa.record_batch({"text": pieces})], limit=_LIBRARY_CALL_BYTES):
+            some = part["text"]
             [encoding] = self._tokenizer.encode_batch_fast(
                 [some.cast(pa.string()).to_pylist()], is_pretokenized=True, add_special_tokens=False
             )
@@ -192,12 +196,14 @@ class _Encoder:
 def _cut_at_spaces(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     """The pieces of all texts, and the bounds of each text's.
 
-    A match of the split pattern always starts at a space that has a printable ASCII character on
-    either side, and what the pattern does up to there is the same as at the end of a text.
+    A match of the split pattern always starts at white space that has something else on either side
+    of it, and what the pattern does up to there is the same as at the end of a text.
     """
     data, bounds = flat_bytes(texts)
-    printable = np.concatenate([[False], data - 0x21 < 0x5E, [False]])
-    cuts = np.append((data == 0x20) & (printable[:-2] | printable[2:]), True)
+    spaces = np.flatnonzero((data == 0x20) | (data == 0x0A))
+    before, after = (data.take(spaces + side, mode="clip") for side in (-1, 1))
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[spaces] = _ENDS_SOLID[before] | _OPENS_SOLID[after]
     cuts[bounds] = True
     edges = np.flatnonzero(cuts)
     return binary_column(data, edges), np.searchsorted(edges, bounds)
