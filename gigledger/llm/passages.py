@@ -39,7 +39,7 @@ REGION_WINDOWS = 1 << 15
 
 _REGION = "owner bigint, doc_id bigint, variant int, start int, text binary"
 # The windows from start up to stop are repeats or, if their text is given, undecided.
-VERDICT = "doc_id bigint, variant int, start int, stop int, text binary"
+FINDING = "doc_id bigint, variant int, start int, stop int, text binary"
 
 
 @dataclass(frozen=True)
@@ -55,28 +55,28 @@ class Windows:
 
 
 def remove_repeats(
-    docs: DataFrame, windows: Windows, judge: Callable[[DataFrame], DataFrame]
+    docs: DataFrame, windows: Windows, compare: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """For each row: ``doc_id``, ``size``, the maximal removed ``spans`` and the ``text`` left.
 
-    ``judge`` turns a table of regions into a table of ``VERDICT`` rows.
+    ``compare`` turns a table of regions into a table of ``FINDING`` rows.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
     undecided = texts.dropna(subset="doc_id").withColumn("start", F.lit(0))
-    anchor_length, verdicts = -(-windows.length // 3), []
+    anchor_length, findings = -(-windows.length // 3), []
 
     def decide() -> DataFrame:
         find = partial(_shared_regions, undecided, windows, anchor_length)
-        return judge(materialize_result(spark, find))
+        return compare(materialize_result(spark, find))
 
     with releasing_shuffles(spark):
-        while not verdicts or not undecided.isEmpty():
-            verdicts.append(materialize_result(spark, decide))
-            undecided = verdicts[-1].where("text IS NOT NULL").drop("stop")
+        while not findings or not undecided.isEmpty():
+            findings.append(materialize_result(spark, decide))
+            undecided = findings[-1].where("text IS NOT NULL").drop("stop")
             anchor_length = windows.length
 
     repeats = (
-        reduce(DataFrame.union, verdicts)
+        reduce(DataFrame.union, findings)
         .where("text IS NULL")
         .groupBy("doc_id", "variant")
         .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("repeats"))
@@ -88,7 +88,7 @@ def remove_repeats(
     )
 
 
-def judge_in_packs(
+def compare_in_packs(
     regions: DataFrame,
     windows: Windows,
     match: Callable[[pa.RecordBatch], np.ndarray],
@@ -119,16 +119,16 @@ def judge_in_packs(
         .sortWithinPartitions(order)
     )
 
-    def judge(batch: pa.RecordBatch) -> list:
-        return verdicts_on(batch, windows, match(batch), batch["slices"].to_numpy() > 1)
+    def compare(batch: pa.RecordBatch) -> list:
+        return findings_on(batch, windows, match(batch), batch["slices"].to_numpy() > 1)
 
-    return map_batches(packs, lambda batches: map(judge, chunks(batches, PACK)), VERDICT)
+    return map_batches(packs, lambda batches: map(compare, chunks(batches, PACK)), FINDING)
 
 
-def verdicts_on(
+def findings_on(
     regions: pa.RecordBatch, windows: Windows, repeated: np.ndarray, partial_view: np.ndarray | bool
 ) -> list:
-    """``VERDICT`` columns. A region compared with only part of its rivals has ``partial_view``."""
+    """``FINDING`` columns. A region compared with only part of its rivals has ``partial_view``."""
     units = windows.units(regions["text"])
     open_ended = partial_view & (regions["doc_id"].to_numpy() != regions["owner"].to_numpy())
     undecided = np.repeat(open_ended, np.diff(units.bounds)) & units.starts_gram(windows.length)

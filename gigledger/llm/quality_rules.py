@@ -1,6 +1,6 @@
 """Quality rules: two fixed ones, and gradient-boosted trees over statistics of each document.
 
-Every row is judged on its own whole text, without a shuffle, whether its id is null or repeated.
+Every row is assessed on its own whole text, without a shuffle, whether its id is null or repeated.
 A null text has no words, so it fails the fixed rule on length.
 """
 
@@ -89,7 +89,7 @@ def apply_rules(docs: DataFrame, model: BoostedTrees, *, min_score: float = 0.5)
     words in repeats. Any other is kept if its score is at least ``min_score``.
     """
 
-    def judge(batch: pa.RecordBatch) -> list:
+    def assess(batch: pa.RecordBatch) -> list:
         counts = count_statistics(batch["text"])
         score, n_words = model.probabilities(features_of(counts)), counts["n_words"]
         repetitive = 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words
@@ -99,7 +99,7 @@ def apply_rules(docs: DataFrame, model: BoostedTrees, *, min_score: float = 0.5)
 
     integers = ", ".join(f"{name} bigint" for name in ("doc_id", *_REPORTED))
     schema = f"{integers}, base_failed boolean, kept boolean, score double"
-    return map_chunks(texts_of(docs).drop("variant"), judge, schema)
+    return map_chunks(texts_of(docs).drop("variant"), assess, schema)
 
 
 def count_statistics(texts: pa.Array) -> dict[str, np.ndarray]:

@@ -94,7 +94,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(read_documents(spark, data_dir), keep=[digest])
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the fixed rules and the boosted trees keep it."""
     docs = read_documents(spark, data_dir)
     return apply_rules(docs, fit_rules(docs, read_labels(spark, data_dir)))

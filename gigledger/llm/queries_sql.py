@@ -20,11 +20,11 @@ WITH split AS (
 ), common AS (
     SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40
     GROUP BY key HAVING count(DISTINCT doc_id) >= 5
-), judged AS (
+), marked AS (
     SELECT *, coalesce(doc_id != keeper, false) AS dropped FROM keyed LEFT JOIN common USING (key)
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
            AS kept_sha256
-FROM judged GROUP BY doc_id
+FROM marked GROUP BY doc_id
 """

@@ -26,11 +26,11 @@ from gigledger.llm.batches import Broadcast, group_starts, map_chunks
 from gigledger.llm.passages import (
     PACK,
     PACK_BYTES,
-    VERDICT,
+    FINDING,
     Windows,
-    judge_in_packs,
+    compare_in_packs,
     remove_repeats,
-    verdicts_on,
+    findings_on,
 )
 from gigledger.llm.units import Words
 
@@ -60,7 +60,7 @@ def remove_repeated_passages(
     """
     windows = Windows(Words, min_words)
 
-    def judge(regions: DataFrame) -> DataFrame:
+    def compare(regions: DataFrame) -> DataFrame:
         automata = _automata_in_most_demand(regions, broadcast_bytes)
         is_broadcast = F.col("owner").isin(list(automata))
         shared = Broadcast(regions.sparkSession, automata)
@@ -68,14 +68,14 @@ def remove_repeated_passages(
         def stream(batch: pa.RecordBatch) -> list:
             rows = zip(batch["owner"].to_pylist(), batch["text"].to_pylist())
             found = [shared.value[owner].holds(text.split(), min_words) for owner, text in rows]
-            return verdicts_on(batch, windows, np.concatenate(found), partial_view=True)
+            return findings_on(batch, windows, np.concatenate(found), partial_view=True)
 
-        in_place = map_chunks(regions.where(is_broadcast).where("doc_id != owner"), stream, VERDICT)
+        in_place = map_chunks(regions.where(is_broadcast).where("doc_id != owner"), stream, FINDING)
         match = partial(_match_packs, min_words)
-        shuffled = judge_in_packs(regions.where(~is_broadcast), windows, match, pack_bytes)
+        shuffled = compare_in_packs(regions.where(~is_broadcast), windows, match, pack_bytes)
         return in_place.union(shuffled)
 
-    return remove_repeats(docs, windows, judge).selectExpr(
+    return remove_repeats(docs, windows, compare).selectExpr(
         "doc_id", "size AS n_words", "spans", "CAST(text AS string) AS text"
     )
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gigledger.llm.batches import changes, ranges
-from gigledger.llm.passages import PACK, PACK_BYTES, Windows, judge_in_packs, remove_repeats
+from gigledger.llm.passages import PACK, PACK_BYTES, Windows, compare_in_packs, remove_repeats
 from gigledger.llm.units import Bytes
 
 MIN_BYTES = 100
@@ -47,8 +47,8 @@ def remove_repeated_bytes(
     if min_bytes > MAX_DEPTH:
         raise ValueError(f"min_bytes must be at most {MAX_DEPTH}.")
     windows, match = Windows(Bytes, min_bytes), partial(_match_packs, min_bytes)
-    judge = partial(judge_in_packs, windows=windows, match=match, pack_bytes=pack_bytes)
-    return remove_repeats(docs, windows, judge).toDF("doc_id", "n_bytes", "spans", "kept")
+    compare = partial(compare_in_packs, windows=windows, match=match, pack_bytes=pack_bytes)
+    return remove_repeats(docs, windows, compare).toDF("doc_id", "n_bytes", "spans", "kept")
 
 
 class HashedText:

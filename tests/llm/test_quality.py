@@ -89,11 +89,11 @@ def test_classifier_query_scores_every_document(spark):
     assert scores.expected_grade.between(POOR, GOOD).all() and 0.6 < scores.kept.mean() < 0.9
 
 
-def test_rules_judge_held_out_documents(split):
+def test_rules_sort_held_out_documents(split):
     docs, known, held_out = split
-    verdicts = apply_rules(docs, fit_rules(docs, known)).join(held_out, "doc_id").toPandas()
-    assert not verdicts.kept[verdicts.base_failed].any()
-    kept = verdicts[~verdicts.base_failed].groupby("quality").kept.mean()
+    checked = apply_rules(docs, fit_rules(docs, known)).join(held_out, "doc_id").toPandas()
+    assert not checked.kept[checked.base_failed].any()
+    kept = checked[~checked.base_failed].groupby("quality").kept.mean()
     assert kept[1] > 0.99 and kept[0] < 0.05
 
 
@@ -117,7 +117,7 @@ def test_rules_count_odd_rows_without_labels_or_a_shuffle(spark, tmp_path):
 
 def test_rules_query_equals_brute_force(spark):
     expected = [statistics(*row) for row in sample_texts()]
-    assert_rows(queries.quality_verdicts(spark, data_dir("sf0.01")), expected)
+    assert_rows(queries.quality_checks(spark, data_dir("sf0.01")), expected)
 
 
 @pytest.mark.parametrize("direction", [1, -1, 0])
