@@ -23,7 +23,7 @@ QUERIES = [
     queries.token_round_trip,
     queries.repeated_lines,
     queries.exact_copies,
-    queries.quality_verdicts,
+    queries.quality_checks,
     queries.license_notices,
     corpus_pipeline.run,
 ]
