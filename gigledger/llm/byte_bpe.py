@@ -203,7 +203,7 @@ def _cut_at_spaces(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     spaces = np.flatnonzero((data == 0x20) | (data == 0x0A))
     before, after = (data.take(spaces + side, mode="clip") for side in (-1, 1))
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[spaces] = _ENDS_SOLID[before] | _OPENS_SOLID[after]
     cuts[bounds] = True
+    cuts[spaces] |= _ENDS_SOLID[before] | (_OPENS_SOLID[after] & ~cuts[spaces + 1])
     edges = np.flatnonzero(cuts)
     return binary_column(data, edges), np.searchsorted(edges, bounds)

@@ -73,6 +73,12 @@ def test_remembering_pieces_changes_nothing(monkeypatch, vocabulary, expected_id
         assert ids.to_pylist() == list(map(expected_ids, texts))
 
 
+def test_white_space_at_the_end_of_a_text_is_not_cut_for_the_next_one():
+    pieces, bounds = byte_bpe._cut_at_spaces(pa.array(["a \n\n", "b  c"]))
+    assert pieces.to_pylist() == [b"a", b" \n\n", b"b", b" ", b" c"]
+    assert bounds.tolist() == [0, 2, 5]
+
+
 def test_other_kinds_of_vocabulary_are_refused():
     with pytest.raises(ValueError):
         Vocabulary.load("word_bpe_49k.json")
