@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -16,11 +17,13 @@ from gigledger.sources import files
 from tests.odd_tables import odd_rows
 from tests.support import Run, Stopped, data_dir, store
 
-QUERIES_AT_ONCE = 3
+JOBS_AT_ONCE = 4
+SESSIONS = {"spark", "shuffling_spark"}
+STARTED_TEST = pytest.StashKey[Future]()
 
 # On tiny tables the time goes into starting tasks and compiling code, not into the rows.
 QUICK_ON_TINY_TABLES = {
-    "spark.driver.memory": "3g",
+    "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
     "spark.buffer.pageSize": "1m",
     "spark.scheduler.mode": "FAIR",
@@ -32,9 +35,40 @@ QUICK_ON_TINY_TABLES = {
 }
 
 
+def parameters(item: pytest.Item) -> dict:
+    return item.callspec.params if hasattr(item, "callspec") else {}
+
+
+def fixtures(item: pytest.Item) -> set[str]:
+    return set(inspect.signature(item.function).parameters) - (set(parameters(item)) - {"run"})
+
+
+def can_start_early(item: pytest.Item) -> bool:
+    """Whether the test needs a session and nothing that it would share with another test."""
+    is_ours = item.path.is_relative_to(Path(__file__).parent)
+    return is_ours and set() < fixtures(item) - {"folders", "tmp_path"} <= SESSIONS
+
+
 def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
-    """Put last the tests that wait for a query, so that the others run in the meantime."""
-    items.sort(key=lambda item: "run" in item.fixturenames)
+    """Put last the tests that wait for background work, so that the others run in the meantime."""
+    items.sort(key=lambda item: "run" in item.fixturenames or can_start_early(item))
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """A test that was started early is waited for instead of being called."""
+    if STARTED_TEST not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[STARTED_TEST].result()
+    return True
+
+
+def shuffling_session(spark: SparkSession) -> SparkSession:
+    """A session that treats small tables like huge ones: it salts and never merges partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -54,12 +88,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def shuffling_spark(spark: SparkSession) -> SparkSession:
-    """A session that treats small tables like huge ones: it salts and never merges partitions."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "4")
-    return session
+    return shuffling_session(spark)
 
 
 @pytest.fixture(scope="session")
@@ -81,17 +110,25 @@ def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
 
 @pytest.fixture(scope="session", autouse=True)
 def started_runs(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
-    """Start the queries of all selected tests, since on small tables each leaves Spark idle."""
-    selected = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
-    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    """Start the selected queries and self-contained tests, since each alone leaves Spark idle."""
+    pool, fixture = ThreadPoolExecutor(JOBS_AT_ONCE), request.getfixturevalue
+    provide = {
+        "spark": lambda: fixture("spark").newSession(),
+        "shuffling_spark": lambda: shuffling_session(fixture("spark")),
+        "folders": lambda: fixture("folders"),
+        "tmp_path": lambda: fixture("tmp_path_factory").mktemp("test"),
+    }
 
     def start(name: str, tables: str) -> Future:
-        session = request.getfixturevalue("shuffling_spark" if tables == "odd" else "spark")
-        folder = request.getfixturevalue("folders")[tables]
+        session = provide["shuffling_spark" if tables == "odd" else "spark"]()
+        folder = fixture("folders")[tables]
         return pool.submit(lambda: Run(name, folder, QUERIES[name](session, folder).toArrow()))
 
-    cases = dict.fromkeys(params["run"] for params in selected if "run" in params)
-    yield {case: start(*case) for case in cases}
+    for item in filter(can_start_early, request.session.items):
+        own = {name: provide[name]() for name in fixtures(item)}
+        item.stash[STARTED_TEST] = pool.submit(item.function, **own, **parameters(item))
+    cases = dict.fromkeys(parameters(item).get("run") for item in request.session.items)
+    yield {case: start(*case) for case in cases if case}
     pool.shutdown(cancel_futures=True)
 
 

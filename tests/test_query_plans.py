@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -29,9 +27,7 @@ ROW_BY_ROW = {
 
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def steps(rows: DataFrame) -> list[str]:
@@ -78,9 +74,9 @@ def test_busy_addresses_are_found_without_another_pass_over_the_listings(shuffli
     assert passes.value == 2
 
 
-def test_the_crawl_frontier_extracts_no_fields(spark, monkeypatch):
-    monkeypatch.delattr("gigledger.operators.pages.listings_on")
-    assert not QUERIES["crawl_frontier"](spark, data_dir("sf0.001")).isEmpty()
+def test_the_crawl_frontier_extracts_no_fields(spark):
+    plan = plan_of(QUERIES["crawl_frontier"](spark, data_dir("sf0.001")), "extended")
+    assert "has_info" in plan and "lineup" not in plan
 
 
 def test_cleaning_generates_no_method_too_long_for_the_jvm_to_compile(spark):
