@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from gigledger.operators.cleaning import clean_listings
-from gigledger.operators.pages import selector_health
+from gigledger.operators.pages import crawl_frontier, event_links, selector_health
 from gigledger.operators.quality import evaluate
 from gigledger.queries.catalog import QUERIES
 from gigledger.sources.tables import read_table
@@ -75,7 +75,9 @@ def test_busy_addresses_are_found_without_another_pass_over_the_listings(shuffli
 
 
 def test_the_crawl_frontier_extracts_no_fields(spark):
-    plan = plan_of(QUERIES["crawl_frontier"](spark, data_dir("sf0.001")), "extended")
+    links = event_links(read_table(spark, data_dir("sf0.001"), "agenda_pages"))
+    fetches = read_table(spark, data_dir("sf0.001"), "event_pages")
+    plan = plan_of(crawl_frontier(links, fetches), "extended")
     assert "has_info" in plan and "lineup" not in plan
 
 
