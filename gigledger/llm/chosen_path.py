@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gigledger.llm.expressions import unit_interval
@@ -26,6 +26,9 @@ SKETCH_BITS = 4
 
 # The depth is chosen so that documents no more alike than this have parted at the last level.
 BACKGROUND_SIMILARITY = 0.15
+# Nodes are counted after so many levels. A small one may be split once more than it needs, but
+# that costs less than another pass.
+LEVELS_PER_PASS = 2
 
 
 @dataclass(frozen=True)
@@ -63,32 +66,43 @@ def grow(sets: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame | None]:
     """The members of the leaves, and those of the nodes still crowded at the last level, if any.
 
     ``sets`` has ``doc_id``, ``sketch`` and ``tokens``; a member has ``node`` instead of the tokens.
+    Those of a crowded node also have the size of the ``crowd`` and its ``pivot``, the member that
+    comes first by ``rank``.
     """
     frontier = sets.withColumn("nodes", F.sequence(F.lit(1).cast("bigint"), F.lit(forest.trees)))
-    leaves = []
-    for level in range(1, forest.depth + 1):
-        members = _branch(frontier, 1 / forest.threshold)
-        sizes = members.groupBy("node").agg(F.count("*").alias("crowd"))
+    leaves, levels_left = [], forest.depth
+    while True:
+        members = frontier.withColumn("node", F.explode("nodes"))
+        for _ in range(min(LEVELS_PER_PASS, levels_left)):
+            members, levels_left = _branch(members, 1 / forest.threshold), levels_left - 1
+        pivot = [] if levels_left else [F.min_by("doc_id", rank("doc_id")).alias("pivot")]
+        sizes = members.groupBy("node").agg(*pivot, F.count("*").alias("crowd"))
         crowded = materialize(sizes.where(F.col("crowd") > forest.leaf_size))
+
+        # The tokens stay behind, and follow once per document instead of once per node.
+        members = members.drop("tokens")
         placed = lookup(members, crowded, ["node"], spread_by=["doc_id"], counts=crowded)
         leaves.append(placed.where("crowd IS NULL").select(*members.columns))
+        crowds = placed.where("crowd IS NOT NULL")
         if crowded.isEmpty():
             return reduce(DataFrame.union, leaves), None
-        crowds = placed.where("crowd IS NOT NULL").select(*members.columns)
-        if level < forest.depth:
-            nodes = crowds.groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
-            frontier = materialize(frontier.drop("nodes").join(nodes, "doc_id"))
-    return reduce(DataFrame.union, leaves), materialize(crowds)
-
-
-def _branch(frontier: DataFrame, mean_children: float) -> DataFrame:
-    """Send each document from each of its ``nodes`` to the children that the node chooses."""
-    choices = F.sequence(F.lit(1), F.floor(unit_interval(F.xxhash64("parent")) + mean_children))
-    token = F.get("tokens", F.pmod(F.hash("parent", "choice"), F.lit(TOKENS)))
-    return (
-        frontier.withColumn("parent", F.explode("nodes"))
-        .withColumn("choice", F.explode(choices))
-        .select(F.xxhash64("parent", "choice", token).alias("node"), "doc_id", "sketch")
+        if not levels_left:
+            return reduce(DataFrame.union, leaves), materialize(crowds)
+        nodes = crowds.groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
+        frontier = materialize(frontier.drop("nodes").join(nodes, "doc_id"))
+
+
+def rank(ids: str) -> Column:
+    """A pseudo-random order. A group's first is a typical member, and the same in most trees."""
+    return F.xxhash64(ids)
+
+
+def _branch(members: DataFrame, mean_children: float) -> DataFrame:
+    """Send each member to the children that its node chooses."""
+    choices = F.sequence(F.lit(1), F.floor(unit_interval(F.xxhash64("node")) + mean_children))
+    token = F.get("tokens", F.pmod(F.hash("node", "choice"), F.lit(TOKENS)))
+    return members.withColumn("choice", F.explode(choices)).select(
+        F.xxhash64("node", "choice", token).alias("node"), "doc_id", "sketch", "tokens"
     )
 
 

@@ -16,11 +16,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigledger.llm.batches import chunks, map_batches, map_chunks, whole_groups
-from gigledger.llm.chosen_path import Forest, grow, plan_forest
+from gigledger.llm.chosen_path import Forest, grow, plan_forest, rank
 from gigledger.llm.corpus import (
     doc_id,
     mark_candidates,
@@ -66,11 +66,9 @@ def find_near_copies(
         signed = materialize(map_chunks(texts, partial(sign, shingle_words), SIGNATURE))
         sets, equal_links = _distinct_sets(signed.where("n_shingles > 0 AND doc_id IS NOT NULL"))
         forest = plan_forest(sets.count(), threshold, recall, leaf_size)
-        links = materialize_result(
-            spark, lambda: _similar_links(texts, sets, forest, shingle_words).union(equal_links)
-        )
-        sizes = signed.select("doc_id", "n_shingles")
-        return sizes.join(_smallest_reachable(links), "doc_id", "left").selectExpr(
+        links = _similar_links(texts, sets, forest, shingle_words).union(equal_links)
+        components = connected_components(links.toDF("a", "b")).toDF("doc_id", "component_id")
+        return signed.join(components, "doc_id", "left").selectExpr(
             "doc_id",
             "n_shingles",
             "coalesce(component_id, doc_id) AS component_id",
@@ -112,141 +110,139 @@ def _distinct_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.first("tokens").alias("tokens"),
         )
     )
-    copied = materialize(sets.where("copies > 1").selectExpr("digest", "doc_id AS root", "copies"))
-    links = lookup(
-        signed.select("digest", "doc_id"),
-        copied,
-        ["digest"],
-        "inner",
-        spread_by=["doc_id"],
-        counts=copied.drop("root"),
-    )
-    return sets.select("doc_id", "sketch", "tokens"), links.select("doc_id", "root")
+    copied = sets.where("copies > 1").selectExpr("digest", "doc_id AS smallest", "copies")
+    rows, counts = signed.select("digest", "doc_id"), copied.drop("smallest")
+    links = lookup(rows, copied, ["digest"], "inner", spread_by=["doc_id"], counts=counts)
+    return sets.select("doc_id", "sketch", "tokens"), links.select("doc_id", "smallest")
 
 
 def _similar_links(texts: DataFrame, sets: DataFrame, forest: Forest, width: int) -> DataFrame:
-    """Confirmed links from ``doc_id`` to ``root`` that connect all that the forest finds."""
+    """Links from ``doc_id`` to ``smallest`` that connect all confirmed pairs of the forest."""
     leaves, crowds = grow(sets, forest)
     groups = materialize(_resembling_groups(leaves.withColumn("label", F.col("doc_id")), forest))
     stars = materialize(_stars(groups, crowds, forest.leaf_size))
 
-    suspects = stars.select("doc_id").distinct()
-    nearly = mark_candidates(texts, suspects).where("candidate").drop("candidate")
-    suspect_texts = materialize(nearly.join(suspects, "doc_id", "left_semi"))
+    nearly = mark_candidates(texts, stars.select("doc_id")).where("candidate").drop("candidate")
+    suspect_texts = materialize(nearly.join(stars, "doc_id", "left_semi"))
     compare = partial(_compare_in_full, suspect_texts, partial(confirm, width, forest.threshold))
 
     in_stars = compare(stars)
-    labels = materialize(
-        in_stars.groupBy("doc_id").agg(
-            F.min_by("root", _rank("root")).alias("label"), F.min("group").alias("star")
-        )
-    )
-    if crowds is not None:
-        tiles = _tiles(crowds.join(labels, "doc_id"), forest.leaf_size)
-        groups = groups.union(materialize(_resembling_groups(tiles, forest))).distinct()
+    labels = materialize(_labels(in_stars, crowds))
     # A group is settled if it is of one class, or has been compared as part of one star.
     unsettled = (
-        groups.join(labels, "doc_id")
+        _members(groups)
+        .join(labels, "doc_id")
         .groupBy("group")
         .agg(
-            F.collect_list("doc_id").alias("members"),
+            F.sort_array(F.collect_list("doc_id")).alias("ids"),
             F.expr("min(label) != max(label) AND min(star) != max(star) AS unsettled"),
         )
         .where("unsettled")
-        .select("group", F.explode("members").alias("doc_id"))
+        .select("ids")
     )
-    return in_stars.union(compare(unsettled)).select("doc_id", "root")
+    if crowds is not None:
+        in_crowds = labels.select("doc_id", "label", F.inline("crowded"))
+        unsettled = unsettled.union(_resembling_groups(_tiles(in_crowds, forest.leaf_size), forest))
+    return in_stars.union(compare(_members(unsettled))).select("doc_id", "smallest")
 
 
 def _resembling_groups(members: DataFrame, forest: Forest) -> DataFrame:
-    """``group`` and ``doc_id`` of the distinct groups that sketches connect within a node."""
-    nodes = _dealt(members.select("node", "doc_id", "label", "sketch"), "node", "doc_id")
+    """The ``ids``, in order of rank, of each distinct group that sketches connect within a node."""
+    nodes = _dealt(members.select("node", "doc_id", "label", "sketch"), "node")
     compare = partial(resembling, forest.min_agreement)
-    groups = map_batches(
+    return map_batches(
         nodes, lambda batches: map(compare, whole_groups(batches, ["node"])), "ids array<bigint>"
-    )
-    return groups.distinct().selectExpr("xxhash64(ids) AS group", "explode(ids) AS doc_id")
+    ).distinct()
+
+
+def _members(groups: DataFrame) -> DataFrame:
+    named = groups.selectExpr("xxhash64(ids) AS group", "ids[0] AS pivot", "ids")
+    return named.selectExpr("group", "pivot", "explode(ids) AS doc_id")
 
 
 def _stars(groups: DataFrame, crowds: DataFrame | None, size: int) -> DataFrame:
-    """``group`` and ``doc_id`` of stars: a pivot and about ``size`` of its followers at most."""
-    pivot = F.min_by("doc_id", _rank("doc_id"))
-    followers = (
-        groups.withColumn("pivot", pivot.over(Window.partitionBy("group")))
-        .groupBy("doc_id")
-        .agg(F.min_by("pivot", _rank("pivot")).alias("pivot"))
+    """``group`` and ``doc_id`` of stars: a pivot and at most ``size`` of its followers.
+
+    A document follows the first pivot of its groups, and that of every crowd that it is in.
+    """
+    offers = _members(groups).selectExpr("doc_id", "pivot", "NULL AS crowd")
+    if crowds is not None:
+        offers = offers.union(crowds.select(*offers.columns))
+    # A crowd is scattered before it is numbered, so that no task sorts the whole of it.
+    part = F.pmod(F.xxhash64("pivot", "doc_id"), F.ceil(F.col("crowd") / size))
+    return (
+        offers.groupBy("doc_id", F.expr("IF(crowd IS NULL, NULL, pivot)"))
+        .agg(F.min_by("pivot", rank("pivot")).alias("pivot"), F.max("crowd").alias("crowd"))
+        .withColumn("part", part)
+        .withColumn("n", F.row_number().over(Window.partitionBy("pivot", "part").orderBy("doc_id")))
+        .selectExpr(
+            f"xxhash64(pivot, part, (n - 1) DIV {size}) AS group",
+            f"stack(2, IF(n % {size} = 1, pivot, NULL), nullif(doc_id, pivot)) AS doc_id",
+        )
+        .dropna()
     )
+
+
+def _labels(in_stars: DataFrame, crowds: DataFrame | None) -> DataFrame:
+    """Per document, the ``label`` of its class so far, a ``star``, and its ``crowded`` nodes."""
+    first_root = F.min_by("root", F.when(F.isnotnull("root"), rank("root")))
+    known = [first_root.alias("label"), F.min("group").alias("star")]
     if crowds is not None:
-        pivots = _with_totals(crowds.select("node", "doc_id"), "node", pivot.alias("pivot"))
-        followers = followers.union(pivots.select("doc_id", "pivot")).distinct()
-    counted = _with_totals(materialize(followers), "pivot")
-    part = F.pmod(F.xxhash64("pivot", "doc_id"), F.ceil(F.col("total") / size))
-    return counted.select(
-        F.xxhash64("pivot", part).alias("group"),
-        F.explode(F.array("pivot", "doc_id")).alias("doc_id"),
-    ).distinct()
+        in_stars = in_stars.unionByName(crowds, allowMissingColumns=True)
+        seat = F.when(F.isnotnull("node"), F.struct("node", "sketch"))
+        known.append(F.collect_list(seat).alias("crowded"))
+    return in_stars.groupBy("doc_id").agg(*known)
 
 
 def _tiles(crowds: DataFrame, size: int) -> DataFrame:
-    """Cut crowded nodes into small ones that hold every pair but those within the largest class.
+    """Small nodes that hold every pair of the crowded ones but those within their largest class.
 
-    Members of that class and all others are dealt into blocks apart; a tile is two blocks, at
-    least one of them of the others.
+    A family of copies crowds a node of every tree, so the nodes with the same largest class are
+    taken together. Its members and its *outsiders* are dealt into blocks apart, and a tile is two
+    blocks, at least one of them of outsiders.
     """
     nodes = materialize(
         crowds.groupBy("node", "label")
         .count()
         .groupBy("node")
+        .agg(F.expr("max(struct(count, label)).label AS family"), F.sum("count").alias("total"))
+    )
+    members = materialize(
+        lookup(crowds, nodes, ["node"], "inner", spread_by=["doc_id"], counts=nodes.drop("family"))
+        .drop("node", "total")
+        .distinct()
+    )
+    families = materialize(
+        members.groupBy("family")
         .agg(
-            F.expr("max(struct(count, label)).label AS largest"),
-            F.ceil(F.max("count") / size).alias("inner_blocks"),
-            F.ceil((F.sum("count") - F.max("count")) / size).alias("outer_blocks"),
-            F.sum("count").alias("total"),
+            F.expr(f"ceil(count_if(label = family) / {size}) AS inner_blocks"),
+            F.expr(f"ceil(count_if(label != family) / {size}) AS outer_blocks"),
         )
         .where("outer_blocks > 0")
     )
-    block = """IF(label = largest, outer_blocks + pmod(xxhash64(node, doc_id), inner_blocks),
-                  pmod(xxhash64(node, doc_id), outer_blocks))"""
-    partners = "sequence(0, outer_blocks + IF(label = largest, 0, inner_blocks) - 1)"
-    counts = nodes.select("node", "total")
+    block = """IF(label = family, outer_blocks + pmod(xxhash64(family, doc_id), inner_blocks),
+                  pmod(xxhash64(family, doc_id), outer_blocks))"""
+    partners = "sequence(0, outer_blocks + IF(label = family, 0, inner_blocks) - 1)"
     return (
-        lookup(crowds, nodes, ["node"], "inner", spread_by=["doc_id"], counts=counts)
+        lookup(members, families, ["family"], "inner", spread_by=["doc_id"])
         .withColumn("block", F.expr(block))
         .withColumn("partner", F.explode(F.expr(partners)))
-        .withColumn("node", F.xxhash64("node", F.sort_array(F.array("block", "partner"))))
+        .withColumn("node", F.xxhash64("family", F.sort_array(F.array("block", "partner"))))
     )
 
 
 def _compare_in_full(texts: DataFrame, compare: Callable, members: DataFrame) -> DataFrame:
-    groups = _dealt(members.join(texts, "doc_id"), "group", _rank("doc_id"))
+    groups = _dealt(members.select("group", "doc_id").join(texts, "doc_id"), "group")
     return materialize(
         map_batches(
             groups,
             lambda batches: map(compare, chunks(batches, ["group"])),
-            "group bigint, doc_id bigint, root bigint",
+            "group bigint, doc_id bigint, root bigint, smallest bigint",
         )
     )
 
 
-def _smallest_reachable(links: DataFrame) -> DataFrame:
-    components = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "doc_id")
-    named = _with_totals(components, "component", F.min("doc_id").alias("component_id"))
-    return named.select("doc_id", "component_id")
-
-
-def _with_totals(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """Add to each row the ``total`` of rows with its key, and more aggregates over those."""
-    totals = materialize(rows.groupBy(key).agg(*aggregates, F.count("*").alias("total")))
-    counts = totals.select(key, "total")
-    return lookup(rows, totals, [key], "inner", spread_by=["doc_id"], counts=counts)
-
-
-def _dealt(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
+def _dealt(rows: DataFrame, key: str) -> DataFrame:
     """The partitions are stated, or Spark would merge them for having few bytes but much work."""
     partitions = shuffle_partitions(rows.sparkSession)
-    return rows.repartition(partitions, key).sortWithinPartitions(key, order)
-
-
-def _rank(ids: str) -> Column:
-    """A pseudo-random order. A group's first is a typical member, and the same in most trees."""
-    return F.xxhash64(ids)
+    return rows.repartition(partitions, key).sortWithinPartitions(key, rank("doc_id"))

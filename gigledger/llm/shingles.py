@@ -72,7 +72,10 @@ def resembling(min_agreement: int, members: pa.RecordBatch) -> list:
 
 
 def confirm(width: int, threshold: float, members: pa.RecordBatch) -> list:
-    """Compare the full sets of each ``group``; a member's root is the first that it can reach."""
+    """Compare the full sets of each ``group``.
+
+    Returns the group and id of each member, and the first and the smallest id that it can reach.
+    """
     least = Fraction(threshold).limit_denominator(10**6)
     words = Words(members["text"], fold_case=True)
     shingles, roots = words.gram_ids(width), []
@@ -86,7 +89,10 @@ def confirm(width: int, threshold: float, members: pa.RecordBatch) -> list:
         union = sizes[:, None] + sizes - shared
         linked = (shared * least.denominator >= union * least.numerator) & (shared > 0)
         roots.append(first + _roots(end - first, *np.nonzero(linked)))
-    return [members["group"], members["doc_id"], members["doc_id"].take(np.concatenate(roots))]
+    ids, roots = members["doc_id"].to_numpy(), np.concatenate(roots)
+    smallest = ids.copy()
+    np.minimum.at(smallest, roots, ids)
+    return [members["group"], ids, ids[roots], smallest[roots]]
 
 
 def _intersections(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:

@@ -43,9 +43,9 @@ def test_dropping_keeps_one_row_of_each_class_with_all_columns(spark):
     assert_rows(drop_near_copies(table(spark, rows)), [(*row, None, *CLASHING) for row in staying])
 
 
-def test_tiles_stay_small_and_bring_outsiders_to_everyone(spark):
-    columns = ["id DIV 5000 AS node", "id AS doc_id", "least(id, 3L) AS label"]
-    crowd = spark.range(5000).selectExpr(*columns)
+def test_tiles_stay_small_and_bring_outsiders_to_everyone_once_for_all_trees(spark):
+    columns = ["id DIV 5000 AS node", "id % 5000 AS doc_id", "least(id % 5000, 3L) AS label"]
+    crowd = spark.range(10 * 5000).selectExpr(*columns)
     tiles = _tiles(crowd, 100).groupBy("node").agg({"doc_id": "collect_list"}).collect()
     members = [set(ids) for _, ids in tiles]
     assert max(map(len, members)) < 150 and sum(map(len, members)) < 5200
