@@ -6,6 +6,7 @@ grouping is an aggregate that combines before it shuffles, so a group may be of
 
 Texts are compared byte for byte and null counts as empty. Of equal texts exactly one row stays:
 that with the largest ``doc_id``, a null id being the smallest, and one of them if that ties.
+Long texts are hashed whole, other columns can't clash, and an empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -36,6 +36,7 @@ def scan_licenses(
     score is their highest confidence, or 0. No rule may span more than ``max_rule_words``.
 
     A null text is empty. Every row is scanned on its own, whether its id is null or repeated.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     lowered = F.translate(whole_text(), _UPPER_CASE, _UPPER_CASE.lower())
     words = F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)

@@ -6,7 +6,8 @@ compressed bitmap of the lines to keep, which can be stored and applied later.
 
 A text is split at line feeds, so a null or empty one is one empty line. A line's key is the line
 without ASCII white space at its ends and with A to Z lower-cased. Rows that share a ``doc_id``
-count as one document, and rows without one neither count nor lose lines.
+count as one document, and rows without one neither count nor lose lines. Long texts are read
+whole, other columns are ignored, and an empty table gives no rows.
 """
 
 from __future__ import annotations

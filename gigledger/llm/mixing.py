@@ -6,8 +6,10 @@ block that has its middle word, so no text is ever split. The blocks are permute
 gives each shard an exact share of them, and each shard shuffles its own documents.
 
 A null source is a source of its own and a null id is no obstacle. A null or blank text has no words
-and is never taken. Rows that agree in id, source and text are taken together. Sources are
-thought of as configuration: each node of the tree holds a number for every one of them.
+and is never taken. Rows that agree in id, source and text are taken together. A text longer than a
+block stays whole too, other columns can't clash, and an empty table gives an empty mix.
+
+Sources are thought of as configuration: each node of the tree holds a number for every one of them.
 """
 
 from __future__ import annotations

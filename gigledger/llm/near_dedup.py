@@ -57,6 +57,7 @@ def find_near_copies(
     A to Z are lower-cased. A text with fewer words than a shingle has its whole sequence as one;
     without words, or null, it has none and links to nothing. Rows that share a ``doc_id`` are one
     document, linked through any of its texts. A row without an id is kept and has no component.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word.")

@@ -97,7 +97,7 @@ def score_quality(
     The tail is the probability of at least ``min_grade``, and a row is kept if that is at least
     ``min_probability``. Every row is scored on its own whole text, null being empty, whether its
     id is null or repeated. A model that saw no rating has no opinion: its scores are null and it
-    keeps everything.
+    keeps everything. Other columns are ignored, and an empty table gives no rows.
     """
     scores = docs.select(doc_id(), _scores(docs.sparkSession, model, min_grade).alias("scores"))
     kept = F.coalesce(F.col("tail_probability") >= min_probability, F.lit(True))

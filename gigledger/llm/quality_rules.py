@@ -1,7 +1,8 @@
 """Quality rules: two fixed ones, and gradient-boosted trees over statistics of each document.
 
 Every row is assessed on its own whole text, without a shuffle, whether its id is null or repeated.
-A null text has no words, so it fails the fixed rule on length.
+A null text has no words, so it fails the fixed rule on length. Other columns are ignored, and an
+empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -57,6 +57,7 @@ def remove_repeated_passages(
 
     A null text is empty. A repeat within one document stays, also between rows that share a
     ``doc_id``, so repeated rows get equal results. A row without an id is neither compared nor cut.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     windows = Windows(Words, min_words)
 

@@ -42,7 +42,8 @@ def remove_repeated_bytes(
 
     A null text is empty. Repeated rows are one document and get equal results; other rows that
     share a ``doc_id`` follow each other in the order of their ``variant``. A row without an id is
-    neither compared nor cut.
+    neither compared nor cut. Long texts are read whole, other columns are ignored, and an empty
+    table gives no rows.
     """
     if min_bytes > MAX_DEPTH:
         raise ValueError(f"min_bytes must be at most {MAX_DEPTH}.")
