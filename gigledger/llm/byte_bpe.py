@@ -55,10 +55,10 @@ CHARACTER_TO_BYTE = {character: byte for byte, character in BYTE_TO_CHARACTER.it
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The id of each token in its printable spelling, and the merges from first to last."""
+    """A tokenizer in the library's own format, and the bytes of each id; null if there is none."""
 
-    ids: dict[str, int]
-    merges: list[tuple[str, str]]
+    tokenizer_json: str
+    token_bytes: pa.BinaryArray
 
     @classmethod
     def load(cls, name: str = DEFAULT_VOCABULARY, folder: str | None = None) -> Vocabulary:
@@ -73,7 +73,7 @@ class Vocabulary:
                 raise ValueError(f"{name} isn't a plain byte-level vocabulary.")
             pairs = settings["model"]["merges"]
             merges = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in pairs]
-            return cls(settings["model"]["vocab"], merges)
+            return cls.from_merges(settings["model"]["vocab"], merges)
 
         ranks = {
             base64.b64decode(token).decode("latin-1").translate(BYTE_TO_CHARACTER): int(rank)
@@ -86,27 +86,36 @@ class Vocabulary:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         ]
-        return cls(ranks, merges)
+        return cls.from_merges(ranks, merges)
 
-    def tokenizer(self) -> Tokenizer:
-        model = models.BPE(self.ids, self.merges, cache_capacity=0, ignore_merges=True)
-        tokenizer = Tokenizer(model)
+    @classmethod
+    def from_merges(cls, ids: dict[str, int], merges: list[tuple[str, str]]) -> Vocabulary:
+        """From the id of each token in its printable spelling, and the merges in their order."""
+        tokenizer = Tokenizer(models.BPE(ids, merges, ignore_merges=True))
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
-        return tokenizer
-
-    def token_bytes(self) -> pa.BinaryArray:
-        """The bytes of the token with each id, null where there is none."""
-        table = [None] * (max(self.ids.values()) + 1)
-        for token, number in self.ids.items():
+        table = [None] * (max(ids.values()) + 1)
+        for token, number in ids.items():
             table[number] = token.translate(CHARACTER_TO_BYTE).encode("latin-1")
-        return pa.array(table, pa.binary())
+        return cls(tokenizer.to_str(), pa.array(table, pa.binary()))
+
+    def bytes_of(self, ids: pa.ListArray) -> pa.BinaryArray:
+        flat = ids.flatten()
+        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self.token_bytes)))
+        tokens = self.token_bytes.take(pc.if_else(known, flat, None))
+        lists = list_column(tokens, bounds_of(ids.value_lengths().fill_null(0).to_numpy()))
+        return pc.if_else(ids.is_valid(), pc.binary_join(lists, pa.scalar(b"")), None)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, *, offsets: bool = True) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, *, offsets: bool = True, decoded: bool = False
+) -> DataFrame:
     """For each row: ``doc_id``, the token ``ids`` and, if wanted, their ``starts`` and ``stops``.
 
-    Offsets count characters from 0; a character that is split belongs to each of its tokens. No
-    special token is added or recognised. A null text is empty, bytes that aren't UTF-8 become
+    Offsets count characters from 0; a character that is split belongs to each of its tokens. With
+    ``decoded``, the task also turns the ids back into bytes, for which ``decode`` would start a
+    second Python process.
+
+    No special token is added or recognised. A null text is empty, bytes that aren't UTF-8 become
     U+FFFD, and every row is encoded on its own, whether its id is null or repeated.
     """
     shared = Broadcast(docs.sparkSession, vocabulary)
@@ -115,10 +124,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, offsets: bool = True) ->
         encoder = _Encoder(shared.value)
         for batch in batches:
             for part, ids in encoder.encode(batch):
-                yield [part["doc_id"], ids, *(encoder.offsets(ids) if offsets else ())]
+                columns = [part["doc_id"], ids, *(encoder.offsets(ids) if offsets else ())]
+                yield [*columns, shared.value.bytes_of(ids)] if decoded else columns
 
-    names = ["ids", "starts", "stops"] if offsets else ["ids"]
-    schema = ", ".join(["doc_id bigint", *(f"{name} array<int>" for name in names)])
+    schema = "doc_id bigint, ids array<int>"
+    schema += ", starts array<int>, stops array<int>" if offsets else ""
+    schema += ", decoded binary" if decoded else ""
     texts = docs.select(doc_id(), F.make_valid_utf8(whole_text()).alias("text"))
     return map_batches(texts, run, schema)
 
@@ -130,15 +141,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     null if the list or an id in it is null, or if the vocabulary lacks one.
     """
     limit_batches(encoded.sparkSession)
-    shared = Broadcast(encoded.sparkSession, vocabulary.token_bytes())
+    shared = Broadcast(encoded.sparkSession, vocabulary)
 
     @F.arrow_udf("binary")
     def to_bytes(ids: pa.Array) -> pa.Array:
-        table, flat = shared.value, ids.flatten()
-        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(table)))
-        tokens = table.take(pc.if_else(known, flat, None))
-        lists = list_column(tokens, bounds_of(ids.value_lengths().fill_null(0).to_numpy()))
-        return pc.if_else(ids.is_valid(), pc.binary_join(lists, pa.scalar(b"")), None)
+        return shared.value.bytes_of(ids)
 
     decoded = encoded.withColumn("decoded", to_bytes(F.col("ids").cast("array<int>")))
     return decoded.withColumn("text", F.make_valid_utf8(F.col("decoded").cast("string")))
@@ -150,8 +157,8 @@ class _Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = vocabulary.tokenizer()
-        data, bounds = flat_bytes(vocabulary.token_bytes())
+        self._tokenizer = Tokenizer.from_str(vocabulary.tokenizer_json)
+        data, bounds = flat_bytes(vocabulary.token_bytes)
         opens_character = np.append(data & 0xC0 != 0x80, True)
         self._n_bytes = np.diff(bounds)
         self._n_characters = np.diff(bounds_of(opens_character)[bounds])
@@ -163,9 +170,10 @@ class _Encoder:
         if self._pieces.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
             self._forget()
         parts = [(part, *_cut_at_spaces(part["text"])) for part in chunks([batch])]
-        pieces = pa.concat_arrays([self._pieces, *(pieces for _, pieces, _ in parts)])
+        known_first = [self._pieces, *(pieces for _, pieces, _ in parts)]
         # The dictionary is in order of first appearance, so the known pieces keep their numbers.
-        numbered, done = pieces.dictionary_encode(), len(self._pieces)
+        numbered, done = pa.concat_arrays(known_first).dictionary_encode(), len(self._pieces)
+        pa.default_memory_pool().release_unused()
         self._ids = pa.concat_arrays([self._ids, *self._encode_new(numbered.dictionary[done:])])
         self._pieces = numbered.dictionary
         for part, pieces, bounds in parts:

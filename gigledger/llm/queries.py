@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigledger.llm.byte_bpe import Vocabulary, decode, encode
+from gigledger.llm.byte_bpe import Vocabulary, encode
 from gigledger.llm.corpus import read_documents, read_labels, whole_text
 from gigledger.llm.exact_dedup import find_copies
 from gigledger.llm.license_rules import NAMED, RULES, Rule
@@ -70,9 +70,8 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids under the multilingual vocabulary, and what they decode to."""
-    vocabulary = Vocabulary.load()
-    encoded = encode(read_documents(spark, data_dir), vocabulary, offsets=False)
-    return decode(encoded, vocabulary).selectExpr(
+    docs = read_documents(spark, data_dir)
+    return encode(docs, Vocabulary.load(), offsets=False, decoded=True).selectExpr(
         "doc_id",
         "CAST(size(ids) AS bigint) AS n_tokens",
         "sha2(concat_ws(',', CAST(ids AS array<string>)), 256) AS ids_sha256",

@@ -1,10 +1,14 @@
-"""Stages of corpus preparation. Each takes the session, the documents and the folder of tables."""
+"""Stages of corpus preparation. Each takes the session, the documents and the folder of tables.
+
+Every stage reads whole texts and turns an empty table into an empty one. All but the last return
+the columns that they were given, whatever their names.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gigledger.llm.byte_bpe import Vocabulary, decode, encode
+from gigledger.llm.byte_bpe import Vocabulary, encode
 from gigledger.llm.corpus import read_labels
 from gigledger.llm.exact_dedup import drop_copies
 from gigledger.llm.mixing import cycled_weights, plan_mix
@@ -50,8 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each row's token ids, with the digest of what they decode to; a null text has none."""
-    vocabulary = Vocabulary.load()
-    return decode(encode(docs, vocabulary, offsets=False), vocabulary).selectExpr(
+    return encode(docs, Vocabulary.load(), offsets=False, decoded=True).selectExpr(
         "doc_id",
         "CAST(size(ids) AS bigint) AS n_tokens",
         "ids",

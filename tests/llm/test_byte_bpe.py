@@ -56,7 +56,7 @@ def test_offsets_are_those_of_the_library(spark):
 
 
 def test_split_characters_and_unknown_ids(spark, vocabulary):
-    lead, trail = vocabulary.ids["Ã"], vocabulary.ids["©"]
+    lead, trail = map(vocabulary.token_bytes.to_pylist().index, [b"\xc3", b"\xa9"])
     lists = [[lead, trail], [lead], [trail, lead, trail], [], None, [lead, None], [-1], [10**6]]
     result = decode(spark.createDataFrame(enumerate(lists), "n int, ids array<int>"), vocabulary)
     expected = [(0, b"\xc3\xa9", "é"), (1, b"\xc3", "�"), (2, b"\xa9\xc3\xa9", "�é")]
