@@ -124,7 +124,7 @@ def _similar_links(texts: DataFrame, sets: DataFrame, forest: Forest, width: int
     stars = materialize(_stars(groups, crowds, forest.leaf_size))
 
     nearly = mark_candidates(texts, stars.select("doc_id")).where("candidate").drop("candidate")
-    suspect_texts = materialize(nearly.join(stars, "doc_id", "left_semi"))
+    suspect_texts = materialize(nearly.join(stars, "doc_id", "left_semi").distinct())
     compare = partial(_compare_in_full, suspect_texts, partial(confirm, width, forest.threshold))
 
     in_stars = compare(stars)

@@ -39,7 +39,7 @@ def test_recall_at_the_threshold_reaches_its_target(spark):
 def test_dropping_keeps_one_row_of_each_class_with_all_columns(spark):
     text = prose(5, 200)
     staying = [(1, text), (3, None), (4, ""), (None, text), (5, "Few words"), (7, "few")]
-    rows = [*staying, (1, text), (2, edited(text, 0, 2)), (6, "few WORDS")]
+    rows = [*staying, *[(1, text)] * 30_000, (2, edited(text, 0, 2)), (6, "few WORDS")]
     assert_rows(drop_near_copies(table(spark, rows)), [(*row, None, *CLASHING) for row in staying])
 
 
