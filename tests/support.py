@@ -131,11 +131,9 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
 def run_sql(sql: str, folder: Path | str) -> pa.Table:
     """What DuckDB makes of the SQL on the tables in the folder."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            path = table_path(str(folder), table)
-            if os.path.exists(path):
-                files = f"{path}/*.parquet" if os.path.isdir(path) else path
-                database.read_parquet(files).create_view(table)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
