@@ -17,8 +17,9 @@ from gigledger.operators.ordered import with_even_spans, with_running_totals
 from gigledger.operators.scenes import scene_members
 from gigledger.sources.scratch import materialize
 
-# The city's taste counts as much as this many artists of the venue's own.
-CITY_WEIGHT = 200
+# The city's taste counts as much as this many artists of the venue's own. On held-out bookings
+# less foresees fewer of them, and more only offers every venue the same stars.
+CITY_WEIGHT = 100
 
 # One task lists this many ranks of a chart for a venue; a deeper search is shared out.
 RANKS_PER_STEP = 10_000
