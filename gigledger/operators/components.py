@@ -70,9 +70,10 @@ def _contract(edges: DataFrame) -> DataFrame:
 
 def _follow(first: DataFrame, then: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Send each node to its component in ``first``, and from there to that in ``then``."""
-    members = first.selectExpr("node AS member", "component AS node")
-    followed = lookup(members, then, ["node"], spread_by=["member"], counts=counts)
-    return followed.selectExpr("member AS node", "coalesce(component, node) AS component")
+    first, then = first.toDF("node", "via"), then.toDF("via", "component")
+    counts = None if counts is None else counts.toDF("via", "degree")
+    followed = lookup(first, then, ["via"], spread_by=["node"], counts=counts)
+    return followed.selectExpr("node", "coalesce(component, via) AS component")
 
 
 def _simple(edges: DataFrame) -> tuple[DataFrame, int]:
