@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import json
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -80,23 +80,26 @@ class Vocabulary:
             for token, rank in map(str.split, content.splitlines())
         }
         # Ranks merge any two tokens that together spell another, in the order of that one.
-        merges = [
+        merges = (
             (token[:cut], token[cut:])
             for token in sorted(ranks, key=ranks.get)
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
-        ]
+        )
         return cls.from_merges(ranks, merges)
 
     @classmethod
-    def from_merges(cls, ids: dict[str, int], merges: list[tuple[str, str]]) -> Vocabulary:
+    def from_merges(cls, ids: dict[str, int], merges: Iterable[Sequence[str]]) -> Vocabulary:
         """From the id of each token in its printable spelling, and the merges in their order."""
-        tokenizer = Tokenizer(models.BPE(ids, merges, ignore_merges=True))
-        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+        # Only the tasks need the built tokenizer, which takes far more memory than its description.
+        blank = Tokenizer(models.BPE(ignore_merges=True))
+        blank.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+        description = json.loads(blank.to_str())
+        description["model"] |= {"vocab": ids, "merges": list(map(" ".join, merges))}
         table = [None] * (max(ids.values()) + 1)
         for token, number in ids.items():
             table[number] = token.translate(CHARACTER_TO_BYTE).encode("latin-1")
-        return cls(tokenizer.to_str(), pa.array(table, pa.binary()))
+        return cls(json.dumps(description), pa.array(table, pa.binary()))
 
     def bytes_of(self, ids: pa.ListArray) -> pa.BinaryArray:
         flat = ids.flatten()

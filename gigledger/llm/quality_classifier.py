@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,13 +80,19 @@ def fit_classifier(
 
     schema = "doc_id bigint, grade bigint, features array<int>, values array<float>"
     rated = labelled_sample(docs, ratings, "grade", max_rows)
-    sample = map_chunks(rated, featurize, schema).toArrow().sort_by("doc_id")
-    features, values = (sample[name].combine_chunks() for name in ("features", "values"))
+    model = _fit_sample(map_chunks(rated, featurize, schema).toArrow().sort_by("doc_id"))
+    pa.default_memory_pool().release_unused()
+    return model
+
+
+def _fit_sample(sample: pa.Table) -> OrdinalModel:
+    features, values = sample["features"], sample["values"]
+    pa.default_memory_pool().release_unused()
     return fit_ordinal(
         sample["grade"].to_numpy(),
-        features.value_lengths().to_numpy(),
-        features.flatten().to_numpy(),
-        values.flatten().to_numpy(),
+        pc.list_value_length(features).to_numpy(),
+        pc.list_flatten(features).to_numpy(),
+        pc.list_flatten(values).to_numpy(),
     )
 
 
