@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gigledger.llm.batches import Batches, changes, map_batches
-from gigledger.llm.corpus import doc_id, releasing_shuffles, texts_of, variant, whole_text
+from gigledger.llm.corpus import (
+    doc_id,
+    mark_candidates,
+    releasing_shuffles,
+    texts_of,
+    variant,
+    whole_text,
+)
 from gigledger.sources.scratch import materialize, materialize_result
 
 MIN_CHARS = 40
@@ -67,15 +74,23 @@ def keep_bitmaps(
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """For each row: ``doc_id``, ``n_lines``, ``n_dropped`` and the ``text`` that is left."""
+    """For each row: ``doc_id``, ``n_lines``, ``n_dropped`` and the ``text`` that is left.
+
+    Only documents that may have a bitmap are shuffled to meet it.
+    """
 
     def stays(_: Column, line: Column) -> Column:
         bits = F.coalesce(F.try_element_at("keep", F.shiftright(line, 6)), F.lit(-1))
         return F.getbit(bits, line.bitwiseAND(63)) == 1
 
+    keys = ["doc_id", "variant"]
+    texts = docs.select(doc_id(), variant(), whole_text().alias("text"))
+    marked = mark_candidates(texts, bitmaps.select(*keys))
     return (
-        docs.select(doc_id(), variant(), whole_text().alias("text"))
-        .join(bitmaps, ["doc_id", "variant"], "left")
+        marked.where("candidate")
+        # Never broadcast: the bitmaps grow with the corpus, and their stored size understates them.
+        .join(bitmaps.hint("merge"), keys, "left")
+        .unionByName(marked.where("NOT candidate"), allowMissingColumns=True)
         .select("doc_id", "keep", F.split("text", "\n").alias("lines"))
         .select("doc_id", F.size("lines").alias("n_lines"), F.filter("lines", stays).alias("left"))
         .select(
