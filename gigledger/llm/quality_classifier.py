@@ -3,7 +3,8 @@
 All grades share one weight per hashed text feature, and ordered thresholds cut the resulting score
 into grades: the chance of reaching a grade is the logistic function of the score minus that
 grade's threshold (McCullagh, "Regression models for ordinal data", JRSS B 1980). The model is
-fitted on a bounded sample of rated documents and then scores the corpus without a shuffle.
+fitted on a bounded sample of rated documents and then scores the corpus without a shuffle. Spark
+first finds the features that go with the grades, and only those are brought to the optimizer.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,7 @@ from gigledger.llm.batches import Broadcast, changes, flat_bytes, list_column, m
 from gigledger.llm.boosted_trees import logistic
 from gigledger.llm.corpus import doc_id, labelled_sample, whole_text
 from gigledger.llm.units import Words, scramble
+from gigledger.sources.scratch import materialize, scratch_scope
 
 POOR, TOXIC, GOOD = range(3)
 
@@ -34,9 +38,13 @@ _KINDS[ord("0") : ord("9") + 1] = ord("0")
 _KINDS[ord("A") : ord("Z") + 1] = ord("A")
 _KINDS[ord("a") : ord("z") + 1] = _KINDS[0x80:] = ord("a")
 
-_TELLING = 400
+# A word's first bytes carry what was learned over to its other endings and its compounds.
+_STEM_BYTES = range(4, 9)
+_TELLING = 100
+# Values are whole multiples of this, so their sums are the same in any order and refits agree.
+_VALUE_STEP = 2.0**-10
 # Evidence up to so many standard errors counts as chance.
-_CHANCE = 2
+_CHANCE = 4
 # The prior standard deviation of the weight of a feature that tells two grades apart without fail.
 _WIDEST_PRIOR = 20
 _SCORES = "struct<expected_grade: double, tail_probability: double>"
@@ -50,9 +58,13 @@ class OrdinalModel:
     thresholds: np.ndarray
     weights: np.ndarray
 
+    @cached_property
+    def _weighed(self) -> np.ndarray:
+        return self.weights != 0
+
     def tail_probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text and grade, the probability of at least that grade."""
-        rows, features, values = hashed_features(texts)
+        rows, features, values = hashed_features(texts, self._weighed)
         scores = np.bincount(rows, self.weights[features] * values, len(texts))
         return logistic(scores[:, None] - np.append(-np.inf, self.thresholds))
 
@@ -71,29 +83,65 @@ def fit_classifier(
     docs: DataFrame, ratings: DataFrame, *, max_rows: int = MAX_TRAINING_ROWS
 ) -> OrdinalModel:
     """Fit on at most ``max_rows`` of the documents with an integer ``grade`` in ``ratings``."""
+    with scratch_scope():
+        rated = materialize(labelled_sample(docs, ratings, "grade", max_rows))
+        scales = _feature_scales(rated)
+        sample = _feature_lists(rated, scales > 0).toArrow().sort_by("doc_id")
+    return fit_ordinal(
+        sample["grade"].to_numpy(),
+        pc.list_value_length(sample["features"]).to_numpy(),
+        pc.list_flatten(sample["features"]).to_numpy(),
+        pc.list_flatten(sample["values"]).to_numpy(),
+        scales,
+    )
 
-    def featurize(batch: pa.RecordBatch) -> list:
+
+def _feature_scales(rated: DataFrame) -> np.ndarray:
+    """How freely each weight may grow: by how closely its feature goes with the step between two
+    neighbouring grades, beyond chance. The many rare words would otherwise memorise the sample.
+    """
+    scales = np.zeros(1 << FEATURE_BITS)
+    sizes = dict(rated.groupBy("label").count().collect())
+    if len(sizes) < 2:
+        return scales
+
+    def entries(batch: pa.RecordBatch) -> list:
         rows, features, values = hashed_features(batch["text"])
+        return [batch["label"].take(rows), features, values.astype(np.float64)]
+
+    def total(value: Column, *grades: int) -> Column:
+        return F.sum(F.when(F.col("grade").isin(*grades), value).otherwise(0))
+
+    def scale(lower: int, upper: int) -> Column:
+        value, n = F.col("value"), sizes[lower] + sizes[upper]
+        below, above = total(value, lower), total(value, upper)
+        variation = total(value * value, lower, upper) - (below + above) ** 2 / n
+        lean = (above * sizes[lower] - below * sizes[upper]) / (sizes[lower] * sizes[upper]) ** 0.5
+        return _WIDEST_PRIOR * (F.abs(lean) / F.sqrt(variation + 1) - _CHANCE) / n**0.5
+
+    steps = [scale(*pair) for pair in pairwise(sorted(sizes))]
+    telling = (
+        map_chunks(rated, entries, "grade bigint, feature int, value double")
+        .groupBy("feature")
+        .agg(F.greatest(F.lit(0.0), *steps).alias("scale"))
+        .where("scale > 0")
+        .toArrow()
+    )
+    scales[telling["feature"].to_numpy()] = telling["scale"].to_numpy()
+    return scales
+
+
+def _feature_lists(rated: DataFrame, wanted: np.ndarray) -> DataFrame:
+    shared = Broadcast(rated.sparkSession, wanted)
+
+    def featurize(batch: pa.RecordBatch) -> list:
+        rows, features, values = hashed_features(batch["text"], shared.value)
         bounds = np.searchsorted(rows, np.arange(len(batch) + 1))
         lists = [list_column(entries, bounds) for entries in (features, values)]
         return [batch["doc_id"], batch["label"], *lists]
 
     schema = "doc_id bigint, grade bigint, features array<int>, values array<float>"
-    rated = labelled_sample(docs, ratings, "grade", max_rows)
-    model = _fit_sample(map_chunks(rated, featurize, schema).toArrow().sort_by("doc_id"))
-    pa.default_memory_pool().release_unused()
-    return model
-
-
-def _fit_sample(sample: pa.Table) -> OrdinalModel:
-    features, values = sample["features"], sample["values"]
-    pa.default_memory_pool().release_unused()
-    return fit_ordinal(
-        sample["grade"].to_numpy(),
-        pc.list_value_length(features).to_numpy(),
-        pc.list_flatten(features).to_numpy(),
-        pc.list_flatten(values).to_numpy(),
-    )
+    return map_chunks(rated, featurize, schema)
 
 
 def score_quality(
@@ -133,13 +181,13 @@ def _scores(spark: SparkSession, model: OrdinalModel, min_grade: int) -> Column:
     return text_udf(spark, score, _SCORES)(whole_text())
 
 
-def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, feature and value of every feature that a text has, ordered by row.
+def hashed_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Row, feature and value of every feature that a text has, or each ``wanted`` one, by row.
 
-    A word counts as itself, in lower case, and as its form: the kinds of its first and last byte
-    and whether it repeats its neighbour. A form's value is the root of its share of the words; a
-    word's is 1 from a share of one in ``_TELLING`` on. One more feature tells the text's length
-    to a power of two.
+    A word counts as itself and as its stems, in lower case, and as its form: the kinds of its first
+    and last byte and whether it repeats its neighbour. A form's value is the root of its share of
+    the words; that of a word or stem is 1 from a share of one in ``_TELLING`` on. One more feature
+    tells the text's length to a power of two.
     """
     words, (data, _) = Words(texts, fold_case=True), flat_bytes(texts)
     n_words, spelling = np.diff(words.bounds), words.gram_hashes(1)
@@ -148,39 +196,49 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     form = _KINDS[data[words.starts]] << 9 | _KINDS[data[words.stops - 1]] << 1 | stutters
     magnitude = -1 - np.frexp(n_words)[1].astype(np.int64)
 
-    parts = [
-        _counted(rows, spelling, n_words / _TELLING),
-        _counted(rows, form, n_words),
-        _counted(np.arange(len(texts)), magnitude, np.ones(len(texts))),
+    kinds = [
+        (rows, spelling, n_words / _TELLING),
+        *((rows[longer], stems, n_words / _TELLING) for longer, stems in words.stems(_STEM_BYTES)),
+        (rows, form, n_words),
+        (np.arange(len(texts)), magnitude, np.ones(len(texts))),
     ]
-    rows, features, values = map(np.concatenate, zip(*parts))
+    rows, features, values = map(np.concatenate, zip(*(_counted(*kind, wanted) for kind in kinds)))
     order = np.argsort(rows, kind="stable")
-    return rows[order], features[order].astype(np.int32), values[order].astype(np.float32)
+    values = np.rint(values[order] / _VALUE_STEP) * _VALUE_STEP
+    return rows[order], features[order].astype(np.int32), values.astype(np.float32)
 
 
-def _counted(rows: np.ndarray, keys: np.ndarray, full: np.ndarray) -> tuple[np.ndarray, ...]:
+def _counted(
+    rows: np.ndarray, keys: np.ndarray, full: np.ndarray, wanted: np.ndarray | None
+) -> tuple[np.ndarray, ...]:
     """Row, feature and value of each row's distinct keys; the value is 1 at a ``full`` count."""
     slots = (scramble(keys) >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
-    entries = np.sort(rows << FEATURE_BITS | slots)
+    entries = rows << FEATURE_BITS | slots
+    entries = np.sort(entries if wanted is None else entries[wanted[slots]])
     firsts = np.flatnonzero(changes(entries))
     rows, features = np.divmod(entries[firsts], 1 << FEATURE_BITS)
     return rows, features, np.sqrt(np.diff(firsts, append=len(entries)) / full[rows]).clip(max=1)
 
 
 def fit_ordinal(
-    ratings: np.ndarray, lengths: np.ndarray, features: np.ndarray, values: np.ndarray
+    ratings: np.ndarray,
+    lengths: np.ndarray,
+    features: np.ndarray,
+    values: np.ndarray,
+    scales: np.ndarray | float = _WIDEST_PRIOR,
 ) -> OrdinalModel:
-    """Maximise the penalised likelihood; row ``i`` has the next ``lengths[i]`` features."""
+    """Maximise the penalised likelihood; row ``i`` has the next ``lengths[i]`` features.
+
+    ``scales`` is the prior standard deviation of each feature's weight.
+    """
     grades, ranks = np.unique(ratings, return_inverse=True)
     weights = np.zeros(1 << FEATURE_BITS, np.float32)
     if len(grades) < 2:
         return OrdinalModel(grades, np.empty(0), weights)
 
-    rows = np.repeat(np.arange(len(ranks), dtype=np.int32), lengths)
-    scales = _feature_scales(ranks, rows, features, values)
-    used, entries = np.flatnonzero(scales), scales[features] > 0
-    rows, columns = rows[entries], np.searchsorted(used, features[entries])
-    values = values[entries] * scales[used][columns]
+    rows, scales = np.repeat(np.arange(len(ranks)), lengths), np.broadcast_to(scales, weights.shape)
+    used = np.flatnonzero(np.bincount(features))
+    columns, values = np.searchsorted(used, features), values * scales[features]
 
     def thresholds_of(free: np.ndarray) -> np.ndarray:
         """The first threshold and the logarithms of the gaps, which keeps them in order."""
@@ -204,24 +262,6 @@ def fit_ordinal(
     return OrdinalModel(grades, thresholds_of(best[len(used) :]), weights)
 
 
-def _feature_scales(
-    ranks: np.ndarray, rows: np.ndarray, features: np.ndarray, values: np.ndarray
-) -> np.ndarray:
-    """How freely each weight may grow: by how closely its feature goes with the step between two
-    neighbouring grades, beyond chance. The many rare words would otherwise memorise the sample.
-    """
-    size, scales = 1 << FEATURE_BITS, np.zeros(1 << FEATURE_BITS)
-    for rank in range(ranks.max()):
-        pair = (ranks == rank) | (ranks == rank + 1)
-        contrast = (ranks - ranks[pair].mean()) / ranks[pair].std()
-        own, n = values * pair[rows], pair.sum()
-        variation = np.bincount(features, own**2, size) - np.bincount(features, own, size) ** 2 / n
-        lean = np.bincount(features, contrast.astype(np.float32)[rows] * own, size)
-        evidence = np.abs(lean) / np.sqrt(variation + 1)
-        scales = np.maximum(scales, _WIDEST_PRIOR * (evidence - _CHANCE) / np.sqrt(n))
-    return scales
-
-
 def _minimize(loss_and_gradient: Callable, point: np.ndarray) -> np.ndarray:
     """Limited-memory BFGS with backtracking, until the loss no longer falls."""
     loss, gradient = loss_and_gradient(point)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -96,6 +98,13 @@ class Words(Bytes):
             covered += step
         return ids
 
+    def stems(self, lengths: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length up to 8: the words with more bytes, and a number for their first ones."""
+        leading, n_bytes = self._eight_bytes()[self.starts], self.stops - self.starts
+        for length in lengths:
+            longer = np.flatnonzero(n_bytes > length)
+            yield longer, leading[longer] << np.uint64(64 - 8 * length)
+
     def cut(self, starts: np.ndarray, stops: np.ndarray) -> list[bytes]:
         return super().cut(self.starts[starts], self.stops[stops - 1])
 

@@ -37,7 +37,18 @@ def test_classifier_ranks_and_selects_held_out_documents(split):
     scores = score_quality(docs, fit_classifier(docs, grades_from_labels(known)), min_grade=GOOD)
     means = scores.join(grades_from_labels(held_out), "doc_id").toPandas().groupby("grade").mean()
     assert means.expected_grade.is_monotonic_increasing
-    assert means.kept[GOOD] > 0.98 and means.kept[TOXIC] < 0.5 and means.kept[POOR] < 0.02
+    assert means.kept[GOOD] > 0.98 and means.kept[TOXIC] < 0.15 and means.kept[POOR] < 0.02
+
+
+def test_classifier_knows_a_word_under_an_unseen_ending_and_refits_alike(spark):
+    # "Grumbel" is an insult made up for the test, and no two texts give it the same ending.
+    texts = [(i, prose(i, 60) + f" Grumbel{i}" * (i % 2)) for i in range(120)]
+    ratings = spark.range(100).selectExpr("id AS doc_id", "1 - id % 2 AS grade")
+    model = fit_classifier(table(spark, texts), ratings)
+    scores = score_quality(table(spark, texts[100:]), model, min_grade=1)
+    assert_rows(scores.select("doc_id", "kept"), [(i, i % 2 == 0) for i in range(100, 120)])
+    again = fit_classifier(table(spark, texts[::-1]).coalesce(1), ratings)
+    assert np.array_equal(again.weights, model.weights)
 
 
 def test_fit_recovers_known_weights_and_thresholds():
