@@ -37,6 +37,24 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", utf8(text).lower().decode())
 
 
+def plain_notice(pattern: str) -> str:
+    """What a pattern says without its optional parts and with the first of all alternatives."""
+    plain = {r"\[(.)[^]]*\]": r"\1", r"\\d": "0", r"[^)]\?": "", r"\.": "'"}
+    for syntax, text in plain.items():
+        pattern = re.sub(syntax, text, pattern)
+    innermost = re.compile(r"\(([^()|]*)[^()]*\)(\?|\{0,\d+\})?")
+    while "(" in pattern:
+        pattern = innermost.sub(lambda group: "" if group[2] else group[1], pattern)
+    return pattern
+
+
+def test_no_rule_is_dead_or_hidden_by_another(spark):
+    notices = [(number, f"See: {plain_notice(rule.pattern)}.") for number, rule in enumerate(RULES)]
+    found = scan_licenses(table(spark, notices)).select("doc_id", "detections.rule").collect()
+    assert len(found) == len(RULES)
+    assert [RULES[number] for number, detected in found if detected != [number]] == []
+
+
 def test_the_most_specific_rule_names_each_notice(spark):
     result = scan_licenses(table(spark, list(enumerate(NOTICES))))
     assert_rows(result.select("doc_id", "labels"), list(enumerate(NOTICES.values())))
