@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 
 from gigledger.llm.batches import Broadcast, group_starts, map_chunks
 from gigledger.llm.passages import (
+    FINDING,
     PACK,
     PACK_BYTES,
-    FINDING,
     Windows,
     compare_in_packs,
-    remove_repeats,
     findings_on,
+    remove_repeats,
 )
 from gigledger.llm.units import Words
 

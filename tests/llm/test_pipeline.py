@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
 from gigledger.llm import queries
 from gigledger.llm.corpus import DOCUMENTS, LABELS
+from gigledger.llm.runs import MARKER, run_stages
 from gigledger.sources.scratch import materialize
 from gigledger.sources.tables import no_rows
 from tests.llm import brute_force
@@ -42,6 +45,22 @@ def test_no_documents_give_no_rows(spark, empty_folder, query):
     assert query(spark, empty_folder).collect() == []
 
 
+def test_a_stopped_run_repeats_only_its_unfinished_stage(spark, tmp_path):
+    rows = [(1, "a b"), (2, "a b"), (3, None)]
+    table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    arguments = spark, corpus_pipeline.STAGES[1::3], str(tmp_path), str(tmp_path / "run")
+    distinct, tokens = run_stages(*arguments)
+    assert (distinct[:2], tokens[:2]) == (("exact_dedup", 2), ("byte_bpe", 2))
+
+    # Without its marker, the last stage looks as it does after a stop in the middle of writing.
+    Path(tokens.folder, MARKER).unlink()
+    resumed = run_stages(*arguments)
+    assert resumed[0] == distinct and resumed[1].folder != tokens.folder
+    expected = list(map(tuple, spark.read.parquet(tokens.folder).collect()))
+    assert_rows(spark.read.parquet(resumed[1].folder), expected)
+    assert run_stages(*arguments) == resumed
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
     rows = [(doc["doc_id"], doc["text"], doc["source"]) for doc in sample()]
     good = {row["doc_id"] for row in sample("labels") if row["quality"] and not row["toxic"]}
