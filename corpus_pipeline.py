@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gigledger.llm import stages
 from gigledger.llm.corpus import read_documents, releasing_shuffles
+from gigledger.llm.runs import run_stages
+from gigledger.session import build_session
 from gigledger.sources.scratch import materialize_result
 
 STAGES = [
@@ -29,3 +32,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Keep every stage's result, resuming a stopped run, and print its rows and its folder."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of the tables documents and labels")
+    parser.add_argument("run_path", help="where the results go; give it again to resume")
+    options = parser.parse_args()
+    for result in run_stages(build_session(), STAGES, options.data_dir, options.run_path):
+        print(*result, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
