@@ -9,6 +9,7 @@ first finds the features that go with the grades, and only those are brought to
 
 from __future__ import annotations
 
+import math
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -43,7 +44,8 @@ _STEM_BYTES = range(4, 9)
 _TELLING = 100
 # Values are whole multiples of this, so their sums are the same in any order and refits agree.
 _VALUE_STEP = 2.0**-10
-# Evidence up to so many standard errors counts as chance.
+# Evidence up to so many standard errors counts as chance. A small sample has fewer features that
+# could be lucky, and would be left with none, so there it is half the logarithm of its size.
 _CHANCE = 4
 # The prior standard deviation of the weight of a feature that tells two grades apart without fail.
 _WIDEST_PRIOR = 20
@@ -117,7 +119,8 @@ def _feature_scales(rated: DataFrame) -> np.ndarray:
         below, above = total(value, lower), total(value, upper)
         variation = total(value * value, lower, upper) - (below + above) ** 2 / n
         lean = (above * sizes[lower] - below * sizes[upper]) / (sizes[lower] * sizes[upper]) ** 0.5
-        return _WIDEST_PRIOR * (F.abs(lean) / F.sqrt(variation + 1) - _CHANCE) / n**0.5
+        chance = min(_CHANCE, math.log(n) / 2)
+        return _WIDEST_PRIOR * (F.abs(lean) / F.sqrt(variation + 1) - chance) / n**0.5
 
     steps = [scale(*pair) for pair in pairwise(sorted(sizes))]
     telling = (

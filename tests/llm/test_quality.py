@@ -51,6 +51,14 @@ def test_classifier_knows_a_word_under_an_unseen_ending_and_refits_alike(spark):
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_classifier_learns_from_a_hundred_ratings(split):
+    docs, known, held_out = split
+    model = fit_classifier(docs, grades_from_labels(known), max_rows=100)
+    scores = score_quality(docs, model, min_grade=GOOD).join(grades_from_labels(held_out), "doc_id")
+    kept = scores.toPandas().groupby("grade").kept.mean()
+    assert kept[GOOD] > 0.95 and kept[POOR] < 0.5
+
+
 def test_fit_recovers_known_weights_and_thresholds():
     chance, weights, thresholds = np.random.default_rng(0), [3.0, -2.0], [-1.0, 0.5, 2.0]
     values = chance.random((20_000, 2), np.float32)
