@@ -1,22 +1,29 @@
 """Genres from line-ups: each artist votes for the genres of their training events.
 
 The model is a table with one profile per artist, so it grows with the data and is joined, not
-broadcast. Every vote counts, and each distinct line-up is scored once.
+broadcast. A star has both many events and many genres, so an event is sent only each artist's
+leading votes. They show which genres can still win, and the other votes are looked up for just
+these. The result is that of counting every vote.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gigledger.functions.tags import distinct_entries
 from gigledger.models.features import is_held_out
-from gigledger.operators.joins import lookup, sized
+from gigledger.operators.joins import lookup, shuffle_partitions
 from gigledger.sources.scratch import materialize
 
 # An artist starts with this many imagined events without any genre, so rare ones count less.
 PRIOR_EVENTS = 2
 
+# So many votes of each artist are sent at first, and so many times more to an event left in doubt.
+LEADING_VOTES = 8
+
 
 def predict_genres(events: DataFrame) -> DataFrame:
     """For each event with artists, its ``subset``, the ``predicted_genre`` and a ``confidence``.
@@ -27,28 +34,7 @@ def predict_genres(events: DataFrame) -> DataFrame:
     examples = materialize(_examples(events))
     fallback, fallback_share = _commonest_genre(examples)
     profiles = materialize(_profiles(examples.where("subset = 'train'")))
-    bills = materialize(
-        examples.groupBy("artists").agg(F.expr("min(event_id) AS bill"), F.expr("count(*) AS uses"))
-    )
-    # The extra vote without a genre carries the artist's whole weight, for the denominator.
-    booked = bills.selectExpr("bill", "explode(artists) AS artist")
-    winners = (
-        lookup(booked, profiles, ["artist"], "inner", spread_by=["bill"])
-        .selectExpr(
-            "bill",
-            "played",
-            "inline(votes || array(struct(string(NULL) AS genre, played AS count)))",
-        )
-        .groupBy("bill", "genre")
-        .agg(F.expr(f"sum(bigint(1e9 * count / (played + {PRIOR_EVENTS}))) AS weight"))
-        .groupBy("bill")
-        .agg(
-            F.expr("min(struct(-weight, genre, weight)) FILTER (WHERE genre IS NOT NULL) AS best"),
-            F.expr("max(weight) AS total"),
-        )
-    )
-    scored, counts = sized(bills.join(winners, "bill")), bills.drop("bill")
-    return lookup(examples, scored, ["artists"], spread_by=["event_id"], counts=counts).select(
+    return examples.join(_winners(examples, profiles), "event_id", "left").select(
         "event_id",
         "subset",
         F.coalesce("best.genre", F.lit(fallback)).alias("predicted_genre"),
@@ -86,18 +72,101 @@ def _examples(events: DataFrame) -> DataFrame:
 
 
 def _profiles(training: DataFrame) -> DataFrame:
-    """Per artist, the events ``played`` and as ``votes`` the count of each genre."""
-    booked = training.selectExpr("genres", "explode(artists) AS artist")
-    played = sized(booked.groupBy("artist").agg(F.count("*").alias("played")))
-    tagged = booked.selectExpr("artist", "explode(genres) AS genre")
-    tallies = tagged.groupBy("artist", "genre").count()
+    """Per artist, the events ``played`` and as ``votes`` the count of each genre, highest first."""
+    return (
+        training.selectExpr("genres", "explode(artists) AS artist")
+        .selectExpr("artist", "posexplode(genres) AS (position, genre)")
+        .groupBy("artist", "genre")
+        .agg(F.expr("count(*) AS count"), F.expr("count_if(position = 0) AS listed_first"))
+        .groupBy("artist")
+        .agg(
+            F.expr("sum(listed_first) AS played"),
+            F.expr("sort_array(collect_list(struct(-count AS rank, genre, count))) AS votes"),
+        )
+    )
+
+
+def _winners(examples: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per event with a known artist, the ``best`` genre with its weight, and the ``total`` one."""
+    votes, pending, depth = [], examples, LEADING_VOTES
+    while True:
+        contenders = materialize(_contenders(pending, profiles, depth))
+        votes.append(_all_votes(contenders.where("NOT in_doubt"), profiles, depth))
+        doubtful = contenders.where("in_doubt").select("event_id")
+        if doubtful.isEmpty():
+            break
+        pending = materialize(pending.join(materialize(doubtful), "event_id", "left_semi"))
+        depth *= LEADING_VOTES
     return (
-        lookup(tallies, played, ["artist"], "inner", spread_by=["genre"], costly=True)
-        .groupBy("artist", "played")
-        .agg(F.expr("collect_list(struct(genre, count)) AS votes"))
+        reduce(DataFrame.union, votes)
+        .repartition("event_id")
+        .groupBy("event_id", "genre")
+        .agg(F.expr("sum(weight) AS weight"), F.expr("max(total) AS total"))
+        .groupBy("event_id")
+        .agg(F.expr("min(struct(-weight, genre, weight)) AS best"), F.expr("max(total) AS total"))
     )
 
 
+def _contenders(examples: DataFrame, profiles: DataFrame, depth: int) -> DataFrame:
+    """The genres that may win each event, with their ``weight`` in the first ``depth`` votes.
+
+    No later vote of an artist outweighs the next one, which bounds what those who are
+    ``unfinished`` can add. An event is ``in_doubt`` if even a genre not yet named could win.
+    Equal votes are sorted by name, as ties are decided, so a long run of them leaves no doubt.
+    """
+    leading = profiles.selectExpr(
+        "artist",
+        "played",
+        f"slice(votes.genre, 1, {depth}) AS genres",
+        f"slice(votes.count, 1, {depth}) AS counts",
+        f"coalesce(get(votes.count, {depth}), 0) AS next",
+        f"get(votes.genre, {depth}) AS next_genre",
+    )
+    booked = examples.selectExpr("event_id", "explode(artists) AS artist")
+    # The extra vote without a genre carries the artist's whole weight, for the denominator.
+    votes = "inline(arrays_zip(genres, array_append(counts, played))) AS (genre, count)"
+    on_extra = [F.when(F.isnull("genre"), F.col(n)).alias(n) for n in ("artist", "next_genre")]
+    per_event = "OVER (PARTITION BY event_id)"
+    overtakes = "to_come > lead.weight OR (to_come = lead.weight AND first_to_come < lead.genre)"
+    return (
+        lookup(booked, leading, ["artist"], "inner", spread_by=["event_id"])
+        .withColumn("artist", F.expr("IF(next > 0, artist, NULL)"))
+        .repartition(shuffle_partitions(examples.sparkSession), "event_id")
+        .selectExpr("event_id", "artist", "played", "next", "next_genre", votes)
+        .groupBy("event_id", "genre", *on_extra)
+        .agg(F.sum(_weight("count")).alias("weight"), F.sum(_weight("next")).alias("next"))
+        .selectExpr(
+            "*",
+            f"min(IF(genre IS NULL, NULL, struct(-weight, genre, weight))) {per_event} AS lead",
+            f"sum(IF(genre IS NULL, weight, 0)) {per_event} AS total",
+            f"sum(IF(genre IS NULL, next, 0)) {per_event} AS to_come",
+            f"max(next_genre) {per_event} AS first_to_come",
+            f"collect_list(artist) {per_event} AS unfinished",
+        )
+        .withColumn("in_doubt", F.expr(f"({overtakes}) IS TRUE"))
+        .where("genre IS NOT NULL AND weight + IF(in_doubt, 0, to_come - next) >= lead.weight")
+        .withColumn("unfinished", F.expr("IF(in_doubt OR to_come = next, NULL, unfinished)"))
+        .select("event_id", "genre", "weight", "total", "in_doubt", "unfinished")
+    )
+
+
+def _all_votes(contenders: DataFrame, profiles: DataFrame, depth: int) -> DataFrame:
+    """The contenders, and a row for each vote that they get after an artist's first ``depth``."""
+    later = profiles.selectExpr(
+        "artist", "played", f"inline(slice(votes, {depth + 1}, size(votes)))"
+    )
+    asked = contenders.selectExpr("event_id", "genre", "explode(unfinished) AS artist")
+    found = lookup(asked, later, ["artist", "genre"], "inner", spread_by=["event_id"])
+    return contenders.select("event_id", "genre", "weight", "total").union(
+        found.select("event_id", "genre", _weight("count"), F.lit(None))
+    )
+
+
+def _weight(count: str) -> Column:
+    """A vote's weight, as a whole number so that sums don't depend on their order."""
+    return F.expr(f"bigint(1e9 * {count} / (played + {PRIOR_EVENTS}))")
+
+
 def _commonest_genre(examples: DataFrame) -> tuple[str | None, float | None]:
     """The genre with most training events, and its share of them."""
     return tuple(
