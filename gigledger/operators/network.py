@@ -7,17 +7,22 @@ are merged into one *bill* first, and no artist's longest bill is expanded.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigledger.functions.tags import distinct_entries
 from gigledger.operators.artists import bookings
+from gigledger.operators.blocks import Block, bill_blocks
 from gigledger.operators.components import linked_tokens
-from gigledger.operators.joins import fits_broadcast, lookup, pair_join, slices_for
+from gigledger.operators.joins import lookup, pair_join, shuffle_partitions, slices_for
 from gigledger.sources.scratch import materialize
 
-# Scores are stored this often, which bounds both the plan and the work a lost executor costs.
-ITERATIONS_PER_CUT = 5
+# Up to this size a bill is sent to each of its artists as one list. A longer one is paired up.
+LONG_BILL = 256
+
+PAIRS_PER_TASK = 1_000_000
 
 
 def bills(events: DataFrame) -> DataFrame:
@@ -114,75 +119,91 @@ def artist_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85)
         seated.groupBy("artist")
         .agg(
             F.expr("sum(events * (size - 1)) AS strength"),
-            F.expr("max(struct(size, bill)) AS longest"),
+            F.expr(f"max(struct(size, bill)) FILTER (WHERE size > {LONG_BILL}) AS home"),
             F.expr("array(bit_xor(xxhash64(bill)), bit_xor(xxhash64(1, bill))) AS troupe"),
             slices_for(F.count("*") / seated.count(), events.sparkSession).alias("slices"),
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
+    # A troupe is the artists with the very same bills, known by a 128-bit digest of these. One
+    # member stands in for all, so huge line-ups that are nearly equal make only a few pairs.
+    troupes = materialize(
+        artists.groupBy("troupe").agg(F.min("node").alias("node"), F.count("*").alias("members"))
+    )
+    numbered = artists.selectExpr("artist", "node", "home.bill AS home", "slices")
+    numbered = numbered.join(troupes.drop("troupe"), "node", "left")
     seated = materialize(
-        lookup(seated, artists, ["artist"], "inner", spread_by=["bill"]).drop("artist", "troupe")
+        lookup(seated, numbered, ["artist"], "inner", spread_by=["bill"]).drop("artist")
     )
-    others = _partners_off_longest_bill(seated, artists)
+    others = _partners_away_from_home(seated.where("members IS NOT NULL"))
+    others = materialize(others.join(troupes, "node").select("troupe", "others"))
     return (
         lookup(artists, others, ["troupe"], spread_by=["node"])
         .join(_page_rank(seated, artists, iterations, damping), "node")
-        .selectExpr("artist", "longest.size - 1 + coalesce(others, 0) AS partners", "score")
+        .withColumn("partners", F.expr("coalesce(home.size - 1, 0) + coalesce(others, 0)"))
+        .select("artist", "partners", "score")
     )
 
 
 def _page_rank(seated: DataFrame, artists: DataFrame, iterations: int, damping: float) -> DataFrame:
-    # While the artists are few, their scores go to the seats, which stay grouped by bill.
-    # Otherwise a star's seats are dealt into slices, and the scores are joined slice by slice.
-    are_few = fits_broadcast(artists)
-    links = seated.selectExpr("node", "bill", "events", "pmod(xxhash64(bill), slices) AS slice")
-    by_bill = links.repartition("bill")
-
-    def seat(offers: DataFrame) -> DataFrame:
-        if are_few:
-            return by_bill.join(F.broadcast(offers), "node")
-        copies = offers.selectExpr("*", "explode(sequence(0, slices - 1)) AS slice")
-        return links.join(copies, ["node", "slice"])
-
     start = 1 / max(artists.count(), 1)
-    score = ((1 - damping) * start + damping * F.sum("received")).alias("score")
-    scores = artists.select("node", "strength", "slices", F.lit(start).alias("score"))
-    for done in range(1, iterations + 1):
-        scores = (
-            seat(scores.selectExpr("*", "score / strength AS offer"))
-            .selectExpr("*", "events * (sum(offer) OVER (PARTITION BY bill) - offer) AS received")
-            .groupBy("node", "strength", "slices")
-            .agg(score)
+    base = (1 - damping) * start
+
+    def pass_on(block: Block) -> pa.Table:
+        offers = (base + damping * block.by_seat("received")) / block.by_seat("strength")
+        from_fellows = np.bincount(block.bill, offers)[block.bill] - offers
+        return pa.table(
+            {
+                "node": block.artists["node"],
+                "received": np.bincount(block.artist, block.events * from_fellows),
+                "strength": np.bincount(block.artist, block.events * (block.size - 1)),
+            }
         )
-        if done % ITERATIONS_PER_CUT == 0:
-            scores = materialize(scores)
-    return scores.select("node", "score")
+
+    first = artists.select("node", F.lit(start).alias("received"), F.col("strength").cast("double"))
+    last = bill_blocks(seated).iterate(first, pass_on, iterations)
+    return last.select("node", (base + damping * F.col("received")).alias("score"))
 
 
-def _partners_off_longest_bill(seated: DataFrame, artists: DataFrame) -> DataFrame:
-    """Per ``troupe``, the number of fellows who aren't on its longest bill.
+def _partners_away_from_home(seated: DataFrame) -> DataFrame:
+    """Per ``node`` of a troupe, the number of fellows who aren't on its ``home`` bill.
 
-    A troupe is the artists with the very same bills, known by a 128-bit digest of these. One
-    member stands in for all, so huge line-ups that are nearly equal make only a few pairs.
+    That is its longest bill, if it has a long one, and is never expanded into pairs.
     """
-    troupes = materialize(
-        artists.groupBy("troupe").agg(F.min("node").alias("node"), F.count("*").alias("members"))
+    is_away = "bill IS DISTINCT FROM home"
+    pairs = seated.where(is_away).agg(F.sum("size")).first()[0] or 0
+    tasks = max(shuffle_partitions(seated.sparkSession), pairs // PAIRS_PER_TASK)
+
+    # A star's fellows travel one by one, so that they can be dealt into slices.
+    listed = (
+        seated.where(f"size <= {LONG_BILL}")
+        .groupBy("bill")
+        .agg(F.expr("collect_list(struct(node, home, slices, members)) AS seats"))
+        .selectExpr("seats.node AS fellows", "seats.members AS counts", "seats")
+        .selectExpr("fellows", "counts", "inline(seats)")
+        .withColumn("step", F.expr("IF(slices > 1, 1, size(fellows))"))
+        .withColumn("at", F.expr("explode(sequence(1, size(fellows), step))"))
+        .selectExpr("node", "home", "slices", "slice(fellows, at, step)", "slice(counts, at, step)")
     )
-    seated = materialize(
-        lookup(seated, troupes.drop("troupe"), ["node"], "inner", spread_by=["bill"])
-    )
-    fellows = seated.selectExpr("bill", "node AS fellow", "members")
-    shorter = seated.selectExpr("node", "bill", "longest.bill AS home").where("bill != home")
+    long = materialize(seated.where(f"size > {LONG_BILL}"))
+    fellows = long.selectExpr("bill", "node AS fellow", "members")
     met = materialize(
-        pair_join(shorter, fellows, ["bill"])
-        .where("node != fellow")
-        .selectExpr("node", "home AS bill", "fellow", "members")
+        pair_join(long.where(is_away).select("bill", "node", "home", "slices"), fellows, ["bill"])
+        .selectExpr("node", "home", "slices", "array(fellow)", "array(members)")
+        .union(listed)
+        .toDF("node", "home", "slices", "fellows", "counts")
+        .withColumn("slice", F.expr("pmod(xxhash64(fellows[0]), slices)"))
+        .repartition(tasks, "node", "slice")
+        .selectExpr("*", "inline(arrays_zip(fellows, counts)) AS (fellow, members)")
+        .select("node", "slice", "home", "fellow", "members")
         .distinct()
+        .withColumn("fellow", F.expr("IF(home IS NULL, NULL, fellow)"))
+        .groupBy("node", F.expr("home AS bill"), "fellow")
+        .agg(F.sum("members").alias("members"))
     )
-    return materialize(
+    # Without a home, nothing takes artists out of their own count.
+    return (
         lookup(met, fellows.drop("members"), ["bill", "fellow"], "left_anti", spread_by=["node"])
         .groupBy("node")
-        .agg(F.sum("members").alias("others"))
-        .join(troupes, "node")
-        .select("troupe", "others")
+        .agg(F.expr("sum(members) - count_if(bill IS NULL) AS others"))
     )
