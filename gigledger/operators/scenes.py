@@ -7,21 +7,30 @@ search ends.
 
 A booking has a total weight of one, shared among the fellows on the bill. Instead of linking all
 of them, each bill speaks for the scene that is strongest on it, its *leader*, so no step handles
-more than a row or two per booking.
+more than a row or two per booking. The bookings stay in their blocks, and only scenes and the sums
+of ties travel.
 """
 
 from __future__ import annotations
 
+import sys
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gigledger.operators.blocks import BillBlocks, Block, bill_blocks, summed
 from gigledger.operators.joins import lookup, sized
 from gigledger.operators.network import bills, seats
 from gigledger.settings import PLACEHOLDER_ARTIST
 from gigledger.sources.scratch import materialize, materialize_result
 
+# The module travels with the tasks, so the executors needn't have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def artist_scenes(events: DataFrame) -> DataFrame:
     """Each artist's ``scene``, named after its busiest member. Who always plays alone is one."""
@@ -47,53 +56,46 @@ def scene_members(events: DataFrame) -> DataFrame:
             F.expr("sum(events) AS event_count"),
             F.expr("sum(events) FILTER (WHERE size > 1) AS degree"),
         )
-        .withColumn("node", F.xxhash64("artist"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    seated = seated.where("size > 1").withColumn("node", F.xxhash64("artist")).drop("artist")
+    nodes = artists.select("artist", "node")
+    seated = lookup(seated.where("size > 1"), nodes, ["artist"], "inner", spread_by=["bill"])
+    blocks = bill_blocks(materialize(seated.select("bill", "events", "node")))
     total = artists.agg(F.sum("degree")).first()[0] or 1
 
-    labels = artists.where("degree > 0").selectExpr("node", "degree", "node AS scene")
-    merged = materialize(_move_artists(seated, labels, total))
+    # Ties go by the scenes' numbers, so these depend on names alone, unlike those of the nodes.
+    labels = artists.where("degree > 0").selectExpr("node", "degree", "xxhash64(artist) AS scene")
+    merged = materialize(_move_artists(blocks, labels, total))
     while not merged.isEmpty():
-        labels = materialize_result(spark, partial(_move_artists, seated, merged, total))
-        merged = materialize_result(spark, partial(_merge_scenes, seated, labels, total))
+        labels = materialize_result(spark, partial(_move_artists, blocks, merged, total))
+        merged = materialize_result(spark, partial(_merge_scenes, blocks, labels, total))
     return artists.join(labels.select("node", "scene"), "node", "left").selectExpr(
-        "artist", "event_count", "coalesce(scene, node) AS scene_id"
+        "artist", "event_count", "coalesce(scene, xxhash64(artist)) AS scene_id"
     )
 
 
-def _move_artists(seated: DataFrame, labels: DataFrame, total: int) -> DataFrame:
+def _move_artists(blocks: BillBlocks, labels: DataFrame, total: int) -> DataFrame:
     """Put each artist in the scene to which their ties most exceed the expected ones."""
-    ties = (
-        _with_leaders(seated, labels)
-        .selectExpr(
-            "node",
-            "degree",
-            "scene AS own",
-            "stack(2, scene, tie * (mates - 1),"
-            " leader.scene, IF(leader.scene = scene, 0, tie * leader.mates)) AS (scene, tie)",
-        )
-        .groupBy("node", "degree", "own", "scene")
-        .agg(F.sum("tie").alias("tie"))
+    ties = blocks.sums(
+        lookup(labels, _volumes(labels), ["scene"], "inner", spread_by=["node"]),
+        _ties_of_artists,
+        "node bigint, degree bigint, scene bigint, volume double, is_own boolean, tie double",
+        by=["degree", "scene", "volume", "is_own"],
     )
-    gain = f"round(tie - degree * (volume - IF(scene = own, degree, 0)) / {total}, 9)"
-    return (
-        lookup(ties, _volumes(labels), ["scene"], "inner", spread_by=["node"], costly=True)
-        .groupBy("node")
-        .agg(F.max("degree").alias("degree"), F.expr(f"max(struct({gain}, scene)).scene AS scene"))
+    gain = f"round(tie - degree * (volume - IF(is_own, degree, 0)) / {total}, 9)"
+    return ties.groupBy("node").agg(
+        F.max("degree").alias("degree"), F.expr(f"max(struct({gain}, scene)).scene AS scene")
     )
 
 
-def _merge_scenes(seated: DataFrame, labels: DataFrame, total: int) -> DataFrame:
+def _merge_scenes(blocks: BillBlocks, labels: DataFrame, total: int) -> DataFrame:
     """Merge scenes for as long as that pays; if it never does, the result has no rows.
 
     The bookings are read for the first step only.
     """
-    ties = (
-        _with_leaders(seated, labels)
-        .selectExpr("scene", "leader.scene AS target", "tie * (size - mates) / 2 AS tie")
-        .selectExpr("stack(2, scene, target, target, scene) AS (scene, target)", "tie")
-    )
+    ties = blocks.rows(
+        labels.select("node", "scene"), _ties_of_scenes, "scene bigint, target bigint, tie double"
+    ).selectExpr("stack(2, scene, target, target, scene) AS (scene, target)", "tie")
     # Here the scenes that the artists formed are the nodes.
     merged = unmerged = _volumes(labels).selectExpr("scene AS node", "volume AS degree", "scene")
     while True:
@@ -126,15 +128,52 @@ def _mergers(ties: DataFrame, volumes: DataFrame, total: int) -> DataFrame:
     )
 
 
-def _with_leaders(seated: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add to each seat how many ``mates`` of its scene are on the bill, and the ``leader``."""
-    return (
-        lookup(seated, labels, ["node"], "inner", spread_by=["bill"])
-        .repartition("bill")
-        .withColumn("mates", F.count("*").over(Window.partitionBy("bill", "scene")))
-        .withColumn("leader", F.max(F.struct("mates", "scene")).over(Window.partitionBy("bill")))
-        .withColumn("tie", F.expr("events / (size - 1)"))
+def _ties_of_artists(block: Block) -> pa.Table:
+    """Each artist's ``tie`` to their own scene, and to the others that lead their bills."""
+    mates, leader, is_guest = _leaders(block)
+    tie = block.events / (block.size - 1)
+    to_leaders = {
+        "artist": block.artist,
+        "scene": block.by_seat("scene")[leader],
+        "volume": block.by_seat("volume")[leader],
+        "tie": tie * mates[leader],
+    }
+    away = summed(pa.table(to_leaders).filter(is_guest), ["artist", "scene", "volume"])
+    guests, own = block.artists.take(away["artist"]), np.bincount(block.artist, tie * (mates - 1))
+
+    def ties(artists: pa.Table, scenes: pa.Table, is_own: bool, amounts: np.ndarray) -> pa.Table:
+        return pa.table(
+            {
+                **{name: artists[name] for name in ("node", "degree")},
+                **{name: scenes[name] for name in ("scene", "volume")},
+                "is_own": np.full(len(amounts), is_own),
+                "tie": amounts,
+            }
+        )
+
+    at_home = ties(block.artists, block.artists, True, own)
+    return pa.concat_tables([at_home, ties(guests, away, False, away["tie"].to_numpy())])
+
+
+def _ties_of_scenes(block: Block) -> pa.Table:
+    """Each scene's ``tie`` to the others that lead its artists' bills."""
+    mates, leader, is_guest = _leaders(block)
+    scene, tie = block.by_seat("scene"), block.events / (block.size - 1)
+    ties = {"scene": scene, "target": scene[leader], "tie": tie * (block.size - mates) / 2}
+    return summed(pa.table(ties).filter(is_guest), ["scene", "target"])
+
+
+def _leaders(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per seat: how many of its scene are on the bill, a seat of the leader, and if they differ."""
+    scenes, ranks = np.unique(block.artists["scene"].to_numpy(), return_inverse=True)
+    keys = np.int64(block.bill) * len(scenes) + ranks[block.artist]
+    _, seat, party, mates = np.unique(
+        keys, return_index=True, return_inverse=True, return_counts=True
     )
+    # The sort is stable, so of equally strong scenes the greatest comes last on its bill.
+    order = np.lexsort((mates, block.bill[seat]))
+    strongest = order[np.cumsum(np.bincount(block.bill[seat])) - 1][block.bill]
+    return mates[party], seat[strongest], party != strongest
 
 
 def _volumes(labels: DataFrame) -> DataFrame:
