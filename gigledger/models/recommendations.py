@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigledger.operators.identity import artist_identities, with_resolved_lineups
-from gigledger.operators.joins import lookup, shuffle_partitions, sized
+from gigledger.operators.joins import lookup, pair_join, sized
 from gigledger.operators.ordered import with_even_spans, with_running_totals
 from gigledger.operators.scenes import scene_members
 from gigledger.sources.scratch import materialize
@@ -21,8 +21,8 @@ from gigledger.sources.scratch import materialize
 # less foresees fewer of them, and more only offers every venue the same stars.
 CITY_WEIGHT = 100
 
-# One task lists this many ranks of a chart for a venue; a deeper search is shared out.
-RANKS_PER_STEP = 10_000
+# A venue asks for this many ranks of a chart at a time; a deeper search is shared out.
+RANKS_PER_PAGE = 32
 
 BOTH_CHARTS = "explode(array(string(scene_id), 'city')) AS chart"
 
@@ -62,16 +62,18 @@ def recommend_artists(
         .withColumn("scene_id", F.expr("coalesce(scene_id, xxhash64(artist))"))
     )
     city_size = artists.agg(F.sum("venues")).first()[0] or 1
-    tastes = materialize(_tastes(booked, artists))
-    unbooked = _chart_toppers(tastes, artists, places).join(
-        booked, ["address", "artist"], "left_anti"
-    )
+    own_share = "IF(chart = 'city', 0, known / chart_size)"
+    liking = F.expr(f"{own_share} + {city_weight}D / {city_size}")
+    tastes = materialize(_tastes(booked, artists)).withColumn("liking", liking)
 
-    appeal = f"venues * (coalesce(known / chart_size, 0) + {city_weight}D / {city_size})"
+    # The city's chart understates an artist of a familiar scene, but if they can win a place,
+    # that scene's chart lists them too.
     ranking = Window.partitionBy("address").orderBy(F.desc("appeal"), "artist")
     best = (
-        lookup(unbooked, tastes, ["address", "chart"], spread_by=["artist"], costly=True)
-        .select("address", "artist", F.expr(appeal).alias("appeal"))
+        _chart_toppers(tastes, artists, places)
+        .groupBy("address", "artist")
+        .agg(F.max("appeal").alias("appeal"))
+        .join(booked, ["address", "artist"], "left_anti")
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
     )
@@ -84,8 +86,10 @@ def _tastes(booked: DataFrame, artists: DataFrame) -> DataFrame:
     """Per address and chart, the artists ``known`` there and the bookings of the whole chart."""
     charted = artists.selectExpr("venues", BOTH_CHARTS)
     sizes = sized(charted.groupBy("chart").agg(F.sum("venues").alias("chart_size")))
+    unbilled = booked.where("artist IS NULL").groupBy("artist").count()
+    counts = artists.select("artist", "venues").union(unbilled)
     known = (
-        lookup(booked, artists, ["artist"], spread_by=["address"])
+        lookup(booked, artists, ["artist"], spread_by=["address"], counts=counts)
         .selectExpr("*", BOTH_CHARTS)
         .groupBy("address", "chart")
         .agg(F.count("scene_id").alias("known"))
@@ -94,20 +98,36 @@ def _tastes(booked: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def _chart_toppers(tastes: DataFrame, artists: DataFrame, places: int) -> DataFrame:
-    """Per address, enough leaders of each of its charts that ``places`` are new to it."""
+    """Per address, the leaders of its charts who may win one of the ``places``, by ``appeal``.
+
+    Down to ``depth`` any chart has enough artists who are new to the venue. So the appeal at that
+    rank is a bar that the artists of all its charts must reach.
+    """
     order = ["obscurity", "artist"]
     entries = artists.selectExpr("*", BOTH_CHARTS, "-venues AS obscurity")
     spanned = with_even_spans(entries, ["chart"], order)
     ranked = sized(with_running_totals(spanned, ["chart"], order, {"rank": F.lit(1)}))
-    wanted = (
-        tastes.selectExpr("address", "chart", f"known + {places} AS depth")
-        .selectExpr("*", f"explode(sequence(1, depth, {RANKS_PER_STEP})) AS first")
-        .repartition(shuffle_partitions(tastes.sparkSession), "address", "chart", "first")
-        .selectExpr("*", f"least(first + {RANKS_PER_STEP - 1}, depth) AS last")
-        .selectExpr("address", "chart", "explode(sequence(first, last)) AS rank")
+    wanted = tastes.selectExpr("address", "chart", "liking", f"known + {places} AS depth")
+    last = ranked.selectExpr("chart", "rank AS depth", "venues")
+    bars = sized(
+        lookup(wanted, last, ["chart", "depth"], "inner", spread_by=["address"])
+        .groupBy("address")
+        .agg(F.expr("max(venues * liking) AS bar"))
+    )
+    asked = (
+        lookup(wanted, bars, ["address"], spread_by=["chart"])
+        .selectExpr("*", f"explode(sequence(0, (depth - 1) DIV {RANKS_PER_PAGE})) AS page")
+        .transform(materialize)
+    )
+    pages = materialize(
+        ranked.groupBy("chart", F.expr(f"(rank - 1) DIV {RANKS_PER_PAGE} AS page")).agg(
+            F.expr("collect_list(struct(rank, artist, venues)) AS entries")
+        )
     )
     return (
-        lookup(wanted, ranked, ["chart", "rank"], "inner", spread_by=["address"])
-        .selectExpr("address", "artist", "venues", "string(scene_id) AS chart")
-        .dropDuplicates(["address", "artist"])
+        pair_join(asked, pages, ["chart", "page"])
+        .selectExpr("address", "liking", "depth", "bar", "inline(entries)")
+        .withColumn("appeal", F.expr("venues * liking"))
+        .where("rank <= depth AND (bar IS NULL OR appeal >= bar)")
+        .select("address", "artist", "appeal")
     )

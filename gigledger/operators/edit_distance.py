@@ -20,7 +20,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gigledger.operators.joins import lookup, shuffle_partitions
+from gigledger.operators.joins import fits_broadcast, lookup, shuffle_partitions
 from gigledger.sources.scratch import materialize, materialize_result
 
 # A bucket with more texts than this is split instead of compared.
@@ -70,13 +70,15 @@ def _matches(
     once = "length(item.text) > length(other.text) OR item.text < other.text"
     spark, compared = texts.sparkSession, []
     while True:
-        anchors = entries.where("is_anchor")
+        anchors, seekers = entries.where("is_anchor"), entries
         crowded = materialize(anchors.groupBy("bucket").count().where(f"count > {bucket_texts}"))
         is_last = crowded.isEmpty()
         if not is_last:
             anchors = lookup(anchors, crowded, ["bucket"], "left_anti", spread_by=["item"])
+            if fits_broadcast(crowded):
+                seekers = entries.join(F.broadcast(crowded), "bucket", "left_anti")
         others = anchors.selectExpr("bucket", "item AS other")
-        pairs = lookup(entries, others, ["bucket"], "inner", spread_by=["item"])
+        pairs = lookup(seekers, others, ["bucket"], "inner", spread_by=["item"])
         compared.append(pairs.where(once).select("item", "other"))
         if is_last:
             break
@@ -166,7 +168,7 @@ def _split(entries: DataFrame, max_distance: int) -> DataFrame:
     likewise after it. That limits how far the segment can have shifted.
     """
     k = max_distance
-    return (
+    moved = (
         entries.selectExpr("*", "length(rest) - size AS extra", f"explode(sequence(0, {k})) AS i")
         .selectExpr(
             "*",
@@ -183,6 +185,9 @@ def _split(entries: DataFrame, max_distance: int) -> DataFrame:
             "size - width AS size",
             "is_anchor AND shift = 0 AS is_anchor",
         )
-        .groupBy("bucket", "item", "rest", "size")
-        .agg(F.bool_or("is_anchor").alias("is_anchor"))
     )
+    # One edit allows each segment a single shift, so no entry comes twice.
+    if k == 1:
+        return moved
+    alike = moved.groupBy("bucket", "item", "rest", "size")
+    return alike.agg(F.bool_or("is_anchor").alias("is_anchor"))
