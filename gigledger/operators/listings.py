@@ -9,9 +9,10 @@ from gigledger.functions.schedule import day_of
 from gigledger.functions.tags import strict_lineup_list
 from gigledger.functions.values import sale_status
 from gigledger.operators.distributions import histogram, medians
-from gigledger.operators.joins import sized
+from gigledger.operators.joins import lookup, sized
 from gigledger.operators.ordered import SPAN, with_even_spans, with_previous, with_running_totals
 from gigledger.schemas import CLEAN_COLUMNS, RAW_COLUMNS, RAW_FIELDS, Columns
+from gigledger.sources.scratch import materialize
 
 LISTING = ["listing_id"]
 VISIT_ORDER = ["scraped_at", "update_id"]
@@ -28,6 +29,9 @@ VERSION_COLUMNS: Columns = {
 }
 PRECEDENCE = ("scraped_at", "is_update", "version_id")
 
+# A listing with more versions than this has them thinned out before they meet in one task.
+MANY_VERSIONS = 1000
+
 
 def loaded_versions(listings: DataFrame) -> DataFrame:
     """Raw listings in the ``VERSION_COLUMNS``."""
@@ -49,6 +53,19 @@ def winning_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy(*LISTING).agg(winner.alias("winner")).select("winner.*")
 
 
+def winners_in_ranges(versions: DataFrame) -> DataFrame:
+    """The ``winning_versions`` in ranges of listing ids. One shuffle of the rows serves both."""
+    counts = versions.groupBy(*LISTING).count()
+    crowded = materialize(counts.where(F.col("count") > MANY_VERSIONS).select(*LISTING))
+    if not crowded.isEmpty():
+        few, many = (
+            lookup(versions, crowded, LISTING, how, spread_by=["version_id"])
+            for how in ("left_anti", "left_semi")
+        )
+        versions = few.unionByName(winning_versions(many))
+    return winning_versions(versions.repartitionByRange(*LISTING))
+
+
 def superseding_versions(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """The winners among the arriving versions that are new or beat the stored ones."""
     standing = stored.select(*LISTING, F.struct(*PRECEDENCE).alias("to_beat"))

@@ -19,7 +19,7 @@ from gigledger.operators.cleaning import (
     venue_dimension,
     with_venue_names,
 )
-from gigledger.operators.joins import lookup
+from gigledger.operators.joins import fits_broadcast, lookup
 from gigledger.operators.listings import LISTING, VERSION_COLUMNS
 from gigledger.plans.revisits import listing_table
 from gigledger.schemas import CLEAN_COLUMNS
@@ -39,6 +39,8 @@ from gigledger.sources.tables import (
 )
 
 COLUMNS = {"listing_id": "bigint", **CLEAN_COLUMNS}
+ROW_KEY = ["edition", *LISTING]
+PLACE = [*ROW_KEY, "address", "venue_name"]
 
 
 def start_clean_table(
@@ -52,11 +54,14 @@ def start_clean_table(
     if not versions.next_number():
         raw = read_input(spark, raw_path, "raw_listings")
         set_aside(raw.where("listing_id IS NULL"), f"{state_path}/without_id")
+        files.mark(spark, f"{state_path}/journal/0/_BEGUN")
         with scratch_scope():
             loaded = listings.loaded_versions(raw.where("listing_id IS NOT NULL"))
-            winners = materialize(listings.winning_versions(loaded))
-            replace_event_table(clean_listings(winners, naming, keep=LISTING), table_path)
-            versions.upsert(winners, 0)
+            versions.upsert(listings.winners_in_ranges(loaded), 0, in_ranges=True)
+    if _is_starting(spark, state_path):
+        with scratch_scope():
+            replace_event_table(clean_listings(versions.read(), naming, keep=LISTING), table_path)
+        files.mark(spark, f"{state_path}/journal/0/_APPLIED")
     return read_parquet(spark, table_path, COLUMNS)
 
 
@@ -73,7 +78,7 @@ def refresh_clean_table(
     its address. Updates may be applied twice, in any order and in any batches.
     """
     versions = listing_table(spark, f"{state_path}/listings")
-    if not versions.next_number():
+    if not versions.next_number() or _is_starting(spark, state_path):
         raise ValueError(f"No table has been started with its state at {state_path}.")
     for stopped in (versions.next_number() - 1, versions.next_number()):
         _complete(versions, table_path, state_path, stopped)
@@ -85,39 +90,87 @@ def refresh_clean_table(
         changed = replace_table(newer, f"{state_path}/staged/versions")
         table = read_parquet(spark, table_path, COLUMNS)
         editions, rows = _changed_editions(table, versions, changed, naming)
-        replace_event_table(rows, f"{state_path}/staged/events")
+        write_partitioned(rows, f"{state_path}/staged/events", ["edition"], keep_others=False)
     files.write_text(spark, f"{state_path}/staged/editions.json", json.dumps(editions))
     files.mark(spark, f"{state_path}/journal/{number}/_STAGED")
     _complete(versions, table_path, state_path, number)
     return read_parquet(spark, table_path, COLUMNS)
 
 
+def _is_starting(spark: SparkSession, state_path: str) -> bool:
+    """Whether a start has begun but not yet written the whole table."""
+    entry = f"{state_path}/journal/0"
+    return files.exists(spark, f"{entry}/_BEGUN") and not files.exists(spark, f"{entry}/_APPLIED")
+
+
 def _changed_editions(
     table: DataFrame, versions: KeyedTable, changed: DataFrame, naming: Naming
 ) -> tuple[list[int | None], DataFrame]:
-    """The editions in which the ``changed`` listings alter a row, and all their rows afterwards."""
-    leaving = materialize(table.join(changed, LISTING, "left_semi"))
+    """The editions in which the ``changed`` listings alter a row, and all their rows afterwards.
+
+    What happens to a stored row is worked out from its ``PLACE``, without moving the rest of it.
+    """
+    leaving = materialize(table.select(*PLACE).join(changed, LISTING, "left_semi"))
     staying = table.join(changed, LISTING, "left_anti")
     present = changed.where("NOT removed")
     typed = materialize(type_listings(present, naming))
 
     addresses = materialize(leaving.select("address").union(typed.select("address")).distinct())
     placed = staying.select(*LISTING, "edition", "address", F.col("venue_name").alias("old_name"))
-    neighbours = materialize(lookup(placed, addresses, ["address"], "left_semi", spread_by=LISTING))
+    neighbours = materialize(
+        lookup(placed, addresses, ["address"], "left_semi", spread_by=LISTING, costly=True)
+    )
     residents = versions.matching(neighbours).unionByName(present)
     venues = materialize(venue_dimension(residents, naming))
     entering = materialize(lookup(typed, venues, ["address"], spread_by=LISTING).select(*COLUMNS))
 
     renamed = with_venue_names(neighbours, venues, LISTING).where("NOT venue_name <=> old_name")
-    differing = entering.union(leaving).groupBy(*COLUMNS).count().where("count = 1")
-    touched = renamed.select("edition").union(differing.select("edition")).distinct()
-    editions = [row.edition for row in touched.collect()]
-
-    names = venues.selectExpr("address", "struct(venue_name) AS venue")
-    corrected = lookup(staying.where(_is_in(editions)), names, ["address"], spread_by=LISTING)
-    name = F.expr("IF(venue IS NULL, venue_name, venue.venue_name)")
-    rows = corrected.withColumn("venue_name", name).select(*COLUMNS)
-    return editions, rows.union(entering.where(_is_in(editions)))
+    edits = materialize(
+        renamed.selectExpr(*ROW_KEY, "struct(false AS leaves, venue_name) AS edit").union(
+            leaving.selectExpr(*ROW_KEY, "struct(true AS leaves, string(NULL) AS venue_name)")
+        )
+    )
+    touched = edits.where("NOT edit.leaves").select("edition")
+    editions = _editions(touched.union(_differing(entering.select(*PLACE), leaving)))
+
+    # Whole rows are compared only in the editions whose places show no change.
+    if unsure := _editions(leaving.where(~_is_in(editions).eqNullSafe(True))):
+        replaced = table.where(_is_in(unsure)).join(changed, LISTING, "left_semi")
+        editions += _editions(_differing(entering.where(_is_in(unsure)), replaced))
+    return editions, _edited(*(rows.where(_is_in(editions)) for rows in (table, edits, entering)))
+
+
+def _differing(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The ``edition`` of each row that is on one side only."""
+    return new.unionByName(old).groupBy(*new.columns).count().where("count = 1").select("edition")
+
+
+def _editions(rows: DataFrame) -> list[int | None]:
+    return [row.edition for row in rows.select("edition").distinct().collect()]
+
+
+def _edited(stored: DataFrame, edits: DataFrame, entering: DataFrame) -> DataFrame:
+    """The stored rows after their edits, and the entering ones, laid out by edition.
+
+    Few edits go to the rows, which stay as they lie. Many meet them in a single shuffle.
+    """
+
+    def applied(rows: DataFrame) -> DataFrame:
+        name = F.expr("IF(edit IS NULL, venue_name, edit.venue_name)")
+        return rows.where("edit.leaves IS NOT TRUE").withColumn("venue_name", name).select(*COLUMNS)
+
+    if fits_broadcast(edits):
+        kept = applied(stored.join(F.broadcast(edits.drop("edition")), LISTING, "left"))
+        return kept.union(entering.hint("rebalance", "edition"))
+    own_edit = "IF(is_stored, max(edit) OVER (PARTITION BY edition, listing_id), NULL)"
+    return applied(
+        stored.withColumn("is_stored", F.lit(True))
+        .union(entering.withColumn("is_stored", F.lit(False)))
+        .unionByName(edits, allowMissingColumns=True)
+        .repartitionByRange(*ROW_KEY)
+        .withColumn("edit", F.expr(own_edit))
+        .where("is_stored IS NOT NULL")
+    )
 
 
 def _complete(versions: KeyedTable, table_path: str, state_path: str, number: int) -> None:

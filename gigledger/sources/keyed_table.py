@@ -101,8 +101,11 @@ class KeyedTable:
         placed = rows.select("*", self._place())
         return lookup(placed, places, ["_place"], "left_semi", spread_by=self.keys).drop("_place")
 
-    def upsert(self, rows: DataFrame, number: int) -> None:
-        """Commit ``rows``, one per key. A number that was already passed changes nothing."""
+    def upsert(self, rows: DataFrame, number: int, *, in_ranges: bool = False) -> None:
+        """Commit ``rows``, one per key. A number that was already passed changes nothing.
+
+        Rows whose partitions are already ``in_ranges`` of the order needn't be shuffled again.
+        """
         live = self.live_commits()
         if live and live[-1].number >= number:
             return
@@ -114,9 +117,10 @@ class KeyedTable:
         absorbed = _of_like_size(live)
         layers = [self._read(commit) for commit in absorbed]
         folder, layout = self._folder(number), [*self.partition_by, self._place()]
+        rows = self._overlay([*layers, rows.select(*self.columns)])
+        sort = rows.sortWithinPartitions if in_ranges and not absorbed else rows.orderBy
         (
-            self._overlay([*layers, rows.select(*self.columns)])
-            .orderBy(*layout, *self.keys)
+            sort(*layout, *self.keys)
             .write.mode("overwrite")
             .option("maxRecordsPerFile", self.rows_per_file)
             .partitionBy(*self.partition_by)
