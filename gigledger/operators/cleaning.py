@@ -102,9 +102,15 @@ def shortest_name(name: str) -> Column:
     return F.min(name_rank(name)).text
 
 
-def venue_dimension(listings: DataFrame, naming: Naming = NAMING) -> DataFrame:
-    """One ``venue_name`` and the number of ``listings`` per tidied address of a table or stream."""
-    return _venues(events_only(listings, naming).where("address IS NOT NULL"))
+def venue_dimension(
+    listings: DataFrame, naming: Naming = NAMING, *, keep_null: bool = False
+) -> DataFrame:
+    """One ``venue_name`` and the number of ``listings`` per tidied address of a table or stream.
+
+    With ``keep_null``, one more row counts the listings that have no address.
+    """
+    events = events_only(listings, naming)
+    return _venues(events if keep_null else events.where("address IS NOT NULL"))
 
 
 def with_venue_names(rows: DataFrame, venues: DataFrame, spread_by: Sequence[str]) -> DataFrame:

@@ -57,11 +57,14 @@ def lookup(
     The facts of a hot key, the null key included, are dealt out by the columns ``spread_by``.
     Finding the hot keys reads the facts a second time, so ``costly`` ones are stored first.
     A caller that has counted them passes ``counts`` instead: the keys, then their number of facts.
+    Facts that have one row per key need no ``spread_by``, and are read once.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join can't be salted.")
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
+    if not spread_by:
+        return facts.join(dimension, list(on), how)
 
     facts, dimension = _with_key_hashes(materialize(facts) if costly else facts, dimension, on)
     if counts is None:

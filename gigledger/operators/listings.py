@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,9 +68,15 @@ def winners_in_ranges(versions: DataFrame) -> DataFrame:
     return winning_versions(versions.repartitionByRange(*LISTING))
 
 
-def superseding_versions(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """The winners among the arriving versions that are new or beat the stored ones."""
-    standing = stored.select(*LISTING, F.struct(*PRECEDENCE).alias("to_beat"))
+def superseding_versions(
+    stored: DataFrame, arriving: DataFrame, keep_old: Sequence[str] = ()
+) -> DataFrame:
+    """The winners among the arriving versions that are new or beat the stored ones.
+
+    The columns ``keep_old`` of the beaten version come along as ``old_<name>``.
+    """
+    old = [F.col(name).alias(f"old_{name}") for name in keep_old]
+    standing = stored.select(*LISTING, F.struct(*PRECEDENCE).alias("to_beat"), *old)
     return (
         winning_versions(arriving)
         .join(standing, LISTING, "left")

@@ -12,6 +12,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gigledger.functions.text import tidy_place
 from gigledger.operators import listings
 from gigledger.operators.cleaning import (
     clean_listings,
@@ -86,7 +87,7 @@ def refresh_clean_table(
     number = versions.next_number()
     arriving = listings.updated_versions(read_input(spark, updates_path, "listing_updates"))
     with scratch_scope():
-        newer = listings.superseding_versions(versions.matching(arriving), arriving)
+        newer = listings.superseding_versions(versions.matching(arriving), arriving, ["address"])
         changed = replace_table(newer, f"{state_path}/staged/versions")
         table = read_parquet(spark, table_path, COLUMNS)
         editions, rows = _changed_editions(table, versions, changed, naming)
@@ -110,43 +111,63 @@ def _changed_editions(
 
     What happens to a stored row is worked out from its ``PLACE``, without moving the rest of it.
     """
-    leaving = materialize(table.select(*PLACE).join(changed, LISTING, "left_semi"))
-    staying = table.join(changed, LISTING, "left_anti")
-    present = changed.where("NOT removed")
-    typed = materialize(type_listings(present, naming))
-
-    addresses = materialize(leaving.select("address").union(typed.select("address")).distinct())
-    placed = staying.select(*LISTING, "edition", "address", F.col("venue_name").alias("old_name"))
-    neighbours = materialize(
-        lookup(placed, addresses, ["address"], "left_semi", spread_by=LISTING, costly=True)
-    )
-    residents = versions.matching(neighbours).unionByName(present)
-    venues = materialize(venue_dimension(residents, naming))
-    entering = materialize(lookup(typed, venues, ["address"], spread_by=LISTING).select(*COLUMNS))
-
-    renamed = with_venue_names(neighbours, venues, LISTING).where("NOT venue_name <=> old_name")
-    edits = materialize(
-        renamed.selectExpr(*ROW_KEY, "struct(false AS leaves, venue_name) AS edit").union(
-            leaving.selectExpr(*ROW_KEY, "struct(true AS leaves, string(NULL) AS venue_name)")
-        )
-    )
-    touched = edits.where("NOT edit.leaves").select("edition")
-    editions = _editions(touched.union(_differing(entering.select(*PLACE), leaving)))
-
+    staying = versions.read().join(changed, LISTING, "left_anti")
+    current = staying.unionByName(changed.drop("old_address")).where("NOT removed")
+    venues = materialize(venue_dimension(current, naming, keep_null=True))
+    affected = materialize(_addresses(changed).join(venues.drop("listings"), "address", "left"))
+
+    typed = type_listings(changed.where("NOT removed"), naming)
+    entering = materialize(with_venue_names(typed, affected, LISTING).select(*COLUMNS))
+    outdated = materialize(_outdated(table, changed, affected, venues))
+    edit = "struct(leaves, IF(leaves, NULL, new_name) AS venue_name) AS edit"
+    edits = materialize(outdated.selectExpr(*ROW_KEY, edit))
+
+    editions, unsure = _compare_editions(entering.select(*PLACE), outdated.select(*PLACE))
     # Whole rows are compared only in the editions whose places show no change.
-    if unsure := _editions(leaving.where(~_is_in(editions).eqNullSafe(True))):
+    if unsure:
         replaced = table.where(_is_in(unsure)).join(changed, LISTING, "left_semi")
-        editions += _editions(_differing(entering.where(_is_in(unsure)), replaced))
+        editions += _compare_editions(entering.where(_is_in(unsure)), replaced)[0]
     return editions, _edited(*(rows.where(_is_in(editions)) for rows in (table, edits, entering)))
 
 
-def _differing(new: DataFrame, old: DataFrame) -> DataFrame:
-    """The ``edition`` of each row that is on one side only."""
-    return new.unionByName(old).groupBy(*new.columns).count().where("count = 1").select("edition")
+def _addresses(changed: DataFrame) -> DataFrame:
+    """Each tidied ``address``, null included, with the number of ``listings`` that come or go."""
+    spellings = changed.selectExpr("explode(array(old_address, address)) AS address")
+    counted = spellings.groupBy("address").count().withColumn("address", tidy_place("address"))
+    return counted.groupBy("address").agg(F.sum("count").alias("listings"))
+
+
+def _outdated(
+    table: DataFrame, changed: DataFrame, affected: DataFrame, venues: DataFrame
+) -> DataFrame:
+    """The ``PLACE`` of each stored row that ``leaves`` or gets a ``new_name``, in one pass."""
+    places = table.select(*PLACE).join(
+        changed.selectExpr(*LISTING, "true AS leaves"), LISTING, "left"
+    )
+    names = affected.selectExpr("address", "venue_name AS new_name", "true AS is_affected")
+    # A stored row either stays at its venue or goes with the batch, so these tell the busy ones.
+    counts = venues.unionByName(affected).groupBy("address").agg(F.sum("listings").alias("rows"))
+    return (
+        lookup(places, names, ["address"], spread_by=LISTING, counts=counts)
+        .where("leaves OR (is_affected AND NOT new_name <=> venue_name)")
+        .selectExpr(*PLACE, "leaves IS TRUE AS leaves", "new_name")
+    )
 
 
-def _editions(rows: DataFrame) -> list[int | None]:
-    return [row.edition for row in rows.select("edition").distinct().collect()]
+def _compare_editions(new: DataFrame, old: DataFrame) -> tuple[list[int | None], list[int | None]]:
+    """The editions with a row that is on one side only, and those whose rows are all on both."""
+    sides = new.withColumn("side", F.lit(1)).unionByName(old.withColumn("side", F.lit(-1)))
+    editions = (
+        sides.groupBy(*new.columns)
+        .agg(F.expr("sum(side) != 0 AS differs"))
+        .groupBy("edition")
+        .agg(F.bool_or("differs"))
+        .collect()
+    )
+    return (
+        [edition for edition, differs in editions if differs],
+        [edition for edition, differs in editions if not differs],
+    )
 
 
 def _edited(stored: DataFrame, edits: DataFrame, entering: DataFrame) -> DataFrame:

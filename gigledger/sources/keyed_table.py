@@ -99,7 +99,9 @@ class KeyedTable:
         if not any(commit.parts for commit in live):
             return rows
         placed = rows.select("*", self._place())
-        return lookup(placed, places, ["_place"], "left_semi", spread_by=self.keys).drop("_place")
+        # Where the order is the key or its hash, each row has a place of its own and none is hot.
+        spread_by = self.keys if self.order and [self.order] != list(self.keys) else ()
+        return lookup(placed, places, ["_place"], "left_semi", spread_by=spread_by).drop("_place")
 
     def upsert(self, rows: DataFrame, number: int, *, in_ranges: bool = False) -> None:
         """Commit ``rows``, one per key. A number that was already passed changes nothing.

@@ -9,8 +9,9 @@ import pytest
 from gigledger.operators.listings import MANY_VERSIONS
 from gigledger.plans import refresh
 from gigledger.queries.cleaning import clean_table_refresh
-from tests.support import Stopped, file_versions, store, tuples
-from tests.traffic import measured
+from gigledger.queries.cleaning_sql import CLEAN_TABLE_REFRESH
+from tests.support import Stopped, assert_matches_sql, file_versions, store, tuples, written
+from tests.traffic import measured, task_metrics
 
 
 def listing(number: int, year: int = 2019, **fields: str) -> dict:
@@ -35,6 +36,57 @@ def test_whole_listings_are_moved_only_a_few_times(shuffling_spark, tmp_path):
     assert megabytes < 14
 
 
+def test_a_batch_is_worked_out_in_three_passes_over_the_listings(shuffling_spark, tmp_path):
+    raw = store(tmp_path, "raw_listings", [listing(n, 2018 if n else 2019) for n in range(5000)])
+    stores = f"{tmp_path}/events", f"{tmp_path}/state"
+    refresh.start_clean_table(shuffling_spark, raw, *stores)
+
+    batch = store(tmp_path, "listing_updates", [listing(n) for n in range(5000, 5050)])
+    _, tasks = task_metrics(
+        shuffling_spark,
+        tmp_path,
+        lambda: refresh.refresh_clean_table(shuffling_spark, batch, *stores).limit(0),
+    )
+    assert len(written(tmp_path / "events/edition=2019", "listing_id")) == 51
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 4 * 5000
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_odd_listings_get_the_names_of_a_rebuild_in_any_batches(spark, tmp_path, threshold):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    raw = [
+        *(listing(n) for n in (1, 2, 3, 4, 4, 5)),
+        listing(51, location=None),
+        listing(52, location="Hall", address="lane 2 (back door)", start_date=None),
+        listing(53, location="Hall"),
+        listing(6, address=None),
+        listing(7, address=None),
+        listing(8, address=""),
+        listing(5, listing_id=None, location="Hut"),
+    ]
+    first = [
+        listing(51, location=None, removed=True),
+        listing(52, location="Hall", address=None),
+        listing(53, location="Hall", name=None),
+        listing(6, location="Bar", address=""),
+    ]
+    second = [listing(101), listing(103), listing(54, location=None), listing(6, address="Lane 5")]
+    updates = [{**update, "update_id": n} for n, update in enumerate([*first, *second])]
+    raw_path = store(tmp_path, "raw_listings", raw)
+    store(tmp_path, "listing_updates", updates * 2)
+    changes = clean_table_refresh(spark, str(tmp_path))
+    assert_matches_sql(changes, CLEAN_TABLE_REFRESH, tmp_path)
+
+    stores = f"{tmp_path}/events", f"{tmp_path}/state"
+    refresh.start_clean_table(spark, raw_path, *stores)
+    for name, batch in (("first", updates[: len(first)]), ("all", updates)):
+        path = store(tmp_path / name, "listing_updates", batch)
+        table = refresh.refresh_clean_table(spark, path, *stores)
+    remaining = changes.where("change != 'deleted'").drop("change")
+    assert sorted(tuples(table)) == sorted(tuples(remaining))
+
+
 def test_a_change_of_details_alone_rewrites_just_its_edition(spark, tmp_path):
     revisited = [listing(2, 2018, capacity=str(n)) for n in range(MANY_VERSIONS + 1)]
     raw = store(tmp_path, "raw_listings", [listing(1, capacity="50"), *revisited])

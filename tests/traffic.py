@@ -1,4 +1,4 @@
-"""How much a job shuffles, spills and writes, going by Spark's event log."""
+"""How much a job reads, shuffles, spills and writes, going by Spark's event log."""
 
 from __future__ import annotations
 
@@ -17,6 +17,21 @@ def measured(
     spark: SparkSession, folder: Path, compute: Callable[[], DataFrame]
 ) -> tuple[list[tuple], float]:
     """The rows that ``compute`` returns, and the megabytes moved by its jobs and no others."""
+    rows, tasks = task_metrics(spark, folder, compute)
+    moved = sum(
+        task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        + task["Disk Bytes Spilled"]
+        + task["Output Metrics"]["Bytes Written"]
+        for task in tasks
+    )
+    assert moved, "The event log shows none of the jobs."
+    return rows, moved / 1e6
+
+
+def task_metrics(
+    spark: SparkSession, folder: Path, compute: Callable[[], DataFrame]
+) -> tuple[list[tuple], list[dict]]:
+    """The rows that ``compute`` returns, and the metrics of each task of its jobs."""
     logs = folder / "event_log"
     logs.mkdir()
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
@@ -38,18 +53,17 @@ def measured(
         context.setLocalProperty(TAG, None)
         context.removeSparkListener(listener)
         listener.stop()
-    return rows, _bytes_moved(logs) / 1e6
+    return rows, _tagged_tasks(logs)
 
 
-def _bytes_moved(logs: Path) -> int:
-    stages, moved = set(), 0
+def _tagged_tasks(logs: Path) -> list[dict]:
+    stages, tasks = set(), []
     with (logs / "log").open() as lines:
         for event in map(json.loads, lines):
             if event["Event"] == "SparkListenerStageSubmitted":
                 if event.get("Properties", {}).get(TAG) == str(logs):
                     stages.add(event["Stage Info"]["Stage ID"])
             elif event.get("Stage ID") in stages and (task := event.get("Task Metrics")):
-                moved += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
-                moved += task["Disk Bytes Spilled"] + task["Output Metrics"]["Bytes Written"]
-    assert moved, "The event log shows none of the jobs."
-    return moved
+                tasks.append(task)
+    assert tasks, "The event log shows none of the jobs."
+    return tasks
