artist_clashes: sweep day by day only for hot keys

Symptom: Finding clashes wrote 625 MB and read 663 MB of shuffle for 24 MB of events.
Evidence: Both overlap sweeps cut every key into days, at up to seven shuffles each, and the totals carried from day to day had more rows than there were bookings; each lookup shuffled once more to find its hot keys.
Fix: Keys that fit into a task are swept in one shuffle, hot keys keep the day-by-day sweep, and the lookups take their hot keys from the sweep's counts. venue_overlaps uses the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1114 -> 729 s, shuffle 6.61 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.05 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 587 -> 210 MB; at 6 GB of input CPU 4508 -> 1954 s, shuffle 39.54 -> 9.22 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 6.53 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 805 -> 214 MB; with hot keys, at 1 GB of input CPU 1149 -> 707 s, shuffle 6.57 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.02 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 587 -> 210 MB.

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigledger.functions import schedule
 from gigledger.operators.artists import bookings
-from gigledger.operators.joins import lookup, sized
+from gigledger.operators.joins import lookup, shuffle_partitions, sized, split_off_hot
 from gigledger.operators.ordered import SPAN, with_running_totals
 from gigledger.settings import TIME_ZONE
 from gigledger.sources.scratch import materialize
 
 PERIOD = ["begins", "ends"]
 
+# Up to this many rows with the same key and period are never worth dealing out over tasks.
+MANY_COPIES = 1000
+
 
 def with_period(events: DataFrame) -> DataFrame:
     """Add ``begins`` and ``ends`` in wall-clock minutes, null without a date and a valid time."""
@@ -47,35 +50,17 @@ def overlapping_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``overlap_count`` counts those other rows and ``same_time_count`` the ones with the very
     same period. The rows overlapping a period are all that began before its end, less all that
-    had ended by its beginning. Both are running totals, taken day by day.
+    had ended by its beginning. Both are running totals, taken day by day for hot keys and in a
+    single shuffle for all others.
     """
-    marks = (
-        periods.groupBy(*keys, *PERIOD)
-        .agg(F.count("*").alias("copies"))
-        .selectExpr("*", "stack(2, begins, true, ends, false) AS (moment, is_start)")
-        .transform(_with_day_spans)
-    )
-    swept = with_running_totals(
-        marks,
-        keys,
-        ["moment", "is_start"],
-        {"begun": F.expr("IF(is_start, copies, 0)"), "ended": F.expr("IF(is_start, 0, copies)")},
-    )
-    return (
-        swept.groupBy(*keys, *PERIOD)
-        .agg(
-            F.expr("sum(IF(is_start, -ended, begun)) - 1 AS overlap_count"),
-            F.expr("max(copies) - 1 AS same_time_count"),
-        )
-        .where("overlap_count > 0")
-    )
+    few, many = split_off_hot(periods.select(*keys, *PERIOD), keys)
+    return _swept_whole(few, keys).union(_swept_by_day(many, keys)).where("overlap_count > 0")
 
 
 def venue_overlaps(events: DataFrame) -> DataFrame:
     """For each event held, how many others run at its address at the same time."""
     held = held_events(events.where("address != ''"))
-    overlapping = sized(overlapping_periods(held, ["address"]))
-    return lookup(held, overlapping, ["address", *PERIOD], spread_by=["event_id"]).selectExpr(
+    return _with_overlaps(held, ["address"], "left").selectExpr(
         "event_id",
         "address",
         "coalesce(overlap_count, 0) AS overlap_count",
@@ -90,14 +75,10 @@ def artist_clashes(events: DataFrame) -> DataFrame:
     only needs the few bookings that overlap anything.
     """
     booked = bookings(held_events(events.where("address != ''")), "event_id", "address", *PERIOD)
-    slot = ["artist", *PERIOD]
-    anywhere = sized(
-        overlapping_periods(booked, ["artist"]).selectExpr(*slot, "overlap_count AS anywhere")
-    )
-    busy = materialize(lookup(booked, anywhere, slot, "inner", spread_by=["event_id"]))
-    here = overlapping_periods(busy, ["artist", "address"])
+    overlapping = _with_overlaps(booked, ["artist"], "inner")
+    busy = materialize(overlapping.selectExpr(*booked.columns, "overlap_count AS anywhere"))
     return (
-        lookup(busy, here, [*slot, "address"], spread_by=["event_id"])
+        _with_overlaps(busy, ["artist", "address"], "left")
         .selectExpr(
             "artist", "event_id", "address", "anywhere - coalesce(overlap_count, 0) AS clash_count"
         )
@@ -127,5 +108,61 @@ def load_timeline(events: DataFrame) -> DataFrame:
     )
 
 
+def _with_overlaps(rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join the rows to their ``overlapping_periods``, whose counts also tell the hot ones."""
+    slot = [*keys, *PERIOD]
+    overlapping = sized(overlapping_periods(rows, keys))
+    crowded = overlapping.where(F.col("same_time_count") >= MANY_COPIES)
+    counts = crowded.select(*slot, "same_time_count")
+    return lookup(rows, overlapping, slot, how, spread_by=["event_id"], counts=counts)
+
+
+def _swept_whole(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sweep for keys that fit into a task, where both marks of a period stay together.
+
+    The number of partitions is stated, or Spark would merge them before the rows are doubled.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("moment", "is_start")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    # A period that overlaps nothing is the only one open, and no mark lies between its own two.
+    is_alone = "IF(is_start, begun = ended + 1 AND NOT before_start, begun = ended AND after_start)"
+    return (
+        _marks(periods.repartition(shuffle_partitions(periods.sparkSession), *keys))
+        .withColumns(
+            {
+                "begun": F.count_if(F.col("is_start")).over(so_far),
+                "ended": F.count_if(~F.col("is_start")).over(so_far),
+                "before_start": F.lead("is_start").over(in_order),
+                "after_start": F.lag("is_start").over(in_order),
+            }
+        )
+        .where(f"NOT {is_alone}")
+        .groupBy(*keys, *PERIOD)
+        .agg(
+            F.expr("max(begun) - min(ended) - 1 AS overlap_count"),
+            F.expr("count_if(is_start) - 1 AS same_time_count"),
+        )
+    )
+
+
+def _swept_by_day(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sweep for keys of any size."""
+    counted = sized(periods.groupBy(*keys, *PERIOD).agg(F.count("*").alias("copies")))
+    swept = with_running_totals(
+        _with_day_spans(_marks(counted)),
+        keys,
+        ["moment", "is_start"],
+        {"begun": F.expr("IF(is_start, copies, 0)"), "ended": F.expr("IF(is_start, 0, copies)")},
+    )
+    return swept.groupBy(*keys, *PERIOD).agg(
+        F.expr("sum(IF(is_start, -ended, begun)) - 1 AS overlap_count"),
+        F.expr("max(copies) - 1 AS same_time_count"),
+    )
+
+
+def _marks(periods: DataFrame) -> DataFrame:
+    return periods.selectExpr("*", "stack(2, begins, true, ends, false) AS (moment, is_start)")
+
+
 def _with_day_spans(marks: DataFrame) -> DataFrame:
     return marks.withColumn(SPAN, F.floor(F.col("moment") / schedule.MINUTES_PER_DAY))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gigledger.sources.scratch import materialize
 
 SLICES_PER_PARTITION = 8
+BUCKETS_PER_SLICE = 64
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -105,6 +106,18 @@ def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     return sliced(left, deals_left).join(sliced(right, ~deals_left), [*on, "_slice"]).drop("_slice")
 
 
+def split_off_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that fit into a slice, and those of the hot keys. No row moves.
+
+    Keys are counted in buckets, to keep the count small, so a few others go with the hot ones.
+    """
+    buckets = BUCKETS_PER_SLICE * SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    rows = rows.withColumn("_key", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+    hot = _hot_keys(rows.groupBy("_key").agg(F.count("*").alias("work")))
+    few, many = (rows.join(hot, "_key", how).drop("_key") for how in ("left_anti", "left_semi"))
+    return few, many
+
+
 def _with_key_hashes(
     left: DataFrame, right: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
