op10 licence scan: cut texts into words more cheaply

Symptom: Scanning for licence notices took 322 CPU seconds a GB, although rules are tried at few words.
Evidence: All of it was JVM time in the one scan stage. Timed step by step, most went into matching words with a negated union of character ranges, and the next most into lower-casing every text with translate.
Fix: Texts are split at a plain list of separators, and translate is applied only to the few words after a keyword.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 397 -> 213 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2736 -> 807 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 66 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 214 -> 180 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -18,7 +18,9 @@ from gigledger.llm.corpus import doc_id, whole_text
 from gigledger.llm.expressions import once
 from gigledger.llm.license_rules import RULES, Rule
 
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words end at any ASCII character but a letter or digit. Listed one by one, these become a table in
+# Java's regular expressions, which is several times faster than a negated union of ranges.
+WORD_GAP = "[" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 MAX_RULE_WORDS = 32
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -38,8 +40,7 @@ def scan_licenses(
     A null text is empty. Every row is scanned on its own, whether its id is null or repeated.
     Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    lowered = F.translate(whole_text(), _UPPER_CASE, _UPPER_CASE.lower())
-    words = F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
+    words = F.array_remove(F.split(whole_text(), WORD_GAP), "")
 
     def findings(words: Column) -> Column:
         return once(
@@ -74,18 +75,25 @@ def _matches_by_place(words: Column, rules: Sequence[Rule], max_words: int) -> C
             details = (rule[name].alias(name) for name in ("rule", "label", "confidence"))
             return F.struct(start.alias("start"), stop.alias("stop"), *details)
 
-        own_rules = rules_of[words[start]]
+        own_rules = rules_of[_lower_ascii(words[start])]
         attempts = once(
-            F.array_join(F.slice(words, start + 1, max_words), " "),
+            _lower_ascii(F.array_join(F.slice(words, start + 1, max_words), " ")),
             lambda context: F.transform(own_rules, lambda rule: attempt(context, rule)),
         )
         return F.filter(attempts, lambda match: match["stop"].isNotNull())
 
-    gated = F.transform(words, lambda word, at: F.when(word.isin(list(by_keyword)), at))
+    # The quick ``lower`` also folds other letters, so a few words pass that then find no rules.
+    keywords = [F.lower(F.lit(keyword)) for keyword in by_keyword]
+    gated = F.transform(words, lambda word, at: F.when(F.lower(word).isin(keywords), at))
     places = F.transform(F.array_compact(gated), matches_at)
     return F.filter(places, lambda matches: F.size(matches) > 0)
 
 
+def _lower_ascii(text: Column) -> Column:
+    """Only A to Z in lower case, as the rules read them. This is too slow for whole texts."""
+    return F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())
+
+
 def _resolve(places: Column, max_words: int) -> Column:
     def longest(matches: Column) -> Column:
         return F.aggregate(

@@ -74,6 +74,34 @@ def test_keywords_hide_no_match(spark):
     assert {match[:3] for match in matches} == expected
 
 
+def test_the_whole_text_is_only_split_and_its_words_looked_up_in_a_set(spark, tmp_path):
+    table(spark, [(1, "MIT License")]).write.parquet(str(tmp_path / "documents"))
+    result = scan_licenses(spark.read.parquet(str(tmp_path / "documents")))
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"(\w+)\(coalesce\(text#", plan) == ["split"]
+    assert "INSET" in plan
+
+
+def test_words_end_at_ascii_characters_other_than_letters_and_digits(spark):
+    marks = [*map(chr, range(256)), "İ", "\u2028", "😀"]
+    texts = [None, "", *(f"{mark}MIT{mark}{mark}License{mark}" for mark in marks), *marks]
+    result = scan_licenses(table(spark, list(enumerate(texts))))
+    expected = [
+        (number, len(words), ["mit"] if words == ["mit", "license"] else [])
+        for number, words in enumerate(map(words_of, texts))
+    ]
+    assert_rows(result.select("doc_id", "n_words", "labels"), expected)
+
+
+def test_only_a_to_z_match_in_either_case(spark):
+    rules = [Rule(pattern, 1.0, pattern) for pattern in ("kit été", "École x", "ΟΣ")]
+    # Made up: the Kelvin sign in place of a K, and capitals beyond ASCII.
+    text = "KIT éTé, \u212ait été, kit ÉTÉ, ÉCOLE X, école x, ΟΣ.ος"
+    found = scan_licenses(table(spark, [(1, text)]), rules).first()
+    starts = [(match.start, match.label) for match in found.matches]
+    assert starts == [(0, "kit été"), (6, "École x"), (10, "ΟΣ")]
+
+
 def test_containment_comes_before_priority(spark):
     patterns = ["b", "c d", "a b", "d e", "x y", "x( y)?"]
     rules = [Rule(pattern, 1 / number, pattern) for number, pattern in enumerate(patterns, 1)]
